@@ -1,0 +1,73 @@
+"""Replays a captured table to a stream, unchanged, in the deliveries in which it once arrived."""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from logweir.functions.times import DAY, MICROS, TimeRange, day_number, instant, utc_date
+from logweir.operators.histograms import time_span
+from logweir.sources.log_files import LogFiles, restore_log_files
+from logweir.sources.storage import Storage
+
+
+class Replay:
+    """Iterating releases one delivery at a time into `inbox`, in the order of the `delivery` numbers.
+
+    The table is scanned once, however many deliveries there are. An empty table makes one empty
+    delivery, so that its consumer still runs.
+    """
+
+    def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
+        self.inbox = f"{folder}/inbox"
+        self._waiting = f"{folder}/waiting"
+        self._rows = rows
+        self._storage = Storage(rows.sparkSession)
+        self._storage.make_folder(self.inbox)
+        rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery").parquet(self._waiting)
+
+    def read_stream(self) -> DataFrame:
+        """The rows as they are released."""
+        reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
+        return reader.parquet(self.inbox, recursiveFileLookup=True)
+
+    def __iter__(self) -> Iterator[int]:
+        numbers = sorted(int(name.partition("=")[2]) for name in self._storage.names(self._waiting))
+        for number in numbers:
+            self._storage.rename(f"{self._waiting}/delivery={number}", f"{self.inbox}/{number}")
+            yield number
+        if not numbers:
+            yield 0
+
+
+def release_files(archive: DataFrame, folder: str, releases: int = 2) -> Iterator[LogFiles]:
+    """Restore an archive of log lines, and let its files appear in a watched folder, some at each step."""
+    storage = Storage(archive.sparkSession)
+    waiting, watched = restore_log_files(archive, f"{folder}/waiting"), LogFiles(f"{folder}/inbox", in_parts=True)
+    storage.make_folder(watched.path)
+    names = storage.names(waiting.path)
+    for release in range(releases):
+        for name in names[release::releases]:
+            storage.rename(f"{waiting.path}/{name}", f"{watched.path}/{name}")
+        yield watched
+
+
+def by_broker_date() -> Column:
+    """One delivery for each UTC date on which the topic took messages."""
+    return day_number("broker_time")
+
+
+def in_halves(rows: DataFrame, time_column: str) -> Column:
+    """Two deliveries in time order, cut in the middle of the time that `rows` span."""
+    span = time_span(rows, time_column) or TimeRange(0, 0)
+    return F.col(time_column) > instant((span.start + span.end) // 2)
+
+
+def daily_batches(messages: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Each UTC broker date with its messages, in date order, for jobs that take no stream."""
+    dates = messages.select(by_broker_date(), utc_date("broker_time").cast("string")).distinct().collect()
+    day = DAY * MICROS
+    return [
+        (date, messages.where(TimeRange(number * day, (number + 1) * day - 1).contains(F.col("broker_time"))))
+        for number, date in sorted(dates)
+    ]
