@@ -104,7 +104,7 @@ class FolderTopic:
 
     def restore(self, messages: DataFrame) -> None:
         """Append captured messages with their own partitions, offsets and times."""
-        messages.select(*MESSAGE.names).write.parquet(self.path, mode="append", compression="zstd")
+        messages.select(*MESSAGE.names).write.parquet(self.path, mode="append", compression="snappy")
 
     def _next_offset(self, spark: SparkSession) -> int:
         if not Storage(spark).names(self.path):
