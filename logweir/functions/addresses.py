@@ -1,6 +1,7 @@
 """IP address syntax, IPv4 arithmetic and subnet membership."""
 
 import ipaddress
+import math
 import operator
 from collections import defaultdict
 from collections.abc import Iterable
@@ -38,7 +39,9 @@ def is_cidr(text: Column) -> Column:
 
 def ipv4_number(address: Column) -> Column:
     """The 32-bit value of IPv4 text as a long; null for any other text."""
-    return F.when(is_ipv4(address), _leading_octets(address, 4))
+    octets = F.split(address, r"\.")
+    value = sum(F.get(octets, place).try_cast("long") * 256 ** (3 - place) for place in range(4))
+    return F.when(is_ipv4(address), value)
 
 
 def ipv4_text(number: Column) -> Column:
@@ -63,27 +66,19 @@ def in_subnets(address: Column, subnets: Iterable[str]) -> Column:
 
     IPv6 addresses match by their exact text. Raises ValueError for an IPv6 range, for a range with
     host bits set and for anything else that is malformed.
+
+    A range is at most 128 texts of leading octets, so addresses are looked up in a set, and only those
+    found have their syntax checked.
     """
-    singles, prefixes = [], defaultdict(list)
+    singles, beginnings = [], defaultdict(set)
     for subnet in subnets:
-        if "/" in subnet:
-            network = ipaddress.IPv4Network(subnet)
-            prefixes[network.prefixlen].append(int(network.network_address) >> (32 - network.prefixlen))
-        else:
+        if "/" not in subnet:
             ipaddress.ip_address(subnet)
             singles.append(subnet)
-    matches = [_leading_bits(address, length).isin(values) for length, values in prefixes.items()]
-    in_range = F.when(is_ipv4(address), reduce(operator.or_, matches, F.lit(False))).otherwise(False)
-    return address.isin(singles) | in_range
-
-
-def _leading_octets(address: Column, count: int) -> Column:
-    value = F.lit(0).cast("long")
-    for place in range(1, count + 1):
-        value = value * 256 + F.substring_index(F.substring_index(address, ".", place), ".", -1).try_cast("int")
-    return value
-
-
-def _leading_bits(address: Column, length: int) -> Column:
-    octets = -(-length // 8)
-    return F.shiftright(_leading_octets(address, octets), 8 * octets - length)
+            continue
+        network = ipaddress.IPv4Network(subnet)
+        octets = math.ceil(network.prefixlen / 8)
+        for part in network.subnets(new_prefix=8 * octets):
+            beginnings[octets].add(".".join(str(part.network_address).split(".")[:octets]))
+    found = [F.substring_index(address, ".", octets).isin(sorted(texts)) for octets, texts in beginnings.items()]
+    return address.isin(singles) | (reduce(operator.or_, found, F.lit(False)) & is_ipv4(address))

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FIRST_ERROR_STATUS = 400
+BROWSER_PREFIX = "viewer/"
 
 
 def is_error(min_status: int = FIRST_ERROR_STATUS) -> Column:
@@ -63,7 +64,8 @@ def strip_query(target: Column) -> Column:
 
 def route(endpoint: Column) -> Column:
     """The path with ':id' in place of every segment that is made of digits."""
-    return F.regexp_replace(strip_query(endpoint), r"(?<![^/])\d++(?![^/])", ":id")
+    rooted = F.concat(F.lit("/"), strip_query(endpoint))
+    return F.substr(F.regexp_replace(rooted, r"/\d++(?![^/])", "/:id"), F.lit(2))
 
 
 def site_page(referer: Column, site: str) -> Column:
@@ -78,12 +80,16 @@ def referrer_host(referer: Column) -> Column:
     return F.lower(F.regexp_replace(F.substring_index(authority, "@", -1), r"(?i)^www\.|:\d*\z", ""))
 
 
-def agent_class(user_agent: Column, browser_prefix: str = "viewer/") -> Column:
-    """'unknown', 'crawler', 'browser' or 'script', ignoring ASCII case and outer spaces."""
-    agent = F.trim(user_agent)
+def plain_agent(user_agent: Column) -> Column:
+    """The user agent in lower case and without outer spaces; empty for null."""
+    return F.lower(F.trim(F.coalesce(user_agent, F.lit(""))))
+
+
+def agent_class(agent: Column, browser_prefix: str = BROWSER_PREFIX) -> Column:
+    """Whether a `plain_agent` is 'unknown', a 'crawler', a 'browser' or a 'script'."""
     return (
-        F.when(user_agent.isNull() | agent.isin("", "-"), "unknown")
-        .when(user_agent.rlike("(?i)bot|spider|crawler"), "crawler")
-        .when(user_agent.rlike(rf"(?i)^ *\Q{browser_prefix}\E"), "browser")
+        F.when(agent.isin("", "-"), "unknown")
+        .when(agent.contains("bot") | agent.contains("spider") | agent.contains("crawler"), "crawler")
+        .when(agent.startswith(browser_prefix.lower()), "browser")
         .otherwise("script")
     )

@@ -1,44 +1,39 @@
 """The combined access-log format: its grammar and the typing of its fields."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions.times import HOUR, MINUTE, epoch_seconds, two_digits
+
 # A combined-format line. The groups are client, time, method, target, protocol, status, size, referer and
 # user agent. Anything after the user agent is ignored.
-COMBINED_LINE = (
-    r'^(\S+) \S+ \S+ \[([^\]]+)\] "([A-Z]+) ([^ "]+) (HTTP/[0-9.]+)" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"'
-)
-# The time between the brackets, as a datetime pattern and as the exact shape that it must have.
-LOG_TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
-LOG_TIME_SHAPE = r"^\d\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d:\d\d:\d\d [+-]\d{4}\z"
-
-_QUOTE_FREE_FIELDS = ("http_method", "target", "protocol", "status_text", "size_text", "referer", "user_agent")
+COMBINED_LINE = r'^(\S+) \S+ \S+ \[([^\]]+)\] "([A-Z]+) ([^ "]+) (HTTP/[0-9.]+)" (\d{3}) (\d+|-) "([^"]*)" "([^"]*)"'
 
+# The time between the brackets, dd/MMM/yyyy:HH:mm:ss Z, with an offset of at most 18 hours; and its months.
+LOG_TIME = r"^\d\d/[A-Za-z]{3}/(?!0000)\d{4}:(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-](?:(?:0\d|1[0-7])[0-5]\d|1800)\z"
+MONTHS = "jan,feb,mar,apr,may,jun,jul,aug,sep,oct,nov,dec"
 
-def line_pieces(line: Column) -> Column:
-    """All fields of a line from a single regex match, as an array for `line_fields`.
 
-    Extracting group by group would match the line nine times. Instead it is rewritten once with
-    double quotes between the fields, and split there. Only client and time can hold a quote, so they
-    go last, beyond the reach of the split. A line that does not match gives empty fields.
-    """
-    rewritten = F.regexp_replace(line, rf"(?s)^(?:{COMBINED_LINE})?.*", '$3"$4"$5"$6"$7"$8"$9"$1 $2')
-    return F.split(rewritten, '"', len(_QUOTE_FREE_FIELDS) + 1)
+def matched_time(line: Column) -> Column:
+    """The time text of a line that fits the format, and the empty string for any other line."""
+    return F.regexp_extract(line, COMBINED_LINE, 2)
 
 
-def line_fields(pieces: Column) -> dict[str, Column]:
-    """The nine text fields by name, in the order in which a line has them."""
-    client_and_time = F.get(pieces, len(_QUOTE_FREE_FIELDS))
-    return {
-        "client": F.substring_index(client_and_time, " ", 1),
-        "time_text": F.substr(client_and_time, F.instr(client_and_time, " ") + 1),
-        **{name: F.get(pieces, place) for place, name in enumerate(_QUOTE_FREE_FIELDS)},
-    }
+def from_method_on(line: Column, time_text: Column) -> Column:
+    """The rest of a fitting line after its time, where double quotes stand only around fields."""
+    skipped = F.octet_length(F.substring_index(line, " ", 3)) + len(" [") + F.octet_length(time_text) + len('] "')
+    return F.substr(line.cast("binary"), skipped + 1).cast("string")
 
 
 def parse_log_time(text: Column) -> Column:
     """The instant of a log time; null if it is misshapen, impossible or over 18 hours off UTC."""
-    return F.when(text.rlike(LOG_TIME_SHAPE), F.try_to_timestamp(text, F.lit(LOG_TIME_FORMAT)))
+    month = F.find_in_set(F.translate(F.substring(text, 4, 3), ascii_uppercase, ascii_lowercase), F.lit(MONTHS))
+    date = F.concat_ws("-", F.substring(text, 8, 4), month.cast("string"), F.substring(text, 1, 2))
+    sign = F.when(F.substring(text, 22, 1) == "-", -1).otherwise(1)
+    offset = sign * (two_digits(text, 23) * HOUR + two_digits(text, 25) * MINUTE)
+    return F.when(text.rlike(LOG_TIME), F.timestamp_seconds(epoch_seconds(date, text, clock_position=13) - offset))
 
 
 def status_to_int(text: Column) -> Column:

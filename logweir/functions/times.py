@@ -89,9 +89,25 @@ def iso_text(time: Column | str) -> Column:
     return F.concat(F.replace(utc_text(time), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
+def two_digits(text: Column, position: int) -> Column:
+    """The number written at `position`, counted from 1, and the character after it."""
+    return F.substring(text, position, 2).try_cast("int")
+
+
+def epoch_seconds(iso_date: Column, text: Column, clock_position: int) -> Column:
+    """Seconds since the epoch of a date and the 'HH:mm:ss' in `text`; null if there is no such date.
+
+    Reading a checked text by position is about twice as fast as a datetime pattern, and does not
+    depend on the session's parser policy.
+    """
+    hours, minutes, seconds = (two_digits(text, clock_position + shift) for shift in (0, 3, 6))
+    return F.unix_date(iso_date.try_cast("date")).cast("long") * DAY + hours * HOUR + minutes * MINUTE + seconds
+
+
 def parse_utc_second(text: Column) -> Column:
     """The instant of text written exactly like '2024-03-04T09:05:00Z', else null."""
-    return F.when(text.rlike(rf"^{_ISO_SECOND}Z\z"), text.try_cast("timestamp"))
+    seconds = epoch_seconds(F.substring(text, 1, 10), text, clock_position=12)
+    return F.when(text.rlike(rf"^{_ISO_SECOND}Z\z"), F.timestamp_seconds(seconds))
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -1,40 +1,40 @@
-"""All twelve panels under one time range, from a single scan of each table.
+"""All twelve panels under one time range, as rows of `panel, item, amount`."""
 
-Every panel row is a cell: `panel`, a key that is either `number` or `text`, and `amount`. Numeric keys
-stay numbers until the end, so that status codes tie by value and buckets can be stepped through.
-"""
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.http import byte_count, error_count, request_count
+from logweir.functions.http import byte_count, is_error, request_count, sums
 from logweir.functions.times import MICROS, MINUTE, TimeRange, floor_to, utc_text
+from logweir.operators import panels
 from logweir.operators.filters import in_time_range
 from logweir.operators.histograms import auto_width, bucket_starts, time_span
 from logweir.operators.panels import TOP_METHODS, TOP_ROWS
+from logweir.sources.stores import single_row
 
-COUNTS = ("total_requests", "alert_count")
-SERIES = ("traffic_over_time", "bandwidth_over_time", "errors_over_time", "alerts_over_time")
 LIVE_SECONDS = 15 * MINUTE
 
+_COUNTS = ["total_requests", "alert_count"]
+_SERIES = ["traffic_over_time", "bandwidth_over_time", "errors_over_time", "alerts_over_time"]
+
 
 def dashboard(requests: DataFrame, alerts: DataFrame, period: TimeRange) -> DataFrame:
-    """`panel, item, amount` for every row of every panel, over the rows timed within `period`.
+    """Every row of every panel, over the rows timed within `period`. To drill down, filter `requests` first.
 
-    The bucket width follows `period`. Each series runs from its own first to its last filled bucket.
-    To drill down, filter `requests` first.
+    The bucket width follows `period`, and each series runs from its own first to its last filled bucket.
+    The eight panels with few keys share one aggregation per table. The four rankings over many keys
+    each read only their own column.
     """
-    width = auto_width(period)
-    cells = (
-        _request_cells(in_time_range(requests, "request_time", period), width)
-        .unionByName(_alert_cells(in_time_range(alerts, "attack_time", period), width))
-        .unionByName(_cells(requests.sparkSession.range(1, numPartitions=1), *map(_zero_count, COUNTS)))
-    )
-    shown = _shown_cells(cells, len(bucket_starts(period, width)))
-    item = F.when(F.col("panel").isin(*SERIES), utc_text(F.timestamp_seconds("number"))).otherwise(
-        F.coalesce("text", F.col("number").cast("string"))
-    )
-    return _with_gaps_filled(shown, width).groupBy("panel", item.alias("item")).agg(F.sum("amount").alias("amount"))
+    requests, alerts = in_time_range(requests, "request_time", period), in_time_range(alerts, "attack_time", period)
+    rankings = {
+        "top_endpoints": panels.top_endpoints(requests),
+        "top_clients": panels.top_clients(requests).drop("total"),
+        "top_referrers": panels.top_referrers(requests),
+        "top_attackers": panels.top_attackers(alerts).drop("total"),
+    }
+    ranked = [top.select(F.lit(name), "*") for name, top in rankings.items()]
+    return reduce(DataFrame.union, ranked, _summary_panels(requests, alerts, period))
 
 
 def live_dashboard(requests: DataFrame, alerts: DataFrame, seconds: int = LIVE_SECONDS) -> DataFrame:
@@ -45,75 +45,74 @@ def live_dashboard(requests: DataFrame, alerts: DataFrame, seconds: int = LIVE_S
     return dashboard(requests, alerts, TimeRange(span.end - seconds * MICROS, span.end))
 
 
-def _request_cells(requests: DataFrame, width: int) -> DataFrame:
-    keys = ["bucket", "status_code", "endpoint", "ip_address", "http_method", "referer"]
-    totals = (
-        requests.withColumn("bucket", floor_to(F.unix_seconds("request_time"), width))
-        .groupingSets([[key] for key in keys], *keys)
-        .agg(request_count(), error_count(), byte_count())
+def _summary_panels(requests: DataFrame, alerts: DataFrame, period: TimeRange) -> DataFrame:
+    """The two counts, the four series and the two distributions."""
+    width = auto_width(period)
+    zeros = single_row(requests.sparkSession, panel=F.explode(F.lit(_COUNTS)), text="all", amount=0)
+    cells = (
+        _request_cells(requests, width)
+        .unionByName(_alert_cells(alerts, width))
+        .unionByName(zeros, allowMissingColumns=True)
+        .where(F.col("number").isNotNull() | F.col("text").isNotNull())
+        .groupBy("panel", "number", "text")
+        .agg(*sums("amount"))
     )
+    shown = _with_gaps_filled(_shown_cells(cells, len(bucket_starts(period, width))), width)
+    label = F.coalesce("text", F.col("number").cast("string"))
+    item = F.when(F.col("panel").isin(_SERIES), utc_text(F.timestamp_seconds("number"))).otherwise(label)
+    return shown.select("panel", item.alias("item"), "amount")
+
+
+def _request_cells(requests: DataFrame, width: int) -> DataFrame:
     bucket = F.col("bucket")
-    return _cells(
-        totals,
-        _cell("total_requests", "requests", text=F.when(bucket.isNotNull(), "all")),
+    cells = F.array(
+        _cell("total_requests", "requests", text=F.lit("all")),
         _cell("traffic_over_time", "requests", number=bucket),
         _cell("bandwidth_over_time", "bytes", number=bucket),
-        _cell("errors_over_time", "errors", number=F.when(F.col("errors") > 0, bucket)),
+        _cell("errors_over_time", "requests", number=F.when(is_error(), bucket)),
         _cell("status_distribution", "requests", number=F.col("status_code")),
-        _cell("top_endpoints", "requests", text=F.col("endpoint")),
-        _cell("top_clients", "requests", text=F.col("ip_address")),
         _cell("method_distribution", "requests", text=F.col("http_method")),
-        _cell("top_referrers", "requests", text=F.col("referer")),
+    )
+    return (
+        requests.withColumn("bucket", floor_to(F.unix_seconds("request_time"), width))
+        .groupBy("bucket", "status_code", "http_method")
+        .agg(request_count(), byte_count())
+        .select(F.inline(cells))
     )
 
 
 def _alert_cells(alerts: DataFrame, width: int) -> DataFrame:
-    totals = (
-        alerts.withColumn("bucket", floor_to(F.unix_seconds("attack_time"), width))
-        .groupingSets([["bucket"], ["ip_address"]], "bucket", "ip_address")
-        .agg(F.count("*").alias("alerts"), F.sum("request_count").alias("requests"))
-    )
-    bucket = F.col("bucket")
-    return _cells(
-        totals,
-        _cell("alert_count", "alerts", text=F.when(bucket.isNotNull(), "all")),
-        _cell("alerts_over_time", "alerts", number=bucket),
-        _cell("top_attackers", "requests", text=F.col("ip_address")),
+    cells = F.array(
+        _cell("alert_count", "count", text=F.lit("all")), _cell("alerts_over_time", "count", number=F.col("bucket"))
     )
+    buckets = alerts.groupBy(floor_to(F.unix_seconds("attack_time"), width).alias("bucket"))
+    return buckets.count().select(F.inline(cells))
 
 
-def _cell(panel: str, amount: Column | str, number: Column | None = None, text: Column | None = None) -> Column:
+def _cell(panel: str, amount: str, number: Column | None = None, text: Column | None = None) -> Column:
+    """A part of a panel row. Numeric keys stay numbers, so statuses tie by value and buckets can be stepped."""
     return F.struct(
         F.lit(panel).alias("panel"),
         F.lit(number).cast("long").alias("number"),
         F.lit(text).cast("string").alias("text"),
-        (F.col(amount) if isinstance(amount, str) else amount).cast("long").alias("amount"),
+        F.col(amount).alias("amount"),
     )
 
 
-def _zero_count(panel: str) -> Column:
-    return _cell(panel, F.lit(0), text=F.lit("all"))
-
-
-def _cells(totals: DataFrame, *cells: Column) -> DataFrame:
-    """The cells that have a key. A grouping set leaves the keys of all other sets null."""
-    return totals.select(F.inline(F.array(*cells))).where(F.col("number").isNotNull() | F.col("text").isNotNull())
-
-
 def _shown_cells(cells: DataFrame, buckets: int) -> DataFrame:
-    """The top rows of the rankings and all rows of the rest, of which each has at most `buckets` + 1."""
+    """All rows of the series, each of at most `buckets` rows, and the top rows of the other panels."""
     place = F.row_number().over(Window.partitionBy("panel").orderBy(F.desc("amount"), "number", "text"))
     # A constant bound lets each task drop its surplus rows before the shuffle.
-    bounded = cells.withColumn("place", place).where(F.col("place") <= max(buckets + 1, TOP_ROWS))
+    bounded = cells.withColumn("place", place).where(F.col("place") <= max(buckets, TOP_ROWS))
     length = F.when(F.col("panel") == "method_distribution", TOP_METHODS).otherwise(TOP_ROWS)
-    return bounded.where(F.col("panel").isin(*COUNTS, *SERIES) | (F.col("place") <= length))
+    return bounded.where(F.col("panel").isin(_SERIES) | (F.col("place") <= length))
 
 
 def _with_gaps_filled(cells: DataFrame, width: int) -> DataFrame:
     following = F.lead("number").over(Window.partitionBy("panel").orderBy("number"))
     number = F.col("number")
     run = F.when(
-        F.col("panel").isin(*SERIES) & F.col("following").isNotNull(),
+        F.col("panel").isin(_SERIES) & F.col("following").isNotNull(),
         F.sequence(number, F.col("following") - width, F.lit(width).cast("long")),
     ).otherwise(F.array(number))
     stepped = cells.withColumn("following", following).select(

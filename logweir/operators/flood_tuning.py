@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from logweir.functions.http import sums
 from logweir.functions.times import bucket_start, utc_date
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
+from logweir.sources.stores import single_row
 
 WINDOW_LENGTHS = (5, 10, 30, 60)
 THRESHOLDS = (50, 100, 200, 500)
@@ -39,7 +40,7 @@ def threshold_sweep(
         .select("window_seconds", each_threshold.alias("threshold"), "ip_address", "requests")
         .where(F.col("requests") > F.col("threshold"))
     )
-    settings = requests.sparkSession.range(1, numPartitions=1).select(each_length.alias("window_seconds"))
+    settings = single_row(requests.sparkSession, window_seconds=each_length)
     return (
         alerts.unionByName(settings.withColumn("threshold", each_threshold), allowMissingColumns=True)
         .groupBy("window_seconds", "threshold")

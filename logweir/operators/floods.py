@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from logweir.functions.addresses import is_ipv4
 from logweir.functions.http import byte_count, is_server_error, request_count, sums
-from logweir.functions.times import MICROS, bucket_start, floor_to, plus_seconds, utc_date
+from logweir.functions.times import MICROS, bucket_start, plus_seconds, utc_date
 from logweir.operators.filters import having
 from logweir.operators.ranking import share_within
-
-_WINDOWS_PER_STRETCH = 60
+from logweir.sources.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -99,34 +98,31 @@ def requests_per_window(requests: DataFrame, rule: FloodRule = STANDARD_RULE) ->
 def rolling_peaks(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataFrame:
     """The addresses that break the rule in a window starting at any of their requests.
 
-    An address's time line is cut into stretches that are scanned apart. The first window of each
-    stretch is also lent to the stretch before, so that bursts across the cut are seen whole.
+    Such a burst overlaps two fixed windows, and one of them holds over half the threshold. Only these
+    busy windows are scanned, each apart from the others and together with its two neighbours.
     """
-    length = rule.window_seconds * MICROS
-    stretch = length * _WINDOWS_PER_STRETCH
-    at = F.col("at")
+    busy = materialized(window_counts(requests, rule).where(2 * F.col("requests") > rule.threshold))
+    around = F.array(*[plus_seconds("window_start", shift * rule.window_seconds) for shift in (-1, 0, 1)])
+    neighbourhoods = busy.select(
+        "ip_address", "window_start", F.col("requests").alias("fixed"), F.explode(around).alias("neighbour")
+    )
     moments = (
-        having(requests, "ip_address", "request_time")
-        .groupBy("ip_address", F.unix_micros("request_time").alias("at"))
+        requests.withColumn("neighbour", rule.window_start())
+        .join(neighbourhoods, ["ip_address", "neighbour"])
+        .groupBy("ip_address", "window_start", "fixed", F.unix_micros("request_time").alias("at"))
         .agg(request_count())
-        .withColumn("stretch", F.explode(F.array_distinct(F.array(floor_to(at, stretch), floor_to(at - length, stretch)))))
     )
-    in_order = Window.partitionBy("ip_address", "stretch").orderBy("at")
+    in_order = Window.partitionBy("ip_address", "window_start").orderBy("at")
 
     def sent_before(offset: int) -> Column:
-        return F.coalesce(F.sum("requests").over(in_order.rangeBetween(Window.unboundedPreceding, offset - 1)), F.lit(0))
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, offset - 1)
+        return F.coalesce(F.sum("requests").over(earlier), F.lit(0))
 
-    counted = moments.withColumns(
-        {
-            "rolling": sent_before(length) - sent_before(0),
-            "fixed": F.sum("requests").over(Window.partitionBy("ip_address", "stretch", floor_to(at, length))),
-        }
-    )
     peaks = (
-        counted.where(floor_to(at, stretch) == F.col("stretch"))
+        moments.withColumn("rolling", sent_before(rule.window_seconds * MICROS) - sent_before(0))
         .groupBy("ip_address")
         .agg(
-            F.timestamp_micros(F.min_by(at, F.struct(-F.col("rolling"), at))).alias("peak_start"),
+            F.timestamp_micros(F.min_by("at", F.struct(-F.col("rolling"), "at"))).alias("peak_start"),
             F.max("rolling").alias("peak_requests"),
             F.max("fixed").alias("fixed_peak"),
         )

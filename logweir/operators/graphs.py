@@ -1,12 +1,13 @@
 """Iterative graph algorithms on edge tables. Every step is saved to the shared folder."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from logweir.operators.filters import having
 from logweir.sources.scratch import checkpointed, materialized
 
-# The most scores that are sent to every executor: 100,000 keys of 32 bytes and their doubles.
-BROADCAST_NODES = 100_000
+# The most scores that are sent to every executor: 8 MB of ids and doubles.
+BROADCAST_NODES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,37 +56,43 @@ def page_rank(
     ends = steps.select(F.col("source").alias("node"), "weight").unionByName(
         steps.select(F.col("target").alias("node")), allowMissingColumns=True
     )
-    nodes = materialized(ends.groupBy("node").agg(F.sum("weight").alias("outflow")).withColumn("key", _key("node")))
+    # Names can be thousands of characters long, so the iterations run on numbers.
+    outflows = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    nodes = materialized(outflows.withColumn("id", F.monotonically_increasing_id()))
     node_count, sender_count = nodes.agg(F.count("*"), F.count("outflow")).first()
     if node_count == 0:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    senders = nodes.where(F.col("outflow").isNotNull())
-    shares = steps.join(senders.withColumnRenamed("node", "source"), "source").select(
-        F.col("key").alias("source"), _key("target").alias("target"), (F.col("weight") / F.col("outflow")).alias("share")
-    )
-    # A step of no weight from each sender to itself keeps those that receive nothing in the result.
-    shares = shares.union(senders.select("key", "key", F.lit(0.0)))
-    between_senders = checkpointed(shares.join(senders.select(F.col("key").alias("target")), "target", "semi"))
+    senders = having(nodes, "outflow")
+    shares = materialized(_shares(steps, nodes))
 
     def received(scores: DataFrame, over: DataFrame) -> DataFrame:
-        sent = scores.withColumnRenamed("key", "source")
+        sent = scores.withColumnRenamed("id", "source")
         flows = over.join(F.broadcast(sent) if sender_count <= broadcast_nodes else sent, "source")
-        return flows.groupBy(F.col("target").alias("key")).agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+        return flows.groupBy(F.col("target").alias("id")).agg(F.sum(F.col("score") * F.col("share")).alias("received"))
 
-    def score(held_by_senders: float):
+    def score(held_by_senders: float) -> Column:
         evenly = (1 - damping * held_by_senders) / node_count
         return (evenly + damping * F.coalesce("received", F.lit(0.0))).alias("score")
 
-    scores, held = senders.select("key", F.lit(1 / node_count).alias("score")), sender_count / node_count
+    scores, held = senders.select("id", F.lit(1 / node_count).alias("score")), sender_count / node_count
     for _ in range(iterations - 1):
         total = Observation()
-        updated = received(scores, between_senders).select("key", score(held))
+        updated = received(scores, shares.where("to_sender")).select("id", score(held))
         scores = checkpointed(updated.observe(total, F.sum("score").alias("held")))
         held = total.get["held"]
-    return nodes.join(received(scores, shares), "key", "left").select("node", score(held))
+    return nodes.join(received(scores, shares), "id", "left").select("node", score(held))
 
 
-def _key(node: str):
-    """A key of fixed length, as a node's name can be thousands of characters long."""
-    return F.unhex(F.sha2(node, 256))
+def _shares(steps: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The steps between node ids, each with its `share` of the source's score."""
+    senders = having(nodes, "outflow")
+    sources = senders.select(F.col("node").alias("source"), F.col("id").alias("source_id"), "outflow")
+    targets = nodes.select(F.col("node").alias("target"), "id", F.col("outflow").isNotNull().alias("to_sender"))
+    numbered = steps.join(sources, "source").join(targets, "target")
+    # A step of no weight from each sender to itself keeps those that receive nothing in the result.
+    return (
+        numbered.select("source_id", "id", F.col("weight") / F.col("outflow"), "to_sender")
+        .union(senders.select("id", "id", F.lit(0.0), F.lit(True)))
+        .toDF("source", "target", "share", "to_sender")
+    )

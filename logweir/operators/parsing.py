@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import computed_once
 from logweir.functions.http import strip_query
-from logweir.functions.log_format import line_fields, line_pieces, parse_log_time, size_to_int, status_to_int
+from logweir.functions.log_format import from_method_on, matched_time, parse_log_time, size_to_int, status_to_int
 from logweir.functions.text import decode_utf8, strip_line
 
 
 def normalize_lines(lines: DataFrame) -> DataFrame:
     """Strip the padding from `line` and drop the lines that are then empty."""
-    return lines.withColumn("line", strip_line(F.col("line"))).where(F.col("line") != "")
+    return lines.withColumn("line", computed_once(strip_line(F.col("line")))).where(F.col("line") != "")
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -21,14 +21,32 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Replace `line` by `matched` and its nine text fields, all empty if it does not fit the format."""
+    """Replace `line` by `matched` and its nine text fields, all empty if it does not fit the format.
+
+    A line is matched once, not once per field. The fields of a line that fits are then cut out at
+    their delimiters, and only those that a later step uses.
+    """
     carried = [name for name in lines.columns if name != "line"]
-    fields = line_fields(F.col("pieces"))
-    return lines.select(*carried, computed_once(line_pieces(F.col("line"))).alias("pieces")).select(
-        *carried,
-        (fields["http_method"] != "").alias("matched"),
-        *[value.alias(name) for name, value in fields.items()],
+    line, time_text = F.col("line"), F.col("time_text")
+    matched = time_text != ""
+    cut = (
+        lines.withColumn("time_text", computed_once(matched_time(line)))
+        .withColumn("quoted", F.when(matched, F.split(from_method_on(line, time_text), '"', 6)))
+        .withColumn("words", F.split(F.concat(F.get("quoted", 0), F.get("quoted", 1)), " "))
     )
+    fields = {
+        "client": F.when(matched, F.substring_index(line, " ", 1)),
+        "time_text": time_text,
+        "http_method": F.get("words", 0),
+        "target": F.get("words", 1),
+        "protocol": F.get("words", 2),
+        "status_text": F.get("words", 3),
+        "size_text": F.get("words", 4),
+        "referer": F.get("quoted", 2),
+        "user_agent": F.get("quoted", 4),
+    }
+    texts = [F.coalesce(value, F.lit("")).alias(name) for name, value in fields.items()]
+    return cut.select(*carried, matched.alias("matched"), *texts)
 
 
 def request_columns() -> list[Column]:

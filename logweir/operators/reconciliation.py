@@ -6,7 +6,6 @@ Both sides go into one aggregation as counts, so repeats are respected and there
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.evaluation import computed_once
 from logweir.functions.http import strip_query
 from logweir.functions.times import HOUR, bucket_start, parse_utc_second
 from logweir.operators.filters import having
@@ -37,8 +36,8 @@ def reconcile_totals(source: DataFrame, sink: DataFrame) -> DataFrame:
 
 def reconcile_by_hour(record_lines: DataFrame, requests: DataFrame) -> DataFrame:
     """The comparison per UTC hour. A CSV line is timed by its second field, whatever the rest holds."""
-    time = parse_utc_second(F.split_part("line", F.lit(","), F.lit(2)))
-    source = record_lines.select(computed_once(time).alias("request_time"))
+    times = record_lines.select(F.get(F.split("line", ",", 3), 1).alias("time"))
+    source = times.select(parse_utc_second(F.col("time")).alias("request_time"))
     hour = bucket_start("request_time", HOUR).alias("hour_start")
     return compare_counts(source.select(hour), requests.select(hour), "hour_start")
 

@@ -1,9 +1,11 @@
 """Estimates from summaries whose size does not grow with the data."""
 
+import math
 from collections.abc import Sequence
-from fractions import Fraction
+from decimal import Decimal
+from itertools import chain
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.http import request_count
@@ -37,34 +39,65 @@ def distinct_clients(sketches: DataFrame) -> DataFrame:
     return having(weeks, "requests")
 
 
-def size_percentiles(requests: DataFrame, accuracy: int = 5_000) -> DataFrame:
-    """Size quantiles per date and method. Each is a real size whose rank is off by at most 1 / `accuracy`."""
-    quantiles = F.percentile_approx("response_size_bytes", list(SIZE_QUANTILES.values()), accuracy)
+def size_percentiles(requests: DataFrame, sketch_size: int = 4_096) -> DataFrame:
+    """Size quantiles per date and method, from one KLL sketch each.
+
+    Every quantile is a size that occurs. At the default sketch size its rank is within 0.07% of the
+    group with 99% confidence, and groups of up to that many requests are exact.
+    """
+    sketch = F.kll_sketch_agg_bigint(F.col("response_size_bytes").cast("long"), sketch_size)
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank)).cast("int").alias(name)
+        for name, rank in SIZE_QUANTILES.items()
+    ]
     return (
         having(requests, "request_time", "http_method", "response_size_bytes")
         .groupBy(utc_date("request_time").alias("event_date"), "http_method")
-        .agg(request_count(), *[quantiles[place].alias(name) for place, name in enumerate(SIZE_QUANTILES)])
+        .agg(request_count(), *quantiles)
     )
 
 
 def heavy_hitters(
-    requests: DataFrame, fields: Sequence[str] = HEAVY_HITTER_FIELDS, min_share: Fraction = Fraction(1, 200)
+    requests: DataFrame, fields: Sequence[str] = HEAVY_HITTER_FIELDS, min_share: float = 0.005
 ) -> DataFrame:
-    """The values that fill at least `min_share` of the non-null rows of each text field.
+    """The values that fill at least `min_share` of the non-null rows of each text field, in one pass.
 
-    A first pass keeps a Misra-Gries summary, which cannot miss such a value and holds 2 / `min_share`
-    counters per field. A second pass counts just those candidates, so `estimate` is in fact exact.
+    Each field has one frequent-items sketch. Its counts are off by less than a tenth of `min_share` of
+    the rows, so values are reported from nine tenths of the share on, and none that qualifies is missed.
     """
-    if not Fraction(1, 5_000) <= min_share <= 1:
-        raise ValueError("the share must lie from 1/5000 to 1")
-    summary = requests.stat.freqItems(list(fields), float(min_share) / 2).toDF(*fields)
-    candidates = summary.unpivot([], list(fields), "field", "items").select("field", F.explode("items").alias("item"))
-    values = having(requests.select(*fields).unpivot([], list(fields), "field", "value"), "value")
-    counts = (
-        values.join(F.broadcast(candidates.withColumn("value", F.col("item"))), ["field", "value"], "left")
-        .groupBy("field", "item")
-        .agg(F.count("*").alias("estimate"))
-        .withColumn("field_rows", F.sum("estimate").over(Window.partitionBy("field")))
+    if not 0.000_1 <= min_share <= 1:
+        raise ValueError("the share must lie from 0.0001 to 1")
+    listed, tracked = math.ceil(2 / min_share), math.ceil(35 / min_share)
+    summaries = [
+        F.struct(
+            F.lit(field).alias("field"),
+            F.count(field).alias("field_rows"),
+            F.call_function("approx_top_k", F.col(field), F.lit(listed), F.lit(tracked)).alias("top"),
+        )
+        for field in fields
+    ]
+    values = (
+        requests.agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .select("field", F.inline("top").alias("item", "estimate"), "field_rows")
     )
-    heavy = F.col("estimate") * min_share.denominator >= F.col("field_rows") * min_share.numerator
-    return counts.where(F.col("item").isNotNull() & heavy)
+    return having(values, "item").where(F.col("estimate") >= 0.9 * min_share * F.col("field_rows"))
+
+
+def exact_heavy_hitters(
+    requests: DataFrame, fields: Sequence[str] = HEAVY_HITTER_FIELDS, min_share: float = 0.005
+) -> DataFrame:
+    """Exactly the values that fill `min_share` of a field, with exact counts, still in bounded memory.
+
+    A second pass counts the candidates of `heavy_hitters`, at most 2 / `min_share` per field.
+    """
+    found = heavy_hitters(requests, fields, min_share).collect()
+    candidates = [
+        F.when(F.col(field).isin([row.item for row in found if row.field == field]), F.col(field)).alias(field)
+        for field in fields
+    ]
+    rows_of = {field: next((row.field_rows for row in found if row.field == field), 0) for field in fields}
+    field_rows = F.create_map(*map(F.lit, chain(*rows_of.items())))[F.col("field")].cast("long")
+    values = having(requests.select(*candidates).unpivot([], list(fields), "field", "item"), "item")
+    counts = values.groupBy("field", "item").agg(request_count()).withColumn("field_rows", field_rows)
+    return counts.where(F.col("requests") >= F.col("field_rows") * Decimal(str(min_share)))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from logweir.functions.bits import bit_of, word_of
 from logweir.functions.http import sums
 from logweir.functions.text import decode_utf8
-from logweir.functions.times import DAY, HOUR, MICROS, MINUTE, floor_to
+from logweir.functions.times import DAY, HOUR, MICROS, MINUTE, TimeRange, bucket_start, floor_to, instant
 from logweir.operators.filters import having
 from logweir.operators.floods import STANDARD_RULE, FloodRule
+from logweir.operators.histograms import time_span
 from logweir.operators.running import with_earlier_max
 from logweir.sources.scratch import checkpointed
 
@@ -23,14 +24,20 @@ _STRETCH_BITS = 22
 def preview(messages: DataFrame, count: int = 10, width: int = 120) -> DataFrame:
     """The `count` earliest messages with a payload, each once, as text cut to `width` characters.
 
-    The earliest are found on their positions alone, so no other payloads are shuffled.
+    They arrived within the first `count` minutes that have any message, so only those are read again.
     """
     present = having(messages, "payload")
-    earliest = present.select(*_ARRIVAL_ORDER).distinct().orderBy(*_ARRIVAL_ORDER).limit(count)
-    places = earliest.withColumn("place", F.row_number().over(Window.orderBy(*_ARRIVAL_ORDER)))
-    text = F.substring(decode_utf8(F.col("payload")), 1, width)
-    found = present.join(F.broadcast(places), list(_ARRIVAL_ORDER))
-    return found.select("place", "partition_id", "msg_offset", text.alias("preview")).distinct()
+    minutes = present.select(bucket_start("broker_time", MINUTE).alias("minute")).distinct()
+    first_minutes = time_span(minutes.orderBy("minute").limit(count), "minute") or TimeRange(0, 0)
+    earliest = (
+        present.where(F.col("broker_time") < instant(first_minutes.end + MINUTE * MICROS))
+        .select(*_ARRIVAL_ORDER, F.substring(decode_utf8(F.col("payload")), 1, width).alias("preview"))
+        .distinct()
+        .orderBy(*_ARRIVAL_ORDER)
+        .limit(count)
+    )
+    place = F.row_number().over(Window.orderBy(*_ARRIVAL_ORDER))
+    return earliest.select(place.alias("place"), "partition_id", "msg_offset", "preview")
 
 
 def offset_audit(messages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports on how the site is used and how it answers. Repeated requests count every time."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from logweir.operators.graphs import page_rank
 from logweir.operators.ranking import share_within, top_per_group
 from logweir.operators.running import with_running_sum
 from logweir.sources.scratch import materialized
+from logweir.sources.stores import single_row
 
 _SIZE_BLOCK_BITS = 16
 
@@ -24,14 +27,26 @@ def route_health(requests: DataFrame) -> DataFrame:
     """
     routed = having(requests, "endpoint").withColumn("route", computed_once(http.route(F.col("endpoint"))))
     size = F.col("response_size_bytes")
-    traffic = routed.groupBy("route").agg(
-        request_count(),
-        client_count(),
-        F.count_if(F.col("status_code").between(400, 499)).alias("client_errors"),
-        F.count_if(http.is_server_error()).alias("server_errors"),
-        (F.count_if(http.is_error()) / F.count("*")).alias("error_rate"),
+    tallies = materialized(
+        routed.groupingSets([["route", "ip_address"], ["route", size]], "route", "ip_address", size).agg(
+            (F.grouping(size) == 0).alias("by_size"),
+            request_count(),
+            error_count(),
+            F.count_if(F.col("status_code").between(400, 499)).alias("client_errors"),
+            F.count_if(http.is_server_error()).alias("server_errors"),
+        )
+    )
+    traffic = (
+        tallies.where(~F.col("by_size"))
+        .groupBy("route")
+        .agg(
+            *sums("requests"),
+            F.count("ip_address").alias("clients"),
+            *sums("client_errors", "server_errors"),
+            (F.sum("errors") / F.sum("requests")).alias("error_rate"),
+        )
     )
-    sizes = having(routed, "response_size_bytes").groupBy("route", size).agg(request_count())
+    sizes = having(tallies, "response_size_bytes").select("route", size, "requests")
     ranked = with_running_sum(
         sizes,
         "rank",
@@ -122,30 +137,30 @@ def summary_levels(requests: DataFrame) -> DataFrame:
     """Requests, exact clients and bytes for every subset of date, method and status.
 
     `grouped_by` names the dimensions kept, which tells a rolled-up null from a stored one. Requests are
-    summed per client and combination before the cube multiplies them by eight.
+    summed per client and combination, and these sums are placed by client. Each task then counts its own
+    clients at all eight levels, where a cube would shuffle every client eight times.
     """
     dimensions = {"d": "event_day", "m": "http_method", "s": "status"}
-    finest = (
-        requests.groupBy(utc_date("request_time").alias("date"), "http_method", "status_code", "ip_address")
+    subsets = ["".join(kept) for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
+    level = ["grouped_by", *dimensions.values()]
+    grouped_by = F.col("grouped_by")
+    clients = (
+        requests.withColumns({"event_day": utc_date("request_time"), "status": F.col("status_code")})
+        .groupBy("ip_address", *dimensions.values())
         .agg(request_count(), byte_count())
-        .withColumns({"event_day": F.col("date").cast("string"), "status": F.col("status_code").cast("string")})
-    )
-    nothing = requests.sparkSession.range(1, numPartitions=1).select(
-        F.col("id").alias("requests"), F.col("id").alias("bytes")
+        .repartition("ip_address")
+        .withColumn("grouped_by", F.explode(F.lit(subsets)))
+        .withColumns({name: F.when(grouped_by.contains(letter), F.col(name)) for letter, name in dimensions.items()})
+        .groupBy("ip_address", *level)
+        .agg(*sums("requests", "bytes"))
     )
-    letters = F.concat_ws("", *[F.when(F.grouping(name) == 0, letter) for letter, name in dimensions.items()])
-    levels = (
-        finest.unionByName(nothing, allowMissingColumns=True)
-        .cube(*dimensions.values())
-        .agg(letters.alias("letters"), *sums("requests"), client_count(), *sums("bytes"))
-    )
-    is_total = F.col("letters") == ""
-    return levels.where(is_total | (F.col("requests") > 0)).select(
-        F.when(is_total, "total").otherwise(F.col("letters")).alias("grouped_by"),
-        *dimensions.values(),
-        "requests",
-        "clients",
-        "bytes",
+    empty_total = single_row(requests.sparkSession, grouped_by="", requests=0, bytes=0)
+    return (
+        clients.unionByName(empty_total, allowMissingColumns=True)
+        .groupBy(*level)
+        .agg(*sums("requests"), F.count("ip_address").alias("clients"), *sums("bytes"))
+        .withColumn("grouped_by", F.when(grouped_by == "", "total").otherwise(grouped_by))
+        .withColumns({name: F.col(name).cast("string") for name in dimensions.values()})
     )
 
 
@@ -180,13 +195,13 @@ def site_links(requests: DataFrame, site: str) -> DataFrame:
     return referred.withColumn("from_page", http.site_page(F.col("referer"), site))
 
 
-def agent_class_traffic(requests: DataFrame) -> DataFrame:
+def agent_class_traffic(requests: DataFrame, browser_prefix: str = http.BROWSER_PREFIX) -> DataFrame:
     """Daily traffic of crawlers, browsers, scripts and unknown agents."""
     classes = (
         having(requests, "request_time")
-        .groupBy(
-            utc_date("request_time").alias("event_date"), http.agent_class(F.col("user_agent")).alias("agent_class")
-        )
+        .withColumn("agent", http.plain_agent(F.col("user_agent")))
+        .withColumn("agent_class", http.agent_class(F.col("agent"), browser_prefix))
+        .groupBy(utc_date("request_time").alias("event_date"), "agent_class")
         .agg(request_count(), client_count(), error_count(), byte_count())
     )
     return classes.withColumn("share", share_within("requests", "event_date"))

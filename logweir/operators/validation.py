@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.addresses import is_ip_address
+from logweir.functions.evaluation import computed_once
 from logweir.functions.text import strip_line
 from logweir.operators.parsing import parse_lines, request_columns
 from logweir.operators.ranking import share_within
@@ -45,7 +46,7 @@ def classify_lines(lines: DataFrame, methods: Collection[str] = STANDARD_METHODS
     )
     parsed = parse_lines(lines.withColumns({"as_written": F.col("line"), "line": strip_line(F.col("line"))}))
     typed = parsed.withColumnRenamed("as_written", "line").select(*lines.columns, "matched", *request_columns())
-    return typed.withColumn("outcome", outcome).drop("matched")
+    return typed.withColumn("outcome", computed_once(outcome)).drop("matched")
 
 
 def loss_by_cause(lines: DataFrame) -> DataFrame:

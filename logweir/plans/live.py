@@ -23,7 +23,7 @@ def stream_live_metrics(spark: SparkSession, data_dir: str, *, work_dir: str | N
     metrics = minute_metrics(spark, f"{work_dir}/metrics")
     writer = each_delivery(clean_messages(replay.read_stream()), metrics.add)
     for _ in replay:
-        catch_up(f"{work_dir}/progress", metrics=writer)
+        catch_up(spark, f"{work_dir}/progress", metrics=writer)
     return metrics.table.read()
 
 
@@ -31,7 +31,7 @@ def stream_hourly_top_clients(spark: SparkSession, data_dir: str, *, k: int = 10
     """Publish the busiest addresses of each hour as soon as the hour is complete."""
     work_dir = work_dir or work_folder(spark, "hourly-clients")
     table = traffic.hourly_ranking_table(spark, f"{work_dir}/rankings")
-    catch_up(f"{work_dir}/progress", rankings=traffic.hourly_ranking_writer(_live_requests(spark, data_dir), table, k))
+    catch_up(spark, f"{work_dir}/progress", rankings=traffic.hourly_ranking_writer(_live_requests(spark, data_dir), table, k))
     return table.read()
 
 
@@ -42,7 +42,7 @@ def stream_client_sessions(
     work_dir = work_dir or work_folder(spark, "live-sessions")
     table = ParquetTable(f"{work_dir}/sessions", traffic.SESSION, "session_end")
     sessions = traffic.finished_sessions(_live_requests(spark, data_dir), gap_seconds)
-    traffic.store_sessions(sessions, table, f"{work_dir}/progress")
+    catch_up(spark, f"{work_dir}/progress", sessions=table.stream_writer(sessions))
     return table.rows(spark)
 
 
@@ -56,7 +56,7 @@ def stream_alert_cooldown(
     table = ParquetTable(f"{work_dir}/notifications", alerting.NOTIFICATION)
     writer = table.stream_writer(alerting.notifications(replay.read_stream(), cooldown_seconds))
     for _ in replay:
-        catch_up(f"{work_dir}/progress", notifications=writer)
+        catch_up(spark, f"{work_dir}/progress", notifications=writer)
     return table.rows(spark)
 
 
@@ -68,7 +68,7 @@ def stream_known_attackers(
     watched = materialized(alerting.watch_list(read_table(spark, data_dir, "stored_alerts"), lookback_days))
     table = ParquetTable(f"{work_dir}/flagged", alerting.FLAGGED_REQUEST, "request_time")
     flagged = alerting.flag_known_attackers(_live_requests(spark, data_dir), watched)
-    catch_up(f"{work_dir}/progress", flagged=table.stream_writer(flagged))
+    catch_up(spark, f"{work_dir}/progress", flagged=table.stream_writer(flagged))
     return table.rows(spark)
 
 
@@ -77,7 +77,7 @@ def stream_alert_evidence(spark: SparkSession, data_dir: str, *, work_dir: str |
     work_dir = work_dir or work_folder(spark, "evidence")
     table = ParquetTable(f"{work_dir}/evidence", alerting.EVIDENCE, "attack_time")
     evidence = alerting.alert_evidence(_live_requests(spark, data_dir))
-    catch_up(f"{work_dir}/progress", evidence=table.stream_writer(evidence))
+    catch_up(spark, f"{work_dir}/progress", evidence=table.stream_writer(evidence))
     return table.rows(spark)
 
 

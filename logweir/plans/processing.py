@@ -90,7 +90,7 @@ def stream_late_requests(spark: SparkSession, data_dir: str, *, work_dir: str |
     table = lateness.late_request_table(spark, f"{work_dir}/late")
     writer = lateness.late_request_writer(clean_messages(replay.read_stream()), table)
     for _ in replay:
-        catch_up(f"{work_dir}/progress", late=writer)
+        catch_up(spark, f"{work_dir}/progress", late=writer)
     return table.read()
 
 
@@ -102,7 +102,7 @@ def stream_drop_redeliveries(spark: SparkSession, data_dir: str, *, work_dir: st
     table = ingest.delivered_request_table(spark, f"{work_dir}/requests")
     writer = ingest.first_delivery_writer(replay.read_stream(), table)
     for _ in replay:
-        catch_up(f"{work_dir}/progress", requests=writer)
+        catch_up(spark, f"{work_dir}/progress", requests=writer)
     return table.read().drop("broker_time")
 
 

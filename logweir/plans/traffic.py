@@ -4,6 +4,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.http import BROWSER_PREFIX
 from logweir.operators import networks, sessions, sketches, traffic
 from logweir.operators.sessions import SESSION_GAP_SECONDS
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
@@ -55,9 +56,9 @@ def endpoint_rank(spark: SparkSession, data_dir: str, *, site: str = SITE, itera
     return traffic.endpoint_rank(stored_requests(spark, data_dir), site, iterations)
 
 
-def agent_class_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def agent_class_traffic(spark: SparkSession, data_dir: str, *, browser_prefix: str = BROWSER_PREFIX) -> DataFrame:
     """Split daily traffic and bandwidth between crawlers, browsers and scripts."""
-    return traffic.agent_class_traffic(stored_requests(spark, data_dir))
+    return traffic.agent_class_traffic(stored_requests(spark, data_dir), browser_prefix)
 
 
 def client_sessions(spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -76,6 +77,11 @@ def approx_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.size_percentiles(stored_requests(spark, data_dir))
 
 
-def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_hitters(spark: SparkSession, data_dir: str, *, min_share: float = 0.005) -> DataFrame:
     """Find the dominant addresses, paths and referrers in bounded memory, however many there are."""
-    return sketches.heavy_hitters(stored_requests(spark, data_dir))
+    return sketches.heavy_hitters(stored_requests(spark, data_dir), min_share=min_share)
+
+
+def exact_heavy_hitters(spark: SparkSession, data_dir: str, *, min_share: float = 0.005) -> DataFrame:
+    """Count the dominant addresses, paths and referrers exactly, at the price of a second pass."""
+    return sketches.exact_heavy_hitters(stored_requests(spark, data_dir), min_share=min_share)

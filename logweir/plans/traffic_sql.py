@@ -120,7 +120,7 @@ SELECT ip_address, min(request_time) AS session_start, max(request_time) AS sess
     last(endpoint ORDER BY t, record_id) AS exit_endpoint
 FROM visits GROUP BY ip_address, visit"""
 
-APPROX_HEAVY_HITTERS = """
-SELECT field, item, count(*) AS estimate, (sum(count(*)) OVER (PARTITION BY field))::BIGINT AS field_rows
+EXACT_HEAVY_HITTERS = """
+SELECT field, item, count(*) AS requests, (sum(count(*)) OVER (PARTITION BY field))::BIGINT AS field_rows
 FROM (UNPIVOT (SELECT ip_address, endpoint, referer FROM stored_requests) ON * INTO NAME field VALUE item)
-GROUP BY 1, 2 QUALIFY 200 * estimate >= field_rows"""
+GROUP BY 1, 2 QUALIFY 200 * requests >= field_rows"""

@@ -1,7 +1,7 @@
 """Spark sessions for the command line, and temporary settings for a session that is given."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +15,10 @@ DEFAULTS = {
     # The default INT96 has no statistics, which would keep time filters from skipping row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application with one user can share compiled code between its streams and across their restarts.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -24,17 +28,25 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside the block and put the earlier values back afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block only, those SQL settings for which the session has no value of its own."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
+        for key in missing:
+            spark.conf.set(key, settings[key])
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in missing:
+            spark.conf.unset(key)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, many files are listed with one task per core. The default is one per path."""
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
+    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import computed_once
 from logweir.schemas import SOURCE_RECORD, TEXT, schema
+from logweir.session import listing_per_core
 from logweir.sources.log_files import LINES_PER_PART, part_number
 from logweir.sources.storage import Storage
 
@@ -20,7 +21,8 @@ _HEADER_LINE_NO = 1
 def read_exports(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """One record per non-blank line of the CSV files at a path or glob, however malformed."""
     Storage(spark).require(path, "source CSV files")
-    return spark.read.schema(_RECORD).options(**_DIALECT).csv(path, header=header, recursiveFileLookup=True)
+    with listing_per_core(spark):
+        return spark.read.schema(_RECORD).options(**_DIALECT).csv(path, header=header, recursiveFileLookup=True)
 
 
 def record_lines(archive: DataFrame) -> DataFrame:

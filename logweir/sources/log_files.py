@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.text import decode_utf8
+from logweir.session import listing_per_core
 from logweir.sources.storage import Storage
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +39,9 @@ class LogFiles:
             reader, name = reader.schema("value string, file_name string"), F.coalesce("file_name", F.lit(""))
         else:
             reader, name = reader.option("recursiveFileLookup", True), F.col("_metadata.file_name")
-        return reader.text(self.path).select(name.alias("file_name"), decode_utf8(F.col("value")).alias("line"))
+        with listing_per_core(spark):
+            files = reader.text(self.path)
+        return files.select(name.alias("file_name"), decode_utf8(F.col("value")).alias("line"))
 
 
 def part_number(lines_per_part: int) -> Column:

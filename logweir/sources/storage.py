@@ -20,6 +20,11 @@ class Storage:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def is_mounted(self, path: str) -> bool:
+        """Whether the path lies on a local or mounted disk, as opposed to HDFS or an object store."""
+        system, _ = self._locate(path)
+        return system.getUri().getScheme() == "file"
+
     def require(self, pattern: str, what: str) -> None:
         """Raise FileNotFoundError, naming `what`, unless the path or glob matches something."""
         system, location = self._locate(pattern)

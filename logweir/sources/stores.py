@@ -17,6 +17,11 @@ def empty_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row of literals, to add to an aggregation whose groups must appear even without data."""
+    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return the table. An existing one is an error."""
     rows.write.parquet(path)

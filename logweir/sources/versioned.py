@@ -94,11 +94,11 @@ class VersionedTable:
     def append(self, rows: DataFrame, delivery: Delivery | None = None, **notes: int | None) -> None:
         """Add rows and save `notes` with them, unless the delivery is already in."""
         if not self.version().holds(delivery):
-            self._commit(self._write(rows), (), delivery, notes)
+            self._commit(self._write(rows, rebalance=False), (), delivery, notes)
 
     def replace(self, folders: Collection[str], rows: DataFrame | None, delivery: Delivery | None = None) -> None:
         """Put `rows`, or nothing, in the place of the given live folders."""
-        self._commit([] if rows is None else self._write(rows), folders, delivery, {})
+        self._commit([] if rows is None else self._write(rows, self._partitioned), folders, delivery, {})
 
     def merge(
         self,
@@ -135,11 +135,11 @@ class VersionedTable:
         stored = (f"data/{name}" for name in self._storage.names(f"{self.path}/data"))
         return [name for name in stored if name not in live]
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
         name = f"data/{uuid.uuid4().hex}"
         folder = self._written[name] = OwnFolder(self._storage, f"{self.path}/{name}")
         typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.columns], self._partition)
-        sized = typed.hint("rebalance", "part") if self._partitioned else typed
+        sized = typed.hint("rebalance", "part") if rebalance else typed
         sized.write.partitionBy("part").parquet(folder.path, mode="append")
         return [f"{name}/{part}" for part in self._storage.names(folder.path)]
 

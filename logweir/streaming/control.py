@@ -2,21 +2,50 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logweir.session import is_local, listing_per_core, unless_set
+from logweir.sources.storage import Storage
+
 _POLL_SECONDS = 1
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
+# Each task joins its own requests into sessions first. Otherwise all requests of an address meet in one task.
+MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# A backlog opens all its windows at once, and their state can be far larger than the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a mounted disk a plain rename is atomic, and the default manager starts several processes for each file.
+PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+}
+
+
+def stream_settings(spark: SparkSession, progress: str) -> dict[str, str]:
+    """The settings with which a query starts, where the session does not have its own."""
+    return {
+        **MERGE_SESSIONS_EARLY,
+        **({} if is_local(spark) else STATE_ON_DISK),
+        **(PLAIN_RENAMES if Storage(spark).is_mounted(progress) else {}),
+    }
 
 
-def start_all(writers: Mapping[str, DataStreamWriter], progress: str, follow: bool = False) -> list[StreamingQuery]:
+def start_all(
+    spark: SparkSession, progress: str, writers: Mapping[str, DataStreamWriter], follow: bool = False
+) -> list[StreamingQuery]:
     """Start each writer with its own folder under `progress`, where a later start resumes.
 
     A query ends once it has caught up with its source, unless `follow` is set.
     """
     queries: list[StreamingQuery] = []
     try:
-        for name, writer in writers.items():
-            triggered = writer if follow else writer.trigger(availableNow=True)
-            queries.append(triggered.option("checkpointLocation", f"{progress}/{name}").start())
+        with unless_set(spark, stream_settings(spark, progress)):
+            for name, writer in writers.items():
+                triggered = writer if follow else writer.trigger(availableNow=True)
+                queries.append(triggered.option("checkpointLocation", f"{progress}/{name}").start())
     except BaseException:
         stop_all(queries)
         raise
@@ -40,9 +69,10 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def catch_up(progress: str, **writers: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, progress: str, **writers: DataStreamWriter) -> None:
     """Run the writers over everything that has arrived since their last run, then stop."""
-    await_all(start_all(writers, progress))
+    with listing_per_core(spark):
+        await_all(start_all(spark, progress, writers))
 
 
 def dropped_as_late(query: StreamingQuery) -> int:

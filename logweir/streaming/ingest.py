@@ -21,7 +21,7 @@ REJECTED_LINE = schema(file_name=TEXT, line=TEXT, reason=TEXT)
 
 def load_new_files(lines: DataFrame, table: ParquetTable | VersionedTable, progress: str) -> None:
     """Append the requests of those files in the stream `lines` that `progress` does not know yet."""
-    catch_up(progress, requests=table.stream_writer(clean_lines(lines)))
+    catch_up(lines.sparkSession, progress, requests=table.stream_writer(clean_lines(lines)))
 
 
 def backfill(lines: DataFrame, table: ParquetTable | VersionedTable, quarantine: ParquetTable, progress: str) -> None:
@@ -34,6 +34,7 @@ def backfill(lines: DataFrame, table: ParquetTable | VersionedTable, quarantine:
     outcome = F.col("outcome")
     rejected = classified.where(~outcome.isin("valid", "blank")).withColumnRenamed("outcome", "reason")
     catch_up(
+        lines.sparkSession,
         progress,
         requests=table.stream_writer(classified.where(outcome == "valid")),
         quarantine=quarantine.stream_writer(rejected),

@@ -74,7 +74,7 @@ class Processor:
         flows["alerts"] = (self.alerts, detect_floods(counted, self.rule))
         chosen = {name: flows[name] for name in only or flows}
         writers = {name: store.stream_writer(rows) for name, (store, rows) in chosen.items()}
-        self._queries = start_all(writers, f"{self.folder}/progress", follow)
+        self._queries = start_all(self.spark, f"{self.folder}/progress", writers, follow)
         return self._queries
 
     def run(self, follow: bool = False, only: Collection[str] | None = None) -> None:

@@ -10,18 +10,11 @@ from logweir.operators.floods import STANDARD_RULE, with_lateness
 from logweir.operators.ranking import top_per_group
 from logweir.operators.sessions import SESSION_GAP_SECONDS
 from logweir.schemas import INT, LONG, TEXT, TIME, schema
-from logweir.session import session_settings
-from logweir.sources.stores import ParquetTable
 from logweir.sources.versioned import Delivery, VersionedTable, each_delivery
-from logweir.streaming.control import await_all, start_all
 
 HOURLY_PLACE = schema(hour_start=TIME, place=INT, ip_address=TEXT, requests=LONG)
 SESSION = schema(ip_address=TEXT, session_start=TIME, session_end=TIME, requests=LONG, errors=LONG, bytes=LONG)
 
-# Each task joins its own requests into sessions first. Without this, all requests of one address are
-# shuffled to a single task.
-_MERGE_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def hourly_ranking_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table for `hourly_ranking_writer`."""
@@ -54,7 +47,10 @@ def hourly_ranking_writer(
 def finished_sessions(
     requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, lateness_seconds: int = STANDARD_RULE.lateness_seconds
 ) -> DataFrame:
-    """Each visit of a stream, once the watermark shows that its address was silent for `gap_seconds`."""
+    """Each visit of a stream, once the watermark shows that its address was silent for `gap_seconds`.
+
+    Start it through `logweir.streaming.control`, whose settings keep a busy address spread over tasks.
+    """
     return (
         with_lateness(requests, lateness_seconds)
         .groupBy("ip_address", F.session_window("request_time", f"{gap_seconds} seconds"))
@@ -67,10 +63,3 @@ def finished_sessions(
         )
         .select(*SESSION.names)
     )
-
-
-def store_sessions(sessions: DataFrame, table: ParquetTable, progress: str, follow: bool = False) -> None:
-    """Run `finished_sessions` into a table, with the setting that keeps a busy address spread out."""
-    with session_settings(sessions.sparkSession, _MERGE_BEFORE_SHUFFLE):
-        queries = start_all({"sessions": table.stream_writer(sessions)}, progress, follow)
-    await_all(queries)
