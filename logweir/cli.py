@@ -11,6 +11,7 @@ import logging
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import TimeRange
@@ -20,24 +21,30 @@ from logweir.operators.publishing import publish_lines
 from logweir.operators.reconciliation import reconcile_totals
 from logweir.operators.topic_health import preview
 from logweir.plans.catalog import jobs
+from logweir.schemas import ALERT, REQUEST
 from logweir.session import build_session
 from logweir.sources.csv_exports import read_exports
 from logweir.sources.log_files import LogFiles
 from logweir.sources.scratch import checkpointed
+from logweir.sources.search_index import index_mapping
+from logweir.streaming import sinks
 from logweir.streaming.processor import Processor
 
+_INDEXED = {"requests": REQUEST, "alerts": ALERT}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command is _list_jobs:
-        return _list_jobs()
+    if options.command in (_list_jobs, _mapping):
+        options.command(options)
+        return 0
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)
     try:
         return options.command(spark or build_session(options.master), options) or 0
-    except (FileNotFoundError, ValueError) as problem:
+    except (AnalysisException, FileNotFoundError, ValueError) as problem:
         parser.exit(2, f"{parser.prog}: {problem}\n")
 
 
@@ -62,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--window", type=int, default=STANDARD_RULE.window_seconds, help="seconds")
     process.add_argument("--threshold", type=int, default=STANDARD_RULE.threshold, help="requests per window")
     process.add_argument("--lateness", type=int, default=STANDARD_RULE.lateness_seconds, help="seconds")
+    process.add_argument("--sink", action="append", choices=sinks.by_name(), help="may be repeated")
 
     command("reset", _reset)
     command("preview", _preview, has_result=True)
@@ -73,6 +81,8 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("path", help="the source CSV files")
     check.add_argument("--no-header", action="store_true", help="the first line of each file is a record too")
 
+    command("mapping", _mapping).add_argument("store", choices=_INDEXED)
+
     command("jobs", _list_jobs)
     run = command("run", _run_job, has_result=True)
     run.add_argument("job", choices=jobs(), metavar="job")
@@ -88,8 +98,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _process(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Feed the request and alert stores from the topic."""
-    Processor(spark, rule=FloodRule(options.window, options.threshold, options.lateness)).run(follow=not options.once)
+    """Feed the request and alert stores from the topic, or the sinks named with --sink."""
+    rule = FloodRule(options.window, options.threshold, options.lateness)
+    outputs = [sink for name, sink in sinks.by_name().items() if name in (options.sink or ())]
+    Processor(spark, rule=rule, outputs=outputs).run(follow=not options.once)
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,7 +117,7 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute all twelve panels, by default over the last 15 minutes of requests."""
     processor = Processor(spark)
-    stores = processor.requests.read(spark), processor.alerts.read(spark)
+    stores = processor.requests.read(), processor.alerts.read()
     panels = dashboard(*stores, TimeRange.of(*options.range)) if options.range else live_dashboard(*stores)
     _deliver(panels.orderBy("panel", "item"), options)
 
@@ -113,16 +125,20 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _check_loss(spark: SparkSession, options: argparse.Namespace) -> int:
     """Compare the source's record count with the request store; exit with 1 if they differ."""
     source = read_exports(spark, options.path, header=not options.no_header)
-    result = checkpointed(reconcile_totals(source, Processor(spark).requests.read(spark)))
+    result = checkpointed(reconcile_totals(source, Processor(spark).requests.read()))
     _deliver(result, options)
     return int(result.first().loss != 0)
 
 
-def _list_jobs() -> int:
+def _mapping(options: argparse.Namespace) -> None:
+    """Print the JSON body that creates the search index of a store."""
+    print(json.dumps(index_mapping(_INDEXED[options.store]), indent=2))
+
+
+def _list_jobs(options: argparse.Namespace) -> None:
     """List the jobs that `run` knows."""
     for name, job in jobs().items():
         print(f"{name:30}{job.__doc__.splitlines()[0]}")
-    return 0
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:

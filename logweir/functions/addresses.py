@@ -61,6 +61,11 @@ def cidr_text(network: Column, length: Column | int) -> Column:
     return F.concat(ipv4_text(network), F.lit("/"), F.lit(length).cast("string"))
 
 
+def small_subnet(address: Column) -> Column:
+    """The /24 network of IPv4 text, written like '10.1.2.0/24'. The syntax of the text is not checked."""
+    return F.concat(F.substring_index(address, ".", 3), F.lit(".0/24"))
+
+
 def in_subnets(address: Column, subnets: Iterable[str]) -> Column:
     """Whether `address` lies in one of the IPv4 ranges, or is one of the single addresses, given.
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.addresses import is_ipv4
+from logweir.functions.addresses import is_ipv4, small_subnet
+from logweir.functions.evaluation import computed_once
 from logweir.functions.http import byte_count, is_server_error, request_count, sums
 from logweir.functions.times import MICROS, bucket_start, plus_seconds, utc_date
 from logweir.operators.filters import having
@@ -132,28 +133,26 @@ def rolling_peaks(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataF
 
 def subnet_floods(requests: DataFrame, rule: FloodRule = STANDARD_RULE, min_addresses: int = 2) -> DataFrame:
     """Floods from several addresses of one /24 network; `hidden` if none breaks the rule alone."""
-    subnet = F.concat(F.substring_index("ip_address", ".", 3), F.lit(".0/24"))
-    located = requests.where(is_ipv4(F.col("ip_address"))).withColumn("subnet", subnet)
+    address = F.col("ip_address")
+    counts = window_counts(requests, rule).withColumn("valid", computed_once(is_ipv4(address)))
+    located = counts.where("valid").withColumn("subnet", small_subnet(address))
     return _joint_floods(located, "subnet", rule, min_addresses).withColumn("hidden", ~rule.is_exceeded("busiest"))
 
 
 def endpoint_floods(requests: DataFrame, rule: FloodRule = STANDARD_RULE, min_addresses: int = 10) -> DataFrame:
     """Floods on one path from many addresses, with the share of the busiest."""
-    floods = _joint_floods(having(requests, "endpoint"), "endpoint", rule, min_addresses)
+    counts = (
+        having(requests, "ip_address", "endpoint", "request_time")
+        .groupBy(rule.window_start().alias("window_start"), "endpoint", "ip_address")
+        .agg(request_count())
+    )
+    floods = _joint_floods(counts, "endpoint", rule, min_addresses)
     return floods.withColumn("top_share", F.col("busiest") / F.col("request_count")).drop("busiest")
 
 
-def _joint_floods(requests: DataFrame, target: str, rule: FloodRule, min_addresses: int) -> DataFrame:
-    groups = (
-        having(requests, "ip_address", "request_time")
-        .groupBy(rule.window_start().alias("attack_time"), target, "ip_address")
-        .agg(request_count())
-        .groupBy("attack_time", target)
-        .agg(
-            F.sum("requests").alias("request_count"),
-            F.count("*").alias("addresses"),
-            F.max("requests").alias("busiest"),
-        )
+def _joint_floods(counts: DataFrame, target: str, rule: FloodRule, min_addresses: int) -> DataFrame:
+    groups = counts.groupBy(F.col("window_start").alias("attack_time"), target).agg(
+        F.sum("requests").alias("request_count"), F.count("*").alias("addresses"), F.max("requests").alias("busiest")
     )
     return groups.where(rule.is_exceeded("request_count") & (F.col("addresses") >= min_addresses))
 

@@ -12,11 +12,14 @@ from pyspark.sql.types import StructType
 from logweir.functions.times import utc_date
 from logweir.operators.alerts import ALERT_KEY
 from logweir.schemas import ALERT, REQUEST
+from logweir.session import unless_set
 from logweir.sources.versioned import NO_PARTITION, VersionedTable, partition_of
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 8 * 2**20
+SMALL_FILE_BYTES = 32 * 2**20
+# Requests shrink about fourfold from shuffle to Parquet, so this gives files of some 128 MB.
+_LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,12 @@ def maintain(table: VersionedTable, keep_days: int, small_file_bytes: int = SMAL
     merged = [folder for folder in small if appends[partition_of(folder)] > 1 and partition_of(folder) not in expired]
     dropped = [folder for folder in sizes if partition_of(folder) in expired]
     if merged or dropped:
-        table.replace(merged + dropped, table.read(merged) if merged else None)
+        with unless_set(table.spark, _LARGE_FILES):
+            table.replace(merged + dropped, table.read(merged) if merged else None)
 
     files_after = sum(len(sizes.get(folder) or table.file_sizes(folder)) for folder in table.version().folders)
     report = MaintenanceReport(sum(map(len, sizes.values())), files_after, sorted(expired))
-    log.info("%s: %d files before, %d after, %d dates expired", table.path, report.files_before, files_after, len(expired))
+    log.info("%s: %s", table.path, report)
     return report
 
 

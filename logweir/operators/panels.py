@@ -1,9 +1,9 @@
-"""The twelve dashboard panels, each on its own. Repeated rows count every time."""
+"""The dashboard panels, each on its own. Repeated rows count every time."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.http import request_count, response_bytes
+from logweir.functions.http import is_error, is_server_error, request_count, response_bytes
 from logweir.operators.filters import only_errors
 from logweir.operators.histograms import auto_histogram
 from logweir.operators.ranking import top_terms, with_share, with_total
@@ -72,6 +72,16 @@ def errors_over_time(requests: DataFrame, width: int | None = None) -> DataFrame
     return auto_histogram(only_errors(requests), "request_time", {"errors": F.lit(1)}, width)
 
 
+def error_rate_over_time(requests: DataFrame, width: int | None = None) -> DataFrame:
+    """The share of requests that failed in each time bucket; null where there were none.
+
+    Unlike `errors_over_time`, it tells a failing site from a busy one.
+    """
+    amounts = {"requests": F.lit(1), "errors": is_error(), "server_errors": is_server_error()}
+    buckets = auto_histogram(requests, "request_time", amounts, width)
+    return buckets.withColumn("error_rate", F.try_divide("errors", "requests"))
+
+
 def top_referrers(requests: DataFrame, k: int = TOP_ROWS) -> DataFrame:
     """The most frequent referrers by their full text; '-' is an ordinary value."""
     return top_terms(requests, "referer", F.count("*"), k)

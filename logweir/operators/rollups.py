@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.functions.http import is_error, response_bytes, sums
 from logweir.functions.times import HOUR, MINUTE, bucket_start, utc_date
@@ -17,80 +18,81 @@ UNKNOWN_STATUS = -1
 
 @dataclass(frozen=True)
 class Rollup:
-    """A summary table, with the way in which a request becomes a row and in which rows combine.
+    """A kind of summary: how a request becomes a row, and how the rows of one key combine.
 
-    `figures` must give the same result in any order and grouping of their input, so that late and
-    reordered deliveries need no special handling.
+    `combine` must give the same result in any order and grouping of its input, so that late and
+    reordered deliveries need no special handling. With `time_column` the table is split by date, and a
+    merge rewrites only the dates that it touches.
     """
 
-    table: VersionedTable
-    keys: tuple[str, ...]
+    columns: StructType
     as_rows: Callable[[DataFrame], DataFrame]
-    figures: tuple[Column, ...]
+    combine: Callable[[DataFrame], DataFrame]
+    time_column: str | None = None
 
-    def add(self, requests: DataFrame, delivery: Delivery) -> None:
+    def table(self, spark: SparkSession, path: str) -> VersionedTable:
+        """The table of this summary at `path`, new or existing."""
+        return VersionedTable(spark, path, self.columns, utc_date(self.time_column) if self.time_column else None)
+
+    def add(self, table: VersionedTable, requests: DataFrame, delivery: Delivery) -> None:
         """Merge a delivery of requests into the table, unless it is already in."""
-        self.table.merge(self._combine(self.as_rows(requests)), self._merge, delivery)
+        changes = self.combine(self.as_rows(requests))
+        table.merge(changes, lambda stored, new: self.combine(stored.unionByName(new)), delivery)
 
-    def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*self.figures)
 
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return self._combine(stored.unionByName(changes))
+def _single_request() -> list[Column]:
+    errors = F.when(is_error(), 1).otherwise(0)
+    return [F.lit(1).alias("requests"), errors.alias("errors"), response_bytes().alias("bytes")]
 
 
-def hourly_rollup(spark: SparkSession, path: str) -> Rollup:
-    """Requests and bytes per hour and status. A merge rewrites only the dates that it touches."""
+def _hour_rows(requests: DataFrame) -> DataFrame:
+    return having(requests, "request_time").select(
+        bucket_start("request_time", HOUR).alias("hour_start"),
+        F.coalesce("status_code", F.lit(UNKNOWN_STATUS)).alias("status_code"),
+        *_single_request(),
+    )
 
-    def as_rows(requests: DataFrame) -> DataFrame:
-        return having(requests, "request_time").select(
-            bucket_start("request_time", HOUR).alias("hour_start"),
-            F.coalesce("status_code", F.lit(UNKNOWN_STATUS)).alias("status_code"),
-            *_single_request(),
-        )
 
-    columns = schema(hour_start=TIME, status_code=INT, requests=LONG, bytes=LONG)
-    table = VersionedTable(spark, path, columns, utc_date("hour_start"))
-    return Rollup(table, ("hour_start", "status_code"), as_rows, tuple(sums("requests", "bytes")))
+def _combine_hours(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("hour_start", "status_code").agg(*sums("requests", "bytes"))
 
 
-def minute_metrics(spark: SparkSession, path: str) -> Rollup:
-    """Requests, errors and bytes per minute. A merge rewrites only the dates that it touches."""
+def _minute_rows(requests: DataFrame) -> DataFrame:
+    minute = bucket_start("request_time", MINUTE).alias("minute_start")
+    return having(requests, "request_time").select(minute, *_single_request())
 
-    def as_rows(requests: DataFrame) -> DataFrame:
-        minute = bucket_start("request_time", MINUTE).alias("minute_start")
-        return having(requests, "request_time").select(minute, *_single_request())
 
-    columns = schema(minute_start=TIME, requests=LONG, errors=LONG, bytes=LONG)
-    table = VersionedTable(spark, path, columns, utc_date("minute_start"))
-    return Rollup(table, ("minute_start",), as_rows, tuple(sums("requests", "errors", "bytes")))
+def _combine_minutes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("minute_start").agg(*sums("requests", "errors", "bytes"))
 
 
-def client_profiles(spark: SparkSession, path: str) -> Rollup:
-    """One profile per address. `agent` keeps the time of the last agent, so a late row cannot replace it."""
+def _profile_rows(requests: DataFrame) -> DataFrame:
+    return having(requests, "ip_address", "request_time").select(
+        "ip_address",
+        F.col("request_time").alias("first_seen"),
+        F.col("request_time").alias("last_seen"),
+        *_single_request(),
+        # The agent is kept with its time, so that a late row cannot replace a newer one.
+        F.when(F.col("user_agent").isNotNull(), F.struct("request_time", "user_agent")).alias("agent"),
+    )
 
-    def as_rows(requests: DataFrame) -> DataFrame:
-        return having(requests, "ip_address", "request_time").select(
-            "ip_address",
-            F.col("request_time").alias("first_seen"),
-            F.col("request_time").alias("last_seen"),
-            *_single_request(),
-            F.when(F.col("user_agent").isNotNull(), F.struct("request_time", "user_agent")).alias("agent"),
-        )
 
-    agent = schema(request_time=TIME, user_agent=TEXT)
-    columns = schema(
-        ip_address=TEXT, first_seen=TIME, last_seen=TIME, requests=LONG, errors=LONG, bytes=LONG, agent=agent
-    )
-    figures = (
+def _combine_profiles(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ip_address").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         *sums("requests", "errors", "bytes"),
         F.max("agent").alias("agent"),
     )
-    return Rollup(VersionedTable(spark, path, columns), ("ip_address",), as_rows, figures)
 
 
-def _single_request() -> list[Column]:
-    errors = F.when(is_error(), 1).otherwise(0)
-    return [F.lit(1).alias("requests"), errors.alias("errors"), response_bytes().alias("bytes")]
+_TOTALS = schema(requests=LONG, errors=LONG, bytes=LONG)
+_HOUR = schema(hour_start=TIME, status_code=INT, requests=LONG, bytes=LONG)
+_MINUTE = schema(schema(minute_start=TIME), _TOTALS)
+_PROFILE = schema(
+    schema(ip_address=TEXT, first_seen=TIME, last_seen=TIME), _TOTALS, agent=schema(request_time=TIME, user_agent=TEXT)
+)
+
+HOURLY_STATUSES = Rollup(_HOUR, _hour_rows, _combine_hours, "hour_start")
+MINUTE_METRICS = Rollup(_MINUTE, _minute_rows, _combine_minutes, "minute_start")
+CLIENT_PROFILES = Rollup(_PROFILE, _profile_rows, _combine_profiles)

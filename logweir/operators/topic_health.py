@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.bits import bit_of, word_of
-from logweir.functions.http import sums
+from logweir.functions.http import request_count, sums
 from logweir.functions.text import decode_utf8
 from logweir.functions.times import DAY, HOUR, MICROS, MINUTE, TimeRange, bucket_start, floor_to, instant
 from logweir.operators.filters import having
@@ -116,3 +116,21 @@ def lateness_profile(
     totals = fronted.agg(F.array(*late).alias("late"), F.sum("rows").alias("timed")).select(F.inline("late"), "timed")
     share = F.coalesce(F.try_divide("late_rows", "timed"), F.lit(0.0))
     return totals.select("delay_seconds", "late_rows", share.alias("late_share"))
+
+
+def delivery_lag(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataFrame:
+    """Per hour of arrival: how many whole seconds requests took to reach the topic.
+
+    `delayed` counts those slower than the allowed lateness, and `early` those dated after their arrival,
+    which points to a wrong clock. The early ones are left out of the mean and the maximum.
+    """
+    lag = F.unix_seconds("broker_time") - F.unix_seconds("request_time")
+    real_lag = F.when(lag >= 0, lag)
+    hours = having(requests, "request_time").groupBy(bucket_start("broker_time", HOUR).alias("hour_start"))
+    return hours.agg(
+        request_count(),
+        F.count_if(lag > rule.lateness_seconds).alias("delayed"),
+        F.count_if(lag < 0).alias("early"),
+        F.avg(real_lag).alias("mean_lag_seconds"),
+        F.max(real_lag).alias("max_lag_seconds"),
+    )

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from logweir.functions.addresses import is_ip_address
 from logweir.functions.evaluation import computed_once
-from logweir.functions.text import strip_line
+from logweir.functions.log_format import matched_time
+from logweir.functions.text import decode_utf8, strip_line
 from logweir.operators.parsing import parse_lines, request_columns
 from logweir.operators.ranking import share_within
 from logweir.schemas import REQUEST
@@ -57,3 +58,22 @@ def loss_by_cause(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("line_count"), F.min("line_no").alias("first_line_no"))
     )
     return outcomes.withColumn("share", share_within("line_count", "file_name"))
+
+
+def dead_letters(messages: DataFrame) -> DataFrame:
+    """The messages that hold no request, each with its `reason`.
+
+    That is 'no_payload', 'blank', 'undecodable', 'padded' for a line that would fit once stripped, or
+    else 'unparsed'.
+    """
+    payload, stripped = F.col("payload"), F.col("stripped")
+    rejected = messages.where(payload.isNull() | (matched_time(decode_utf8(payload)) == ""))
+    reason = (
+        F.when(payload.isNull(), "no_payload")
+        .when(stripped == "", "blank")
+        .when(~F.is_valid_utf8(payload.cast("string")), "undecodable")
+        .when(matched_time(stripped) != "", "padded")
+        .otherwise("unparsed")
+    )
+    judged = rejected.withColumn("stripped", strip_line(decode_utf8(payload))).withColumn("reason", reason)
+    return judged.drop("stripped")

@@ -18,6 +18,12 @@ def utc_second(text: str) -> str:
         THEN try_strptime({text}, '%Y-%m-%dT%H:%M:%SZ') END"""
 
 
+def stripped(text: str) -> str:
+    """SQL for `text` without padding at either end."""
+    padding = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]+"
+    return f"regexp_replace({text}, '^{padding}|{padding}$', '', 'g')"
+
+
 def is_ipv4(text: str) -> str:
     """SQL for whether `text` is a well-formed IPv4 address."""
     return rf"""(regexp_full_match({text}, '(0|[1-9]\d{{0,2}})(\.(0|[1-9]\d{{0,2}})){{3}}')
@@ -65,27 +71,25 @@ ALERTED = """alerted AS (
 LATEST_ALERTS = f"""{ALERTED}, latest AS (
     FROM alerted QUALIFY row_number() OVER (PARTITION BY t, ip_address ORDER BY alert_id DESC) = 1)"""
 
-_PADDING = r"[\t-\r\x{1c}-\x{20}\x{85}\p{Z}]+"
-
 ARCHIVE_LINES = f"""lines AS (
-    SELECT line_id, file_name, line_no, regexp_replace(line, '^{_PADDING}|{_PADDING}$', '', 'g') AS line
-    FROM access_lines)"""
+    SELECT line_id, file_name, line_no, {stripped("line")} AS line FROM access_lines)"""
 
 # DuckDB cannot decode with U+FFFD, so the bytes that never occur in UTF-8 are replaced beforehand.
 TOPIC_LINES = r"""lines AS (
-    SELECT partition_id, msg_offset, make_timestamp(epoch_us(broker_time)) AS broker_time,
-        decode(regexp_replace(payload::VARCHAR, '\\x(C[01]|F[5-9A-F])', '\\xEF\\xBF\\xBD', 'g')::BLOB, 'replace') AS line
+    SELECT partition_id, msg_offset, make_timestamp(epoch_us(broker_time)) AS broker_time, payload,
+        decode(regexp_replace(payload::VARCHAR, '\\x(C[01]|F[5-9A-F])', '\\xEF\\xBF\\xBD', 'g')::BLOB, 'replace')
+            AS line
     FROM topic_messages WHERE payload IS NOT NULL)"""
 
 _TOKEN = r"[^\t-\r ]+"
-_GRAMMAR = (
+GRAMMAR = (
     rf"^({_TOKEN}) {_TOKEN} {_TOKEN} \[([^\]]+)\] "
     r'"([A-Z]+) ([^ "]+) (HTTP/[0-9.]+)" ([0-9]{3}) ([0-9]+|-) "([^"]*)" "([^"]*)"'
 )
 
 # Takes `lines`, and gives `parsed` and `clean`.
 CLEANING = rf"""parsed AS (
-    SELECT *, unnest(regexp_extract(line, '{_GRAMMAR}', ['client', 'time_text', 'http_method', 'target',
+    SELECT *, unnest(regexp_extract(line, '{GRAMMAR}', ['client', 'time_text', 'http_method', 'target',
         'protocol', 'status_text', 'size_text', 'referer', 'user_agent']))
     FROM lines),
 dated AS (

@@ -98,6 +98,11 @@ def errors_over_time(spark: SparkSession, data_dir: str, *, width: int | None =
     return panels.errors_over_time(stored_requests(spark, data_dir), width)
 
 
+def error_rate_over_time(spark: SparkSession, data_dir: str, *, width: int | None = None) -> DataFrame:
+    """Chart the share of failed requests per time bucket, which a busy hour does not raise."""
+    return panels.error_rate_over_time(stored_requests(spark, data_dir), width)
+
+
 def top_referrers(spark: SparkSession, data_dir: str, *, k: int = TOP_ROWS) -> DataFrame:
     """List the most frequent referrers."""
     return panels.top_referrers(stored_requests(spark, data_dir), k)

@@ -1,6 +1,6 @@
 """What the dashboard jobs return, in DuckDB SQL."""
 
-from logweir.plans.common_sql import ALERTED, BYTES, STORED, bucket, ipv4_number
+from logweir.plans.common_sql import ALERTED, BYTES, ERRORS, SERVER_ERRORS, STORED, bucket, ipv4_number
 
 _WIDTHS = [1, 5, 10, 30, 60, 300, 600, 1800, 3600, 10800, 43200, 86400, 604800, 2592000, 31536000]
 
@@ -86,3 +86,10 @@ WITH {STORED}, buckets AS (
 shown AS (FROM stored WHERE request_time BETWEEN '2024-03-03 22:05:00' AND '2024-03-10 12:04:59')
 SELECT bucket, count(t) AS requests, count(*) FILTER (status_code >= 400) AS errors, {BYTES} AS bytes
 FROM buckets LEFT JOIN shown ON {bucket("t", 600)} = epoch_us(bucket) GROUP BY 1"""
+
+ERROR_RATE_OVER_TIME = f"""
+WITH {STORED}
+SELECT *, errors / nullif(requests, 0) AS error_rate
+FROM ({_series("stored", "requests")})
+JOIN ({_series("stored", "errors", ERRORS)}) USING (bucket)
+JOIN ({_series("stored", "server_errors", SERVER_ERRORS)}) USING (bucket)"""

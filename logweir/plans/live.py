@@ -1,49 +1,37 @@
-"""Streaming jobs beyond the processor: live figures, visits, notifications and evidence."""
+"""Streaming jobs beyond requests and alerts: live figures, visits, notifications and evidence."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators.parsing import clean_messages
-from logweir.operators.rollups import minute_metrics
 from logweir.operators.sessions import SESSION_GAP_SECONDS
-from logweir.sources.datasets import read_table, table_path
+from logweir.plans.captures import process_backlog, process_deliveries
+from logweir.sources.datasets import stored_alerts
 from logweir.sources.replay import Replay, in_halves
 from logweir.sources.scratch import materialized, work_folder
 from logweir.sources.stores import ParquetTable
-from logweir.sources.topics import FolderTopic
-from logweir.sources.versioned import each_delivery
-from logweir.streaming import alerting, traffic
+from logweir.streaming import alerting, sinks
 from logweir.streaming.control import catch_up
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Keep per-minute requests, errors and bytes current. A late row corrects its minute, however old."""
-    work_dir = work_dir or work_folder(spark, "live-metrics")
-    messages = read_table(spark, data_dir, "topic_messages")
-    replay = Replay(messages, in_halves(messages, "broker_time"), f"{work_dir}/replay")
-    metrics = minute_metrics(spark, f"{work_dir}/metrics")
-    writer = each_delivery(clean_messages(replay.read_stream()), metrics.add)
-    for _ in replay:
-        catch_up(spark, f"{work_dir}/progress", metrics=writer)
-    return metrics.table.read()
+    metrics = sinks.minute_metrics()
+    return process_deliveries(spark, data_dir, work_dir, [metrics], in_halves).rows(metrics)
 
 
-def stream_hourly_top_clients(spark: SparkSession, data_dir: str, *, k: int = 10, work_dir: str | None = None) -> DataFrame:
+def stream_hourly_top_clients(
+    spark: SparkSession, data_dir: str, *, k: int = 10, work_dir: str | None = None
+) -> DataFrame:
     """Publish the busiest addresses of each hour as soon as the hour is complete."""
-    work_dir = work_dir or work_folder(spark, "hourly-clients")
-    table = traffic.hourly_ranking_table(spark, f"{work_dir}/rankings")
-    catch_up(spark, f"{work_dir}/progress", rankings=traffic.hourly_ranking_writer(_live_requests(spark, data_dir), table, k))
-    return table.read()
+    rankings = sinks.hourly_top_clients(k)
+    return process_backlog(spark, data_dir, work_dir, [rankings]).rows(rankings)
 
 
 def stream_client_sessions(
     spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS, work_dir: str | None = None
 ) -> DataFrame:
     """Emit each visit from the stream once its address has been silent for half an hour."""
-    work_dir = work_dir or work_folder(spark, "live-sessions")
-    table = ParquetTable(f"{work_dir}/sessions", traffic.SESSION, "session_end")
-    sessions = traffic.finished_sessions(_live_requests(spark, data_dir), gap_seconds)
-    catch_up(spark, f"{work_dir}/progress", sessions=table.stream_writer(sessions))
-    return table.rows(spark)
+    sessions = sinks.sessions(gap_seconds)
+    return process_backlog(spark, data_dir, work_dir, [sessions]).rows(sessions)
 
 
 def stream_alert_cooldown(
@@ -51,35 +39,24 @@ def stream_alert_cooldown(
 ) -> DataFrame:
     """Turn the stream of alerts into notifications, at most one per address in five minutes."""
     work_dir = work_dir or work_folder(spark, "notifications")
-    alerts = read_table(spark, data_dir, "stored_alerts")
+    alerts = stored_alerts(spark, data_dir)
     replay = Replay(alerts, in_halves(alerts, "attack_time"), f"{work_dir}/replay")
-    table = ParquetTable(f"{work_dir}/notifications", alerting.NOTIFICATION)
+    table = ParquetTable(spark, f"{work_dir}/notifications", alerting.NOTIFICATION)
     writer = table.stream_writer(alerting.notifications(replay.read_stream(), cooldown_seconds))
     for _ in replay:
         catch_up(spark, f"{work_dir}/progress", notifications=writer)
-    return table.rows(spark)
+    return table.read()
 
 
 def stream_known_attackers(
     spark: SparkSession, data_dir: str, *, lookback_days: int = 30, work_dir: str | None = None
 ) -> DataFrame:
     """Flag live requests from addresses that raised an alert in the past 30 days."""
-    work_dir = work_dir or work_folder(spark, "known-attackers")
-    watched = materialized(alerting.watch_list(read_table(spark, data_dir, "stored_alerts"), lookback_days))
-    table = ParquetTable(f"{work_dir}/flagged", alerting.FLAGGED_REQUEST, "request_time")
-    flagged = alerting.flag_known_attackers(_live_requests(spark, data_dir), watched)
-    catch_up(spark, f"{work_dir}/progress", flagged=table.stream_writer(flagged))
-    return table.rows(spark)
+    flagged = sinks.known_attackers(materialized(alerting.watch_list(stored_alerts(spark, data_dir), lookback_days)))
+    return process_backlog(spark, data_dir, work_dir, [flagged]).rows(flagged)
 
 
 def stream_alert_evidence(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Store the single requests behind each flood alert, as the alert fires."""
-    work_dir = work_dir or work_folder(spark, "evidence")
-    table = ParquetTable(f"{work_dir}/evidence", alerting.EVIDENCE, "attack_time")
-    evidence = alerting.alert_evidence(_live_requests(spark, data_dir))
-    catch_up(spark, f"{work_dir}/progress", evidence=table.stream_writer(evidence))
-    return table.rows(spark)
-
-
-def _live_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_messages(FolderTopic(table_path(data_dir, "topic_messages")).read_stream(spark))
+    evidence = sinks.evidence()
+    return process_backlog(spark, data_dir, work_dir, [evidence]).rows(evidence)

@@ -30,15 +30,15 @@ def hourly_rollup_merge(spark: SparkSession, data_dir: str, *, work_dir: str | N
 
     The last delivery is offered once more, as after a stop that left its fate unknown. It counts once.
     """
-    rollup = rollups.hourly_rollup(spark, f"{work_dir or work_folder(spark, 'rollup')}/hours")
+    path = f"{work_dir or work_folder(spark, 'rollup')}/hours"
     deliveries = _deliveries(spark, data_dir)
-    return _merge_all(rollup, deliveries + deliveries[-1:])
+    return _merge_all(spark, rollups.HOURLY_STATUSES, path, deliveries + deliveries[-1:])
 
 
 def client_profile_upsert(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Profile each address of the stored requests, then update the profiles from each daily delivery."""
-    rollup = rollups.client_profiles(spark, f"{work_dir or work_folder(spark, 'profiles')}/profiles")
-    profiles = _merge_all(rollup, _deliveries(spark, data_dir))
+    path = f"{work_dir or work_folder(spark, 'profiles')}/profiles"
+    profiles = _merge_all(spark, rollups.CLIENT_PROFILES, path, _deliveries(spark, data_dir))
     return profiles.withColumn("last_agent", F.col("agent.user_agent")).drop("agent")
 
 
@@ -67,8 +67,11 @@ def _deliveries(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, Del
     ]
 
 
-def _merge_all(rollup: rollups.Rollup, deliveries: list[tuple[DataFrame, Delivery]]) -> DataFrame:
+def _merge_all(
+    spark: SparkSession, rollup: rollups.Rollup, path: str, deliveries: list[tuple[DataFrame, Delivery]]
+) -> DataFrame:
+    table = rollup.table(spark, path)
     for requests, delivery in deliveries:
-        rollup.add(requests, delivery)
-    rollup.table.vacuum()
-    return rollup.table.read()
+        rollup.add(table, requests, delivery)
+    table.vacuum()
+    return table.read()

@@ -6,30 +6,27 @@ from pyspark.sql import functions as F
 from logweir.functions.http import response_bytes
 from logweir.functions.times import epoch_micros, instant
 from logweir.operators.floods import STANDARD_RULE, FloodRule
-from logweir.operators.parsing import clean_messages
+from logweir.plans.captures import process_backlog, process_deliveries
 from logweir.settings import Settings
-from logweir.sources.datasets import read_table, table_path
-from logweir.sources.replay import Replay, by_broker_date, in_halves
+from logweir.sources.datasets import read_table
+from logweir.sources.replay import by_date, in_halves
 from logweir.sources.scratch import work_folder
-from logweir.streaming import ingest, lateness
-from logweir.streaming.control import catch_up
+from logweir.streaming import sinks
 from logweir.streaming.processor import Processor
 
 
 def stream_clean_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Turn the message stream into the typed request table. Repeats and late rows all stay."""
-    processor = _backlog_processor(spark, data_dir, work_dir)
-    processor.run(only=["requests"])
-    return processor.requests.rows(spark)
+    requests = sinks.requests()
+    return process_backlog(spark, data_dir, work_dir, [requests]).rows(requests)
 
 
 def stream_flood_alerts(
     spark: SparkSession, data_dir: str, *, rule: FloodRule = STANDARD_RULE, work_dir: str | None = None
 ) -> DataFrame:
     """Raise an alert for each flooded window that the stream closes. Windows still open give nothing."""
-    processor = _backlog_processor(spark, data_dir, work_dir, rule)
-    processor.run(only=["alerts"])
-    return processor.alerts.rows(spark)
+    alerts = sinks.alerts()
+    return process_backlog(spark, data_dir, work_dir, [alerts], rule).rows(alerts)
 
 
 def stream_sliding_flood_alerts(
@@ -41,31 +38,22 @@ def stream_sliding_flood_alerts(
 
 def stream_processor_two_sinks(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Feed the request table and the alert table side by side, and sum up each by date."""
-    processor = _backlog_processor(spark, data_dir, work_dir)
-    processor.run()
-    return _sink_totals(processor)
+    return _sink_totals(process_backlog(spark, data_dir, work_dir, [sinks.requests(), sinks.alerts()]))
 
 
 def stream_restart_resume(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Process the topic day by day with a restart in between, and return the alerts."""
-    work_dir = work_dir or work_folder(spark, "processor")
-    replay = _daily_replay(spark, data_dir, work_dir)
-    processor = Processor(spark, Settings(home=work_dir, topic_path=replay.inbox))
-    for _ in replay:
-        processor.run()
-    return processor.alerts.rows(spark)
+    alerts = sinks.alerts()
+    return process_deliveries(spark, data_dir, work_dir, [sinks.requests(), alerts], by_date).rows(alerts)
 
 
 def stream_clock_guard_alerts(
     spark: SparkSession, data_dir: str, *, max_lead_seconds: int = 60, work_dir: str | None = None
 ) -> DataFrame:
     """Raise alerts day by day while quarantining future-dated rows, which would silence all later alerts."""
-    work_dir = work_dir or work_folder(spark, "processor")
-    replay = _daily_replay(spark, data_dir, work_dir)
-    processor = Processor(spark, Settings(work_dir, replay.inbox, max_clock_lead_seconds=max_lead_seconds))
-    for _ in replay:
-        processor.run(only=["alerts", "quarantine"])
-    return processor.alerts.rows(spark)
+    alerts = sinks.alerts()
+    outputs = [alerts, sinks.future_dated()]
+    return process_deliveries(spark, data_dir, work_dir, outputs, by_date, max_lead_seconds).rows(alerts)
 
 
 def reset_and_replay(
@@ -85,41 +73,26 @@ def reset_and_replay(
 
 def stream_late_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Keep the requests of each daily delivery that came too late for flood counting."""
-    work_dir = work_dir or work_folder(spark, "late-requests")
-    replay = _daily_replay(spark, data_dir, work_dir)
-    table = lateness.late_request_table(spark, f"{work_dir}/late")
-    writer = lateness.late_request_writer(clean_messages(replay.read_stream()), table)
-    for _ in replay:
-        catch_up(spark, f"{work_dir}/progress", late=writer)
-    return table.read()
+    late = sinks.late_requests()
+    return process_deliveries(spark, data_dir, work_dir, [late], by_date).rows(late)
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Store each message once, by partition and offset, while keeping genuine identical requests."""
-    work_dir = work_dir or work_folder(spark, "first-deliveries")
-    messages = read_table(spark, data_dir, "topic_messages")
-    replay = Replay(messages, in_halves(messages, "broker_time"), f"{work_dir}/replay")
-    table = ingest.delivered_request_table(spark, f"{work_dir}/requests")
-    writer = ingest.first_delivery_writer(replay.read_stream(), table)
-    for _ in replay:
-        catch_up(spark, f"{work_dir}/progress", requests=writer)
-    return table.read().drop("broker_time")
-
-
-def _backlog_processor(
-    spark: SparkSession, data_dir: str, work_dir: str | None, rule: FloodRule = STANDARD_RULE
-) -> Processor:
-    home = work_dir or work_folder(spark, "processor")
-    return Processor(spark, Settings(home, topic_path=table_path(data_dir, "topic_messages")), rule)
+    first = sinks.first_deliveries()
+    return process_deliveries(spark, data_dir, work_dir, [first], in_halves).rows(first).drop("broker_time")
 
 
-def _daily_replay(spark: SparkSession, data_dir: str, work_dir: str) -> Replay:
-    return Replay(read_table(spark, data_dir, "topic_messages"), by_broker_date(), f"{work_dir}/replay")
+def stream_dead_letters(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Keep the messages that hold no request, and count them by date of arrival and reason."""
+    letters = sinks.dead_letters()
+    stored = process_backlog(spark, data_dir, work_dir, [letters]).store(letters).read()
+    size = F.coalesce(F.octet_length("payload"), F.lit(0))
+    return stored.groupBy("event_date", "reason").agg(F.count("*").alias("messages"), F.sum(size).alias("bytes"))
 
 
 def _sink_totals(processor: Processor) -> DataFrame:
-    requests, alerts = processor.requests.read(processor.spark), processor.alerts.read(processor.spark)
-    rows = requests.select(F.lit("requests").alias("sink"), "event_date", response_bytes().alias("amount")).union(
-        alerts.select(F.lit("alerts"), "event_date", "request_count")
-    )
+    requests = processor.requests.read().select(F.lit("requests"), "event_date", response_bytes())
+    alerts = processor.alerts.read().select(F.lit("alerts"), "event_date", "request_count")
+    rows = requests.union(alerts).toDF("sink", "event_date", "amount")
     return rows.groupBy("sink", "event_date").agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))

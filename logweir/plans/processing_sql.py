@@ -1,6 +1,15 @@
 """What the processor jobs return, in DuckDB SQL."""
 
-from logweir.plans.common_sql import BYTES, CLEAN_TOPIC, REQUEST_COLUMNS, WINDOW, bucket, closed_floods
+from logweir.plans.common_sql import (
+    BYTES,
+    CLEAN_TOPIC,
+    GRAMMAR,
+    REQUEST_COLUMNS,
+    WINDOW,
+    bucket,
+    closed_floods,
+    stripped,
+)
 
 
 def _sink_totals(condition: str) -> str:
@@ -55,3 +64,16 @@ FROM delivered WHERE late"""
 STREAM_DROP_REDELIVERIES = f"""
 WITH {CLEAN_TOPIC} SELECT DISTINCT ON (partition_id, msg_offset) partition_id, msg_offset, {REQUEST_COLUMNS}
 FROM clean"""
+
+STREAM_DEAD_LETTERS = f"""
+WITH {CLEAN_TOPIC}, rejected AS (
+    SELECT broker_time, payload, CASE
+        WHEN {stripped("line")} = '' THEN 'blank'
+        WHEN encode(line) <> payload THEN 'undecodable'
+        WHEN regexp_matches({stripped("line")}, '{GRAMMAR}') THEN 'padded'
+        ELSE 'unparsed' END AS reason
+    FROM parsed WHERE client = ''
+    UNION ALL
+    SELECT make_timestamp(epoch_us(broker_time)), ''::BLOB, 'no_payload' FROM topic_messages WHERE payload IS NULL)
+SELECT broker_time::DATE AS event_date, reason, count(*) AS messages, sum(octet_length(payload))::BIGINT AS bytes
+FROM rejected GROUP BY 1, 2"""

@@ -62,6 +62,11 @@ def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.lateness_profile(clean_messages(read_table(spark, data_dir, "topic_messages")))
 
 
+def delivery_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how long requests took to reach the topic, to spot stalled shippers and wrong clocks."""
+    return topic_health.delivery_lag(clean_messages(read_table(spark, data_dir, "topic_messages")))
+
+
 def alert_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the stored alerts against the stored requests for missed, miscounted and unsupported ones."""
     return alerts.audit_alerts(stored_alerts(spark, data_dir), stored_requests(spark, data_dir))

@@ -97,3 +97,10 @@ SELECT make_timestamp(w) AS attack_time, ip_address, coalesce(alerts, 0) AS copi
         WHEN actual_count <> stored_count THEN 'miscounted'
         ELSE 'confirmed' END AS verdict
 FROM checkable FULL JOIN window_counts USING (ip_address, w) WHERE alerts > 0 OR n > 100"""
+
+DELIVERY_LAG_BY_HOUR = f"""
+WITH {CLEAN_TOPIC}, lags AS (SELECT *, date_diff('second', request_time, broker_time) AS lag FROM clean)
+SELECT date_trunc('hour', broker_time) AS hour_start, count(*) AS requests, count(*) FILTER (lag > 60) AS delayed,
+    count(*) FILTER (lag < 0) AS early, avg(lag) FILTER (lag >= 0) AS mean_lag_seconds,
+    max(lag) FILTER (lag >= 0) AS max_lag_seconds
+FROM lags WHERE t IS NOT NULL GROUP BY 1"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators import abuse, alerts, botnets, flood_tuning, floods, networks
+from logweir.operators import abuse, alerts, blocking, botnets, flood_tuning, floods, networks
 from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.operators.parsing import clean_lines
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
@@ -14,9 +14,9 @@ def batch_flood_alerts(
     spark: SparkSession, data_dir: str, *, rule: FloodRule = STANDARD_RULE, work_dir: str | None = None
 ) -> DataFrame:
     """Write all floods of the log archive to an alert table. No row is late and no window stays open."""
-    table = alert_table(f"{work_dir or work_folder(spark, 'archive-floods')}/alerts")
+    table = alert_table(spark, f"{work_dir or work_folder(spark, 'archive-floods')}/alerts")
     table.append(floods.detect_floods(clean_lines(read_table(spark, data_dir, "access_lines")), rule))
-    return table.rows(spark)
+    return table.read().drop("event_date")
 
 
 def requests_per_window(spark: SparkSession, data_dir: str, *, rule: FloodRule = STANDARD_RULE) -> DataFrame:
@@ -74,6 +74,14 @@ def attacker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return botnets.attacker_groups(stored_alerts(spark, data_dir))
 
 
+def attacker_block_list(
+    spark: SparkSession, data_dir: str, *, lookback_days: int = 30, min_neighbours: int = 2
+) -> DataFrame:
+    """List recent attackers as addresses and ranges for a firewall, with the ordinary traffic each would cut."""
+    stores = stored_alerts(spark, data_dir), stored_requests(spark, data_dir)
+    return blocking.block_list(*stores, lookback_days, min_neighbours)
+
+
 def path_scanners(spark: SparkSession, data_dir: str, *, min_paths: int = 10) -> DataFrame:
     """Find the addresses that probe for many missing paths, however slowly they send."""
     return abuse.path_scanners(stored_requests(spark, data_dir), min_paths)

@@ -13,6 +13,7 @@ from logweir.plans.common_sql import (
     WINDOW_COUNTS,
     bucket,
     ipv4_number,
+    is_ip_address,
     is_ipv4,
 )
 
@@ -155,3 +156,15 @@ ranges AS (
 SELECT concat_ws('.', network >> 24, (network >> 16) & 255, (network >> 8) & 255, network & 255) || '/' || length
     AS cidr, own_requests, all_requests
 FROM ranges WHERE own_requests > 0"""
+
+ATTACKER_BLOCK_LIST = f"""
+WITH {ALERTED}, {WINDOW_COUNTS}, addresses AS (
+    SELECT *, CASE WHEN {is_ipv4("ip_address")} THEN regexp_replace(ip_address, '[0-9]+$', '0/24') END AS subnet
+    FROM (SELECT ip_address, count(DISTINCT t) AS raised, max(attack_time) AS latest FROM alerted
+        WHERE attack_time >= (SELECT max(attack_time) - INTERVAL 30 DAYS FROM alerted) AND {is_ip_address("ip_address")}
+        GROUP BY 1)
+    FULL JOIN (SELECT ip_address, sum(n) AS calm FROM window_counts WHERE n <= 100 GROUP BY 1) USING (ip_address)),
+ranges AS (SELECT subnet, subnet AS whole FROM addresses GROUP BY 1 HAVING count(raised) >= 2)
+SELECT coalesce(whole, ip_address) AS entry, count(raised) AS attackers, sum(raised)::BIGINT AS alerts,
+    max(latest) AS last_alert, count(*) - count(raised) AS bystanders, coalesce(sum(calm), 0)::BIGINT AS calm_requests
+FROM addresses LEFT JOIN ranges USING (subnet) GROUP BY 1 HAVING attackers > 0"""

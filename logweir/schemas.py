@@ -25,6 +25,11 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in columns.items()])
 
 
+def document_key(column: str) -> str:
+    """The name of a column in JSON documents and search indexes, where the request time is `timestamp`."""
+    return "timestamp" if column == "request_time" else column
+
+
 REQUEST = schema(
     ip_address=TEXT,
     request_time=TIME,

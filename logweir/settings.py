@@ -15,6 +15,8 @@ VARIABLES = {
     "request_index": ("ES_INDEX", str),
     "alert_index": ("ES_ALERT_INDEX", str),
     "max_clock_lead_seconds": ("LOGWEIR_MAX_CLOCK_LEAD", int),
+    "trigger_seconds": ("LOGWEIR_TRIGGER_SECONDS", int),
+    "max_messages_per_batch": ("LOGWEIR_MAX_BATCH", int),
 }
 
 
@@ -26,6 +28,8 @@ class Settings:
     `spark.checkpoint.dir`. `brokers` switches the topic to Kafka, and `topic_path` to messages kept
     elsewhere. `search_nodes` sends requests and alerts to search indexes in place of tables. With
     `max_clock_lead_seconds`, requests dated further ahead of their arrival are kept out of flood counting.
+    A processor that follows its topic starts a batch every `trigger_seconds`, and takes at most
+    `max_messages_per_batch` from Kafka into one.
     """
 
     home: str | None = None
@@ -37,6 +41,8 @@ class Settings:
     request_index: str = "weblogs"
     alert_index: str = "security_alerts"
     max_clock_lead_seconds: int | None = None
+    trigger_seconds: int = 5
+    max_messages_per_batch: int | None = None
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Settings":

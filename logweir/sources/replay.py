@@ -14,8 +14,9 @@ from logweir.sources.storage import Storage
 class Replay:
     """Iterating releases one delivery at a time into `inbox`, in the order of the `delivery` numbers.
 
-    The table is scanned once, however many deliveries there are. An empty table makes one empty
-    delivery, so that its consumer still runs.
+    The table is scanned once, however many deliveries there are. A replay in a folder that already
+    holds one goes on where that one stopped. With nothing left to release there is one empty
+    delivery, so that the consumer still catches up.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
@@ -23,8 +24,9 @@ class Replay:
         self._waiting = f"{folder}/waiting"
         self._rows = rows
         self._storage = Storage(rows.sparkSession)
-        self._storage.make_folder(self.inbox)
-        rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery").parquet(self._waiting)
+        if not self._storage.exists(self.inbox):
+            rows.withColumn("delivery", delivery.cast("long")).write.partitionBy("delivery").parquet(self._waiting)
+            self._storage.make_folder(self.inbox)
 
     def read_stream(self) -> DataFrame:
         """The rows as they are released."""
@@ -43,31 +45,33 @@ class Replay:
 def release_files(archive: DataFrame, folder: str, releases: int = 2) -> Iterator[LogFiles]:
     """Restore an archive of log lines, and let its files appear in a watched folder, some at each step."""
     storage = Storage(archive.sparkSession)
-    waiting, watched = restore_log_files(archive, f"{folder}/waiting"), LogFiles(f"{folder}/inbox", in_parts=True)
-    storage.make_folder(watched.path)
-    names = storage.names(waiting.path)
+    waiting, watched = f"{folder}/waiting", LogFiles(f"{folder}/inbox", in_parts=True)
+    if not storage.exists(watched.path):
+        restore_log_files(archive, waiting)
+        storage.make_folder(watched.path)
+    names = storage.names(waiting)
     for release in range(releases):
         for name in names[release::releases]:
-            storage.rename(f"{waiting.path}/{name}", f"{watched.path}/{name}")
+            storage.rename(f"{waiting}/{name}", f"{watched.path}/{name}")
         yield watched
 
 
-def by_broker_date() -> Column:
-    """One delivery for each UTC date on which the topic took messages."""
-    return day_number("broker_time")
+def by_date(rows: DataFrame, time_column: str) -> Column:
+    """One delivery for each UTC date."""
+    return day_number(rows[time_column])
 
 
 def in_halves(rows: DataFrame, time_column: str) -> Column:
     """Two deliveries in time order, cut in the middle of the time that `rows` span."""
     span = time_span(rows, time_column) or TimeRange(0, 0)
-    return F.col(time_column) > instant((span.start + span.end) // 2)
+    return rows[time_column] > instant((span.start + span.end) // 2)
 
 
 def daily_batches(messages: DataFrame) -> list[tuple[str, DataFrame]]:
     """Each UTC broker date with its messages, in date order, for jobs that take no stream."""
-    dates = messages.select(by_broker_date(), utc_date("broker_time").cast("string")).distinct().collect()
+    dates = messages.select(day_number("broker_time"), utc_date("broker_time")).distinct().collect()
     day = DAY * MICROS
     return [
-        (date, messages.where(TimeRange(number * day, (number + 1) * day - 1).contains(F.col("broker_time"))))
+        (str(date), messages.where(TimeRange(number * day, (number + 1) * day - 1).contains(F.col("broker_time"))))
         for number, date in sorted(dates)
     ]

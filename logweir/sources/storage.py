@@ -1,5 +1,7 @@
 """Folder operations through Hadoop's file system layer, so that every URI Spark reads works here."""
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -92,6 +94,12 @@ class OwnFolder:
         """Delete the folder and its content."""
         self._system.delete(self._location, True)
 
+    def remove_parts(self, names: Collection[str]) -> None:
+        """Delete those entries of the folder that have one of the given names."""
+        for status in self._system.listStatus(self._location):
+            if status.getPath().getName() in names:
+                self._system.delete(status.getPath(), True)
+
     def remove_at_exit(self) -> None:
         """Delete the folder when the Spark application ends."""
         self._system.deleteOnExit(self._location)

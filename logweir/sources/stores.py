@@ -1,4 +1,4 @@
-"""Append-only stores for requests and alerts: Parquet tables, or indexes of a search cluster."""
+"""Append-only Parquet tables with fixed schemas."""
 
 from dataclasses import dataclass
 
@@ -22,6 +22,11 @@ def single_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
 
 
+def conformed(rows: DataFrame, columns: StructType) -> DataFrame:
+    """`rows` with exactly the given columns, in their order and types."""
+    return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in columns])
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return the table. An existing one is an error."""
     rows.write.parquet(path)
@@ -37,92 +42,46 @@ class ParquetTable:
     which is what makes each row appear exactly once.
     """
 
+    spark: SparkSession
     path: str
     columns: StructType
     time_column: str | None = None
 
-    @property
-    def _stored_columns(self) -> StructType:
-        return schema(self.columns, event_date=DATE) if self.time_column else self.columns
-
-    def create(self, spark: SparkSession) -> None:
+    def create(self) -> None:
         """Create the table with its schema and no rows. An existing table is an error."""
         undated = f"{self.path}/event_date=__HIVE_DEFAULT_PARTITION__" if self.time_column else self.path
-        empty_rows(spark, self.columns).write.parquet(undated)
+        empty_rows(self.spark, self.columns).write.parquet(undated)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows, with `event_date` if the table is split by date."""
-        return spark.read.schema(self._stored_columns).parquet(self.path)
-
-    def rows(self, spark: SparkSession) -> DataFrame:
-        """All rows as they were appended, without the partition column."""
-        return self.read(spark).select(*self.columns.names)
+        stored = schema(self.columns, event_date=DATE) if self.time_column else self.columns
+        return self.spark.read.schema(stored).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add a batch. Rebalancing gives a small date one file and spreads a large one over tasks."""
         stored = self._stored(rows)
-        writer = stored.hint("rebalance", "event_date").write if self.time_column else stored.write
-        self._layout(writer).mode("append").save()
+        sized = stored.hint("rebalance", "event_date") if self.time_column else stored
+        sized.write.parquet(self.path, mode="append", partitionBy=self._partition_columns)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once."""
-        return self._layout(self._stored(rows).writeStream).outputMode("append")
+        writer = self._stored(rows).writeStream.format("parquet").option("path", self.path)
+        return writer.partitionBy(self._partition_columns).outputMode("append")
+
+    @property
+    def _partition_columns(self) -> list[str]:
+        return ["event_date"] if self.time_column else []
 
     def _stored(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.columns])
+        typed = conformed(rows, self.columns)
         return typed.withColumn("event_date", utc_date(self.time_column)) if self.time_column else typed
 
-    def _layout(self, writer):
-        writer = writer.format("parquet").option("path", self.path)
-        return writer.partitionBy("event_date") if self.time_column else writer
-
 
-def request_table(path: str) -> ParquetTable:
+def request_table(spark: SparkSession, path: str) -> ParquetTable:
     """The nine-column request table, split by the date of the request."""
-    return ParquetTable(path, REQUEST, "request_time")
+    return ParquetTable(spark, path, REQUEST, "request_time")
 
 
-def alert_table(path: str) -> ParquetTable:
+def alert_table(spark: SparkSession, path: str) -> ParquetTable:
     """The alert table, split by the date of the attack."""
-    return ParquetTable(path, ALERT, "attack_time")
-
-
-@dataclass(frozen=True)
-class SearchIndex:
-    """An Elasticsearch index. Needs its Spark connector on the class path, and writes at least once.
-
-    Documents call the request time `timestamp`, as the data contract does.
-    """
-
-    nodes: str
-    port: int
-    name: str
-
-    FORMAT = "org.elasticsearch.spark.sql"
-
-    def options(self) -> dict[str, str]:
-        """Connector options. Only the given nodes are contacted, as behind a load balancer."""
-        return {
-            "es.nodes": self.nodes,
-            "es.port": str(self.port),
-            "es.nodes.wan.only": "true",
-            "es.resource": self.name,
-        }
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All documents."""
-        documents = spark.read.format(self.FORMAT).options(**self.options()).load()
-        return documents.withColumnRenamed("timestamp", "request_time")
-
-    def append(self, rows: DataFrame) -> None:
-        """Index a batch."""
-        self.documents(rows).write.format(self.FORMAT).options(**self.options()).mode("append").save()
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that indexes a stream."""
-        return self.documents(rows).writeStream.format(self.FORMAT).options(**self.options()).outputMode("append")
-
-    @staticmethod
-    def documents(rows: DataFrame) -> DataFrame:
-        """`rows` under the field names of the index."""
-        return rows.withColumnRenamed("request_time", "timestamp")
+    return ParquetTable(spark, path, ALERT, "attack_time")

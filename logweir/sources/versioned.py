@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from logweir.sources.scratch import checkpointed
 from logweir.sources.storage import OwnFolder, Storage
-from logweir.sources.stores import empty_rows
+from logweir.sources.stores import conformed, empty_rows
 
 NO_PARTITION = "none"
 
@@ -66,13 +66,15 @@ class VersionedTable:
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(NO_PARTITION)).alias("part")
         self._storage = Storage(spark)
         self._written: dict[str, OwnFolder] = {}
+        self._number = max((int(name.partition(".")[0]) for name in self._storage.names(f"{path}/versions")), default=0)
 
     def version(self) -> Version:
         """The current version; an empty one if nothing was ever committed."""
-        names = self._storage.names(f"{self.path}/versions")
-        if not names:
+        while self._storage.exists(self._version_file(self._number + 1)):
+            self._number += 1
+        if self._number == 0:
             return Version()
-        return Version(**json.loads(self._storage.read_text(f"{self.path}/versions/{names[-1]}")))
+        return Version(**json.loads(self._storage.read_text(self._version_file(self._number))))
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the given folders, or of the current version. Later changes do not show."""
@@ -126,19 +128,28 @@ class VersionedTable:
         DataFrames read from earlier versions stop working. Data written by other runs is left alone;
         `superseded` lists it.
         """
-        for name in set(self.superseded()) & set(self._written):
-            self._written.pop(name).remove()
+        live = set(self.version().folders)
+        for name, written in list(self._written.items()):
+            parts = self._storage.names(written.path)
+            unused = [part for part in parts if f"{name}/{part}" not in live]
+            if unused == parts:
+                self._written.pop(name).remove()
+            else:
+                written.remove_parts(unused)
 
     def superseded(self) -> list[str]:
         """The data folders that the current version does not use, those being written now included."""
-        live = {folder.rpartition("/")[0] for folder in self.version().folders}
-        stored = (f"data/{name}" for name in self._storage.names(f"{self.path}/data"))
-        return [name for name in stored if name not in live]
+        writes = (f"data/{name}" for name in self._storage.names(f"{self.path}/data"))
+        stored = {f"{name}/{part}" for name in writes for part in self._storage.names(f"{self.path}/{name}")}
+        return sorted(stored - set(self.version().folders))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
     def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
         name = f"data/{uuid.uuid4().hex}"
         folder = self._written[name] = OwnFolder(self._storage, f"{self.path}/{name}")
-        typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.columns], self._partition)
+        typed = conformed(rows, self.columns).select("*", self._partition)
         sized = typed.hint("rebalance", "part") if rebalance else typed
         sized.write.partitionBy("part").parquet(folder.path, mode="append")
         return [f"{name}/{part}" for part in self._storage.names(folder.path)]
@@ -160,7 +171,7 @@ class VersionedTable:
             draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
             self._storage.write_text(draft, json.dumps(asdict(following)))
             try:
-                return self._storage.rename(draft, f"{self.path}/versions/{following.number:012d}.json")
+                return self._storage.rename(draft, self._version_file(following.number))
             except FileExistsError:
                 continue
 

@@ -34,18 +34,18 @@ def stream_settings(spark: SparkSession, progress: str) -> dict[str, str]:
 
 
 def start_all(
-    spark: SparkSession, progress: str, writers: Mapping[str, DataStreamWriter], follow: bool = False
+    spark: SparkSession, progress: str, writers: Mapping[str, DataStreamWriter], every_seconds: int | None = None
 ) -> list[StreamingQuery]:
     """Start each writer with its own folder under `progress`, where a later start resumes.
 
-    A query ends once it has caught up with its source, unless `follow` is set.
+    A query ends once it has caught up with its source, unless it is to look for more `every_seconds`.
     """
+    trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     queries: list[StreamingQuery] = []
     try:
         with unless_set(spark, stream_settings(spark, progress)):
             for name, writer in writers.items():
-                triggered = writer if follow else writer.trigger(availableNow=True)
-                queries.append(triggered.option("checkpointLocation", f"{progress}/{name}").start())
+                queries.append(writer.trigger(**trigger).option("checkpointLocation", f"{progress}/{name}").start())
     except BaseException:
         stop_all(queries)
         raise

@@ -1,22 +1,22 @@
-"""The stream processor: one topic in, the request table and the alert table out."""
+"""The stream processor: one topic in; the request table, the alert table and any further sinks out."""
 
 import logging
 import re
-from collections.abc import Collection
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.operators.floods import STANDARD_RULE, FloodRule, detect_floods
-from logweir.operators.parsing import clean_messages
-from logweir.schemas import DELIVERED_REQUEST, REQUEST
+from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.settings import Settings
 from logweir.sources.scratch import shared_root
+from logweir.sources.search_index import SearchIndex
 from logweir.sources.storage import OwnFolder, Storage
-from logweir.sources.stores import ParquetTable, SearchIndex, alert_table, request_table
+from logweir.sources.stores import ParquetTable
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
+from logweir.streaming import sinks
 from logweir.streaming.control import await_all, dropped_as_late, start_all, stop_all
-from logweir.streaming.lateness import is_future_dated
+from logweir.streaming.sinks import Feed, Sink, Store
 
 log = logging.getLogger(__name__)
 
@@ -24,19 +24,27 @@ _GENERATION = re.compile(r"generation-(\d+)")
 
 
 class Processor:
-    """Cleans the topic's messages into `requests` and raises flood alerts into `alerts`.
+    """Runs sinks side by side over the topic: by default requests, alerts and the clock guard's quarantine.
 
-    Each sink is a query with its own saved progress, so one can recover without the other, and late
+    Each sink is a query with its own saved progress, so one can recover without the others, and late
     requests reach the request table even when the alert query has to drop them. Everything that the
     processor keeps lies in one generation folder of its home, which `reset` gives up as a whole.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings | None = None, rule: FloodRule = STANDARD_RULE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: Settings | None = None,
+        rule: FloodRule = STANDARD_RULE,
+        outputs: Sequence[Sink] = (),
+    ) -> None:
         self.spark, self.rule = spark, rule
         self.settings = settings or Settings.from_environment()
+        self.outputs = list(outputs) or standard_sinks(self.settings)
         self.home = self.settings.home or f"{shared_root(spark)}/logweir/processor"
         self._storage = Storage(spark)
         self._queries: list[StreamingQuery] = []
+        self._feed: Feed | None = None
         self._own_generation: OwnFolder | None = None
         latest = self._latest_generation()
         self.folder = f"{self.home}/generation-{latest}" if latest else self._new_generation()
@@ -44,44 +52,49 @@ class Processor:
     @property
     def topic(self) -> Topic:
         """The source of messages."""
-        if self.settings.brokers:
-            return KafkaTopic(self.settings.brokers, self.settings.topic)
-        return FolderTopic(self.settings.topic_path or f"{self.folder}/topic")
+        settings = self.settings
+        if settings.brokers:
+            return KafkaTopic(settings.brokers, settings.topic, settings.max_messages_per_batch)
+        return FolderTopic(settings.topic_path or f"{self.folder}/topic")
 
     @property
-    def requests(self) -> ParquetTable | SearchIndex:
+    def requests(self) -> Store:
         """Where every clean request goes."""
-        return self._index(self.settings.request_index) or request_table(f"{self.folder}/requests")
+        return self.store(sinks.requests())
 
     @property
-    def alerts(self) -> ParquetTable | SearchIndex:
-        """Where each alert goes, once its window has closed."""
-        return self._index(self.settings.alert_index) or alert_table(f"{self.folder}/alerts")
-
-    @property
-    def quarantine(self) -> ParquetTable:
-        """Where the clock guard, if it is on, puts the future-dated requests that it keeps from the alerts."""
-        return ParquetTable(f"{self.folder}/quarantine", DELIVERED_REQUEST, "broker_time")
-
-    def start(self, follow: bool = False, only: Collection[str] | None = None) -> list[StreamingQuery]:
-        """Start all sinks, or `only` those named. With `follow` they keep waiting for new messages."""
-        requests = counted = clean_messages(self.topic.read_stream(self.spark))
-        flows = {"requests": (self.requests, requests.select(*REQUEST.names))}
-        if self.settings.max_clock_lead_seconds is not None:
-            future_dated = is_future_dated(self.settings.max_clock_lead_seconds)
-            flows["quarantine"] = (self.quarantine, requests.where(future_dated))
-            counted = requests.where(~future_dated)
-        flows["alerts"] = (self.alerts, detect_floods(counted, self.rule))
-        chosen = {name: flows[name] for name in only or flows}
-        writers = {name: store.stream_writer(rows) for name, (store, rows) in chosen.items()}
-        self._queries = start_all(self.spark, f"{self.folder}/progress", writers, follow)
+    def alerts(self) -> Store:
+        """Where each alert goes."""
+        return self.store(sinks.alerts())
+
+    def store(self, sink: Sink) -> Store:
+        """The table of a sink; or its search index, for requests and alerts if a cluster is set."""
+        settings = self.settings
+        table = sink.table(self.spark, f"{self.folder}/{sink.name}")
+        index = {"requests": settings.request_index, "alerts": settings.alert_index}.get(sink.name)
+        if settings.search_nodes and index:
+            return SearchIndex(self.spark, settings.search_nodes, settings.search_port, index, table.columns)
+        return table
+
+    def rows(self, sink: Sink) -> DataFrame:
+        """All that a sink has stored so far."""
+        store = self.store(sink)
+        return store.read().select(*store.columns.names)
+
+    def start(self, follow: bool = False) -> list[StreamingQuery]:
+        """Start all sinks. They end once they have caught up, unless they are to `follow` the topic."""
+        if self._feed is None:
+            self._feed = Feed(self.topic.read_stream(self.spark), self.rule, self.settings.max_clock_lead_seconds)
+        writers = {sink.name: sink.writer(self._feed, self.store(sink)) for sink in self.outputs}
+        every_seconds = self.settings.trigger_seconds if follow else None
+        self._queries = start_all(self.spark, f"{self.folder}/progress", writers, every_seconds)
         return self._queries
 
-    def run(self, follow: bool = False, only: Collection[str] | None = None) -> None:
+    def run(self, follow: bool = False) -> None:
         """Start and wait. If a sink fails, the others are stopped and its error is raised."""
-        await_all(self.start(follow, only))
+        await_all(self.start(follow))
         if dropped := sum(map(dropped_as_late, self._queries)):
-            log.info("%d partial window counts came too late for flood detection", dropped)
+            log.info("%d partial window counts came too late to be used", dropped)
 
     def stop(self) -> None:
         """Stop all sinks. The next start resumes where they were."""
@@ -94,24 +107,27 @@ class Processor:
         for its owner to remove. Kafka topics, search indexes and `topic_path` are never touched.
         """
         self.stop()
+        number = self._latest_generation()
         if self._own_generation:
             self._own_generation.remove()
         else:
             log.info("%s is no longer used and can be removed", self.folder)
-        self.folder = self._new_generation()
+        self.folder, self._feed = self._new_generation(number), None
         for store in (self.requests, self.alerts):
             if isinstance(store, ParquetTable):
-                store.create(self.spark)
-
-    def _index(self, name: str) -> SearchIndex | None:
-        nodes = self.settings.search_nodes
-        return SearchIndex(nodes, self.settings.search_port, name) if nodes else None
+                store.create()
 
     def _latest_generation(self) -> int:
         matches = map(_GENERATION.fullmatch, self._storage.names(self.home))
         return max((int(match[1]) for match in matches if match), default=0)
 
-    def _new_generation(self) -> str:
-        self._own_generation = OwnFolder(self._storage, f"{self.home}/generation-{self._latest_generation() + 1}")
+    def _new_generation(self, previous: int = 0) -> str:
+        self._own_generation = OwnFolder(self._storage, f"{self.home}/generation-{previous + 1}")
         self._storage.make_folder(f"{self._own_generation.path}/topic")
         return self._own_generation.path
+
+
+def standard_sinks(settings: Settings) -> list[Sink]:
+    """Requests and alerts, and the quarantine of future-dated requests if the clock guard is on."""
+    guarded = settings.max_clock_lead_seconds is not None
+    return [sinks.requests(), sinks.alerts(), *([sinks.future_dated()] if guarded else [])]
