@@ -42,6 +42,11 @@ def error_count() -> Column:
     return F.count_if(is_error()).alias("errors")
 
 
+def server_error_count() -> Column:
+    """Aggregate `server_errors`: rows with a status from 500 to 599."""
+    return F.count_if(is_server_error()).alias("server_errors")
+
+
 def byte_count() -> Column:
     """Aggregate `bytes`: the sum of the known response sizes."""
     return F.sum(response_bytes()).alias("bytes")

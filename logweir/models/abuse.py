@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from logweir.models.behaviour import share_of
 from logweir.operators.running import with_running_sum
 from logweir.sources.scratch import checkpointed
+from logweir.sources.stores import single_row
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +41,12 @@ def train(behaviour: DataFrame, labels: DataFrame, path: str) -> None:
     A faint prior of one example for each label keeps the fit defined where analysts have used only one
     label, or none.
     """
-    examples = behaviour.join(labels, "ip_address").select(_traits().alias("traits"), "abusive", F.lit(1.0).alias("weight"))
-    neutral = F.array_repeat(F.lit(0.0), len(_COUNTS + _SHARES))
-    prior = behaviour.sparkSession.range(2, numPartitions=1).select(neutral, F.col("id").cast("int"), F.lit(_PRIOR_WEIGHT))
+    labelled = behaviour.join(labels, "ip_address")
+    examples = labelled.select(_traits().alias("traits"), "abusive", F.lit(1.0).alias("weight"))
+    neutral = [0.0] * len(_COUNTS + _SHARES)
+    prior = single_row(behaviour.sparkSession, traits=neutral, abusive=F.explode(F.lit([0, 1])), weight=_PRIOR_WEIGHT)
     learner = LogisticRegression(labelCol="abusive", weightCol="weight", regParam=0.02, maxIter=50, tol=1e-4)
-    learner.fit(examples.union(prior).withColumn("features", array_to_vector("traits"))).save(path)
+    learner.fit(checkpointed(examples.union(prior)).withColumn("features", array_to_vector("traits"))).save(path)
 
 
 def score(behaviour: DataFrame, path: str) -> DataFrame:
@@ -62,10 +64,12 @@ def ranking_quality(scores: DataFrame, labels: DataFrame) -> RankingQuality:
         .groupBy("score")
         .agg(F.count_if(abusive == 1).alias("abusive"), F.count_if(abusive == 0).alias("harmless"))
     )
-    ranked = with_running_sum(checkpointed(levels), "up_to", "harmless", order="score", block=F.floor(F.col("score") * 1_000))
+    block = F.floor(F.col("score") * 1_000)
+    ranked = with_running_sum(checkpointed(levels), "up_to", "harmless", order="score", block=block)
     wins = F.sum(abusive * (F.col("up_to") - harmless / 2))
-    positives, negatives, won = ranked.agg(F.sum(abusive), F.sum(harmless), wins).first()
-    quality = RankingQuality(positives or 0, negatives or 0, won / positives / negatives if positives and negatives else None)
+    auc = F.try_divide(wins, F.sum(abusive) * F.sum(harmless))
+    positives, negatives, area = ranked.agg(F.sum(abusive), F.sum(harmless), auc).first()
+    quality = RankingQuality(positives or 0, negatives or 0, area)
     log.info("abuse scores on held-out addresses: %s", quality)
     return quality
 

@@ -5,7 +5,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.http import byte_count, client_count, error_count, is_server_error, request_count, sums
+from logweir.functions.http import byte_count, client_count, error_count, request_count, server_error_count, sums
 from logweir.functions.times import DAY, MINUTE, TimeRange, bucket_start, hour_of_day, plus_seconds
 from logweir.operators.filters import having, in_time_range
 from logweir.operators.histograms import time_span
@@ -23,16 +23,18 @@ def minute_signals(requests: DataFrame) -> DataFrame:
     minutes = checkpointed(
         having(requests, "request_time")
         .groupBy(bucket_start("request_time", MINUTE).alias("minute_start"))
-        .agg(request_count(), client_count(), error_count(), F.count_if(is_server_error()).alias("server_errors"), byte_count())
+        .agg(request_count(), client_count(), error_count(), server_error_count(), byte_count())
     )
     silence = (
         minutes.select(bucket_start("minute_start", DAY).alias("midnight"))
         .distinct()
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(DAY - 1), F.lit(MINUTE))))
-        .select(plus_seconds("midnight", F.col("offset")).alias("minute_start"), *[F.lit(0).alias(name) for name in SIGNALS])
+        .select(plus_seconds("midnight", F.col("offset")).alias("minute_start"))
+        .withColumns(dict.fromkeys(SIGNALS, F.lit(0)))
     )
     observed = time_span(minutes, "minute_start") or TimeRange(0, 0)
-    return minutes.unionByName(in_time_range(silence, "minute_start", observed)).groupBy("minute_start").agg(*sums(*SIGNALS))
+    filled = minutes.unionByName(in_time_range(silence, "minute_start", observed))
+    return filled.groupBy("minute_start").agg(*sums(*SIGNALS))
 
 
 def normal_profile(minutes: DataFrame) -> DataFrame:

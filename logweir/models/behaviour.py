@@ -36,7 +36,8 @@ def address_behaviour(requests: DataFrame) -> DataFrame:
             F.count_if(not_found > 0).alias("missing_paths"),
         )
     )
-    rates = window_counts(requests).groupBy("ip_address").agg(F.max("requests").alias("peak"), F.count("*").alias("windows"))
+    windows = window_counts(requests).groupBy("ip_address")
+    rates = windows.agg(F.max("requests").alias("peak"), F.count("*").alias("windows"))
     return totals.join(rates, "ip_address", "left").fillna({"peak": 1, "windows": 0})
 
 

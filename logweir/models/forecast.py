@@ -55,7 +55,8 @@ def forecast_load(requests: DataFrame, start: datetime | str, hours: int = 48, h
     same_kind = Window.partitionBy(F.weekday(utc_date("hour_start")) >= 5)
     ratio = F.try_divide(past_load, F.col("profile"))
     evidence = F.count(ratio).over(same_kind)
-    level = 1 + (F.coalesce(F.median(ratio).over(same_kind), F.lit(1.0)) - 1) * evidence / (evidence + _LEVEL_PRIOR_HOURS)
+    own_level = F.coalesce(F.median(ratio).over(same_kind), F.lit(1.0))
+    level = 1 + (own_level - 1) * evidence / (evidence + _LEVEL_PRIOR_HOURS)
     return (
         profiled.withColumn("forecast", F.col("profile") * level)
         .where(~is_past)
@@ -65,6 +66,7 @@ def forecast_load(requests: DataFrame, start: datetime | str, hours: int = 48, h
 
 def forecast_errors(forecast: DataFrame) -> ForecastErrors:
     """How far the result of `forecast_load` was off, once the actual load is in."""
-    errors = ForecastErrors(*forecast.agg(*[F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "yardstick")]).first())
+    misses = [F.avg(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "yardstick")]
+    errors = ForecastErrors(*forecast.agg(*misses).first())
     log.info("mean absolute error: forecast %.2f, yardstick %.2f", errors.forecast, errors.yardstick)
     return errors

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.http import byte_count, error_count, is_error, request_count, sums
-from logweir.functions.times import DAY, MICROS, MINUTE, bucket_start, floor_to, instant, plus_seconds
+from logweir.functions.times import DAY, MICROS, MINUTE, floor_to, instant, plus_seconds
 from logweir.operators.filters import having
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
 from logweir.operators.histograms import time_span
@@ -16,7 +16,8 @@ ALERT_KEY = ["attack_time", "ip_address"]
 
 def latest_alerts(alerts: DataFrame) -> DataFrame:
     """One alert per time and address, the one stored last, with the number of its `copies`."""
-    return alerts.groupBy(*ALERT_KEY).agg(
+    # In the key order of `window_counts`, so that the two can be joined without another shuffle.
+    return alerts.groupBy("ip_address", "attack_time").agg(
         F.max_by("request_count", "alert_id").alias("request_count"),
         F.max_by("alert_type", "alert_id").alias("alert_type"),
         F.count("*").alias("copies"),

@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.http import sums
-from logweir.functions.times import bucket_start, utc_date
+from logweir.functions.http import request_count
+from logweir.functions.times import bucket_start, floor_to, utc_date
+from logweir.operators.filters import having
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
 from logweir.sources.stores import single_row
 
@@ -22,21 +23,26 @@ def threshold_sweep(
 ) -> DataFrame:
     """Alerts, alerted addresses and their requests for each window length and threshold.
 
-    The requests are counted once, in the longest window that divides all lengths. These counts are
-    placed by the shortest period that all lengths divide, so every length is summed without a shuffle
-    of its own.
+    There is one large shuffle: of a row per address and period, the shortest that all lengths divide.
+    The row counts each slot of the period, and the windows of every length are sums of slots.
     """
     lengths, thresholds = sorted(set(lengths)), sorted(set(thresholds))
+    slot_seconds, period_seconds = math.gcd(*lengths), math.lcm(*lengths)
     each_length, each_threshold = F.explode(F.lit(lengths)), F.explode(F.lit(thresholds))
-    period = Window.partitionBy("ip_address", "period")
+    slot = floor_to(F.pmod(F.unix_seconds("request_time"), F.lit(period_seconds)), slot_seconds)
+    slots = [F.count_if(F.col("slot") == start) for start in range(0, period_seconds, slot_seconds)]
+    periods = (
+        having(requests, "ip_address", "request_time")
+        .withColumn("slot", slot)
+        .groupBy("ip_address", bucket_start("request_time", period_seconds))
+        .agg(request_count(), F.array(*slots).alias("slots"))
+        .where(F.col("requests") > thresholds[0])
+    )
+    width = (F.col("window_seconds") / slot_seconds).cast("int")
     alerts = (
-        window_counts(requests, FloodRule(window_seconds=math.gcd(*lengths)))
-        .withColumn("period", bucket_start("window_start", math.lcm(*lengths)))
-        .withColumn("period_requests", F.sum("requests").over(period))
-        .where(F.col("period_requests") > thresholds[0])
-        .withColumn("window_seconds", each_length)
-        .groupBy("ip_address", "period", "window_seconds", bucket_start("window_start", F.col("window_seconds")))
-        .agg(*sums("requests"))
+        periods.withColumn("window_seconds", each_length)
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("slots"), width)))
+        .withColumn("requests", F.aggregate(F.slice("slots", "first", width), F.lit(0).cast("long"), _add))
         .select("window_seconds", each_threshold.alias("threshold"), "ip_address", "requests")
         .where(F.col("requests") > F.col("threshold"))
     )
@@ -96,6 +102,10 @@ def normal_rate_threshold(requests: DataFrame, deviations: int = 4, rule: FloodR
     )
 
 
+def _add(total: Column, count: Column) -> Column:
+    return total + count
+
+
 def _spread(cut: Column, kind: str) -> Column:
     """The variance times the squared number of counts; null if `kind` cannot hold it."""
     kept, total, squares = (cut[name].cast(kind) for name in ("kept", "total", "squares"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.addresses import is_ipv4, small_subnet
 from logweir.functions.evaluation import computed_once
-from logweir.functions.http import byte_count, is_server_error, request_count, sums
+from logweir.functions.http import byte_count, request_count, server_error_count, sums
 from logweir.functions.times import MICROS, bucket_start, plus_seconds, utc_date
 from logweir.operators.filters import having
 from logweir.operators.ranking import share_within
@@ -171,7 +171,7 @@ def flood_impact(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataFr
 
     others = F.when(F.bool_or(flooding), "bystander").otherwise("calm")
     days = (
-        window_counts(requests, rule, byte_count(), F.count_if(is_server_error()).alias("server_errors"))
+        window_counts(requests, rule, byte_count(), server_error_count())
         .groupBy("window_start")
         .agg(F.array(totals(F.lit("attacker"), flooding), totals(others, ~flooding)).alias("roles"))
         .select(utc_date("window_start").alias("event_date"), F.inline("roles"))
@@ -179,6 +179,5 @@ def flood_impact(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataFr
         .groupBy("event_date", "role")
         .agg(*sums(*figures))
     )
-    return days.withColumns(
-        {"server_error_rate": F.col("server_errors") / F.col("requests"), "share": share_within("requests", "event_date")}
-    )
+    rate = F.col("server_errors") / F.col("requests")
+    return days.withColumns({"server_error_rate": rate, "share": share_within("requests", "event_date")})

@@ -47,13 +47,13 @@ def maintain(table: VersionedTable, keep_days: int, small_file_bytes: int = SMAL
     A date is rewritten where several appends left it files that average under `small_file_bytes`. Rows
     without a date stay. Both steps take effect in one commit, so a stop midway changes nothing.
     """
-    sizes = {folder: table.file_sizes(folder) for folder in table.version().folders}
+    sizes = {folder: table.usage(folder) for folder in table.version().folders}
     partitions = {partition_of(folder) for folder in sizes}
     days = {name: date.fromisoformat(name).toordinal() for name in partitions - {NO_PARTITION}}
     oldest_kept = max(days.values(), default=0) - keep_days
     expired = {name for name, day in days.items() if day < oldest_kept}
 
-    small = [folder for folder, files in sizes.items() if sum(files) < small_file_bytes * len(files)]
+    small = [folder for folder, size in sizes.items() if size.bytes < small_file_bytes * size.files]
     appends = Counter(partition_of(folder) for folder in small)
     merged = [folder for folder in small if appends[partition_of(folder)] > 1 and partition_of(folder) not in expired]
     dropped = [folder for folder in sizes if partition_of(folder) in expired]
@@ -61,8 +61,8 @@ def maintain(table: VersionedTable, keep_days: int, small_file_bytes: int = SMAL
         with unless_set(table.spark, _LARGE_FILES):
             table.replace(merged + dropped, table.read(merged) if merged else None)
 
-    files_after = sum(len(sizes.get(folder) or table.file_sizes(folder)) for folder in table.version().folders)
-    report = MaintenanceReport(sum(map(len, sizes.values())), files_after, sorted(expired))
+    files_after = sum((sizes.get(folder) or table.usage(folder)).files for folder in table.version().folders)
+    report = MaintenanceReport(sum(size.files for size in sizes.values()), files_after, sorted(expired))
     log.info("%s: %s", table.path, report)
     return report
 

@@ -46,10 +46,9 @@ def publish_lines(lines: DataFrame, topic: Topic) -> Throughput:
 def ingest_progress(lines: DataFrame) -> tuple[DataFrame, Throughput]:
     """Lines read, lines sent and bytes sent per file, with a running total in name order; and the rate."""
     size = F.col("size")
-    files = (
-        lines.select("file_name", F.octet_length(strip_line(F.col("line"))).alias("size"))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("lines_read"), F.count_if(size > 0).alias("lines_sent"), F.sum(size).alias("bytes_sent"))
+    sizes = lines.select("file_name", F.octet_length(strip_line(F.col("line"))).alias("size"))
+    files = sizes.groupBy("file_name").agg(
+        F.count("*").alias("lines_read"), F.count_if(size > 0).alias("lines_sent"), F.sum(size).alias("bytes_sent")
     )
     started = time.monotonic()
     # Range bounds come from a sample, so the numbering is fixed by a checkpoint before it is used twice.

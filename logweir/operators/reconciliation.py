@@ -30,8 +30,8 @@ def compare_counts(source: DataFrame, sink: DataFrame, *keys: str) -> DataFrame:
 def reconcile_totals(source: DataFrame, sink: DataFrame) -> DataFrame:
     """One row that compares the two row counts. Losses and duplicates can cancel out in it."""
     percent = F.try_divide(F.col("loss").cast("decimal(18,0)") * 100, F.col("source_rows").cast("decimal(18,0)"))
-    loss_pct = F.coalesce(F.round(percent, 4).cast("double"), F.lit(0.0))
-    return compare_counts(source, sink).select("source_rows", "sink_rows", "loss", loss_pct.alias("loss_pct"), "verdict")
+    loss_pct = F.coalesce(F.round(percent, 4).cast("double"), F.lit(0.0)).alias("loss_pct")
+    return compare_counts(source, sink).select("source_rows", "sink_rows", "loss", loss_pct, "verdict")
 
 
 def reconcile_by_hour(record_lines: DataFrame, requests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.http import byte_count, error_count, request_count, sums
-from logweir.functions.times import DAY, MINUTE, bucket_start, plus_seconds
+from logweir.functions.times import DAY, MINUTE, bucket_start, day_number, plus_seconds
 from logweir.operators.filters import having
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -21,8 +21,7 @@ def merge_spans(spans: DataFrame, key: str, gap_seconds: int, figures: Sequence[
     """
     day = bucket_start("start", DAY)
     daily = _merge_within(spans.withColumn("lane", day), key, gap_seconds, figures)
-    reach = [bucket_start(plus_seconds(edge, shift), DAY) for edge, shift in (("start", -gap_seconds), ("end", gap_seconds))]
-    settled = reach[0] == reach[1]
+    settled = day_number(plus_seconds("start", -gap_seconds)) == day_number(plus_seconds("end", gap_seconds))
     return _merge_within(daily.withColumn("lane", F.when(settled, F.col("start"))), key, gap_seconds, figures)
 
 

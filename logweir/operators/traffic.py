@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import http
 from logweir.functions.evaluation import computed_once
-from logweir.functions.http import byte_count, client_count, error_count, request_count, sums
+from logweir.functions.http import byte_count, client_count, error_count, request_count, server_error_count, sums
 from logweir.functions.times import HOUR, bucket_start, plus_seconds, utc_date
 from logweir.operators.filters import having
 from logweir.operators.graphs import page_rank
@@ -33,7 +33,7 @@ def route_health(requests: DataFrame) -> DataFrame:
             request_count(),
             error_count(),
             F.count_if(F.col("status_code").between(400, 499)).alias("client_errors"),
-            F.count_if(http.is_server_error()).alias("server_errors"),
+            server_error_count(),
         )
     )
     traffic = (
@@ -72,7 +72,7 @@ def server_error_spikes(
     hours = (
         having(requests, "request_time")
         .groupBy(bucket_start("request_time", HOUR).alias("hour_start"))
-        .agg(request_count(), F.count_if(http.is_server_error()).alias("server_errors"))
+        .agg(request_count(), server_error_count())
     )
     own = F.col("ahead") == 0
     compared = (

@@ -44,6 +44,8 @@ def filter_by_subnet(spark: SparkSession, data_dir: str, *, subnets: Sequence[st
     return filters.filter_addresses(requests.union(alerts).toDF("origin", "row_id", "ip_address", "seen_at"), subnets)
 
 
-def search_user_agent(spark: SparkSession, data_dir: str, *, terms: Sequence[str] = ("bot", "fetchkit", "über")) -> DataFrame:
+def search_user_agent(
+    spark: SparkSession, data_dir: str, *, terms: Sequence[str] = ("bot", "fetchkit", "über")
+) -> DataFrame:
     """List the requests whose user agent holds any of `terms` as a whole word, in any case."""
     return filters.search_words(stored_requests(spark, data_dir).select("record_id", "user_agent"), terms)

@@ -126,7 +126,8 @@ FROM reached GROUP BY ip_address"""
 PATH_SCANNERS = f"""
 WITH {TIMED}
 SELECT ip_address, date_trunc('hour', request_time) AS hour_start, count(*) AS requests,
-    count(*) FILTER (status_code = 404) AS not_found, count(DISTINCT endpoint) FILTER (status_code = 404) AS missing_paths
+    count(*) FILTER (status_code = 404) AS not_found,
+    count(DISTINCT endpoint) FILTER (status_code = 404) AS missing_paths
 FROM timed GROUP BY 1, 2 HAVING missing_paths >= 10 AND 2 * not_found >= requests"""
 
 LOGIN_GUESSING = f"""

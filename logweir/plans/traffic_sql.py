@@ -18,7 +18,8 @@ owners AS (
     FROM (SELECT ip_address, {ipv4_number("ip_address")} AS number FROM (SELECT DISTINCT ip_address FROM events))
     JOIN blocks ON number >> host_bits = base >> host_bits GROUP BY 1)
 SELECT coalesce(owner, 'unmatched') AS network_name, count(*) FILTER (is_request) AS requests,
-    count(DISTINCT ip_address) FILTER (is_request) AS clients, {BYTES} AS bytes, count(*) FILTER (NOT is_request) AS alerts
+    count(DISTINCT ip_address) FILTER (is_request) AS clients, {BYTES} AS bytes,
+    count(*) FILTER (NOT is_request) AS alerts
 FROM events LEFT JOIN owners USING (ip_address) GROUP BY 1"""
 
 ROUTE_HEALTH = f"""

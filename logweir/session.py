@@ -5,17 +5,19 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# One address can send a third of all requests, so splitting it in a join is worth an extra shuffle.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # One address can send a third of all requests, so splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **SPLIT_HOT_KEYS,
     # The default INT96 has no statistics, which would keep time filters from skipping row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every Column triples the time it takes to build a plan.
+    # Recording the Python call site of every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # An application with one user can share compiled code between its streams and across their restarts.
     "spark.sql.artifact.isolation.enabled": "false",

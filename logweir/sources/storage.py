@@ -1,10 +1,18 @@
 """Folder operations through Hadoop's file system layer, so that every URI Spark reads works here."""
 
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """The size of a folder."""
+
+    files: int
+    bytes: int
+
+
 class Storage:
     """Lists folders and handles small control files. Table data never passes through it."""
 
@@ -47,11 +55,11 @@ class Storage:
         found = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def parquet_sizes(self, folder: str) -> list[int]:
-        """The length in bytes of each Parquet file directly in a folder."""
+    def usage(self, folder: str) -> Usage:
+        """How many files and bytes a folder holds."""
         system, location = self._locate(folder)
-        parquet = self._jvm.org.apache.hadoop.fs.GlobFilter("*.parquet")
-        return [status.getLen() for status in system.listStatus(location, parquet)]
+        summary = system.getContentSummary(location)
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def rename(self, source: str, target: str) -> None:
         """Rename without replacing: raises FileExistsError if `target` is taken."""

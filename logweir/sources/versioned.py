@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from logweir.sources.scratch import checkpointed
-from logweir.sources.storage import OwnFolder, Storage
+from logweir.sources.storage import OwnFolder, Storage, Usage
 from logweir.sources.stores import conformed, empty_rows
 
 NO_PARTITION = "none"
@@ -83,9 +83,9 @@ class VersionedTable:
             return empty_rows(self.spark, self.columns)
         return self.spark.read.schema(self.columns).parquet(*paths, recursiveFileLookup=True)
 
-    def file_sizes(self, folder: str) -> list[int]:
-        """The sizes of the data files in a live folder."""
-        return self._storage.parquet_sizes(f"{self.path}/{folder}")
+    def usage(self, folder: str) -> Usage:
+        """The number and size of the data files in a live folder."""
+        return self._storage.usage(f"{self.path}/{folder}")
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` fall into."""

@@ -1,5 +1,7 @@
 """What follows from alerts in a stream: their evidence, notifications and watching known attackers."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -26,16 +28,17 @@ _BUSY_DAY_PERIODS = 32
 _BUSY_DAY_SLOT = 5 * MINUTE * MICROS
 
 
-def alert_evidence(requests: DataFrame, rule: FloodRule = STANDARD_RULE, shards: int = 16) -> DataFrame:
+def alert_evidence(requests: DataFrame, rule: FloodRule = STANDARD_RULE, shards: int = 64) -> DataFrame:
     """Every request behind each alert, as the alert fires.
 
     The stream is joined with its own alerts on the window, so the watermark that closes a window also
-    drops its held requests. A flood's requests are held in `shards` state partitions, not in one.
+    drops its held requests. A flood's requests, even copies of one message, are spread over `shards`
+    state partitions. Keep that number the same across restarts.
     """
     held = with_lateness(requests, rule.lateness_seconds).select(
         rule.window(),
         "ip_address",
-        F.pmod(F.hash(*MESSAGE_ID.names), F.lit(shards)).alias("shard"),
+        F.pmod(F.hash(*MESSAGE_ID.names, F.spark_partition_id()), F.lit(shards)).alias("shard"),
         *MESSAGE_ID.names,
         # A join input may have only one event-time column, and that is the window.
         F.unix_micros("request_time").alias("request_micros"),
@@ -54,17 +57,14 @@ def notifications(alerts: DataFrame, cooldown_seconds: int = 5 * MINUTE) -> Data
     """At most one notification per address and cooldown, from a stream of alerts in time order.
 
     Whether an alert notifies depends on which earlier ones did, which no window can express. The state is
-    four numbers per address. Within a batch only an address's distinct times are held, one per flood
-    window at most. An alert no newer than the address's last one counts as a repeat.
+    four numbers per address. Copies are thinned out before the shuffle, and a task holds only an address's
+    distinct times, one per flood window at most. An alert no newer than the address's last is a repeat.
     """
     if cooldown_seconds <= 0:
         raise ValueError("the cooldown must be a positive number of seconds")
     cooldown = cooldown_seconds * MICROS
 
     def notify(key, chunks, state):
-        import numpy as np
-        import pandas as pd
-
         times = np.empty(0, dtype="int64")
         for chunk in chunks:
             times = np.union1d(times, chunk["at"].to_numpy())
@@ -83,6 +83,7 @@ def notifications(alerts: DataFrame, cooldown_seconds: int = 5 * MINUTE) -> Data
     sent = (
         having(alerts, "ip_address", "attack_time")
         .select("ip_address", F.unix_micros("attack_time").alias("at"))
+        .mapInPandas(lambda chunks: (chunk.drop_duplicates() for chunk in chunks), schema(ip_address=TEXT, at=LONG))
         .groupBy("ip_address")
         .applyInPandasWithState(
             notify,

@@ -27,7 +27,9 @@ def late_request_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, LATE_REQUEST, F.col("delivery_date"))
 
 
-def late_request_writer(requests: DataFrame, table: VersionedTable, rule: FloodRule = STANDARD_RULE) -> DataStreamWriter:
+def late_request_writer(
+    requests: DataFrame, table: VersionedTable, rule: FloodRule = STANDARD_RULE
+) -> DataStreamWriter:
     """Keep the requests whose window had already closed when their batch began.
 
     Spark drops such rows from flood counting without a trace. The newest time seen so far is committed

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from logweir.schemas import MESSAGE, STORED_ALERT, STORED_REQUEST
+from logweir.schemas import LONG, MESSAGE, STORED_ALERT, STORED_REQUEST, TEXT, schema
 from logweir.sources.datasets import SCHEMAS, table_path
 
 START = datetime(2024, 3, 5)
@@ -66,14 +66,14 @@ def numbered(rows: list[dict], column: str) -> list[dict]:
     return [{column: number} | row for number, row in enumerate(rows, 1)]
 
 
-def arrow_table(rows: list[dict], schema) -> pa.Table:
+def arrow_table(rows: list[dict], columns) -> pa.Table:
     """`rows` under a Spark schema. Naive times are read as UTC."""
-    return pa.Table.from_pylist(rows, to_arrow_schema(schema))
+    return pa.Table.from_pylist(rows, to_arrow_schema(columns))
 
 
-def frame(spark, rows: list[dict], schema):
+def frame(spark, rows: list[dict], columns):
     """A DataFrame of `rows`."""
-    return spark.createDataFrame(arrow_table(rows, schema), schema)
+    return spark.createDataFrame(arrow_table(rows, columns), columns)
 
 
 def requests_frame(spark, rows: list[dict]):
@@ -88,17 +88,28 @@ def messages_frame(spark, rows: list[dict]):
     return frame(spark, rows, MESSAGE)
 
 
-def add_file(folder: Path, rows: list[dict], schema=MESSAGE) -> None:
+def lines_frame(spark, lines: list[str]):
+    return frame(spark, numbered([{"line": line} for line in lines], "line_id"), schema(line_id=LONG, line=TEXT))
+
+
+def forget_last_commit(progress: Path) -> None:
+    """Leave a query's progress as if it had died after writing its last batch, but before recording that."""
+    last = max(int(commit.name) for commit in progress.glob("commits/[0-9]*"))
+    for name in (f"{last}", f".{last}.crc"):
+        (progress / "commits" / name).unlink(missing_ok=True)
+
+
+def add_file(folder: Path, rows: list[dict], columns=MESSAGE) -> None:
     """Let one more Parquet file appear, complete, in a watched folder."""
     folder.mkdir(parents=True, exist_ok=True)
     draft = folder / "_draft"
-    pq.write_table(arrow_table(rows, schema), draft)
+    pq.write_table(arrow_table(rows, columns), draft)
     draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def write_tables(data_dir: Path, files: int = 1, **tables: list[dict]) -> str:
     """A data folder with the given tables, each dealt out over `files` files. The others are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, columns in SCHEMAS.items():
         for part in range(files):
-            add_file(Path(table_path(data_dir, name)), tables.get(name, [])[part::files], schema)
+            add_file(Path(table_path(data_dir, name)), tables.get(name, [])[part::files], columns)
     return str(data_dir)

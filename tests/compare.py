@@ -33,10 +33,20 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 def rows(result) -> list[tuple]:
     """The sorted rows of a DataFrame or an Arrow table."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    columns = [column.cast(_plain(column.type)).to_pylist() for column in table.columns]
+    columns = [values.cast(_plain(values.type)).to_pylist() for values in table.columns]
     return sorted(zip(*columns), key=_order)
 
 
+def records(result) -> list[dict]:
+    """The sorted rows of a DataFrame, by column name."""
+    return [dict(zip(result.columns, row)) for row in rows(result)]
+
+
+def column(result, name: str) -> list:
+    """The sorted values of one column."""
+    return [value for (value,) in rows(result.select(name))]
+
+
 def assert_same(actual, expected: pa.Table) -> None:
     """Require the same column names, types and rows. Doubles may differ in their last digits."""
     actual = actual if isinstance(actual, pa.Table) else actual.toArrow()

@@ -34,6 +34,11 @@ def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory, pytestconfig):
     return write_tables(tmp_path_factory.mktemp("hostile"), files=3, **hostile_tables(pytestconfig.option.seed))

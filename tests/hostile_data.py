@@ -36,6 +36,8 @@ EDGES = [
         *("2024-03-10 12:04:59", "2024-03-11", "2024-03-17 23:59:59", "2024-03-17 23:44:59", "2024-03-10 05:30"),
     )
 ]
+CSV_HEADER = "ip,time,method,target,status"
+STATUSES = [0, 99, 199, 200, 200, 302, 399, 400, 404, 410, 499, 500, 599, 600, 999, 1000, -1]
 NUDGES = (-1, -1e-6, 0, 0, 1e-6, 1)
 
 
@@ -47,12 +49,9 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
         "stored_alerts": numbered(_alerts(random), "alert_id"),
         "access_lines": _archive(random, _lines(random), ["a.log", "B.log", "007", "x y=%2F:\u00e9.log", "_hidden"]),
         "topic_messages": _messages(random),
-        "source_csv_lines": _archive(random, _csv_lines(random, requests), ["1.csv", "2.csv"], "ip,time,method,target,status"),
+        "source_csv_lines": _archive(random, _csv_lines(random, requests), ["1.csv", "2.csv"], CSV_HEADER),
         "request_documents": numbered([{"body": body} for body in _documents(random)], "document_id"),
-        "address_reviews": numbered(
-            [{"ip_address": ip, "reviewed_at": at(DAY * random.randint(15, 25)), "abusive": random.choice([0, 1, None])} for ip in ADDRESSES * 2],
-            "review_id",
-        ),
+        "address_reviews": numbered(_labels(random), "review_id"),
         "network_blocks": numbered(_blocks(random), "block_id"),
     }
 
@@ -65,12 +64,13 @@ def _requests(random: Random) -> list[dict]:
             http_method=random.choice(["GET", "GET", "POST", "PUT", "DELETE", "get", "PROPFIND", "GET ", ""]),
             endpoint=random.choice([*ENDPOINTS, "/p/5\n"]),
             protocol=random.choice(["HTTP/1.1", "HTTP/2.0", "http/1.1"]),
-            status_code=random.choice([0, 99, 199, 200, 200, 302, 399, 400, 404, 410, 499, 500, 599, 600, 999, 1000, -1]),
+            status_code=random.choice(STATUSES),
             response_size_bytes=random.choice([0, 99, 100, -5, 65_535, 65_536, 2**31 - 1, random.randrange(10**6)]),
             referer=random.choice(REFERRERS),
             user_agent=random.choice(AGENTS),
         )
-        return row | {name: None for name in row if name not in ("ip_address", "request_time") and random.random() < 0.05}
+        details = [name for name in row if name not in ("ip_address", "request_time")]
+        return row | {name: None for name in details if random.random() < 0.05}
 
     addresses = [*ADDRESSES, "", " 10.64.0.1", "10.64.0.1\n", None]
     rows = [any_request(random.randrange(12 * DAY), random.choice(addresses)) for _ in range(1_500)]
@@ -81,19 +81,20 @@ def _requests(random: Random) -> list[dict]:
             start, ip = DAY * random.randint(0, 3) + origin, random.choice(ADDRESSES[:4])
             rows += [any_request(start + step * place, ip) for place in range(size)]
     for senders in (1, 2, 9, 10, 50):
-        start = 10 * random.randrange(DAY)
-        rows += [request(start + n % 10, f"10.9.9.{n % senders}", endpoint="/hit") for n in range(random.choice([101, 130]))]
+        start, size = 10 * random.randrange(DAY), random.choice([101, 130])
+        rows += [request(start + n % 10, f"10.9.9.{n % senders}", endpoint="/hit") for n in range(size)]
     for ip in ADDRESSES[:6]:
         moment = DAY * random.randint(1, 9) - 2 * HOUR
         for _ in range(150):
             moment += random.choice([0, 5, 1_799, 1_800, 1_800, 1_800, 1_800.000001])
             rows.append(any_request(moment, ip))
         start = DAY * random.randint(1, 9)
-        rows += [
-            request(start + 60 * random.randint(-8, 8) + random.choice(NUDGES), ip, http_method="POST", endpoint="/login", status_code=random.choice([401, 403, 200, 399, 429, None]))
-            for _ in range(60)
-        ]
-        rows += [request(start + 5 * HOUR + n, ip, endpoint=f"/m{n}", status_code=404) for n in range(random.randint(9, 11))]
+        for _ in range(60):
+            moment = start + 60 * random.randint(-8, 8) + random.choice(NUDGES)
+            status = random.choice([401, 403, 200, 399, 429, None])
+            rows.append(request(moment, ip, http_method="POST", endpoint="/login", status_code=status))
+        probes = random.randint(9, 11)
+        rows += [request(start + 5 * HOUR + n, ip, endpoint=f"/m{n}", status_code=404) for n in range(probes)]
         rows += [request(start + 5 * HOUR, ip)] * random.randint(9, 11)
         rows += [request(start + 9 * HOUR, ip, status_code=503)] * random.randint(4, 40)
         rows += [any_request(DAY * day + 70 + nudge, ip) for day in range(5) for nudge in NUDGES]
@@ -102,7 +103,8 @@ def _requests(random: Random) -> list[dict]:
 
 
 def _alerts(random: Random) -> list[dict]:
-    rows = [alert(DAY * day + start, random.choice(ADDRESSES[:4]), random.choice([101, 150])) for day in range(4) for start in (0, 0, 590, 595, 600)]
+    starts = [DAY * day + start for day in range(4) for start in (0, 0, 590, 595, 600)]
+    rows = [alert(start, random.choice(ADDRESSES[:4]), random.choice([101, 150])) for start in starts]
     rows += [alert(edge + nudge, HOT) for edge in EDGES for nudge in NUDGES]
     for ip in ADDRESSES[:5]:
         moment = DAY * random.choice([-17, -16, 14, 15]) - 1_500
@@ -145,7 +147,8 @@ def _line_at(random: Random, seconds: int, client: str) -> str:
 
 def _lines(random: Random) -> list[str]:
     lines = _broken_lines(0) * 2 + [log_line(time=f"01/Jan/{year}:00:00:00 +0530") for year in (1500, 1970)]
-    for start, size in [(100, 100), *[(200 + 20 * n, random.choice([101, 102])) for n in range(12)], (930, 101), (940, 101)]:
+    floods = [(200 + 20 * n, random.choice([101, 102])) for n in range(12)]
+    for start, size in [(100, 100), *floods, (930, 101), (940, 101)]:
         client = random.choice(ADDRESSES)
         lines += [_line_at(random, start + n % 10, client) for n in range(size)]
     return [*lines, log_line(1_000)]
@@ -155,7 +158,7 @@ def _archive(random: Random, lines: list[str], names: list[str], header: str | N
     files = {name: [header] if header else [] for name in names}
     for line in random.sample(lines, len(lines)):
         files[random.choice(names)].append(line)
-    rows = [{"file_name": name, "line_no": n, "line": line} for name, text in files.items() for n, line in enumerate(text, 1)]
+    rows = [{"file_name": name, "line_no": n, "line": line} for name in names for n, line in enumerate(files[name], 1)]
     return numbered(rows, "line_id")
 
 
@@ -200,7 +203,7 @@ def _csv_lines(random: Random, requests: list[dict]) -> list[str]:
         lines += [",".join(map(field, values))] * random.choices([0, 1, 2], [1, 20, 1])[0]
     good = "10.1.1.1,2024-03-05T00:00:00Z,GET"
     return lines + [
-        *("", " \t ", "note", "#note", ",", ",,,,", "ip,time,method,target,status", f"{good},/a", f"{good},/a,200,"),
+        *("", " \t ", "note", "#note", ",", ",,,,", CSV_HEADER, f"{good},/a", f"{good},/a,200,"),
         *(f"{good},/a,200,x", f"{good},/a,007", f"{good},/a,+20", f"{good},/a, 200", f'{good},"/a""b,c",200'),
         *(f'{good},"",200', f"{good},/a\\,200", f"{good},?a,200", "10.1.1.1,2024-02-30T00:00:00Z,GET,/a,200"),
         *("10.1.1.1,2024-03-05T24:00:00Z,GET,/a,200", "10.1.1.1,2024-03-05 00:00:00,GET,/a,200"),
@@ -217,15 +220,26 @@ def _documents(random: Random) -> list[str]:
         *("2024-03-05T00:00:60Z", "2024-03-05t00:00:00z", "2024-03-05T00:00:00+0530", "1500-03-05T00:00:00Z"),
     )
     values = (None, "", "200", 200, -(2**31), 2**31, 10**40, 200.0, 1e22, True, [], {"a": 1}, 'q"\\\t\u00e9\U0001f98a')
+    endings = (
+        *(',"status_code":null}', ',"status_code":7}', ',"status_code":2e2}', ',"status_code":-0}', ",}", ""),
+        *(',"x":{"status_code":"a","y":1,"y":2}}', ',"x":NaN}', ',"x":01}', ',"end":1}'),
+        *(',"referer":{"y":1,"y":2}}', ',"x":"\t"}', ',"x":"\\q"}'),
+    )
     return [
         *[json.dumps(good | {"timestamp": time}) for time in times],
         *[json.dumps(good | {key: value}, ensure_ascii=random.random() < 0.5) for key in good for value in values],
         *[json.dumps({name.upper() if name == key else name: good[name] for name in good}) for key in good],
-        *[text[:-1] + tail for tail in (',"status_code":null}', ',"status_code":7}', ',"status_code":2e2}', ",}", "")],
-        *[text[:-1] + tail for tail in (',"x":{"status_code":"a","y":1,"y":2}}', ',"x":NaN}', ',"x":01}', ',"digest":1}')],
-        *[text[:-1] + tail for tail in (',"referer":{"y":1,"y":2}}', ',"x":"\t"}', ',"x":"\\q"}', ',"status_code":-0}')],
-        *[text + tail for tail in (" \n", "x", "]", ",1", text, f",{text}", ',{"digest":""}]')],
-        *("", " ", "null", "1", '""', '"x"', "{}", "[]", f"[{text}]", text.replace('"', "'"), '{"referer":1,' + text[1:]),
+        *[text[:-1] + ending for ending in endings],
+        *[text + tail for tail in (" \n", "x", "]", ",1", text, f",{text}", ',{"end":1}]')],
+        *("", " ", "null", "1", '""', '"x"', "{}", "[]", f"[{text}]"),
+        *(text.replace('"', "'"), '{"referer":1,' + text[1:]),
+    ]
+
+
+def _labels(random: Random) -> list[dict]:
+    return [
+        {"ip_address": ip, "reviewed_at": at(DAY * random.randint(15, 25)), "abusive": random.choice([0, 1, None])}
+        for ip in ADDRESSES * 2
     ]
 
 
