@@ -28,6 +28,7 @@ from logweir.sources.log_files import LogFiles
 from logweir.sources.scratch import checkpointed
 from logweir.sources.search_index import index_mapping
 from logweir.streaming import sinks
+from logweir.streaming.alerting import COOLDOWN_SECONDS
 from logweir.streaming.processor import Processor
 
 _INDEXED = {"requests": REQUEST, "alerts": ALERT}
@@ -71,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     process.add_argument("--lateness", type=int, default=STANDARD_RULE.lateness_seconds, help="seconds")
     process.add_argument("--sink", action="append", choices=sinks.by_name(), help="may be repeated")
 
+    notify = command("notify", _notify, has_result=True)
+    notify.add_argument("--once", action="store_true", help="stop after catching up with the alert table")
+    notify.add_argument("--cooldown", type=int, default=COOLDOWN_SECONDS, help="seconds")
+
     command("reset", _reset)
     command("preview", _preview, has_result=True)
 
@@ -104,6 +109,11 @@ def _process(spark: SparkSession, options: argparse.Namespace) -> None:
     Processor(spark, rule=rule, outputs=outputs).run(follow=not options.once)
 
 
+def _notify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Turn the processor's alerts into notices, at most one per address and cooldown."""
+    _deliver(Processor(spark).notify(options.cooldown, follow=not options.once), options)
+
+
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start over with an empty topic folder, empty tables and no progress. Stop the processor first."""
     Processor(spark).reset()

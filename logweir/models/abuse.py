@@ -8,10 +8,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import single_row
 from logweir.models.behaviour import share_of
 from logweir.operators.running import with_running_sum
 from logweir.sources.scratch import checkpointed
-from logweir.sources.stores import single_row
 
 log = logging.getLogger(__name__)
 

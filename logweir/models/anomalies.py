@@ -5,10 +5,10 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import having, time_span
 from logweir.functions.http import byte_count, client_count, error_count, request_count, server_error_count, sums
 from logweir.functions.times import DAY, MINUTE, TimeRange, bucket_start, hour_of_day, plus_seconds
-from logweir.operators.filters import having, in_time_range
-from logweir.operators.histograms import time_span
+from logweir.operators.filters import in_time_range
 from logweir.sources.scratch import checkpointed
 
 SIGNALS = ("requests", "clients", "errors", "server_errors", "bytes")

@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.http import error_count, is_refused, request_count, sums
-from logweir.operators.filters import having
 from logweir.operators.floods import window_counts
 from logweir.sources.scratch import checkpointed
 

@@ -7,8 +7,8 @@ company: where many different names follow the same prefix, that place in the pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.http import byte_count, error_count, request_count, strip_query, sums
-from logweir.operators.filters import having
 from logweir.sources.scratch import checkpointed
 
 SLUG = "{slug}"

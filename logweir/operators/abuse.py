@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.http import is_refused, is_success, request_count, sums
 from logweir.functions.times import HOUR, MICROS, MINUTE, bucket_start, floor_to
-from logweir.operators.filters import having
 
 _LOOKBACKS_PER_STRETCH = 12
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import having, time_span
 from logweir.functions.http import byte_count, error_count, is_error, request_count, sums
 from logweir.functions.times import DAY, MICROS, MINUTE, floor_to, instant, plus_seconds
-from logweir.operators.filters import having
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
-from logweir.operators.histograms import time_span
 from logweir.operators.sessions import merge_spans
 from logweir.sources.scratch import materialized
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import time_span
 from logweir.functions.addresses import is_ip_address, is_ipv4, small_subnet
 from logweir.functions.http import sums
 from logweir.functions.times import DAY, MICROS, TimeRange, instant
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
-from logweir.operators.histograms import time_span
 
 
 def block_list(

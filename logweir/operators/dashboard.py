@@ -5,13 +5,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import single_row, time_span
 from logweir.functions.http import byte_count, is_error, request_count, sums
 from logweir.functions.times import MICROS, MINUTE, TimeRange, floor_to, utc_text
 from logweir.operators import panels
 from logweir.operators.filters import in_time_range
-from logweir.operators.histograms import auto_width, bucket_starts, time_span
+from logweir.operators.histograms import auto_width, bucket_starts
 from logweir.operators.panels import TOP_METHODS, TOP_ROWS
-from logweir.sources.stores import single_row
 
 LIVE_SECONDS = 15 * MINUTE
 

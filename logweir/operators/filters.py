@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.addresses import in_subnets
 from logweir.functions.evaluation import computed_once
 from logweir.functions.http import FIRST_ERROR_STATUS, is_error
@@ -18,11 +19,6 @@ FieldValues = Mapping[str, Collection | str | int] | Iterable[tuple[str, Collect
 FieldRanges = Mapping[str, Sequence[float | None]] | Iterable[tuple[str, Sequence[float | None]]]
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the scan."""
-    return rows.where(reduce(operator.and_, [F.col(column).isNotNull() for column in columns]))
-
-
 def only_errors(requests: DataFrame, min_status: int = FIRST_ERROR_STATUS) -> DataFrame:
     """The requests whose status is `min_status` or more."""
     return requests.where(is_error(min_status))

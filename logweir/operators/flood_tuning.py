@@ -6,11 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import having, single_row
 from logweir.functions.http import request_count
 from logweir.functions.times import bucket_start, floor_to, utc_date
-from logweir.operators.filters import having
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
-from logweir.sources.stores import single_row
 
 WINDOW_LENGTHS = (5, 10, 30, 60)
 THRESHOLDS = (50, 100, 200, 500)

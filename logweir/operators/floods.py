@@ -8,11 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.addresses import is_ipv4, small_subnet
 from logweir.functions.evaluation import computed_once
 from logweir.functions.http import byte_count, request_count, server_error_count, sums
 from logweir.functions.times import MICROS, bucket_start, plus_seconds, utc_date
-from logweir.operators.filters import having
 from logweir.operators.ranking import share_within
 from logweir.sources.scratch import materialized
 

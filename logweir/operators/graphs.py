@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from logweir.operators.filters import having
+from logweir.frames import having
 from logweir.sources.scratch import checkpointed, materialized
 
 # The most scores that are sent to every executor: 8 MB of ids and doubles.

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import time_span
 from logweir.functions.http import sums
 from logweir.functions.times import DAY, HOUR, MICROS, MINUTE, TimeRange, bucket_start
 from logweir.operators.filters import in_time_range
@@ -19,12 +20,6 @@ AUTO_WIDTHS = (
 TARGET_BUCKETS = 75
 
 
-def time_span(rows: DataFrame, time_column: str) -> TimeRange | None:
-    """The range from the earliest to the latest time; None if no row has one. Scans one column."""
-    first, last = rows.agg(F.unix_micros(F.min(time_column)), F.unix_micros(F.max(time_column))).first()
-    return None if first is None else TimeRange(first, last)
-
-
 def auto_width(period: TimeRange) -> int:
     """The smallest standard width that is at least one 75th of `period`."""
     fitting = (width for width in AUTO_WIDTHS if width * MICROS * TARGET_BUCKETS >= period.end - period.start)

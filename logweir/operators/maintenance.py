@@ -1,9 +1,10 @@
 """Upkeep of stored tables: expiring dates, merging small files and repairing alerts."""
 
 import logging
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from logweir.sources.versioned import NO_PARTITION, VersionedTable, partition_of
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 32 * 2**20
+SMALL_FILE_BYTES = 16 * 2**20
 # Requests shrink about fourfold from shuffle to Parquet, so this gives files of some 128 MB.
 _LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 
@@ -44,22 +45,24 @@ def monthly_alerts(spark: SparkSession, path: str) -> VersionedTable:
 def maintain(table: VersionedTable, keep_days: int, small_file_bytes: int = SMALL_FILE_BYTES) -> MaintenanceReport:
     """Expire the dates more than `keep_days` before the table's latest, and merge small files.
 
-    A date is rewritten where several appends left it files that average under `small_file_bytes`. Rows
-    without a date stay. Both steps take effect in one commit, so a stop midway changes nothing.
+    A date is rewritten where it has several files that average under `small_file_bytes`. Rows without a
+    date stay. Both steps take effect in one commit, so a stop midway changes nothing.
     """
-    sizes = {folder: table.usage(folder) for folder in table.version().folders}
-    partitions = {partition_of(folder) for folder in sizes}
-    days = {name: date.fromisoformat(name).toordinal() for name in partitions - {NO_PARTITION}}
+    version = table.version()
+    sizes = {folder: table.usage(folder) for folder in version.folders}
+    days = {name: date.fromisoformat(name).toordinal() for name in map(partition_of, sizes) if name != NO_PARTITION}
     oldest_kept = max(days.values(), default=0) - keep_days
     expired = {name for name, day in days.items() if day < oldest_kept}
 
-    small = [folder for folder, size in sizes.items() if size.bytes < small_file_bytes * size.files]
-    appends = Counter(partition_of(folder) for folder in small)
-    merged = [folder for folder in small if appends[partition_of(folder)] > 1 and partition_of(folder) not in expired]
-    dropped = [folder for folder in sizes if partition_of(folder) in expired]
-    if merged or dropped:
+    small = defaultdict(list)
+    for folder, size in sizes.items():
+        if partition_of(folder) not in expired and size.bytes < small_file_bytes * size.files:
+            small[partition_of(folder)].append(folder)
+    crowded = [folders for folders in small.values() if sum(sizes[folder].files for folder in folders) > 1]
+    merged = list(chain.from_iterable(crowded))
+    if merged or expired:
         with unless_set(table.spark, _LARGE_FILES):
-            table.replace(merged + dropped, table.read(merged) if merged else None)
+            table.replace(merged + version.folders_of(expired), table.read(merged) if merged else None)
 
     files_after = sum((sizes.get(folder) or table.usage(folder)).files for folder in table.version().folders)
     report = MaintenanceReport(sum(size.files for size in sizes.values()), files_after, sorted(expired))

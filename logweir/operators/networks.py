@@ -6,10 +6,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.addresses import cidr_text, ipv4_number, is_cidr, network_number
 from logweir.functions.evaluation import computed_once
 from logweir.functions.http import byte_count, request_count, sums
-from logweir.operators.filters import having
 from logweir.operators.ranking import top_per_group
 
 UNMATCHED = "unmatched"

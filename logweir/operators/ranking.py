@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.operators.filters import having
+from logweir.frames import having
 
 
 def top_terms(rows: DataFrame, key: str, requests: Column, k: int, *others: Column) -> DataFrame:

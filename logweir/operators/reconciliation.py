@@ -6,9 +6,9 @@ Both sides go into one aggregation as counts, so repeats are respected and there
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.http import strip_query
 from logweir.functions.times import HOUR, bucket_start, parse_utc_second
-from logweir.operators.filters import having
 from logweir.sources.scratch import materialized
 
 REQUEST_KEY = ("ip_address", "request_time", "http_method", "endpoint", "status_code")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logweir.frames import having
 from logweir.functions.http import is_error, response_bytes, sums
 from logweir.functions.times import HOUR, MINUTE, bucket_start, utc_date
-from logweir.operators.filters import having
 from logweir.schemas import INT, LONG, TEXT, TIME, schema
 from logweir.sources.versioned import Delivery, VersionedTable
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.http import byte_count, error_count, request_count, sums
 from logweir.functions.times import DAY, MINUTE, bucket_start, day_number, plus_seconds
-from logweir.operators.filters import having
 
 SESSION_GAP_SECONDS = 30 * MINUTE
 

@@ -8,9 +8,9 @@ from itertools import chain
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import having
 from logweir.functions.http import request_count
 from logweir.functions.times import utc_date
-from logweir.operators.filters import having
 
 HEAVY_HITTER_FIELDS = ("ip_address", "endpoint", "referer")
 SIZE_QUANTILES = {"p50_bytes": 0.5, "p95_bytes": 0.95, "p99_bytes": 0.99}

@@ -5,13 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.frames import having, time_span
 from logweir.functions.bits import bit_of, word_of
 from logweir.functions.http import request_count, sums
 from logweir.functions.text import decode_utf8
 from logweir.functions.times import DAY, HOUR, MICROS, MINUTE, TimeRange, bucket_start, floor_to, instant
-from logweir.operators.filters import having
 from logweir.operators.floods import STANDARD_RULE, FloodRule
-from logweir.operators.histograms import time_span
 from logweir.operators.running import with_earlier_max
 from logweir.sources.scratch import checkpointed
 

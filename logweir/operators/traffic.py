@@ -5,16 +5,15 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import having, single_row
 from logweir.functions import http
 from logweir.functions.evaluation import computed_once
 from logweir.functions.http import byte_count, client_count, error_count, request_count, server_error_count, sums
 from logweir.functions.times import HOUR, bucket_start, plus_seconds, utc_date
-from logweir.operators.filters import having
 from logweir.operators.graphs import page_rank
 from logweir.operators.ranking import share_within, top_per_group
 from logweir.operators.running import with_running_sum
 from logweir.sources.scratch import materialized
-from logweir.sources.stores import single_row
 
 _SIZE_BLOCK_BITS = 16
 

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.settings import Settings
 from logweir.sources.datasets import read_table, table_path
-from logweir.sources.replay import Replay
 from logweir.sources.scratch import work_folder
 from logweir.streaming.processor import Processor
+from logweir.streaming.replay import Replay
 from logweir.streaming.sinks import Sink
 
 

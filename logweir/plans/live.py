@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.operators.sessions import SESSION_GAP_SECONDS
 from logweir.plans.captures import process_backlog, process_deliveries
 from logweir.sources.datasets import stored_alerts
-from logweir.sources.replay import Replay, in_halves
 from logweir.sources.scratch import materialized, work_folder
 from logweir.sources.stores import ParquetTable
 from logweir.streaming import alerting, sinks
+from logweir.streaming.alerting import COOLDOWN_SECONDS
 from logweir.streaming.control import catch_up
+from logweir.streaming.replay import Replay, in_halves
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -35,7 +36,7 @@ def stream_client_sessions(
 
 
 def stream_alert_cooldown(
-    spark: SparkSession, data_dir: str, *, cooldown_seconds: int = 300, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, cooldown_seconds: int = COOLDOWN_SECONDS, work_dir: str | None = None
 ) -> DataFrame:
     """Turn the stream of alerts into notifications, at most one per address in five minutes."""
     work_dir = work_dir or work_folder(spark, "notifications")

@@ -11,9 +11,9 @@ from logweir.operators.floods import detect_floods
 from logweir.operators.parsing import clean_messages
 from logweir.schemas import STORED_REQUEST
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
-from logweir.sources.replay import daily_batches
 from logweir.sources.scratch import work_folder
 from logweir.sources.versioned import Delivery
+from logweir.streaming.replay import daily_batches
 
 
 def alert_upsert(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -9,10 +9,10 @@ from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.plans.captures import process_backlog, process_deliveries
 from logweir.settings import Settings
 from logweir.sources.datasets import read_table
-from logweir.sources.replay import by_date, in_halves
 from logweir.sources.scratch import work_folder
 from logweir.streaming import sinks
 from logweir.streaming.processor import Processor
+from logweir.streaming.replay import by_date, in_halves
 
 
 def stream_clean_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:

@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators import abuse, alerts, blocking, botnets, flood_tuning, floods, networks
+from logweir.operators import abuse, alerts, blocking, botnets, flood_tuning, floods, maintenance, networks
 from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.operators.parsing import clean_lines
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
 from logweir.sources.scratch import work_folder
-from logweir.sources.stores import alert_table
 
 
 def batch_flood_alerts(
     spark: SparkSession, data_dir: str, *, rule: FloodRule = STANDARD_RULE, work_dir: str | None = None
 ) -> DataFrame:
     """Write all floods of the log archive to an alert table. No row is late and no window stays open."""
-    table = alert_table(spark, f"{work_dir or work_folder(spark, 'archive-floods')}/alerts")
-    table.append(floods.detect_floods(clean_lines(read_table(spark, data_dir, "access_lines")), rule))
-    return table.read().drop("event_date")
+    table = maintenance.monthly_alerts(spark, f"{work_dir or work_folder(spark, 'archive-floods')}/alerts")
+    requests = clean_lines(read_table(spark, data_dir, "access_lines"))
+    maintenance.upsert_alerts(table, floods.detect_floods(requests, rule))
+    return table.read()
 
 
 def requests_per_window(spark: SparkSession, data_dir: str, *, rule: FloodRule = STANDARD_RULE) -> DataFrame:

@@ -5,22 +5,23 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-# One address can send a third of all requests, so splitting it in a join is worth an extra shuffle.
-SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+# What the jobs rely on. They also apply it to their own writes in a session that was built elsewhere.
+JOB_SETTINGS = {
+    # One address can send a third of all requests, so splitting it in a join is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The default INT96 has no statistics, which would keep time filters from skipping row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 DEFAULTS = {
+    **JOB_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    **SPLIT_HOT_KEYS,
-    # The default INT96 has no statistics, which would keep time filters from skipping row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every Column makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # An application with one user can share compiled code between its streams and across their restarts.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -48,7 +49,7 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
-def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block, many files are listed with one task per core. The default is one per path."""
-    tasks = max(spark.sparkContext.defaultParallelism, 8)
-    return unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+def job_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """`JOB_SETTINGS` for the block, in which many files are also listed with a task per core, not per path."""
+    listing_tasks = str(max(spark.sparkContext.defaultParallelism, 8))
+    return unless_set(spark, JOB_SETTINGS | {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks})

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import computed_once
 from logweir.schemas import SOURCE_RECORD, TEXT, schema
-from logweir.session import listing_per_core
-from logweir.sources.log_files import LINES_PER_PART, part_number
+from logweir.session import job_settings
 from logweir.sources.storage import Storage
 
 _RECORD = schema(SOURCE_RECORD, malformed=TEXT)
@@ -21,7 +20,7 @@ _HEADER_LINE_NO = 1
 def read_exports(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """One record per non-blank line of the CSV files at a path or glob, however malformed."""
     Storage(spark).require(path, "source CSV files")
-    with listing_per_core(spark):
+    with job_settings(spark):
         return spark.read.schema(_RECORD).options(**_DIALECT).csv(path, header=header, recursiveFileLookup=True)
 
 
@@ -37,19 +36,11 @@ def parse_archived_exports(archive: DataFrame) -> DataFrame:
     return record_lines(archive).select(computed_once(record).alias("record")).select("record.*")
 
 
-def restore_exports(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> str:
-    """Write archived CSV lines back to files. A huge file becomes several, each under the header."""
-    records = archive.where(F.col("line_no") != _HEADER_LINE_NO).select(
-        "file_name", part_number(lines_per_part).alias("part"), "line_no", "line"
-    )
-    headers = records.select("file_name", "part").distinct()
-    headers = headers.withColumn("line", F.lit(",".join(SOURCE_RECORD.names)))
-    (
-        records.unionByName(headers, allowMissingColumns=True)
-        .repartition("file_name", "part")
-        .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy("file_name", "part")
-        .text(folder)
-    )
+def restore_exports(archive: DataFrame, folder: str) -> str:
+    """Write archived CSV lines back to files without a shuffle: one file per task, each under the header."""
+    # The low 33 bits of this id number the rows of a task.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    header = F.when(opens_file, ",".join(SOURCE_RECORD.names))
+    lines = archive.where(F.col("line_no") != _HEADER_LINE_NO).select(F.concat_ws("\n", header, "line"))
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
     return folder

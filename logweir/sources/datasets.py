@@ -27,15 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """A scan dealt out over all cores if its files would keep under half of them busy; else as it is.
-
-    Worth a shuffle only before work that costs far more per row than moving the row does.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
-
-
 def stored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log store that reports read."""
     return read_table(spark, data_dir, "stored_requests")

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.text import decode_utf8
-from logweir.session import listing_per_core
+from logweir.session import job_settings
 from logweir.sources.storage import Storage
 
 LINES_PER_PART = 250_000
@@ -39,23 +39,27 @@ class LogFiles:
             reader, name = reader.schema("value string, file_name string"), F.coalesce("file_name", F.lit(""))
         else:
             reader, name = reader.option("recursiveFileLookup", True), F.col("_metadata.file_name")
-        with listing_per_core(spark):
+        with job_settings(spark):
             files = reader.text(self.path)
         return files.select(name.alias("file_name"), decode_utf8(F.col("value")).alias("line"))
 
 
-def part_number(lines_per_part: int) -> Column:
-    """Which part of its file an archived line goes to, so that many tasks share a huge file."""
-    return F.floor(F.col("line_no") / lines_per_part)
-
-
 def restore_log_files(archive: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> LogFiles:
-    """Write archived lines (`file_name, line_no, line`) back to text files, unchanged and in order."""
+    """Write archived lines (`file_name, line_no, line`) back to the files they came from, unchanged and in order.
+
+    A huge file is written in parts, by many tasks.
+    """
     (
-        archive.repartition("file_name", part_number(lines_per_part))
+        archive.repartition("file_name", F.floor(F.col("line_no") / lines_per_part))
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
         .write.partitionBy("file_name")
         .text(folder)
     )
     return LogFiles(folder, in_parts=True)
+
+
+def dump_lines(archive: DataFrame, folder: str) -> LogFiles:
+    """Write archived lines to text files without a shuffle, for readers to whom the file of a line is of no use."""
+    archive.select("line").write.text(folder)
+    return LogFiles(folder)

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.session import SPLIT_HOT_KEYS, is_local, unless_set
+from logweir.session import is_local, job_settings
 from logweir.sources.storage import OwnFolder, Storage
 from logweir.sources.stores import save_table
 
@@ -45,7 +45,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     root = shared_root(rows.sparkSession)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
-    with unless_set(rows.sparkSession, SPLIT_HOT_KEYS):
+    with job_settings(rows.sparkSession):
         return rows.checkpoint()
 
 
@@ -55,8 +55,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table can be pruned by column and has a measured size, so Spark
     broadcasts it in joins exactly when it is under the session's broadcast threshold.
     """
-    with unless_set(rows.sparkSession, SPLIT_HOT_KEYS):
-        return save_table(rows, f"{temporary_folder(rows.sparkSession, 'step')}/rows")
+    return save_table(rows, f"{temporary_folder(rows.sparkSession, 'step')}/rows")
 
 
 @contextmanager

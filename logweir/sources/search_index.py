@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from logweir.frames import conformed
 from logweir.schemas import document_key
-from logweir.sources.stores import conformed
 
 CONNECTOR = "org.elasticsearch.spark.sql"
 

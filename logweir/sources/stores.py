@@ -3,33 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from logweir.frames import conformed, empty_rows
 from logweir.functions.times import utc_date
-from logweir.schemas import ALERT, DATE, REQUEST, schema
-
-
-def empty_rows(spark: SparkSession, columns: StructType) -> DataFrame:
-    """No rows, with the given columns, in a form that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in columns]
-    return spark.range(0).select(*nulls).limit(0)
-
-
-def single_row(spark: SparkSession, **values: object) -> DataFrame:
-    """One row of literals, to add to an aggregation whose groups must appear even without data."""
-    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
-
-
-def conformed(rows: DataFrame, columns: StructType) -> DataFrame:
-    """`rows` with exactly the given columns, in their order and types."""
-    return rows.selectExpr(*[f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in columns])
+from logweir.schemas import DATE, REQUEST, schema
+from logweir.session import job_settings
+from logweir.sources.storage import Storage
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as a new Parquet table and return the table. An existing one is an error."""
-    rows.write.parquet(path)
+    with job_settings(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -54,20 +41,29 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows, with `event_date` if the table is split by date."""
-        stored = schema(self.columns, event_date=DATE) if self.time_column else self.columns
-        return self.spark.read.schema(stored).parquet(self.path)
+        return self.spark.read.schema(self._stored_columns).parquet(self.path)
+
+    def read_stream(self) -> DataFrame:
+        """The rows of a table that a stream fills, as they are committed."""
+        Storage(self.spark).require(f"{self.path}/_spark_metadata", "the log of the stream that fills the table")
+        return self.spark.readStream.schema(self._stored_columns).parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
         """Add a batch. Rebalancing gives a small date one file and spreads a large one over tasks."""
         stored = self._stored(rows)
         sized = stored.hint("rebalance", "event_date") if self.time_column else stored
-        sized.write.parquet(self.path, mode="append", partitionBy=self._partition_columns)
+        with job_settings(self.spark):
+            sized.write.parquet(self.path, mode="append", partitionBy=self._partition_columns)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once."""
         writer = self._stored(rows).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(self._partition_columns).outputMode("append")
 
+    @property
+    def _stored_columns(self) -> StructType:
+        return schema(self.columns, event_date=DATE) if self.time_column else self.columns
+
     @property
     def _partition_columns(self) -> list[str]:
         return ["event_date"] if self.time_column else []
@@ -80,8 +76,3 @@ class ParquetTable:
 def request_table(spark: SparkSession, path: str) -> ParquetTable:
     """The nine-column request table, split by the date of the request."""
     return ParquetTable(spark, path, REQUEST, "request_time")
-
-
-def alert_table(spark: SparkSession, path: str) -> ParquetTable:
-    """The alert table, split by the date of the attack."""
-    return ParquetTable(spark, path, ALERT, "attack_time")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from logweir.frames import conformed, empty_rows
+from logweir.session import job_settings
 from logweir.sources.scratch import checkpointed
 from logweir.sources.storage import OwnFolder, Storage, Usage
-from logweir.sources.stores import conformed, empty_rows
 
 NO_PARTITION = "none"
 
@@ -151,7 +152,8 @@ class VersionedTable:
         folder = self._written[name] = OwnFolder(self._storage, f"{self.path}/{name}")
         typed = conformed(rows, self.columns).select("*", self._partition)
         sized = typed.hint("rebalance", "part") if rebalance else typed
-        sized.write.partitionBy("part").parquet(folder.path, mode="append")
+        with job_settings(self.spark):
+            sized.write.partitionBy("part").parquet(folder.path, mode="append")
         return [f"{name}/{part}" for part in self._storage.names(folder.path)]
 
     def _commit(self, added: list[str], removed: Collection[str], delivery: Delivery | None, notes: dict) -> None:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from logweir.frames import having
 from logweir.functions.times import DAY, MICROS, MINUTE, floor_to
-from logweir.operators.filters import having
 from logweir.operators.floods import STANDARD_RULE, FloodRule, flooded_windows, with_lateness
 from logweir.schemas import INT, LONG, MESSAGE_ID, TEXT, TIME, schema
 
@@ -23,8 +23,10 @@ FLAGGED_REQUEST = schema(
     MESSAGE_ID, ip_address=TEXT, request_time=TIME, endpoint=TEXT, recent_alerts=LONG, last_alert=TIME
 )
 
+COOLDOWN_SECONDS = 5 * MINUTE
+
 _DAY_MICROS = DAY * MICROS
-_BUSY_DAY_PERIODS = 32
+_BUSY_DAY_PERIODS = 64
 _BUSY_DAY_SLOT = 5 * MINUTE * MICROS
 
 
@@ -53,7 +55,7 @@ def alert_evidence(requests: DataFrame, rule: FloodRule = STANDARD_RULE, shards:
     )
 
 
-def notifications(alerts: DataFrame, cooldown_seconds: int = 5 * MINUTE) -> DataFrame:
+def notifications(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -> DataFrame:
     """At most one notification per address and cooldown, from a stream of alerts in time order.
 
     Whether an alert notifies depends on which earlier ones did, which no window can express. The state is

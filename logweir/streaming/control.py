@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.session import is_local, listing_per_core, unless_set
+from logweir.session import JOB_SETTINGS, is_local, job_settings, unless_set
 from logweir.sources.storage import Storage
 
 _POLL_SECONDS = 1
@@ -26,9 +26,12 @@ PLAIN_RENAMES = {
 
 def stream_settings(spark: SparkSession, progress: str) -> dict[str, str]:
     """The settings with which a query starts, where the session does not have its own."""
+    # Every state partition costs files in every batch, so one machine gets no more of them than cores.
+    one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return {
+        **JOB_SETTINGS,
         **MERGE_SESSIONS_EARLY,
-        **({} if is_local(spark) else STATE_ON_DISK),
+        **(one_machine if is_local(spark) else STATE_ON_DISK),
         **(PLAIN_RENAMES if Storage(spark).is_mounted(progress) else {}),
     }
 
@@ -71,10 +74,14 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
 
 def catch_up(spark: SparkSession, progress: str, **writers: DataStreamWriter) -> None:
     """Run the writers over everything that has arrived since their last run, then stop."""
-    with listing_per_core(spark):
+    with job_settings(spark):
         await_all(start_all(spark, progress, writers))
 
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """How many pre-aggregated rows the watermark turned away in the query's recent batches."""
-    return sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+def describe_progress(query: StreamingQuery) -> str:
+    """The input, the rate and the late rows of the query's recent batches. Late rows are counted once summed."""
+    batches = query.recentProgress
+    rows = sum(batch.numInputRows for batch in batches)
+    seconds = sum(batch.batchDuration for batch in batches) / 1000
+    late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
+    return f"{rows} rows in {len(batches)} batches ({rows / max(seconds, 0.001):.0f} rows/s), {late} dropped as late"

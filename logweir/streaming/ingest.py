@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logweir.frames import time_span
 from logweir.functions.times import utc_date
 from logweir.operators.filters import in_time_range
-from logweir.operators.histograms import time_span
 from logweir.operators.parsing import clean_lines, clean_messages
 from logweir.operators.validation import classify_lines
 from logweir.schemas import DELIVERED_REQUEST, MESSAGE_ID, REQUEST, TEXT, schema

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from logweir.frames import time_span
 from logweir.functions.times import instant, plus_seconds, utc_date
 from logweir.operators.floods import STANDARD_RULE, FloodRule
-from logweir.operators.histograms import time_span
 from logweir.schemas import DATE, MESSAGE_ID, TEXT, TIME, schema
 from logweir.sources.scratch import cached
 from logweir.sources.versioned import Delivery, VersionedTable, each_delivery

@@ -2,10 +2,10 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.settings import Settings
@@ -14,8 +14,8 @@ from logweir.sources.search_index import SearchIndex
 from logweir.sources.storage import OwnFolder, Storage
 from logweir.sources.stores import ParquetTable
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
-from logweir.streaming import sinks
-from logweir.streaming.control import await_all, dropped_as_late, start_all, stop_all
+from logweir.streaming import alerting, sinks
+from logweir.streaming.control import await_all, describe_progress, start_all, stop_all
 from logweir.streaming.sinks import Feed, Sink, Store
 
 log = logging.getLogger(__name__)
@@ -85,16 +85,27 @@ class Processor:
         """Start all sinks. They end once they have caught up, unless they are to `follow` the topic."""
         if self._feed is None:
             self._feed = Feed(self.topic.read_stream(self.spark), self.rule, self.settings.max_clock_lead_seconds)
-        writers = {sink.name: sink.writer(self._feed, self.store(sink)) for sink in self.outputs}
-        every_seconds = self.settings.trigger_seconds if follow else None
-        self._queries = start_all(self.spark, f"{self.folder}/progress", writers, every_seconds)
-        return self._queries
+        return self._start({sink.name: sink.writer(self._feed, self.store(sink)) for sink in self.outputs}, follow)
 
     def run(self, follow: bool = False) -> None:
         """Start and wait. If a sink fails, the others are stopped and its error is raised."""
-        await_all(self.start(follow))
-        if dropped := sum(map(dropped_as_late, self._queries)):
-            log.info("%d partial window counts came too late to be used", dropped)
+        queries = self.start(follow)
+        await_all(queries)
+        if log.isEnabledFor(logging.INFO):
+            for sink, query in zip(self.outputs, queries):
+                log.info("%s: %s", sink.name, describe_progress(query))
+
+    def notify(self, cooldown_seconds: int = alerting.COOLDOWN_SECONDS, follow: bool = False) -> DataFrame:
+        """Turn the alert table into at most one notice per address and cooldown, and return all notices.
+
+        This is no sink, because Spark allows custom state only ahead of an aggregation, not after it.
+        """
+        if not isinstance(self.alerts, ParquetTable):
+            raise ValueError("notices are made from the alert table, and these alerts go to a search index")
+        table = ParquetTable(self.spark, f"{self.folder}/notifications", alerting.NOTIFICATION)
+        notices = alerting.notifications(self.alerts.read_stream(), cooldown_seconds)
+        await_all(self._start({"notifications": table.stream_writer(notices)}, follow))
+        return table.read()
 
     def stop(self) -> None:
         """Stop all sinks. The next start resumes where they were."""
@@ -117,6 +128,12 @@ class Processor:
             if isinstance(store, ParquetTable):
                 store.create()
 
+    def _start(self, writers: Mapping[str, DataStreamWriter], follow: bool) -> list[StreamingQuery]:
+        every_seconds = self.settings.trigger_seconds if follow else None
+        started = start_all(self.spark, f"{self.folder}/progress", writers, every_seconds)
+        self._queries = [query for query in self._queries if query.isActive] + started
+        return started
+
     def _latest_generation(self) -> int:
         matches = map(_GENERATION.fullmatch, self._storage.names(self.home))
         return max((int(match[1]) for match in matches if match), default=0)

@@ -5,8 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import time_span
 from logweir.functions.times import DAY, MICROS, TimeRange, day_number, instant, utc_date
-from logweir.operators.histograms import time_span
 from logweir.sources.log_files import LogFiles, restore_log_files
 from logweir.sources.storage import Storage
 

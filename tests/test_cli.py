@@ -26,6 +26,9 @@ def test_from_a_log_file_to_the_dashboard_and_back_to_nothing(logweir, tmp_path)
     assert len(logweir("preview")[1]) == 10
     logweir("process", "--once")
 
+    for _ in range(2):
+        assert [notice["ip_address"] for notice in logweir("notify", "--once")[1]] == ["192.0.2.1"]
+
     _, panels = logweir("dashboard")
     assert {"panel": "total_requests", "item": "all", "amount": 102} in panels
     assert {"panel": "top_attackers", "item": "192.0.2.1", "amount": 101} in panels

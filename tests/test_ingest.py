@@ -45,7 +45,7 @@ def test_restored_files_hold_the_archive_however_they_are_split(spark, hostile_d
     restored = restore_log_files(logs, str(tmp_path / "logs"), lines_per_part=50)
     without_line_ends = [(name, line.removesuffix("\r")) for name, line in rows(logs.select("file_name", "line"))]
     assert rows(restored.read(spark)) == sorted(without_line_ends)
-    folder = csv_exports.restore_exports(exports, str(tmp_path / "exports"), lines_per_part=1_000)
+    folder = csv_exports.restore_exports(exports, str(tmp_path / "exports"))
     assert rows(csv_exports.read_exports(spark, folder)) == rows(csv_exports.parse_archived_exports(exports))
 
 
@@ -88,6 +88,15 @@ def test_a_backfill_accounts_for_every_line_and_loads_each_file_once(spark, empt
     assert load() == ([(at(-1).date(), 1), (at(0).date(), 3)], quarantined)
 
 
+def test_a_watched_folder_gives_each_file_once(spark, empty_dir, tmp_path):
+    logs = tmp_path / "logs"
+    logs.mkdir()
+    for name, count in (("a.log", 2), ("b.log", 3)):
+        (logs / name).write_text(f"{log_line()}\n" * count)
+        files = ingest.stream_log_folder(spark, empty_dir, log_path=str(logs), work_dir=str(tmp_path))
+    assert rows(files.select("file_name", "requests")) == [("a.log", 2), ("b.log", 3)]
+
+
 def test_exported_documents_give_back_their_requests(spark, hostile_dir, tmp_path):
     exported = ingest.export_contract_json(spark, hostile_dir, work_dir=str(tmp_path))
     assert column(spark.read.text(str(tmp_path / "documents")), "value") == column(exported, "document")

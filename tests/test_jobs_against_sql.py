@@ -6,9 +6,25 @@ from logweir.plans.catalog import jobs
 from tests.compare import assert_same, duckdb_over, statements
 
 STATEMENTS = statements()
+RESUMABLE = (
+    "backfill_request_table",
+    "stream_log_folder",
+    "stream_processor_two_sinks",
+    "stream_restart_resume",
+    "batch_flood_alerts",
+    "hourly_rollup_merge",
+    "compact_request_table",
+)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_its_statement(spark, data_dir, name):
     expected = duckdb_over(data_dir).sql(STATEMENTS[name]).to_arrow_table()
     assert_same(jobs()[name](spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("name", RESUMABLE)
+def test_a_rerun_in_the_same_work_folder_changes_nothing(spark, hostile_dir, tmp_path, name):
+    jobs()[name](spark, hostile_dir, work_dir=str(tmp_path))
+    expected = duckdb_over(hostile_dir).sql(STATEMENTS[name]).to_arrow_table()
+    assert_same(jobs()[name](spark, hostile_dir, work_dir=str(tmp_path)), expected)
