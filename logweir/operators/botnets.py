@@ -1,130 +1,129 @@
 """Groups of addresses that keep attacking at the same moments.
 
 Two addresses are linked if they share an attack time on each of two dates. Pairing up the addresses of
-each moment would be quadratic in exactly the case that matters, a large botnet. Instead the links are
-kept as cliques, sets of addresses that are all linked to each other, and are counted with bit masks.
+each moment would be quadratic in exactly the case that matters, a large botnet. Two things avoid that:
+
+- Addresses are numbered so that those that strike together lie close. A set of them is then a few rows
+  of `word, bits`, and whole sets are united and intersected at once.
+- Addresses that took part in the same crowded moments are of one `kind`. What they meet there is worked
+  out once for the kind, and each address adds only the links that its small moments bring.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.bits import bit_of, word_of
+from logweir.frames import having
+from logweir.functions.bits import bit_of, highest_member, members, word_of
 from logweir.functions.times import day_number
 from logweir.operators.graphs import connected_components
 from logweir.sources.scratch import checkpointed
 
-LARGE_CLIQUE = 256
+LARGE_CROWD = 64
 
 
-def attacker_groups(alerts: DataFrame, large_clique: int = LARGE_CLIQUE) -> DataFrame:
+def attacker_groups(alerts: DataFrame, large_crowd: int = LARGE_CROWD) -> DataFrame:
     """For each alerted address: its connected group, the group's size and its number of direct partners.
 
-    `large_clique` only chooses between two exact ways of counting partners.
+    `large_crowd` only chooses between two exact ways of handling a moment.
     """
-    members = linked_cliques(alerts)
-    components = connected_components(members.select(F.col("ip_address").alias("node"), F.col("leader").alias("other")))
-    # Numbering in group order packs the members of a clique into few words.
-    numbered = checkpointed(
-        components.toDF("ip_address", "group_id")
-        .orderBy("group_id", "ip_address")
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    reach = _reach(checkpointed(members.join(numbered, "ip_address").select("clique", "size", "number")), large_clique)
-    sizes = checkpointed(numbered.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    strikes = shared_strikes(alerts, large_crowd)
+    addresses = repeat_offenders(strikes)
+    links = linked_sets(strikes, addresses)
+    grouped = checkpointed(_with_partners(addresses, links).join(_components(links), "number"))
+    groups = grouped.groupBy("component").agg(F.min("ip_address").alias("group_id"), F.count("*").alias("group_size"))
     return (
         alerts.select("ip_address")
         .distinct()
-        .join(numbered.join(sizes, "group_id").join(reach, "number"), "ip_address", "left")
+        .join(grouped.join(checkpointed(groups), "component"), "ip_address", "left")
         .select(
             "ip_address",
             F.coalesce("group_id", "ip_address").alias("group_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
-            F.coalesce(F.col("reach") - 1, F.lit(0)).alias("partners"),
+            F.coalesce("partners", F.lit(0)).alias("partners"),
         )
     )
 
 
-def linked_cliques(alerts: DataFrame) -> DataFrame:
-    """`clique, ip_address, size, leader` such that two addresses are linked just if they share a clique.
+def shared_strikes(alerts: DataFrame, large_crowd: int = LARGE_CROWD) -> DataFrame:
+    """The distinct alerts of the moments with several addresses, with that `crowd` and whether it is `large`."""
+    strikes = alerts.select("ip_address", "attack_time").distinct()
+    crowds = strikes.groupBy("attack_time").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    shared = strikes.join(checkpointed(crowds), "attack_time")
+    return checkpointed(shared.withColumns({"day": day_number("attack_time"), "large": F.col("crowd") > large_crowd}))
+
+
+def repeat_offenders(strikes: DataFrame) -> DataFrame:
+    """`ip_address, number, kind` of the addresses with shared strikes on two dates; no other has a link.
 
-    A link is a cycle address - moment - address - moment. Following Chiba and Nishizeki, "Arboricity and
-    Subgraph Listing Algorithms" (1985), each cycle is found from its busiest corner, by stepping only
-    through less busy ones. Neither a crowded moment nor a tireless address is ever stepped through, so
-    each costs work in proportion to its alerts and not to their square.
+    A kind is a 128-bit fingerprint of an address's large moments, and null without any.
     """
-    strikes = _strikes_with_degrees(alerts)
-    corner, opposite = strikes.alias("corner"), strikes.alias("opposite")
-    moment_is_busier = F.col("corner.crowd") >= F.col("corner.strikes")
-
-    def outranks(*rank: str):
-        return F.struct(*[f"corner.{name}" for name in rank]) > F.struct(*[f"opposite.{name}" for name in rank])
-
-    at_both_moments = (
-        corner.where(moment_is_busier)
-        .join(opposite, "ip_address")
-        .where(outranks("crowd", "attack_time") & (F.col("corner.day") != F.col("opposite.day")))
-        .select(F.array("corner.attack_time", "opposite.attack_time").alias("moments"), "ip_address")
+    large, moment = F.col("large"), F.col("attack_time")
+    fingerprint = F.array(*[F.bit_xor(F.when(large, F.xxhash64(F.lit(half), moment))) for half in range(2)])
+    described = strikes.groupBy("ip_address").agg(
+        (F.min("day") < F.max("day")).alias("repeats"),
+        F.when(F.bool_or(large), fingerprint).alias("kind"),
+        F.max(F.struct("crowd", moment)).alias("main_moment"),
     )
-    couples = (
-        corner.where(~moment_is_busier)
-        .join(opposite, "attack_time")
-        .where(outranks("strikes", "ip_address"))
-        .groupBy(F.array("corner.ip_address", "opposite.ip_address").alias("couple"))
-        .agg((F.min("corner.day") < F.max("corner.day")).alias("linked"))
-        .where("linked")
-        .select("couple", F.explode("couple").alias("ip_address"))
-    )
-    candidates = checkpointed(
-        at_both_moments.unionByName(couples, allowMissingColumns=True).select(
-            F.struct("moments", "couple").alias("bond"), "ip_address"
-        )
-    )
-    cliques = checkpointed(
-        candidates.groupBy("bond")
-        .agg(F.count("*").alias("size"), F.min("ip_address").alias("leader"))
-        .where(F.col("size") > 1)
-        .withColumn("clique", F.monotonically_increasing_id())
-    )
-    return candidates.join(cliques, "bond").drop("bond")
+    in_order = described.where("repeats").orderBy("main_moment", "ip_address")
+    return checkpointed(in_order.select("ip_address", F.monotonically_increasing_id().alias("number"), "kind"))
 
 
-def _strikes_with_degrees(alerts: DataFrame) -> DataFrame:
-    """The distinct alerts that can be part of a link, with their moment's `crowd` and address's `strikes`."""
-    strikes = alerts.select("ip_address", "attack_time").distinct()
-    crowds = strikes.groupBy("attack_time").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    repeaters = strikes.groupBy("ip_address").agg(F.count("*").alias("strikes")).where(F.col("strikes") > 1)
-    joined = strikes.join(checkpointed(crowds), "attack_time").join(checkpointed(repeaters), "ip_address")
-    return checkpointed(joined.withColumn("day", day_number("attack_time")))
+def linked_sets(strikes: DataFrame, addresses: DataFrame) -> DataFrame:
+    """`number, kind, word, bits`: the addresses that address `number` meets on two dates, itself included.
+
+    A row with a kind holds for every address of that kind. A row without one adds to those.
+    """
+    numbered = checkpointed(strikes.join(addresses, "ip_address").drop("ip_address"))
+    number = F.col("number")
+    crowds = checkpointed(numbered.groupBy("attack_time", word_of(number)).agg(F.bit_or(bit_of(number)).alias("bits")))
+    near = numbered.where(~F.col("large")).join(crowds, "attack_time").withColumn("known", F.lit(0))
+    if having(addresses, "kind").isEmpty():
+        return checkpointed(_met_twice(near))
+
+    examples = having(addresses, "kind").groupBy("kind").agg(F.min(number).alias("number")).drop("kind")
+    far = checkpointed(
+        numbered.where("large")
+        .join(examples, "number")
+        .join(crowds, "attack_time")
+        .groupBy("number", "kind", "word", "day")
+        .agg(F.bit_or("bits").alias("bits"), F.lit(0).alias("known"))
+    )
+    borrowed = near.select("number", "kind", "word").distinct().join(far.drop("number"), ["kind", "word"])
+    own = near.unionByName(borrowed.withColumn("known", F.col("bits")), allowMissingColumns=True)
+    return checkpointed(_met_twice(far).unionByName(_met_twice(own).drop("kind"), allowMissingColumns=True))
 
 
-def _reach(members: DataFrame, large_clique: int) -> DataFrame:
-    """`number, reach`: how many addresses, itself included, share a clique with each address.
+def _met_twice(meetings: DataFrame) -> DataFrame:
+    """The `bits` that are set on two days, without those that the `known` bits alone would give."""
+    key = ["number", "kind", "word"]
+    earlier_days = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
 
-    Addresses that belong to the same large cliques are of one `kind`, and those cliques are united once
-    per kind. An address then adds what its small cliques hold beyond that.
-    """
-    number, bits = F.col("number"), F.col("bits")
-    masks = members.groupBy("clique", word_of(number).alias("word")).agg(F.bit_or(bit_of(number)).alias("bits"))
-
-    def united(memberships: DataFrame, holder: str) -> DataFrame:
-        return memberships.join(masks, "clique").groupBy(holder, "word").agg(F.bit_or(bits).alias("bits"))
-
-    def counted(words: DataFrame, holder: str) -> DataFrame:
-        return words.groupBy(holder).agg(F.sum(F.bit_count(bits)).alias("reach"))
-
-    is_large = F.col("size") > large_clique
-    large, near = members.where(is_large), united(members.where(~is_large), "number")
-    if large.isEmpty():
-        return counted(near, "number")
-
-    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "clique")) for half in range(2)])
-    kinds = checkpointed(large.groupBy("number").agg(fingerprint.alias("kind")))
-    examples = kinds.groupBy("kind").agg(F.min(number).alias("number"))
-    far = checkpointed(united(large.join(examples, "number"), "kind"))
-    beyond = (
-        near.join(kinds, "number", "left")
-        .join(far.withColumnRenamed("bits", "known"), ["kind", "word"], "left")
-        .withColumn("bits", bits.bitwiseAND(F.bitwise_not(F.coalesce("known", F.lit(0)))))
+    def again(name: str) -> Column:
+        return F.col(name).bitwiseAND(F.bit_or(name).over(earlier_days))
+
+    return (
+        meetings.groupBy(*key, "day")
+        .agg(F.bit_or("bits").alias("bits"), F.bit_or("known").alias("known"))
+        .withColumns({"bits": again("bits"), "known": again("known")})
+        .groupBy(*key)
+        .agg(F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("known"))).alias("bits"))
+        .where(F.col("bits") != 0)
     )
-    shared = kinds.join(checkpointed(counted(far, "kind")), "kind").select("number", "reach")
-    return counted(beyond, "number").union(shared).groupBy("number").agg(F.sum("reach").alias("reach"))
+
+
+def _with_partners(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    size = F.sum(F.bit_count("bits"))
+    of_kind = checkpointed(having(links, "kind").groupBy("kind").agg(size.alias("of_kind")))
+    own = links.where(F.col("kind").isNull()).groupBy("number").agg(size.alias("own"))
+    partners = F.coalesce("of_kind", F.lit(0)) + F.coalesce("own", F.lit(0)) - 1
+    counted = addresses.join(of_kind, "kind", "left").join(own, "number", "left")
+    return counted.select("ip_address", "number", partners.alias("partners"))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """`number, component`. One edge joins an address to a word of its links, whose members form a star."""
+    word, bits = F.col("word"), F.col("bits")
+    hub = highest_member(word, bits)
+    stars = links.select(word, bits).distinct().select(F.explode(members(word, bits)), hub)
+    edges = links.select("number", hub).union(stars).toDF("node", "other")
+    return connected_components(edges).withColumnRenamed("node", "number")

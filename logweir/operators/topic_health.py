@@ -46,7 +46,7 @@ def offset_audit(messages: DataFrame) -> DataFrame:
     of four million offsets, and stretches into partitions, so no task sees a partition's offsets.
     """
     offset = F.col("msg_offset")
-    words = messages.groupBy("partition_id", word_of(offset).alias("word")).agg(
+    words = messages.groupBy("partition_id", word_of(offset)).agg(
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
         F.count("*").alias("received"),

@@ -34,13 +34,13 @@ def alert_evidence(requests: DataFrame, rule: FloodRule = STANDARD_RULE, shards:
     """Every request behind each alert, as the alert fires.
 
     The stream is joined with its own alerts on the window, so the watermark that closes a window also
-    drops its held requests. A flood's requests, even copies of one message, are spread over `shards`
-    state partitions. Keep that number the same across restarts.
+    drops its held requests. A flood that fills many input tasks is held in up to `shards` state
+    partitions, not in one. Keep that number the same across restarts.
     """
     held = with_lateness(requests, rule.lateness_seconds).select(
         rule.window(),
         "ip_address",
-        F.pmod(F.hash(*MESSAGE_ID.names, F.spark_partition_id()), F.lit(shards)).alias("shard"),
+        F.pmod(F.spark_partition_id(), F.lit(shards)).alias("shard"),
         *MESSAGE_ID.names,
         # A join input may have only one event-time column, and that is the window.
         F.unix_micros("request_time").alias("request_micros"),

@@ -5,8 +5,9 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from logweir.operators.botnets import attacker_groups, linked_cliques
+from logweir.operators.botnets import attacker_groups, linked_sets, repeat_offenders, shared_strikes
 from logweir.operators.graphs import connected_components, page_rank
 from logweir.schemas import LONG, TEXT, schema
 from tests.builders import alert, alerts_frame, frame
@@ -31,8 +32,8 @@ def test_components_of_long_chains_and_hubs(spark):
     assert rows(connected_components(edges)) == sorted(expected)
 
 
-@pytest.mark.parametrize("large_clique", [3, 1_000])
-def test_attacker_groups_agree_with_comparing_all_pairs(spark, large_clique):
+@pytest.mark.parametrize("large_crowd", [0, 3, 10, 1_000])
+def test_attacker_groups_agree_with_comparing_all_pairs(spark, large_crowd):
     random = Random(2)
     addresses = [f"10.0.0.{n}" for n in range(150)]
     moments = defaultdict(set)
@@ -44,14 +45,18 @@ def test_attacker_groups_agree_with_comparing_all_pairs(spark, large_clique):
     groups = components_of(moments, links)
     expected = [(ip, min(groups[ip]), len(groups[ip]), sum(ip in link for link in links)) for ip in moments]
     alerts = alerts_frame(spark, [alert(moment, ip) for ip in moments for moment in moments[ip]] * 2)
-    assert rows(attacker_groups(alerts, large_clique)) == sorted(expected)
+    assert rows(attacker_groups(alerts, large_crowd)) == sorted(expected)
 
 
 def test_a_large_botnet_is_never_paired_up(spark):
-    bots = [f"10.1.{n // 256}.{n % 256}" for n in range(20_000)]
-    alerts = alerts_frame(spark, [alert(day * DAY, ip) for day in range(2) for ip in bots])
-    assert linked_cliques(alerts).count() == len(bots)
-    assert rows(attacker_groups(alerts).drop("ip_address").distinct()) == [("10.1.0.0", 20_000, 19_999)]
+    bots, moments = 20_000, 30
+    alerts = spark.range(bots * moments).select(
+        F.format_string("bot-%05d", F.col("id") % bots).alias("ip_address"),
+        F.timestamp_seconds(F.floor(F.col("id") / bots) * 10_000).alias("attack_time"),
+    )
+    strikes = shared_strikes(alerts)
+    assert linked_sets(strikes, repeat_offenders(strikes)).count() < bots / 50
+    assert rows(attacker_groups(alerts).drop("ip_address").distinct()) == [("bot-00000", bots, bots - 1)]
 
 
 @pytest.mark.parametrize("broadcast_nodes", [0, 1_000])
