@@ -10,6 +10,7 @@ import json
 import logging
 import os
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.functions.times import TimeRange
 from logweir.operators.dashboard import dashboard, live_dashboard
 from logweir.operators.floods import STANDARD_RULE, FloodRule
+from logweir.operators.maintenance import maintain
 from logweir.operators.publishing import publish_lines
 from logweir.operators.reconciliation import reconcile_totals
 from logweir.operators.topic_health import preview
@@ -27,6 +29,7 @@ from logweir.sources.csv_exports import read_exports
 from logweir.sources.log_files import LogFiles
 from logweir.sources.scratch import checkpointed
 from logweir.sources.search_index import index_mapping
+from logweir.sources.versioned import VersionedTable
 from logweir.streaming import sinks
 from logweir.streaming.alerting import COOLDOWN_SECONDS
 from logweir.streaming.processor import Processor
@@ -76,6 +79,10 @@ def _parser() -> argparse.ArgumentParser:
     notify.add_argument("--once", action="store_true", help="stop after catching up with the alert table")
     notify.add_argument("--cooldown", type=int, default=COOLDOWN_SECONDS, help="seconds")
 
+    upkeep = command("maintain", _maintain)
+    upkeep.add_argument("sink", choices=sinks.by_name())
+    upkeep.add_argument("--keep-days", type=int, required=True, help="how far back from its latest date to keep it")
+
     command("reset", _reset)
     command("preview", _preview, has_result=True)
 
@@ -114,6 +121,14 @@ def _notify(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(Processor(spark).notify(options.cooldown, follow=not options.once), options)
 
 
+def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Expire the old dates of a sink's table and merge its small files."""
+    table = Processor(spark).store(sinks.by_name()[options.sink])
+    if not isinstance(table, VersionedTable):
+        raise ValueError(f"{options.sink} is append-only; first_deliveries is a request table that can be maintained")
+    print(json.dumps(asdict(maintain(table, options.keep_days)) | {"removable": table.superseded()}))
+
+
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start over with an empty topic folder, empty tables and no progress. Stop the processor first."""
     Processor(spark).reset()

@@ -35,6 +35,10 @@ class TimeRange:
         """A predicate on the bare column, which Parquet scans can push down."""
         return time.between(instant(self.start), instant(self.end))
 
+    def overlaps_date(self, date: str) -> bool:
+        """Whether any part of a UTC date, written like '2024-03-04', lies in the range."""
+        return self.start - DAY * MICROS < epoch_micros(date) <= self.end
+
 
 def epoch_micros(moment: datetime | str) -> int:
     """Microseconds since the epoch of a datetime or ISO 8601 text. Without an offset it is UTC."""

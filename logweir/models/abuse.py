@@ -4,14 +4,14 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.frames import single_row
 from logweir.models.behaviour import share_of
-from logweir.operators.running import with_running_sum
-from logweir.sources.scratch import checkpointed
+from logweir.sources.scratch import cached, checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -58,18 +58,10 @@ def score(behaviour: DataFrame, path: str) -> DataFrame:
 
 def ranking_quality(scores: DataFrame, labels: DataFrame) -> RankingQuality:
     """How well `scores` rank the labelled addresses, ties counting half."""
-    abusive, harmless = F.col("abusive"), F.col("harmless")
-    levels = (
-        scores.join(labels, "ip_address")
-        .groupBy("score")
-        .agg(F.count_if(abusive == 1).alias("abusive"), F.count_if(abusive == 0).alias("harmless"))
-    )
-    block = F.floor(F.col("score") * 1_000)
-    ranked = with_running_sum(checkpointed(levels), "up_to", "harmless", order="score", block=block)
-    wins = F.sum(abusive * (F.col("up_to") - harmless / 2))
-    auc = F.try_divide(wins, F.sum(abusive) * F.sum(harmless))
-    positives, negatives, area = ranked.agg(F.sum(abusive), F.sum(harmless), auc).first()
-    quality = RankingQuality(positives or 0, negatives or 0, area)
+    with cached(scores.join(labels, "ip_address").select("score", "abusive")) as labelled:
+        abusive, harmless = labelled.agg(*[F.count_if(F.col("abusive") == label) for label in (1, 0)]).first()
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="abusive", numBins=0)
+        quality = RankingQuality(abusive, harmless, evaluator.evaluate(labelled) if abusive and harmless else None)
     log.info("abuse scores on held-out addresses: %s", quality)
     return quality
 

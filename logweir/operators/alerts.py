@@ -24,7 +24,7 @@ def latest_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def audit_alerts(alerts: DataFrame, requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataFrame:
-    """Judge each alert and each flood as 'missed', 'unsupported', 'miscounted' or 'confirmed'.
+    """Class each alert and each flood as 'missed', 'unsupported', 'miscounted' or 'confirmed'.
 
     Alerts from before the first or after the last window with requests cannot be checked and are left out.
     """

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from logweir.frames import having
-from logweir.sources.scratch import checkpointed, materialized
+from logweir.sources.scratch import cached, checkpointed, materialized
 
 # The most scores that are sent to every executor: 8 MB of ids and doubles.
 BROADCAST_NODES = 500_000
@@ -76,11 +76,12 @@ def page_rank(
         return (evenly + damping * F.coalesce("received", F.lit(0.0))).alias("score")
 
     scores, held = senders.select("id", F.lit(1 / node_count).alias("score")), sender_count / node_count
-    for _ in range(iterations - 1):
-        total = Observation()
-        updated = received(scores, shares.where("to_sender")).select("id", score(held))
-        scores = checkpointed(updated.observe(total, F.sum("score").alias("held")))
-        held = total.get["held"]
+    with cached(shares.where("to_sender")) as between_senders:
+        for _ in range(iterations - 1):
+            total = Observation()
+            updated = received(scores, between_senders).select("id", score(held))
+            scores = checkpointed(updated.observe(total, F.sum("score").alias("held")))
+            held = total.get["held"]
     return nodes.join(received(scores, shares), "id", "left").select("node", score(held))
 
 

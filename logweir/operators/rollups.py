@@ -35,7 +35,11 @@ class Rollup:
         return VersionedTable(spark, path, self.columns, utc_date(self.time_column) if self.time_column else None)
 
     def add(self, table: VersionedTable, requests: DataFrame, delivery: Delivery) -> None:
-        """Merge a delivery of requests into the table, unless it is already in."""
+        """Merge a delivery of requests into the table, unless it is already in.
+
+        The data that this merge replaces stays until the next one, so that running reads can finish.
+        """
+        table.vacuum()
         changes = self.combine(self.as_rows(requests))
         table.merge(changes, lambda stored, new: self.combine(stored.unionByName(new)), delivery)
 

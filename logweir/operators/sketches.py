@@ -3,9 +3,8 @@
 import math
 from collections.abc import Sequence
 from decimal import Decimal
-from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.frames import having
@@ -89,15 +88,20 @@ def exact_heavy_hitters(
 ) -> DataFrame:
     """Exactly the values that fill `min_share` of a field, with exact counts, still in bounded memory.
 
-    A second pass counts the candidates of `heavy_hitters`, at most 2 / `min_share` per field.
+    A second pass counts the candidates of `heavy_hitters`, at most 2 / `min_share` per field, and
+    all other values as one.
     """
     found = heavy_hitters(requests, fields, min_share).collect()
-    candidates = [
-        F.when(F.col(field).isin([row.item for row in found if row.field == field]), F.col(field)).alias(field)
-        for field in fields
-    ]
-    rows_of = {field: next((row.field_rows for row in found if row.field == field), 0) for field in fields}
-    field_rows = F.create_map(*map(F.lit, chain(*rows_of.items())))[F.col("field")].cast("long")
-    values = having(requests.select(*candidates).unpivot([], list(fields), "field", "item"), "item")
-    counts = values.groupBy("field", "item").agg(request_count()).withColumn("field_rows", field_rows)
-    return counts.where(F.col("requests") >= F.col("field_rows") * Decimal(str(min_share)))
+
+    def marked(field: str) -> Column:
+        value = F.col(field)
+        item = F.when(value.isin([row.item for row in found if row.field == field]), value)
+        return F.struct(F.when(value.isNotNull(), field).alias("field"), item.alias("item"))
+
+    counts = (
+        having(requests.select(F.inline(F.array(*map(marked, fields)))), "field")
+        .groupBy("field", "item")
+        .agg(request_count())
+        .withColumn("field_rows", F.sum("requests").over(Window.partitionBy("field")))
+    )
+    return having(counts, "item").where(F.col("requests") >= F.col("field_rows") * Decimal(str(min_share)))

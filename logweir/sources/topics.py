@@ -28,13 +28,14 @@ class KafkaTopic:
     servers: str
     name: str
     max_messages_per_batch: int | None = None
+    starting_offsets: str = "earliest"
 
     def reader_options(self, parallelism: int) -> dict[str, str]:
         """Connector options for reading. A topic of few partitions is still split over all cores."""
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": "earliest",
+            "startingOffsets": self.starting_offsets,
             "minPartitions": str(parallelism),
         }
 

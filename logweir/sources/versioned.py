@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from logweir.frames import conformed, empty_rows
 from logweir.session import job_settings
-from logweir.sources.scratch import checkpointed
+from logweir.sources.scratch import cached
 from logweir.sources.storage import OwnFolder, Storage, Usage
 
 NO_PARTITION = "none"
@@ -55,10 +55,10 @@ def partition_of(folder: str) -> str:
 
 
 class VersionedTable:
-    """A table at `path`, optionally partitioned by a date or number computed from its columns.
+    """A table at `path`, optionally partitioned by a date computed from its columns.
 
-    Appends may run beside a compaction. Two writers that replace the same rows conflict, and the
-    later one fails; merges into one table must come from one writer.
+    Merges into one table must come from one writer. Where a rename never replaces its target, as on
+    HDFS, appends may run beside a compaction, and of two rewrites of the same rows the later one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, partition: Column | None = None):
@@ -88,12 +88,6 @@ class VersionedTable:
         """The number and size of the data files in a live folder."""
         return self._storage.usage(f"{self.path}/{folder}")
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that `rows` fall into."""
-        if not self._partitioned:
-            return {NO_PARTITION}
-        return {row.part for row in rows.select(self._partition).distinct().collect()}
-
     def append(self, rows: DataFrame, delivery: Delivery | None = None, **notes: int | None) -> None:
         """Add rows and save `notes` with them, unless the delivery is already in."""
         if not self.version().holds(delivery):
@@ -113,15 +107,12 @@ class VersionedTable:
         version = self.version()
         if version.holds(delivery):
             return
-        folders = version.folders
-        if folders and self._partitioned:
-            changes = checkpointed(changes)
-            folders = version.folders_of(self.partitions_of(changes))
-        self.replace(folders, combine(self.read(folders), changes), delivery)
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream exactly once."""
-        return each_delivery(rows, self.append)
+        if not (version.folders and self._partitioned):
+            self.replace(version.folders, combine(self.read(version.folders), changes), delivery)
+            return
+        with cached(changes):
+            touched = version.folders_of({row.part for row in changes.select(self._partition).distinct().collect()})
+            self.replace(touched, combine(self.read(touched), changes), delivery)
 
     def vacuum(self) -> None:
         """Delete the data that this object wrote and that is no longer live.

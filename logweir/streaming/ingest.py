@@ -10,21 +10,20 @@ from logweir.operators.filters import in_time_range
 from logweir.operators.parsing import clean_lines, clean_messages
 from logweir.operators.validation import classify_lines
 from logweir.schemas import DELIVERED_REQUEST, MESSAGE_ID, REQUEST, TEXT, schema
-from logweir.sources.scratch import cached
 from logweir.sources.stores import ParquetTable
-from logweir.sources.versioned import Delivery, VersionedTable, each_delivery
+from logweir.sources.versioned import Delivery, VersionedTable, each_delivery, partition_of
 from logweir.streaming.control import catch_up
 
 FILED_REQUEST = schema(REQUEST, file_name=TEXT)
 REJECTED_LINE = schema(file_name=TEXT, line=TEXT, reason=TEXT)
 
 
-def load_new_files(lines: DataFrame, table: ParquetTable | VersionedTable, progress: str) -> None:
+def load_new_files(lines: DataFrame, table: ParquetTable, progress: str) -> None:
     """Append the requests of those files in the stream `lines` that `progress` does not know yet."""
     catch_up(lines.sparkSession, progress, requests=table.stream_writer(clean_lines(lines)))
 
 
-def backfill(lines: DataFrame, table: ParquetTable | VersionedTable, quarantine: ParquetTable, progress: str) -> None:
+def backfill(lines: DataFrame, table: ParquetTable, quarantine: ParquetTable, progress: str) -> None:
     """Load the valid requests of the stream `lines`, and quarantine all other lines but blank ones.
 
     Progress is kept by file, not by date. A rerun therefore adds nothing, and a file that turns up
@@ -54,12 +53,10 @@ def first_delivery_writer(messages: DataFrame, table: VersionedTable) -> DataStr
     """
 
     def store_new(batch: DataFrame, delivery: Delivery) -> None:
-        version = table.version()
-        with cached(batch):
-            new = batch.distinct()
-            if version.folders and (span := time_span(batch, "broker_time")):
-                stored = in_time_range(table.read(version.folders_of(table.partitions_of(batch))), "broker_time", span)
-                new = new.join(stored, MESSAGE_ID.names, "anti")
-            table.append(clean_messages(new), delivery)
+        new, folders = batch.distinct(), table.version().folders
+        if folders and (span := time_span(batch, "broker_time")):
+            of_same_dates = [folder for folder in folders if span.overlaps_date(partition_of(folder))]
+            new = new.join(in_time_range(table.read(of_same_dates), "broker_time", span), MESSAGE_ID.names, "anti")
+        table.append(clean_messages(new), delivery)
 
     return each_delivery(messages, store_new)

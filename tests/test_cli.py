@@ -39,6 +39,18 @@ def test_from_a_log_file_to_the_dashboard_and_back_to_nothing(logweir, tmp_path)
     assert (status, result["loss"], result["verdict"]) == (1, 102, "loss")
 
 
+def test_a_chosen_sink_is_filled_and_maintained(logweir, tmp_path):
+    log = tmp_path / "access.log"
+    log.write_text(log_line())
+    for _ in range(2):
+        logweir("publish", log)
+        logweir("process", "--once", "--sink", "first_deliveries")
+    _, (report,) = logweir("maintain", "first_deliveries", "--keep-days", 0)
+    assert (report["files_before"], report["files_after"]) == (2, 1)
+    with pytest.raises(SystemExit):
+        logweir("maintain", "requests", "--keep-days", 0)
+
+
 def test_a_job_takes_parameters_and_can_write_its_result(logweir, spark, sample_dir, tmp_path):
     assert len(logweir("run", "top_endpoints", sample_dir, "--set", "k=3")[1]) == 3
     output = tmp_path / "alerts"
