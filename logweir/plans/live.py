@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators.sessions import SESSION_GAP_SECONDS
 from logweir.plans.captures import process_backlog, process_deliveries
-from logweir.sources.datasets import stored_alerts
+from logweir.sources.datasets import stored_alerts, table_path
 from logweir.sources.scratch import materialized, work_folder
 from logweir.sources.stores import ParquetTable
 from logweir.streaming import alerting, sinks
 from logweir.streaming.alerting import COOLDOWN_SECONDS
-from logweir.streaming.control import catch_up
+from logweir.streaming.control import catch_up, fits_on_heap
 from logweir.streaming.replay import Replay, in_halves
 
 
@@ -44,8 +44,9 @@ def stream_alert_cooldown(
     replay = Replay(alerts, in_halves(alerts, "attack_time"), f"{work_dir}/replay")
     table = ParquetTable(spark, f"{work_dir}/notifications", alerting.NOTIFICATION)
     writer = table.stream_writer(alerting.notifications(replay.read_stream(), cooldown_seconds))
+    small_state = fits_on_heap(spark, table_path(data_dir, "stored_alerts"))
     for _ in replay:
-        catch_up(spark, f"{work_dir}/progress", notifications=writer)
+        catch_up(spark, f"{work_dir}/progress", small_state, notifications=writer)
     return table.read()
 
 

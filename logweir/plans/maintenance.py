@@ -7,13 +7,14 @@ from logweir.functions.http import byte_count, request_count
 from logweir.functions.times import hour_of_day, utc_date
 from logweir.operators import maintenance, rollups
 from logweir.operators.alerts import latest_alerts
+from logweir.operators.filters import in_time_range
 from logweir.operators.floods import detect_floods
 from logweir.operators.parsing import clean_messages
 from logweir.schemas import STORED_REQUEST
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
 from logweir.sources.scratch import work_folder
 from logweir.sources.versioned import Delivery
-from logweir.streaming.replay import daily_batches
+from logweir.streaming.replay import broker_dates
 
 
 def alert_upsert(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -60,11 +61,13 @@ def compact_request_table(
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, Delivery]]:
-    days = daily_batches(read_table(spark, data_dir, "topic_messages"))
-    return [
-        (stored_requests(spark, data_dir), Delivery("stored_requests")),
-        *[(clean_messages(messages), Delivery(f"topic_messages/{date}")) for date, messages in days],
+    messages = read_table(spark, data_dir, "topic_messages")
+    requests = clean_messages(messages)
+    daily = [
+        (in_time_range(requests, "broker_time", day), Delivery(f"topic_messages/{date}"))
+        for date, day in broker_dates(messages).items()
     ]
+    return [(stored_requests(spark, data_dir), Delivery("stored_requests")), *daily]
 
 
 def _merge_all(

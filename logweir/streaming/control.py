@@ -5,10 +5,12 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.session import JOB_SETTINGS, is_local, job_settings, unless_set
+from logweir.session import JOB_SETTINGS, heap_bytes, is_local, job_settings, unless_set
 from logweir.sources.storage import Storage
 
 _POLL_SECONDS = 1
+# A message of 20 compressed bytes takes some 500 as state. This allows state a quarter of the heap.
+_HEAP_BYTES_PER_STORED_BYTE = 100
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Each task joins its own requests into sessions first. Otherwise all requests of an address meet in one task.
@@ -17,6 +19,7 @@ MERGE_SESSIONS_EARLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.loc
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 # On a mounted disk a plain rename is atomic, and the default manager starts several processes for each file.
 PLAIN_RENAMES = {
@@ -24,29 +27,40 @@ PLAIN_RENAMES = {
 }
 
 
-def stream_settings(spark: SparkSession, progress: str) -> dict[str, str]:
+def fits_on_heap(spark: SparkSession, backlog: str) -> bool:
+    """Whether the session is local and its heap could hold all messages at the path `backlog` as state."""
+    return is_local(spark) and Storage(spark).usage(backlog).bytes * _HEAP_BYTES_PER_STORED_BYTE < heap_bytes(spark)
+
+
+def stream_settings(spark: SparkSession, progress: str, small_state: bool = False) -> dict[str, str]:
     """The settings with which a query starts, where the session does not have its own."""
     # Every state partition costs files in every batch, so one machine gets no more of them than cores.
     one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return {
         **JOB_SETTINGS,
         **MERGE_SESSIONS_EARLY,
-        **(one_machine if is_local(spark) else STATE_ON_DISK),
+        **({} if small_state else STATE_ON_DISK),
+        **(one_machine if is_local(spark) else {}),
         **(PLAIN_RENAMES if Storage(spark).is_mounted(progress) else {}),
     }
 
 
 def start_all(
-    spark: SparkSession, progress: str, writers: Mapping[str, DataStreamWriter], every_seconds: int | None = None
+    spark: SparkSession,
+    progress: str,
+    writers: Mapping[str, DataStreamWriter],
+    every_seconds: int | None = None,
+    small_state: bool = False,
 ) -> list[StreamingQuery]:
     """Start each writer with its own folder under `progress`, where a later start resumes.
 
     A query ends once it has caught up with its source, unless it is to look for more `every_seconds`.
+    Its state is kept on disk, or with `small_state` on the heap. The first start decides that for good.
     """
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
     queries: list[StreamingQuery] = []
     try:
-        with unless_set(spark, stream_settings(spark, progress)):
+        with unless_set(spark, stream_settings(spark, progress, small_state)):
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).option("checkpointLocation", f"{progress}/{name}").start())
     except BaseException:
@@ -72,10 +86,10 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def catch_up(spark: SparkSession, progress: str, **writers: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, progress: str, small_state: bool = False, **writers: DataStreamWriter) -> None:
     """Run the writers over everything that has arrived since their last run, then stop."""
     with job_settings(spark):
-        await_all(start_all(spark, progress, writers))
+        await_all(start_all(spark, progress, writers, small_state=small_state))
 
 
 def describe_progress(query: StreamingQuery) -> str:

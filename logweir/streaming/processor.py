@@ -15,7 +15,7 @@ from logweir.sources.storage import OwnFolder, Storage
 from logweir.sources.stores import ParquetTable
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
 from logweir.streaming import alerting, sinks
-from logweir.streaming.control import await_all, describe_progress, start_all, stop_all
+from logweir.streaming.control import await_all, describe_progress, fits_on_heap, start_all, stop_all
 from logweir.streaming.sinks import Feed, Sink, Store
 
 log = logging.getLogger(__name__)
@@ -130,7 +130,8 @@ class Processor:
 
     def _start(self, writers: Mapping[str, DataStreamWriter], follow: bool) -> list[StreamingQuery]:
         every_seconds = self.settings.trigger_seconds if follow else None
-        started = start_all(self.spark, f"{self.folder}/progress", writers, every_seconds)
+        small_state = not follow and isinstance(self.topic, FolderTopic) and fits_on_heap(self.spark, self.topic.path)
+        started = start_all(self.spark, f"{self.folder}/progress", writers, every_seconds, small_state)
         self._queries = [query for query in self._queries if query.isActive] + started
         return started
 

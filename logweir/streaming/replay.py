@@ -3,10 +3,9 @@
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from logweir.frames import time_span
-from logweir.functions.times import DAY, MICROS, TimeRange, day_number, instant, utc_date
+from logweir.functions.times import TimeRange, day_number, instant, utc_date
 from logweir.sources.log_files import LogFiles, restore_log_files
 from logweir.sources.storage import Storage
 
@@ -67,11 +66,7 @@ def in_halves(rows: DataFrame, time_column: str) -> Column:
     return rows[time_column] > instant((span.start + span.end) // 2)
 
 
-def daily_batches(messages: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Each UTC broker date with its messages, in date order, for jobs that take no stream."""
-    dates = messages.select(day_number("broker_time"), utc_date("broker_time")).distinct().collect()
-    day = DAY * MICROS
-    return [
-        (str(date), messages.where(TimeRange(number * day, (number + 1) * day - 1).contains(F.col("broker_time"))))
-        for number, date in sorted(dates)
-    ]
+def broker_dates(messages: DataFrame) -> dict[str, TimeRange]:
+    """Each UTC date on which the topic took messages, in order, for batch jobs that go by daily deliveries."""
+    dates = messages.select(utc_date("broker_time")).distinct().collect()
+    return {str(date): TimeRange.of(f"{date}T00:00", f"{date}T23:59:59.999999") for (date,) in sorted(dates)}

@@ -173,6 +173,20 @@ def test_settings_come_from_the_environment_with_defaults(spark, tmp_path):
     assert Settings.from_environment({}) == Settings()
 
 
-def test_a_cluster_keeps_stream_state_on_disk(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+def test_only_a_small_backlog_on_one_machine_keeps_its_state_on_the_heap(spark, tmp_path, monkeypatch):
+    add_file(tmp_path, [message(log_line())])
+    assert control.fits_on_heap(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.sparkContext, "master", "yarn")
+        assert not control.fits_on_heap(spark, str(tmp_path))
+    monkeypatch.setattr(control, "heap_bytes", lambda _: 10_000)
+    assert not control.fits_on_heap(spark, str(tmp_path))
     assert control.STATE_ON_DISK.items() <= control.stream_settings(spark, str(tmp_path)).items()
+
+
+def test_open_counts_survive_a_topic_that_outgrows_the_heap(spark, tmp_path, monkeypatch):
+    site = Deployment(spark, tmp_path, sinks.alerts())
+    site.run(0, 1)
+    monkeypatch.setattr(control, "heap_bytes", lambda _: 0)
+    site.run(2, 100)
+    assert site.alerts() == [(at(0), 3)]
