@@ -8,6 +8,8 @@ from dataclasses import dataclass
 VARIABLES = {
     "home": ("LOGWEIR_HOME", str),
     "topic_path": ("LOGWEIR_TOPIC_PATH", str),
+    "tables_path": ("LOGWEIR_TABLES_PATH", str),
+    "progress_path": ("LOGWEIR_PROGRESS_PATH", str),
     "brokers": ("KAFKA_BOOTSTRAP_SERVERS", str),
     "topic": ("KAFKA_TOPIC", str),
     "search_nodes": ("ES_NODES", str),
@@ -24,16 +26,22 @@ VARIABLES = {
 class Settings:
     """By default everything lives in folders, and no broker or search cluster is needed.
 
-    `home` holds the topic folder, the tables and the saved progress; unset, it lies under
-    `spark.checkpoint.dir`. `brokers` switches the topic to Kafka, and `topic_path` to messages kept
-    elsewhere. `search_nodes` sends requests and alerts to search indexes in place of tables. With
-    `max_clock_lead_seconds`, requests dated further ahead of their arrival are kept out of flood counting.
-    A processor that follows its topic starts a batch every `trigger_seconds`, and takes at most
-    `max_messages_per_batch` from Kafka into one.
+    Attributes:
+        home: Holds the topic, the tables and the saved progress. Unset, it lies under `spark.checkpoint.dir`.
+        topic_path: The source, if it is Parquet messages outside the home.
+        tables_path: The target of the sinks, if it is not the home.
+        progress_path: The folder for saved progress, if it is not the home.
+        brokers: Makes `topic` on this Kafka cluster the source.
+        search_nodes: Sends requests and alerts to `request_index` and `alert_index` in place of tables.
+        max_clock_lead_seconds: Keeps requests dated further ahead of their arrival out of flood counting.
+        trigger_seconds: How often a processor that follows its topic starts a batch.
+        max_messages_per_batch: The most that one batch takes from Kafka.
     """
 
     home: str | None = None
     topic_path: str | None = None
+    tables_path: str | None = None
+    progress_path: str | None = None
     brokers: str | None = None
     topic: str = "weblogs"
     search_nodes: str | None = None

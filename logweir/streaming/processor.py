@@ -28,7 +28,7 @@ class Processor:
 
     Each sink is a query with its own saved progress, so one can recover without the others, and late
     requests reach the request table even when the alert query has to drop them. Everything that the
-    processor keeps lies in one generation folder of its home, which `reset` gives up as a whole.
+    processor keeps lies in folders named after its current generation, which `reset` gives up as a whole.
     """
 
     def __init__(
@@ -45,9 +45,20 @@ class Processor:
         self._storage = Storage(spark)
         self._queries: list[StreamingQuery] = []
         self._feed: Feed | None = None
-        self._own_generation: OwnFolder | None = None
-        latest = self._latest_generation()
-        self.folder = f"{self.home}/generation-{latest}" if latest else self._new_generation()
+        self._own_folders: list[OwnFolder] = []
+        self.generation = self._latest_generation()
+        if not self.generation:
+            self._begin_generation(1)
+
+    @property
+    def tables_folder(self) -> str:
+        """Holds a table for each sink."""
+        return self._folder(self.settings.tables_path)
+
+    @property
+    def progress_folder(self) -> str:
+        """Holds the saved progress of each sink."""
+        return f"{self._folder(self.settings.progress_path)}/progress"
 
     @property
     def topic(self) -> Topic:
@@ -55,7 +66,7 @@ class Processor:
         settings = self.settings
         if settings.brokers:
             return KafkaTopic(settings.brokers, settings.topic, settings.max_messages_per_batch)
-        return FolderTopic(settings.topic_path or f"{self.folder}/topic")
+        return FolderTopic(settings.topic_path or f"{self._folder()}/topic")
 
     @property
     def requests(self) -> Store:
@@ -70,7 +81,7 @@ class Processor:
     def store(self, sink: Sink) -> Store:
         """The table of a sink; or its search index, for requests and alerts if a cluster is set."""
         settings = self.settings
-        table = sink.table(self.spark, f"{self.folder}/{sink.name}")
+        table = sink.table(self.spark, f"{self.tables_folder}/{sink.name}")
         index = {"requests": settings.request_index, "alerts": settings.alert_index}.get(sink.name)
         if settings.search_nodes and index:
             return SearchIndex(self.spark, settings.search_nodes, settings.search_port, index, table.columns)
@@ -102,7 +113,7 @@ class Processor:
         """
         if not isinstance(self.alerts, ParquetTable):
             raise ValueError("notices are made from the alert table, and these alerts go to a search index")
-        table = ParquetTable(self.spark, f"{self.folder}/notifications", alerting.NOTIFICATION)
+        table = ParquetTable(self.spark, f"{self.tables_folder}/notifications", alerting.NOTIFICATION)
         notices = alerting.notifications(self.alerts.read_stream(), cooldown_seconds)
         await_all(self._start({"notifications": table.stream_writer(notices)}, follow))
         return table.read()
@@ -118,12 +129,12 @@ class Processor:
         for its owner to remove. Kafka topics, search indexes and `topic_path` are never touched.
         """
         self.stop()
-        number = self._latest_generation()
-        if self._own_generation:
-            self._own_generation.remove()
-        else:
-            log.info("%s is no longer used and can be removed", self.folder)
-        self.folder, self._feed = self._new_generation(number), None
+        following = self._latest_generation() + 1
+        for folder in self._own_folders:
+            folder.remove()
+        if not self._own_folders:
+            log.info("no longer used, and free to be removed: %s", ", ".join(self._all_folders()))
+        self._begin_generation(following)
         for store in (self.requests, self.alerts):
             if isinstance(store, ParquetTable):
                 store.create()
@@ -131,7 +142,7 @@ class Processor:
     def _start(self, writers: Mapping[str, DataStreamWriter], follow: bool) -> list[StreamingQuery]:
         every_seconds = self.settings.trigger_seconds if follow else None
         small_state = not follow and isinstance(self.topic, FolderTopic) and fits_on_heap(self.spark, self.topic.path)
-        started = start_all(self.spark, f"{self.folder}/progress", writers, every_seconds, small_state)
+        started = start_all(self.spark, self.progress_folder, writers, every_seconds, small_state)
         self._queries = [query for query in self._queries if query.isActive] + started
         return started
 
@@ -139,10 +150,16 @@ class Processor:
         matches = map(_GENERATION.fullmatch, self._storage.names(self.home))
         return max((int(match[1]) for match in matches if match), default=0)
 
-    def _new_generation(self, previous: int = 0) -> str:
-        self._own_generation = OwnFolder(self._storage, f"{self.home}/generation-{previous + 1}")
-        self._storage.make_folder(f"{self._own_generation.path}/topic")
-        return self._own_generation.path
+    def _begin_generation(self, number: int) -> None:
+        self.generation, self._feed = number, None
+        self._own_folders = [OwnFolder(self._storage, path) for path in self._all_folders()]
+        self._storage.make_folder(f"{self._folder()}/topic")
+
+    def _folder(self, root: str | None = None) -> str:
+        return f"{(root or self.home).rstrip('/')}/generation-{self.generation}"
+
+    def _all_folders(self) -> list[str]:
+        return sorted({self._folder(root) for root in (None, self.settings.tables_path, self.settings.progress_path)})
 
 
 def standard_sinks(settings: Settings) -> list[Sink]:

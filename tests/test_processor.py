@@ -43,7 +43,7 @@ class Deployment:
         self.processor().run()
 
     def crash_before_commit(self) -> None:
-        for progress in Path(self.processor().folder, "progress").iterdir():
+        for progress in Path(self.processor().progress_folder).iterdir():
             forget_last_commit(progress)
 
     def stored(self, sink, *columns) -> list[tuple]:
@@ -137,7 +137,7 @@ def test_a_reset_stops_the_streams_and_forgets_rows_counts_and_the_cutoff(spark,
     bystander = tmp_path / "notes.txt"
     bystander.write_text("not the processor's")
     processor = Deployment(spark, tmp_path).processor()
-    old_folder = Path(processor.folder)
+    old_folder = Path(processor.tables_folder)
     add_file(Path(processor.topic.path), [message(log_line(second)) for second in (0, 5_000)])
     for query in processor.start(follow=True):
         query.processAllAvailable()
@@ -164,6 +164,18 @@ def test_a_reset_retires_but_never_deletes_what_an_earlier_run_made(spark, tmp_p
     assert earlier.read().count() == 1
 
 
+def test_source_target_and_progress_can_lie_apart_and_a_reset_spares_the_source(spark, tmp_path):
+    places = {name: tmp_path / name for name in ("topic_path", "tables_path", "progress_path")}
+    add_file(places["topic_path"], [message(log_line())])
+    processor = Deployment(spark, tmp_path / "home", **{name: str(path) for name, path in places.items()}).processor()
+    processor.run()
+    assert spark.read.parquet(str(places["tables_path"] / "generation-1/requests")).count() == 1
+    assert (places["progress_path"] / "generation-1/progress/alerts").exists()
+    processor.reset()
+    assert list(tmp_path.glob("*/generation-1")) == []
+    assert processor.topic.read(spark).count() == 1
+
+
 def test_settings_come_from_the_environment_with_defaults(spark, tmp_path):
     given = {"LOGWEIR_HOME": str(tmp_path), "KAFKA_BOOTSTRAP_SERVERS": "broker.test:9092", "ES_NODES": "search.test"}
     processor = Processor(spark, Settings.from_environment(given | {"ES_PORT": "9201", "KAFKA_TOPIC": ""}))
