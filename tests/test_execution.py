@@ -47,6 +47,10 @@ def test_a_ranking_reads_one_column_and_sorts_nothing_whole(spark, sample_dir, p
     assert "partial_count" in plan and "TakeOrderedAndProject" in plan
 
 
+def test_the_dashboard_scans_and_filters_each_table_once(spark, sample_dir, plan_of):
+    assert plan_of(dashboard.dashboard_drilldown(spark, sample_dir)).count("ReadSchema:") == 2
+
+
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     pushed = re.search("PushedFilters: .*", plan_of(search.error_requests_in_range(spark, sample_dir)))[0]
     assert "GreaterThanOrEqual(status_code,400)" in pushed and "LessThanOrEqual(request_time" in pushed
