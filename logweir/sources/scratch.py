@@ -10,7 +10,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.session import is_local, job_settings
+from logweir.session import is_local, job_settings, unless_set
 from logweir.sources.storage import OwnFolder, Storage
 from logweir.sources.stores import save_table
 
@@ -53,9 +53,11 @@ def materialized(rows: DataFrame) -> DataFrame:
     """`rows` computed now and read from a temporary Parquet table from here on.
 
     Unlike a checkpoint, the table can be pruned by column and has a measured size, so Spark
-    broadcasts it in joins exactly when it is under the session's broadcast threshold.
+    broadcasts it in joins exactly when it is under the session's broadcast threshold. The shuffle files
+    that led to it are released at once, as nothing reads them again.
     """
-    return save_table(rows, f"{temporary_folder(rows.sparkSession, 'step')}/rows")
+    with unless_set(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        return save_table(rows, f"{temporary_folder(rows.sparkSession, 'step')}/rows")
 
 
 @contextmanager

@@ -35,6 +35,11 @@ class Storage:
         system, _ = self._locate(path)
         return system.getUri().getScheme() == "file"
 
+    def depth(self, path: str) -> int:
+        """How many names the path has below the root of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).depth()
+
     def require(self, pattern: str, what: str) -> None:
         """Raise FileNotFoundError, naming `what`, unless the path or glob matches something."""
         system, location = self._locate(pattern)
