@@ -67,7 +67,8 @@ class BKTree(NamedTuple):
                 near = np.flatnonzero(distance <= radius)
                 found.append(np.stack([walking[near], values[near]]))
                 skipped = np.bitwise_count(edges & too_near.take(distance))
-                parents, nodes = expand_ranges(first_child[nodes] + skipped, np.bitwise_count(edges & in_reach.take(distance)))
+                followed = np.bitwise_count(edges & in_reach.take(distance))
+                parents, nodes = expand_ranges(first_child[nodes] + skipped, followed)
                 walking = walking[parents]
         return np.hstack(found)
 

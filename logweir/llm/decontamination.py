@@ -89,7 +89,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ov
     opening = F.filter(starts, lambda start, i: F.coalesce(start > F.get(ends, i - 1), F.lit(True)))
     closing = F.filter(ends, lambda end, i: F.coalesce(F.get(starts, i + 1) > end, F.lit(True)))
     spans = F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    return marked.select("doc_id", "found.n_words", *bounds).select("doc_id", "n_words", spans.alias("spans"), "item_ids")
+    ordered = marked.select("doc_id", "found.n_words", *bounds)
+    return ordered.select("doc_id", "n_words", spans.alias("spans"), "item_ids")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:

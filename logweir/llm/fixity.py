@@ -82,7 +82,8 @@ def audit(trees: MerkleTrees, replicas: Sequence[str]) -> DataFrame:
     if not replicas or len(set(replicas)) < len(replicas):
         raise ValueError("name at least one replica, and none twice")
     is_named = F.col("replica").isin(*replicas)
-    records = trees.levels[0].where(is_named).join(differing_nodes(trees, replicas)[-1], ["archive", "node"], "left_semi")
+    disputed = differing_nodes(trees, replicas)[-1]
+    records = trees.levels[0].where(is_named).join(disputed, ["archive", "node"], "left_semi")
     damage = materialized(_verdicts(_dissent(records, list(replicas))))
     report = trees.roots.where(is_named).join(damage, ["archive", "replica"], "left")
     lacking = damage.join(trees.roots, ["archive", "replica"], "left_anti")

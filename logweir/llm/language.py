@@ -65,7 +65,7 @@ class StringKernel(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A fitted classifier. `basis` turns kernel rows into features, and `weights` those into one output per language."""
+    """A fitted classifier. `basis` turns kernel rows into features, and `weights` those into each language's output."""
 
     languages: list[str]
     kernel: StringKernel
@@ -174,7 +174,8 @@ def _sample(labelled: DataFrame, training: Training) -> tuple[DataFrame, dict[st
         return usable, counts
     bound = training.texts_per_language
     # Thinning comes before the shuffle, so that the task of a language sees little more than its sample.
-    rates = F.create_map(*[F.lit(part) for lang, count in counts.items() for part in (lang, (1.2 * bound + 30) / count)])
+    with_margin = 1.2 * bound + 30
+    rates = F.create_map(*[F.lit(part) for lang, count in counts.items() for part in (lang, with_margin / count)])
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52)
     drawn = usable.where(draw < rates[F.col("lang")]).select("lang", "text").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text"))
@@ -191,4 +192,5 @@ def _landmarks(sample: DataFrame, training: Training) -> list[np.ndarray]:
             yield pa.array([spectrum(text, training.max_order).tobytes() for text in texts])
 
     first = sample.orderBy("place", "lang").limit(training.landmarks)
-    return [np.frombuffer(grams, np.uint32) for *_, grams in sorted(first.select("place", "lang", spectra("text")).collect())]
+    found = first.select("place", "lang", spectra("text")).collect()
+    return [np.frombuffer(grams, np.uint32) for *_, grams in sorted(found)]

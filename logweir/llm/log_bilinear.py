@@ -17,7 +17,7 @@ ROWS_PER_PRODUCT = 256
 
 
 class Weights(NamedTuple):
-    """`inputs` has a vector per context symbol, `mixers` the stacked position matrices, `outputs` vectors and biases."""
+    """A vector per context symbol, the stacked position matrices, and a vector with a bias per output symbol."""
 
     inputs: np.ndarray
     mixers: np.ndarray
@@ -65,7 +65,8 @@ class Trainer:
         step = max(1, batch_size // NOISE_GROUP)
         for start in range(0, groups, step):
             batch = order[start : start + step].ravel()
-            slopes = nce_gradient(self.weights, contexts.take(batch, axis=0), targets[batch], noise[start : start + step])
+            examples = contexts.take(batch, axis=0), targets[batch]
+            slopes = nce_gradient(self.weights, *examples, noise[start : start + step])
             for part, slope, squares in zip(self.weights, slopes, self._squares):
                 squares += np.einsum("ij,ij->i", slope, slope)[:, None] / slope.shape[1]
                 part -= slope * (LEARNING_RATE / np.sqrt(squares))

@@ -85,7 +85,8 @@ def _draw(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 
 def _targets(sources: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Add `target` by raising the words per unit of weight until the budget is spent or all sources are full."""
-    weighed = weights.where(F.col("weight") > 0).groupBy(_source_key().alias("origin")).agg(F.max("weight").alias("weight"))
+    weighed = weights.where(F.col("weight") > 0).groupBy(_source_key().alias("origin"))
+    weighed = weighed.agg(F.max("weight").alias("weight"))
     sources = materialized(sources.join(weighed, "origin", "left"))
     weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
     limit = F.col("source_size") * float(mix.max_epochs)
@@ -102,7 +103,8 @@ def _targets(sources: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 def _lined_up(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Save `rows` with a `place` that rises along `order`, cut into rising `stretch`es of about equal size."""
     ordered = rows.orderBy(*order)
-    return materialized(ordered.withColumns({"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    numbers = {"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return materialized(ordered.withColumns(numbers))
 
 
 def _source_key() -> Column:

@@ -42,7 +42,12 @@ class Rule:
 
 # Assigned credentials, cloud access key ids, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, 2),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        min_chars=6,
+        group=2,
+    ),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
@@ -122,7 +127,8 @@ def _scan(blobs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     so_far = Window.partitionBy("blob", "rule_version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
     finding = F.struct("rule_version", (F.col("end") - F.col("length")).alias("start"), "end")
-    return placed.groupBy("blob", "rule_versions").agg(F.collect_list(F.when(F.col("passes"), finding)).alias("findings"))
+    findings = F.collect_list(F.when(F.col("passes"), finding))
+    return placed.groupBy("blob", "rule_versions").agg(findings.alias("findings"))
 
 
 def _matches(rule: Rule) -> Column:

@@ -87,7 +87,8 @@ def test_each_kind_of_damage_is_located_and_laid_to_its_replica(spark, tmp_path)
 
 
 def test_only_the_branch_above_the_damage_differs_and_a_tie_goes_to_the_first_replica(spark, tmp_path):
-    trees = build_trees(manifest_of(spark, tmp_path, a={"x": RECORDS}, b={"x": flipped(150)}), range_bytes=512, fan_out=4)
+    manifest = manifest_of(spark, tmp_path, a={"x": RECORDS}, b={"x": flipped(150)})
+    trees = build_trees(manifest, range_bytes=512, fan_out=4)
     assert [level.count() for level in differing_nodes(trees, ["a", "b"])] == [1] * 5
     assert verdicts(trees, ["b", "a"]) == [("x", "a", "altered", OFFSETS[150], 1), ("x", "b", "intact", None, None)]
 

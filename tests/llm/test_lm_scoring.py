@@ -41,7 +41,8 @@ def random_weights(random) -> Weights:
 def test_the_gradient_is_that_of_the_noise_contrastive_loss():
     random = np.random.default_rng(1)
     weights = random_weights(random)
-    contexts, targets, noise = random.integers(7, size=(6, 2)), random.integers(5, size=6), random.integers(5, size=(2, 4))
+    contexts, targets = random.integers(7, size=(6, 2)), random.integers(5, size=6)
+    noise = random.integers(5, size=(2, 4))
 
     def loss(flat):
         changed = weights.filled(flat)

@@ -20,10 +20,10 @@ def weights_of(spark, **weights: float):
 
 
 def test_weights_repeat_over_the_sources_in_code_point_order_with_null_last(spark):
-    docs = documents(spark, [(0, "", None, source) for source in [None, "😀", "￿", "b", "B", "", "b"]])
+    docs = documents(spark, [(0, "", None, source) for source in [None, "😀", "\uffff", "b", "B", "", "b"]])
     with unless_set(spark, MANY_STRETCHES):
         weights = dict(cyclic_weights(docs, (5, 2, 1)).collect())
-    assert weights == {"": 5, "B": 2, "b": 1, "￿": 5, "😀": 2, None: 1}
+    assert weights == {"": 5, "B": 2, "b": 1, "\uffff": 5, "😀": 2, None: 1}
 
 
 def test_what_a_source_cannot_supply_is_shared_out_again_and_again(spark):
@@ -50,7 +50,8 @@ def test_each_source_comes_within_one_document_of_its_target_however_it_is_parti
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a\xa0b\x0bc"), (1, None), (2, " \t"), (3, "a b"), (3, "a b"), (4, "w " * 300_000), (5, "", None, "x")]
+    rows = [(None, "a\xa0b\x0bc"), (1, None), (2, " \t"), (3, "a b"), (3, "a b")]
+    rows += [(4, "w " * 300_000), (5, "", None, "x")]
     docs = with_clashes(documents(spark, rows))
     plan = plan_mix(docs, cyclic_weights(docs, [1]))
     sizes = [(None, 2, 1), (1, 0, 0), (2, 0, 0), (3, 2, 1), (3, 2, 1), (4, 300_000, 1), (5, 0, 0)]

@@ -9,7 +9,8 @@ from logweir.session import unless_set
 def test_a_hot_key_is_joined_in_many_tasks_without_adaptive_help(spark):
     rows = spark.range(8_000).withColumn("k", F.greatest(F.col("id") - 7_990, F.lit(0)))
     table = spark.range(5).select(F.col("id").alias("k"), F.lit("known").alias("value"))
-    with unless_set(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with unless_set(spark, plain):
         joined = salted_join(rows, table, "k", ["id"], "left")
         tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("value")).collect()
     assert (sum(task[1] for task in tasks), sum(task[2] for task in tasks)) == (8_000, 7_995)
