@@ -6,7 +6,6 @@ blended presence spectrum of Ionescu, Popescu and Cahill (2014). A few hundred l
 """
 
 import math
-import string
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,8 +23,8 @@ UNDETERMINED = "und"
 # N-grams are hashed to this many bits, which bounds a model at 128 KB per landmark.
 SLOT_BITS = 20
 MULTIPLIER = np.uint32(0x9E3779B1)
-# Maps every ASCII byte that is not a lower-case letter to a space.
-LETTERS_ONLY = bytes(code if code > 127 or chr(code) in string.ascii_lowercase else 32 for code in range(256))
+NOT_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
+LETTERS_ONLY = bytes.maketrans(NOT_LETTERS, b" " * len(NOT_LETTERS))
 TEXTS_PER_SHARD = 512
 
 
@@ -63,6 +62,13 @@ class StringKernel(NamedTuple):
         projected = self.matrix([spectrum(text, self.max_order) for text in texts]) @ basis
         return projected / np.linalg.norm(projected, axis=1, keepdims=True)
 
+    def familiarity(self, texts: list[bytes]) -> np.ndarray:
+        """The share of each text's letters that occur in some landmark. It is near 0 for a foreign script."""
+        is_known = np.zeros(1 << SLOT_BITS, bool)
+        is_known[self.slots] = True
+        letters = (_code_points(_lower(text).translate(None, NOT_LETTERS)) for text in texts)
+        return np.array([is_known.take(_slots(codes * MULTIPLIER)).sum() / max(len(codes), 1) for codes in letters])
+
 
 class LanguageModel(NamedTuple):
     """A fitted classifier. `basis` turns kernel rows into features, and `weights` those into each language's output."""
@@ -85,12 +91,11 @@ class Training:
 
 def spectrum(text: bytes, max_order: int) -> np.ndarray:
     """The slots of all n-grams of a text, without regard to case, ASCII digits and ASCII punctuation."""
-    words = text.decode(errors="replace").lower().encode().translate(LETTERS_ONLY).split()
-    codes = np.frombuffer(b" ".join([b"", *words, b""]).decode().encode("utf-32-le"), np.uint32)
+    codes = _code_points(b" ".join([b"", *_lower(text).translate(LETTERS_ONLY).split(), b""]))
     grams = [codes * MULTIPLIER]
     for order in range(1, max_order):
         grams.append((grams[-1][:-1] ^ codes[order:]) * MULTIPLIER)
-    return sorted_distinct(np.concatenate(grams) >> (32 - SLOT_BITS))
+    return sorted_distinct(_slots(np.concatenate(grams)))
 
 
 def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel | None:
@@ -126,8 +131,9 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
 def predict_language(text: Column, model: LanguageModel | None) -> Column:
     """A struct of `lang_pred` and `score` for a whole text, however long.
 
-    The score is the winner's share of the positive outputs; ties go to the language that sorts first.
-    Without a model, and for a text that is null or has no letter, the result is 'und' with score 0.
+    The score is the winner's share of the positive outputs, times the share of the text's letters that the
+    model has seen. Ties go to the language that sorts first. Without a model, and for a text that is null
+    or has no letter, the result is 'und' with score 0.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:
@@ -139,13 +145,14 @@ def predict_language(text: Column, model: LanguageModel | None) -> Column:
             outputs = model.kernel.features(texts, model.basis) @ model.weights
             support = outputs.clip(min=1e-12)
             best = pa.array(model.languages).take(outputs.argmax(axis=1))
-            yield pa.StructArray.from_arrays([best, support.max(axis=1) / support.sum(axis=1)], ["lang_pred", "score"])
+            score = support.max(axis=1) / support.sum(axis=1) * model.kernel.familiarity(texts)
+            yield pa.StructArray.from_arrays([best, score], ["lang_pred", "score"])
 
     return F.when(_has_letter(text), classify(text)).otherwise(undetermined)
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel | None, min_score: float = 0.5, languages: Collection[str] | None = None
+    docs: DataFrame, model: LanguageModel | None, min_score: float = 1 / 3, languages: Collection[str] | None = None
 ) -> DataFrame:
     """The rows whose `text` is identified with at least `min_score`, as one of `languages` if those are given.
 
@@ -160,12 +167,24 @@ def keep_identified(
     return docs.where(F.exists(F.array(found), lambda p: (p["score"] >= min_score) & p["lang_pred"].isin(wanted)))
 
 
+def _lower(text: bytes) -> bytes:
+    return text.decode(errors="replace").lower().encode()
+
+
+def _code_points(text: bytes) -> np.ndarray:
+    return np.frombuffer(text.decode().encode("utf-32-le"), np.uint32)
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> (32 - SLOT_BITS)
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
 def _sample(labelled: DataFrame, training: Training) -> tuple[DataFrame, dict[str, int]]:
-    """`lang, text, place`, with places counted from 1 in each language, and the most rows that each can have."""
+    """`lang, text, place`, with places counted from 1 in each language, and the number of rows of each."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter(F.col("text")))
     counts = dict(usable.groupBy("lang").count().limit(training.landmarks + 1).collect())
     if len(counts) > training.landmarks:

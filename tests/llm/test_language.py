@@ -67,7 +67,7 @@ def test_the_model_does_not_depend_on_partitioning(spark, model, labelled):
 
 def test_the_filter_keeps_identified_rows_with_their_columns(spark, model):
     rows = [(1, "kalo mitu"), (1, "kalo mitu"), (None, "schung eirüb"), (3, None), (4, "7")]
-    docs = with_clashes(documents(spark, rows))
+    docs = with_clashes(documents(spark, [*rows, (5, "ελληνικά γράμματα, ka")]))
     assert keep_identified(docs, model).count() == 3 and keeps_clashes(keep_identified(docs, model))
     assert [row.doc_id for row in keep_identified(docs, model, languages=["bb"]).collect()] == [None]
     assert keep_identified(docs, model, min_score=1.1).count() == 0
