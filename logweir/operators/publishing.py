@@ -4,7 +4,7 @@ import logging
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.text import strip_line
@@ -34,11 +34,9 @@ class Throughput:
 
 def publish_lines(lines: DataFrame, topic: Topic) -> Throughput:
     """Publish each non-blank line, stripped but otherwise untouched, as one UTF-8 message."""
-    sent = Observation()
     payloads = normalize_lines(lines).select(F.col("line").cast("binary").alias("payload"))
     started = time.monotonic()
-    topic.publish(payloads.observe(sent, F.count("*").alias("lines")))
-    throughput = Throughput(sent.get["lines"], time.monotonic() - started)
+    throughput = Throughput(topic.publish(payloads), time.monotonic() - started)
     log.info("published %s", throughput)
     return throughput
 

@@ -8,7 +8,6 @@ from logweir.operators import alerts, reconciliation, topic_health, validation
 from logweir.operators.parsing import clean_messages
 from logweir.sources import csv_exports
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
-from logweir.sources.scratch import temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -19,10 +18,7 @@ def data_loss_check(spark: SparkSession, data_dir: str, *, csv_path: str | None
     The files are those at `csv_path`, or else the archived exports restored to CSV.
     """
     stored = stored_requests(spark, data_dir)
-    csv_path = csv_path or csv_exports.restore_exports(
-        read_table(spark, data_dir, "source_csv_lines"), f"{temporary_folder(spark, 'exports')}/files"
-    )
-    return reconciliation.reconcile_totals(csv_exports.read_exports(spark, csv_path), stored)
+    return reconciliation.reconcile_totals(csv_exports.exports_of(spark, data_dir, csv_path), stored)
 
 
 def reconcile_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:

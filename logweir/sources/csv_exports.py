@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from logweir.functions.evaluation import computed_once
 from logweir.schemas import SOURCE_RECORD, TEXT, schema
 from logweir.session import job_settings
+from logweir.sources.datasets import read_table
+from logweir.sources.scratch import temporary_folder
 from logweir.sources.storage import Storage
 
 _RECORD = schema(SOURCE_RECORD, malformed=TEXT)
@@ -18,10 +20,14 @@ _HEADER_LINE_NO = 1
 
 
 def read_exports(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """One record per non-blank line of the CSV files at a path or glob, however malformed."""
+    """One record per line of the CSV files at a path or glob, however malformed, unless it is spaces and tabs."""
     Storage(spark).require(path, "source CSV files")
     with job_settings(spark):
-        return spark.read.schema(_RECORD).options(**_DIALECT).csv(path, header=header, recursiveFileLookup=True)
+        records = spark.read.schema(_RECORD).options(**_DIALECT).csv(path, header=header, recursiveFileLookup=True)
+        lines = spark.read.text(path, recursiveFileLookup=True).toDF("malformed")
+    # The CSV reader also skips lines of control characters, such as the NULs that a crash leaves.
+    skipped = lines.where((F.col("malformed") < "!") & F.col("malformed").rlike(r"^[ \t]*+[\x00-\x20]++\z"))
+    return records.unionByName(skipped, allowMissingColumns=True)
 
 
 def record_lines(archive: DataFrame) -> DataFrame:
@@ -44,3 +50,11 @@ def restore_exports(archive: DataFrame, folder: str) -> str:
     lines = archive.where(F.col("line_no") != _HEADER_LINE_NO).select(F.concat_ws("\n", header, "line"))
     lines.write.option("maxRecordsPerFile", 0).text(folder)
     return folder
+
+
+def exports_of(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> DataFrame:
+    """The records of the files at `csv_path`, or else of a data folder's archived exports restored to CSV."""
+    if not csv_path:
+        archive = read_table(spark, data_dir, "source_csv_lines")
+        csv_path = restore_exports(archive, f"{temporary_folder(spark, 'exports')}/files")
+    return read_exports(spark, csv_path)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.text import decode_utf8
@@ -52,7 +52,7 @@ def restore_log_files(archive: DataFrame, folder: str, lines_per_part: int = LIN
     (
         archive.repartition("file_name", F.floor(F.col("line_no") / lines_per_part))
         .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
+        .select("file_name", _written_line())
         .write.partitionBy("file_name")
         .text(folder)
     )
@@ -61,5 +61,11 @@ def restore_log_files(archive: DataFrame, folder: str, lines_per_part: int = LIN
 
 def dump_lines(archive: DataFrame, folder: str) -> LogFiles:
     """Write archived lines to text files without a shuffle, for readers to whom the file of a line is of no use."""
-    archive.select("line").write.text(folder)
+    archive.select(_written_line()).write.text(folder)
     return LogFiles(folder)
+
+
+def _written_line() -> Column:
+    """`line`, after a blank one if it starts with a byte order mark, which readers drop at the start of a file."""
+    line = F.col("line")
+    return F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line).alias("line")

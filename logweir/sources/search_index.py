@@ -1,15 +1,20 @@
 """Indexes of a search cluster, as an alternative store for requests and alerts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.frames import conformed
 from logweir.schemas import document_key
+from logweir.sources.connectors import require_connector
+from logweir.sources.versioned import Delivery
 
 CONNECTOR = "org.elasticsearch.spark.sql"
+PACKAGE = "org.elasticsearch:elasticsearch-spark-<your Spark line>_2.13:<your cluster's version>"
+ID_FIELD = "document_id"
 
 # The index type of each field of requests and alerts. Only the user agent is searched by words.
 FIELD_TYPES = {
@@ -29,19 +34,32 @@ FIELD_TYPES = {
 
 
 def index_mapping(columns: StructType) -> dict:
-    """The request body that creates an index for requests or alerts."""
-    return {"mappings": {"properties": {key: {"type": FIELD_TYPES[key]} for key in map(document_key, columns.names)}}}
+    """The request body that creates an index for requests or alerts.
+
+    A client may be a host name or junk. Its document is then stored all the same, but not found by address.
+    """
+    fields = {key: {"type": FIELD_TYPES[key]} for key in map(document_key, columns.names)}
+    fields["ip_address"]["ignore_malformed"] = True
+    return {"mappings": {"properties": fields}}
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """An Elasticsearch index. Needs its Spark connector on the class path, and writes at least once."""
+    """An Elasticsearch index. Needs its Spark connector on the class path.
+
+    A document's id is made of the row's `id_columns`, so a retry replaces it and does not add a second.
+    """
 
     spark: SparkSession
     nodes: str
     port: int
     name: str
     columns: StructType
+    id_columns: Sequence[str]
+
+    def require_connector(self) -> None:
+        """Raise ValueError, saying what to install, if the connector is missing."""
+        require_connector(self.spark, CONNECTOR, PACKAGE)
 
     def options(self) -> dict[str, str]:
         """Connector options. Only the given nodes are contacted, as behind a load balancer."""
@@ -50,10 +68,13 @@ class SearchIndex:
             "es.port": str(self.port),
             "es.nodes.wan.only": "true",
             "es.resource": self.name,
+            "es.mapping.id": ID_FIELD,
+            "es.mapping.exclude": ID_FIELD,
         }
 
     def read(self) -> DataFrame:
         """All documents, under the column names of the tables."""
+        self.require_connector()
         documents = self.spark.read.format(CONNECTOR).options(**self.options()).load()
         renamed = documents.withColumnsRenamed({document_key(name): name for name in self.columns.names})
         return conformed(renamed, self.columns)
@@ -62,9 +83,11 @@ class SearchIndex:
         """Index a batch."""
         self._documents(rows).write.format(CONNECTOR).options(**self.options()).mode("append").save()
 
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        """A writer that indexes a stream."""
-        return self._documents(rows).writeStream.format(CONNECTOR).options(**self.options()).outputMode("append")
+    def take_batch(self, rows: DataFrame, delivery: Delivery) -> None:
+        """Index a batch of a stream. The ids make a repeated delivery harmless."""
+        self.append(rows)
 
     def _documents(self, rows: DataFrame) -> DataFrame:
-        return conformed(rows, self.columns).toDF(*map(document_key, self.columns.names))
+        identity = F.sha2(F.to_json(F.struct(*self.id_columns), {"timeZone": "UTC"}), 256).alias(ID_FIELD)
+        fields = [F.col(field.name).cast(field.dataType).alias(document_key(field.name)) for field in self.columns]
+        return rows.select(*fields, identity)

@@ -1,14 +1,19 @@
 """The message topic: a Kafka topic, or a folder that stands in where there is no broker.
 
-Both are read as `partition_id, msg_offset, broker_time, payload`, from the earliest message.
+Both are read as `partition_id, msg_offset, broker_time, payload`, from the earliest message. What `end`
+returns can be saved as JSON and passed as `start`, to read only what came after.
 """
 
-from dataclasses import dataclass
+import time
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.schemas import MESSAGE
+from logweir.sources.connectors import require_connector
+from logweir.sources.scratch import cached
 from logweir.sources.storage import Storage
 
 # Producer settings: gzip batches of 64 KiB that wait 25 ms to fill, and fail after 10 s without delivery.
@@ -28,15 +33,20 @@ class KafkaTopic:
     servers: str
     name: str
     max_messages_per_batch: int | None = None
-    starting_offsets: str = "earliest"
+    start: int | None = None
+
+    def end(self, spark: SparkSession) -> int:
+        """The present, in milliseconds, by which the broker finds the later messages without a scan."""
+        return time.time_ns() // 1_000_000
 
     def reader_options(self, parallelism: int) -> dict[str, str]:
         """Connector options for reading. A topic of few partitions is still split over all cores."""
+        later_only = {"startingTimestamp": str(self.start), "startingOffsetsByTimestampStrategy": "latest"}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
-            "startingOffsets": self.starting_offsets,
             "minPartitions": str(parallelism),
+            **({"startingOffsets": "earliest"} if self.start is None else later_only),
         }
 
     def writer_options(self) -> dict[str, str]:
@@ -45,20 +55,29 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
+        _require_kafka(spark)
         options = self.reader_options(spark.sparkContext.defaultParallelism)
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages, present and future."""
+        _require_kafka(spark)
         options = self.reader_options(spark.sparkContext.defaultParallelism)
         if self.max_messages_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def publish(self, payloads: DataFrame) -> None:
-        """Send each `payload` as a keyless message. A delivery error fails the job."""
-        records = payloads.select(F.col("payload").alias("value"))
+    def publish(self, payloads: DataFrame) -> int:
+        """Send each `payload` as a keyless message, and return their number. A delivery error fails the job."""
+        _require_kafka(payloads.sparkSession)
+        sent = Observation()
+        records = payloads.select(F.col("payload").alias("value")).observe(sent, F.count("*").alias("messages"))
         records.write.format("kafka").options(**self.writer_options()).save()
+        return sent.get["messages"]
+
+
+def _require_kafka(spark: SparkSession) -> None:
+    require_connector(spark, "kafka", f"org.apache.spark:spark-sql-kafka-0-10_2.13:{spark.version}")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -77,40 +96,55 @@ class FolderTopic:
 
     path: str
     partitions: int = 3
+    start: Sequence[tuple[int, int]] | None = None
+
+    def end(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """Each partition that has messages, with the offset that follows its last."""
+        if not Storage(spark).names(self.path):
+            return []
+        partitions = replace(self, start=None).read(spark).groupBy("partition_id")
+        return sorted(map(tuple, partitions.agg(F.max("msg_offset") + 1).collect()))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the topic holds now."""
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+        return self._from_start(spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages, present and future. Whatever has arrived is taken in as one batch."""
         # The file source accepts a single file only when it is named by a glob.
         parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return spark.readStream.schema(MESSAGE).parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True)
-
-    def publish(self, payloads: DataFrame) -> None:
-        """Append each `payload` as a message, dealing them out to the partitions in turn.
-
-        Offsets are unique and rise from one call to the next. They jump between tasks, which spares
-        a pass to count the input.
-        """
-        number = F.col("number")
-        messages = payloads.withColumn("number", F.monotonically_increasing_id()).select(
-            F.pmod(number, F.lit(self.partitions)).alias("partition_id"),
-            (F.expr(f"number div {self.partitions}") + self._next_offset(payloads.sparkSession)).alias("msg_offset"),
-            F.current_timestamp().alias("broker_time"),
-            "payload",
-        )
-        self.restore(messages)
+        reader = spark.readStream.schema(MESSAGE)
+        return self._from_start(reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True))
+
+    def publish(self, payloads: DataFrame) -> int:
+        """Deal each `payload` out to the partitions in turn, with no gaps in offsets, and return their number."""
+        ends = self.end(payloads.sparkSession)
+        published = max(((offset - 1) * self.partitions + partition + 1 for partition, offset in ends), default=0)
+        # The low 33 bits of this id number the rows of a task.
+        place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("place")
+        with cached(payloads.select("payload", F.spark_partition_id().alias("task"), place)) as held:
+            before = F.sum("count").over(Window.orderBy("task")) - F.col("count")
+            # One row per task, which is less than the application itself keeps about each.
+            firsts = F.broadcast(held.groupBy("task").count().select("task", (published + before).alias("first")))
+            numbered = held.join(firsts, "task").withColumn("number", F.col("first") + F.col("place"))
+            positions = {
+                "partition_id": F.col("number") % self.partitions,
+                "msg_offset": F.expr(f"number div {self.partitions}"),
+                "broker_time": F.current_timestamp(),
+            }
+            self.restore(numbered.withColumns(positions))
+            return held.count()
 
     def restore(self, messages: DataFrame) -> None:
         """Append captured messages with their own partitions, offsets and times."""
         messages.select(*MESSAGE.names).write.parquet(self.path, mode="append", compression="snappy")
 
-    def _next_offset(self, spark: SparkSession) -> int:
-        if not Storage(spark).names(self.path):
-            return 0
-        return self.read(spark).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+    def _from_start(self, messages: DataFrame) -> DataFrame:
+        if not self.start:
+            return messages
+        partitions, offsets = (F.lit(list(values)).cast("array<long>") for values in zip(*self.start))
+        first = F.map_from_arrays(partitions, offsets)[F.col("partition_id")]
+        return messages.where(first.isNull() | (F.col("msg_offset") >= first))
 
 
 Topic = KafkaTopic | FolderTopic

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.operators.documents import to_documents, validate_documents
 from logweir.operators.publishing import publish_lines
+from logweir.operators.topic_health import offset_audit
 from logweir.plans import ingest, quality
 from logweir.schemas import ALERT, MESSAGE, REQUEST
 from logweir.sources import csv_exports, search_index
@@ -18,7 +19,7 @@ from logweir.sources.datasets import read_table, stored_requests
 from logweir.sources.log_files import LogFiles, restore_log_files
 from logweir.sources.search_index import SearchIndex, index_mapping
 from logweir.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
-from tests.builders import at, lines_frame, log_line, request, requests_frame
+from tests.builders import at, lines_frame, log_line, numbered, request, requests_frame, write_tables
 from tests.compare import column, records, rows
 
 
@@ -65,12 +66,30 @@ def test_a_delivery_error_fails_the_publisher(spark, tmp_path):
         publish_lines(lines_frame(spark, ["one"]), FolderTopic(str(tmp_path / "file/topic")))
 
 
-def test_offsets_are_unique_and_rise_from_one_publication_to_the_next(spark, tmp_path):
+def test_offsets_have_no_gaps_and_rise_from_one_publication_to_the_next(spark, tmp_path):
     topic = FolderTopic(str(tmp_path))
     for text in ("earlier", "later"):
         assert publish_lines(lines_frame(spark, [text] * 10).repartition(2), topic).lines == 10
     messages = rows(topic.read(spark).select("msg_offset", "partition_id", "payload").distinct())
     assert [payload for *_, payload in messages] == [b"earlier"] * 10 + [b"later"] * 10
+    audited = offset_audit(topic.read(spark)).select("partition_id", "received", "redelivered", "missing")
+    assert rows(audited) == [(0, 7, 0, 0), (1, 7, 0, 0), (2, 6, 0, 0)]
+
+
+def test_a_byte_order_mark_is_published_wherever_its_line_lies(spark, tmp_path):
+    line = "\ufeff" + log_line()
+    archive = numbered([{"file_name": name, "line_no": 1, "line": line} for name in "ab"], "line_id")
+    messages = ingest.publish_log_files(spark, write_tables(tmp_path, access_lines=archive))
+    assert column(messages, "message") == [line] * 2
+
+
+def test_lines_of_control_characters_are_source_records_in_total_and_by_hour(spark, tmp_path):
+    lines = ["ip,time,method,target,status", "192.0.2.1,2024-03-05T00:00:00Z,GET,/,200"]
+    lines += ["\x0c", " \x1a", "\0\0\0", "", " \t", "\0x"]
+    archive = numbered(numbered([{"file_name": "a", "line": line} for line in lines], "line_no"), "line_id")
+    data_dir = write_tables(tmp_path, source_csv_lines=archive)
+    assert column(quality.data_loss_check(spark, data_dir), "source_rows") == [5]
+    assert column(quality.reconcile_by_hour(spark, data_dir), "source_rows") == [1, 4]
 
 
 def test_a_backfill_accounts_for_every_line_and_loads_each_file_once(spark, empty_dir, tmp_path):
@@ -129,12 +148,17 @@ def test_kafka_is_read_from_its_start_and_written_compressed(spark):
     assert rows(messages.drop("broker_time")) == [(2, 7, b"a")]
 
 
-def test_an_index_gets_the_fields_of_its_mapping(spark, tmp_path, monkeypatch):
+def test_an_index_gets_the_fields_of_its_mapping_and_the_same_id_on_a_retry(spark, tmp_path, monkeypatch):
+    index = SearchIndex(spark, "search.test", 9200, "weblogs", REQUEST, id_columns=["record_id"])
+    id_field = index.options()["es.mapping.id"]
     # Parquet stands in for the connector, which needs a running search cluster.
     monkeypatch.setattr(search_index, "CONNECTOR", "parquet")
     monkeypatch.setattr(SearchIndex, "options", lambda index: {"path": str(tmp_path)})
-    index, requests = SearchIndex(spark, "search.test", 9200, "weblogs", REQUEST), requests_frame(spark, [request()])
+    requests = requests_frame(spark, [request(), request()])
     index.append(requests)
-    assert spark.read.parquet(str(tmp_path)).columns == list(index_mapping(REQUEST)["mappings"]["properties"])
     assert records(index.read()) == records(requests.drop("record_id"))
-    assert index_mapping(ALERT)["mappings"]["properties"]["ip_address"] == {"type": "ip"}
+    index.append(requests)
+    documents = spark.read.parquet(str(tmp_path))
+    assert documents.columns == [*index_mapping(REQUEST)["mappings"]["properties"], id_field]
+    assert column(documents.groupBy(id_field).count(), "count") == [2, 2]
+    assert index_mapping(ALERT)["mappings"]["properties"]["ip_address"] == {"type": "ip", "ignore_malformed": True}
