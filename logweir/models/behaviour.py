@@ -75,5 +75,7 @@ def behaviour_clusters(
             best, least_unexplained = model, unexplained
         if least_unexplained <= max_unexplained:
             break
+    else:
+        log.warning("all %d attempts left over %.0f%% of the variance unexplained", attempts, 100 * max_unexplained)
     log.info("%d clusters leave %.1f%% of the variance unexplained", clusters, 100 * least_unexplained)
     return best.transform(points).select("ip_address", "requests", "cluster")

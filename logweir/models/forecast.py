@@ -7,13 +7,26 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAY, HOUR, MICROS, TimeRange, epoch_micros, hour_of_day, instant, utc_date
-from logweir.operators.filters import in_time_range
+from logweir.frames import single_row
+from logweir.functions.times import (
+    DAY,
+    HOUR,
+    MICROS,
+    TimeRange,
+    bucket_start,
+    epoch_micros,
+    hour_of_day,
+    instant,
+    plus_seconds,
+    utc_date,
+)
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
-from logweir.operators.histograms import time_histogram
+from logweir.operators.histograms import bucket_starts
+from logweir.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
+YARDSTICK_DAYS = 12
 # How many hours of history a kind of day needs before its own level counts as much as the common one.
 _LEVEL_PRIOR_HOURS = 12
 
@@ -26,31 +39,54 @@ class ForecastErrors:
     yardstick: float
 
 
-def ordinary_load(requests: DataFrame, period: TimeRange, rule: FloodRule = STANDARD_RULE) -> DataFrame:
-    """`hour_start, load` for each hour of `period`: its requests outside flooded address windows."""
-    calm = window_counts(in_time_range(requests, "request_time", period), rule).where(~rule.is_exceeded("requests"))
-    hours = time_histogram(calm, "window_start", {"load": F.col("requests")}, period, HOUR)
-    return hours.withColumnRenamed("bucket", "hour_start")
+def ordinary_load(requests: DataFrame, coming: TimeRange, rule: FloodRule = STANDARD_RULE) -> DataFrame:
+    """`hour_start, load`: requests outside flooded address windows, in each hour of `coming` and before it.
+
+    All earlier dates that have any request are there, with their quiet hours as 0.
+    """
+    known = requests.where(F.col("request_time") <= instant(coming.end))
+    calm = F.when(rule.is_exceeded("requests"), 0).otherwise(F.col("requests"))
+    hours = window_counts(known, rule).groupBy(bucket_start("window_start", HOUR).alias("hour_start"))
+    hours = checkpointed(hours.agg(F.sum(calm).alias("load")))
+    past = hours.where(F.col("hour_start") < instant(coming.start))
+    dates = past.select(bucket_start("hour_start", DAY).alias("first"))
+    periods = dates.distinct().withColumn("hours", F.lit(24)).union(
+        single_row(requests.sparkSession, first=instant(coming.start), hours=len(bucket_starts(coming, HOUR)))
+    )
+    steps = periods.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("hours") - 1)))
+    zeros = steps.select(plus_seconds("first", F.col("step") * HOUR), F.lit(0))
+    filled = hours.union(zeros).groupBy("hour_start").agg(F.sum("load").alias("load"))
+    return filled.where(F.col("hour_start") <= instant(coming.end))
 
 
-def forecast_load(requests: DataFrame, start: datetime | str, hours: int = 48, history_days: int = 12) -> DataFrame:
-    """`hour_start, actual, forecast, yardstick` for the `hours` from `start`, learned from earlier rows only.
+def forecast_load(requests: DataFrame, start: datetime | str, hours: int = 48, half_life_days: float = 28) -> DataFrame:
+    """`hour_start, actual, forecast, yardstick` for the `hours` from `start`, learned from all earlier rows.
 
-    The profile of an hour of day is the mean of its history without the lowest and the highest value,
-    so one outage or one wave of scanning does not move it. The fit sees one row per hour, however large
-    the table is.
+    The profile of an hour of day is the mean of its whole history, in which a day counts half as much for
+    every `half_life_days` of age. From three days on, the lowest and the highest value are left out, so
+    one outage or one wave of scanning does not move it. The fit sees one row per hour, however large the
+    table is. The yardstick is the plain mean of the last `YARDSTICK_DAYS`.
     """
     origin = epoch_micros(start)
-    if origin % (HOUR * MICROS) or hours < 1 or history_days < 3:
-        raise ValueError("a forecast starts on the hour, covers an hour or more and needs three days of history")
-    period = TimeRange(origin - history_days * DAY * MICROS, origin + hours * HOUR * MICROS - 1)
+    if origin % (HOUR * MICROS) or hours < 1 or half_life_days <= 0:
+        raise ValueError("a forecast starts on the hour, covers an hour or more and needs a positive half-life")
     is_past = F.col("hour_start") < instant(origin)
     past_load = F.when(is_past, F.col("load"))
+    age_days = (origin - F.unix_micros("hour_start")) / (DAY * MICROS)
     same_hour = Window.partitionBy(hour_of_day("hour_start"))
-    total, lowest, highest = (figure(past_load).over(same_hour) for figure in (F.sum, F.min, F.max))
-    profiled = ordinary_load(requests, period).withColumns(
-        {"profile": (total - lowest - highest) / (history_days - 2), "yardstick": total / history_days}
+    ranked = ordinary_load(requests, TimeRange(origin, origin + hours * HOUR * MICROS - 1)).withColumns(
+        {
+            "days": F.count(past_load).over(same_hour),
+            "rank": F.row_number().over(same_hour.orderBy(past_load.asc_nulls_last(), "hour_start")),
+        }
     )
+    is_typical = is_past & ((F.col("days") < 3) | F.col("rank").between(2, F.col("days") - 1))
+    weight = F.when(is_typical, F.pow(0.5, age_days / half_life_days))
+    # Adding in the order of time keeps the last digits the same in every run.
+    history = same_hour.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    profile = F.try_divide(F.sum(weight * F.col("load")).over(history), F.sum(weight).over(history))
+    yardstick = F.sum(F.when(age_days <= YARDSTICK_DAYS, past_load)).over(same_hour) / YARDSTICK_DAYS
+    profiled = ranked.withColumns({"profile": profile, "yardstick": yardstick}).fillna(0, ["profile", "yardstick"])
 
     same_kind = Window.partitionBy(F.weekday(utc_date("hour_start")) >= 5)
     ratio = F.try_divide(past_load, F.col("profile"))

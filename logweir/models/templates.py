@@ -1,7 +1,8 @@
 """Path templates such as '/img/{id}/main.jpg' and '/guide/{slug}', learned from the endpoints.
 
 Numbers, UUIDs and hashes are known by their shape. Slugs look like fixed words, and are known by their
-company: where many different names follow the same prefix, that place in the path is a variable.
+company: where many different names follow the same prefix, that place in the path is a variable. Names that
+were never served, such as a scanner's probes, can merge with each other but never absorb a real route.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,8 +23,13 @@ _SHAPES = {
 _NOT_A_SEPARATOR = r"[^/._;=,-]"
 _EXTENSION = r"(?<=.)\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
+# A name is established if it was served this often, and for this share of the requests served in its place.
+_ESTABLISHED_REQUESTS = 20
+_ESTABLISHED_SHARE = 0.01
+# Where the other names draw this share together, the established ones are just the most popular slugs.
+_LONG_TAIL_SHARE = 0.25
 # A site has many fixed top-level pages, so the first segment needs this many times the usual evidence,
-# and a name that draws this share of the requests stays what it is.
+# and a name that draws this share of the served requests always stays what it is.
 _TOP_LEVEL_FACTOR = 10
 _TOP_LEVEL_SHARE = 0.001
 
@@ -49,9 +55,10 @@ def endpoint_templates(requests: DataFrame, min_variants: int = 8) -> DataFrame:
         having(requests, "endpoint")
         .groupBy("endpoint")
         .agg(request_count(), error_count(), byte_count())
+        .withColumn("served", F.col("requests") - F.col("errors"))
         .withColumn("shape", mask_shapes(F.col("endpoint")))
     ).withColumn("path", F.unhex(F.sha2("shape", 256)))
-    segments = _segments(endpoints.groupBy("path", "shape").agg(*sums("requests")))
+    segments = _segments(endpoints.groupBy("path", "shape").agg(*sums("served")))
     while True:
         segments = checkpointed(_with_places(segments))
         variable = checkpointed(_variable_names(segments, min_variants))
@@ -77,7 +84,7 @@ def _segments(shapes: DataFrame) -> DataFrame:
     return (
         shapes.withColumn("parts", F.split("shape", "/"))
         .withColumn("depth", F.size(parts))
-        .select("path", "requests", "depth", F.posexplode(parts).alias("position", "segment"))
+        .select("path", "served", "depth", F.posexplode(parts).alias("position", "segment"))
         .withColumn("name", F.regexp_replace("segment", _EXTENSION, ""))
         .withColumn("extension", F.regexp_extract("segment", _EXTENSION, 0))
         .drop("segment")
@@ -94,13 +101,18 @@ def _with_places(segments: DataFrame) -> DataFrame:
 def _variable_names(segments: DataFrame, min_variants: int) -> DataFrame:
     """`place, name` of the literal names that have enough siblings to be values of a variable."""
     literal = ~F.col("name").isin("", SLUG, *_SHAPES)
-    names = segments.where(literal).groupBy("place", "position", "name").agg(*sums("requests"))
-    top_level = F.col("position") <= 1
-    crowded = (
-        names.groupBy("place", "position")
-        .agg(F.count("*").alias("variants"), F.sum("requests").alias("place_requests"))
-        .where(F.col("variants") >= F.when(top_level, _TOP_LEVEL_FACTOR).otherwise(1) * min_variants)
-        .drop("position")
+    names = checkpointed(segments.where(literal).groupBy("place", "position", "name").agg(*sums("served")))
+    served, total, top_level = F.col("served"), F.col("place_served"), F.col("position") <= 1
+    needed = F.when(top_level, _TOP_LEVEL_FACTOR).otherwise(1) * min_variants
+    places = names.groupBy("place", "position").agg(F.count("*").alias("names"), F.sum(served).alias("place_served"))
+    names = names.join(places.where(F.col("names") >= needed), ["place", "position"])
+    at_top = F.greatest(_TOP_LEVEL_SHARE * total, F.lit(1))
+    further_in = F.greatest(_ESTABLISHED_SHARE * total, F.lit(_ESTABLISHED_REQUESTS))
+    is_minor = served < F.when(top_level, at_top).otherwise(further_in)
+    tails = names.where(is_minor).groupBy("place").agg(
+        F.count("*").alias("variants"), F.count_if(served > 0).alias("served_variants"), F.sum(served).alias("tail")
     )
-    established = top_level & (F.col("requests") >= _TOP_LEVEL_SHARE * F.col("place_requests"))
-    return names.join(crowded, "place").where(~established).select("place", "name")
+    has_long_tail = ~top_level & (F.col("tail") >= _LONG_TAIL_SHARE * total)
+    is_slug = (F.col("served_variants") >= needed) & (is_minor | has_long_tail)
+    is_variable = F.when(served == 0, F.col("variants") >= needed).otherwise(is_slug)
+    return names.join(tails, "place").where(is_variable).select("place", "name")

@@ -33,9 +33,11 @@ def client_behaviour_clusters(spark: SparkSession, data_dir: str, *, clusters: i
     return behaviour.behaviour_clusters(stored_requests(spark, data_dir), clusters)
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, *, start: str = "2024-03-16", hours: int = 48) -> DataFrame:
+def traffic_forecast(
+    spark: SparkSession, data_dir: str, *, start: str = "2024-03-16", hours: int = 48, half_life_days: float = 28
+) -> DataFrame:
     """Forecast ordinary hourly load from `start` on, and log the error beside that of a plain hourly mean."""
-    predicted = checkpointed(forecast.forecast_load(stored_requests(spark, data_dir), start, hours))
+    predicted = checkpointed(forecast.forecast_load(stored_requests(spark, data_dir), start, hours, half_life_days))
     forecast.forecast_errors(predicted)
     return predicted.drop("yardstick")
 

@@ -90,6 +90,16 @@ def test_the_forecast_never_sees_the_hours_it_predicts(spark, sample_dir):
     assert rows(whole) == rows(blind)
 
 
+def test_history_older_than_the_yardsticks_changes_the_forecast(spark):
+    def first_hour(days):
+        sent = [request(-day * DAY + n) for day in days for n in range(10 if day <= 12 else 30)]
+        return forecast.forecast_load(requests_frame(spark, sent), at(0), hours=1).first()
+
+    recent, whole, stray = first_hour(range(1, 13)), first_hour(range(1, 41)), first_hour([*range(1, 13), 19_000])
+    assert (recent.forecast, stray.forecast, whole.yardstick) == pytest.approx((10, 10, 10))
+    assert 15 < whole.forecast < 30
+
+
 def test_planted_incidents_are_the_only_anomalies_and_name_their_signal(spark):
     random = Random(1)
     burst, failure, outage = 30, 70, 150
@@ -130,6 +140,19 @@ def test_templates_are_recovered_from_the_paths_made_with_them(spark):
     assert dict(rows(learned.select("endpoint", "template"))) == truth
 
 
+@pytest.mark.parametrize("probe_status", [404, 200])
+def test_busy_routes_survive_a_scanner_while_popular_slugs_still_merge(spark, probe_status):
+    random = Random(3)
+    names = ["".join(random.choices("klmnopqrstu", k=8)) for _ in range(150)]
+    routes, probes = [f"/api/v1/{name}" for name in names[:10]], [f"/api/v1/{name}" for name in names[10:110]]
+    guides = [f"/guide/{name}" for name in names[110:]]
+    sent = [request(endpoint=path) for path in routes * 100 + guides * 3 + guides[:2] * 50]
+    sent += [request(endpoint=path, status_code=probe_status) for path in probes]
+    learned = dict(rows(templates.endpoint_templates(requests_frame(spark, sent)).select("endpoint", "template")))
+    slugs = dict.fromkeys(probes, "/api/v1/{slug}") | dict.fromkeys(guides, "/guide/{slug}")
+    assert learned == slugs | {route: route for route in routes}
+
+
 def test_templates_account_for_every_path_and_request(spark, data_dir):
     report = learning.template_traffic(spark, data_dir)
     totals = sum(column(report, "endpoints")), sum(column(report, "requests"))
