@@ -12,14 +12,3 @@ def word_of(number: Column) -> Column:
 def bit_of(number: Column) -> Column:
     """The word in which only the bit of `number` is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
-
-
-def members(word: Column, bits: Column) -> Column:
-    """The numbers that a word holds, as an array."""
-    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
-    return F.transform(places, lambda place: word * 64 + place)
-
-
-def highest_member(word: Column, bits: Column) -> Column:
-    """The greatest number that a word holds. The word must not be empty."""
-    return word * 64 + F.length(F.bin(bits)) - 1

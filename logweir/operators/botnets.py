@@ -3,38 +3,44 @@
 Two addresses are linked if they share an attack time on each of two dates. Pairing up the addresses of
 each moment would be quadratic in exactly the case that matters, a large botnet. Two things avoid that:
 
-- Addresses are numbered so that those that strike together lie close. A set of them is then a few rows
-  of `word, bits`, and whole sets are united and intersected at once.
-- Addresses that took part in the same crowded moments are of one `kind`. What they meet there is worked
-  out once for the kind, and each address adds only the links that its small moments bring.
+- Addresses that took part in the same moments are of one `kind`, and are handled as one.
+- Kinds are numbered so that those that strike together lie close, and cut into blocks. A task compares two
+  blocks as bit sets, and passes on only partner counts and enough links to keep the groups connected.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.frames import having
-from logweir.functions.bits import bit_of, highest_member, members, word_of
 from logweir.functions.times import day_number
 from logweir.operators.graphs import connected_components
+from logweir.operators.meetings import FINDINGS, link_blocks
 from logweir.sources.scratch import checkpointed
 
-LARGE_CROWD = 64
+BLOCK_SIZE = 2048
 
 
-def attacker_groups(alerts: DataFrame, large_crowd: int = LARGE_CROWD) -> DataFrame:
+def attacker_groups(alerts: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     """For each alerted address: its connected group, the group's size and its number of direct partners.
 
-    `large_crowd` only chooses between two exact ways of handling a moment.
+    The result is exact for any `block_size`.
     """
-    strikes = shared_strikes(alerts, large_crowd)
+    strikes = shared_strikes(alerts)
     addresses = repeat_offenders(strikes)
-    links = linked_sets(strikes, addresses)
-    grouped = checkpointed(_with_partners(addresses, links).join(_components(links), "number"))
-    groups = grouped.groupBy("component").agg(F.min("ip_address").alias("group_id"), F.count("*").alias("group_size"))
+    kinds = numbered_kinds(addresses)
+    found = linked_kinds(strikes, kinds, block_size)
+    components = connected_components(found.select(F.col("number").alias("node"), F.explode("others").alias("other")))
+    # Every address meets itself, which is taken off here.
+    counted = found.groupBy("number").agg((F.sum("partners") - 1).alias("partners"))
+    placed = kinds.join(counted, "number").join(components.withColumnRenamed("node", "number"), "number", "left")
+    placed = checkpointed(placed.withColumn("component", F.coalesce("component", "number")))
+    groups = placed.groupBy("component").agg(F.min("example").alias("group_id"), F.sum("size").alias("group_size"))
+    grouped = addresses.join(checkpointed(placed.join(checkpointed(groups), "component")), "kind")
     return (
         alerts.select("ip_address")
         .distinct()
-        .join(grouped.join(checkpointed(groups), "component"), "ip_address", "left")
+        .join(grouped, "ip_address", "left")
         .select(
             "ip_address",
             F.coalesce("group_id", "ip_address").alias("group_id"),
@@ -44,86 +50,46 @@ def attacker_groups(alerts: DataFrame, large_crowd: int = LARGE_CROWD) -> DataFr
     )
 
 
-def shared_strikes(alerts: DataFrame, large_crowd: int = LARGE_CROWD) -> DataFrame:
-    """The distinct alerts of the moments with several addresses, with that `crowd` and whether it is `large`."""
+def shared_strikes(alerts: DataFrame) -> DataFrame:
+    """The distinct alerts of the moments with several addresses, with the size of that `crowd`."""
     strikes = alerts.select("ip_address", "attack_time").distinct()
     crowds = strikes.groupBy("attack_time").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
-    shared = strikes.join(checkpointed(crowds), "attack_time")
-    return checkpointed(shared.withColumns({"day": day_number("attack_time"), "large": F.col("crowd") > large_crowd}))
+    return checkpointed(strikes.join(checkpointed(crowds), "attack_time").withColumn("day", day_number("attack_time")))
 
 
 def repeat_offenders(strikes: DataFrame) -> DataFrame:
-    """`ip_address, number, kind` of the addresses with shared strikes on two dates; no other has a link.
+    """`ip_address, kind, main_moment` of the addresses with shared strikes on two dates; no other has a link.
 
-    A kind is a 128-bit fingerprint of an address's large moments, and null without any.
+    A kind is a 128-bit fingerprint of an address's moments, and the main moment is its most crowded.
     """
-    large, moment = F.col("large"), F.col("attack_time")
-    fingerprint = F.array(*[F.bit_xor(F.when(large, F.xxhash64(F.lit(half), moment))) for half in range(2)])
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(half), "attack_time")) for half in range(2)])
     described = strikes.groupBy("ip_address").agg(
         (F.min("day") < F.max("day")).alias("repeats"),
-        F.when(F.bool_or(large), fingerprint).alias("kind"),
-        F.max(F.struct("crowd", moment)).alias("main_moment"),
-    )
-    in_order = described.where("repeats").orderBy("main_moment", "ip_address")
-    return checkpointed(in_order.select("ip_address", F.monotonically_increasing_id().alias("number"), "kind"))
-
-
-def linked_sets(strikes: DataFrame, addresses: DataFrame) -> DataFrame:
-    """`number, kind, word, bits`: the addresses that address `number` meets on two dates, itself included.
-
-    A row with a kind holds for every address of that kind. A row without one adds to those.
-    """
-    numbered = checkpointed(strikes.join(addresses, "ip_address").drop("ip_address"))
-    number = F.col("number")
-    crowds = checkpointed(numbered.groupBy("attack_time", word_of(number)).agg(F.bit_or(bit_of(number)).alias("bits")))
-    near = numbered.where(~F.col("large")).join(crowds, "attack_time").withColumn("known", F.lit(0))
-    if having(addresses, "kind").isEmpty():
-        return checkpointed(_met_twice(near))
-
-    examples = having(addresses, "kind").groupBy("kind").agg(F.min(number).alias("number")).drop("kind")
-    far = checkpointed(
-        numbered.where("large")
-        .join(examples, "number")
-        .join(crowds, "attack_time")
-        .groupBy("number", "kind", "word", "day")
-        .agg(F.bit_or("bits").alias("bits"), F.lit(0).alias("known"))
+        fingerprint.alias("kind"),
+        F.max(F.struct("crowd", "attack_time")).alias("main_moment"),
     )
-    borrowed = near.select("number", "kind", "word").distinct().join(far.drop("number"), ["kind", "word"])
-    own = near.unionByName(borrowed.withColumn("known", F.col("bits")), allowMissingColumns=True)
-    return checkpointed(_met_twice(far).unionByName(_met_twice(own).drop("kind"), allowMissingColumns=True))
+    return checkpointed(described.where("repeats").drop("repeats"))
 
 
-def _met_twice(meetings: DataFrame) -> DataFrame:
-    """The `bits` that are set on two days, without those that the `known` bits alone would give."""
-    key = ["number", "kind", "word"]
-    earlier_days = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+def numbered_kinds(addresses: DataFrame) -> DataFrame:
+    """Each `kind` with its `number`, its `size` in addresses, and the least of them as `example`."""
+    figures = F.count("*").alias("size"), F.min("ip_address").alias("example")
+    kinds = addresses.groupBy("kind", "main_moment").agg(*figures)
+    in_order = kinds.orderBy("main_moment", "example").drop("main_moment")
+    return checkpointed(in_order.withColumn("number", F.monotonically_increasing_id()))
 
-    def again(name: str) -> Column:
-        return F.col(name).bitwiseAND(F.bit_or(name).over(earlier_days))
 
-    return (
-        meetings.groupBy(*key, "day")
-        .agg(F.bit_or("bits").alias("bits"), F.bit_or("known").alias("known"))
-        .withColumns({"bits": again("bits"), "known": again("known")})
-        .groupBy(*key)
-        .agg(F.bit_or("bits").bitwiseAND(F.bitwise_not(F.bit_or("known"))).alias("bits"))
-        .where(F.col("bits") != 0)
+def linked_kinds(strikes: DataFrame, kinds: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """A row per kind and block in which it has links: the `partners` there, and some `others` to connect with."""
+    member = F.struct((F.col("number") % block_size).cast("int").alias("place"), "size")
+    rosters = (
+        strikes.join(kinds, F.col("ip_address") == F.col("example"))
+        .groupBy("attack_time", "day", F.expr(f"number div {block_size}").alias("block"))
+        .agg(F.collect_list(member).alias("members"))
     )
-
-
-def _with_partners(addresses: DataFrame, links: DataFrame) -> DataFrame:
-    size = F.sum(F.bit_count("bits"))
-    of_kind = checkpointed(having(links, "kind").groupBy("kind").agg(size.alias("of_kind")))
-    own = links.where(F.col("kind").isNull()).groupBy("number").agg(size.alias("own"))
-    partners = F.coalesce("of_kind", F.lit(0)) + F.coalesce("own", F.lit(0)) - 1
-    counted = addresses.join(of_kind, "kind", "left").join(own, "number", "left")
-    return counted.select("ip_address", "number", partners.alias("partners"))
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """`number, component`. One edge joins an address to a word of its links, whose members form a star."""
-    word, bits = F.col("word"), F.col("bits")
-    hub = highest_member(word, bits)
-    stars = links.select(word, bits).distinct().select(F.explode(members(word, bits)), hub)
-    edges = links.select("number", hub).union(stars).toDF("node", "other")
-    return connected_components(edges).withColumnRenamed("node", "number")
+    rosters = checkpointed(rosters.select("attack_time", "day", "block", "members.place", "members.size"))
+    own = rosters.select("attack_time", "day", "block", F.col("place").alias("places"))
+    facing = rosters.drop("day").toDF("attack_time", "other_block", "other_places", "other_sizes")
+    pairs = own.join(facing, "attack_time").drop("attack_time").repartition("block", "other_block")
+    ordered = pairs.sortWithinPartitions("block", "other_block", "day")
+    return checkpointed(ordered.mapInArrow(partial(link_blocks, block_size=block_size), FINDINGS))

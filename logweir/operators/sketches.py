@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.frames import having
-from logweir.functions.http import request_count
+from logweir.functions.http import request_count, sums
 from logweir.functions.times import utc_date
 
 HEAVY_HITTER_FIELDS = ("ip_address", "endpoint", "referer")
 SIZE_QUANTILES = {"p50_bytes": 0.5, "p95_bytes": 0.95, "p99_bytes": 0.99}
 
+_MERGE_FAN_IN = 32
+
 
 def daily_client_sketches(requests: DataFrame, precision_bits: int = 14) -> DataFrame:
     """One HyperLogLog `sketch` of the addresses of each date: 8 KB and 0.8% error at 14 bits."""
@@ -63,23 +65,29 @@ def heavy_hitters(
 
     Each field has one frequent-items sketch. Its counts are off by less than a tenth of `min_share` of
     the rows, so values are reported from nine tenths of the share on, and none that qualifies is missed.
+    The tasks' sketches are merged in a tree of three levels, so that no task receives all of them.
     """
     if not 0.000_1 <= min_share <= 1:
         raise ValueError("the share must lie from 0.0001 to 1")
     listed, tracked = math.ceil(2 / min_share), math.ceil(35 / min_share)
+    limit = F.lit(tracked)
     summaries = [
         F.struct(
             F.lit(field).alias("field"),
             F.count(field).alias("field_rows"),
-            F.call_function("approx_top_k", F.col(field), F.lit(listed), F.lit(tracked)).alias("top"),
+            F.call_function("approx_top_k_accumulate", F.col(field), limit).alias("sketch"),
         )
         for field in fields
     ]
-    values = (
-        requests.agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("field", F.inline("top").alias("item", "estimate"), "field_rows")
-    )
+    tasks = requests.select(*fields, (F.spark_partition_id() % _MERGE_FAN_IN**2).alias("branch"))
+    sketches = tasks.groupBy("branch").agg(F.array(*summaries).alias("summaries"))
+    sketches = sketches.select("branch", F.inline("summaries"))
+    for branches in (_MERGE_FAN_IN, 1):
+        sketches = sketches.groupBy("field", (F.col("branch") % branches).alias("branch")).agg(
+            *sums("field_rows"), F.call_function("approx_top_k_combine", F.col("sketch"), limit).alias("sketch")
+        )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(listed))
+    values = sketches.select("field", F.inline(top).alias("item", "estimate"), "field_rows")
     return having(values, "item").where(F.col("estimate") >= 0.9 * min_share * F.col("field_rows"))
 
 

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.operators.botnets import attacker_groups, linked_sets, repeat_offenders, shared_strikes
+from logweir.operators.botnets import attacker_groups, linked_kinds, numbered_kinds, repeat_offenders, shared_strikes
 from logweir.operators.graphs import connected_components, page_rank
 from logweir.schemas import LONG, TEXT, schema
 from tests.builders import alert, alerts_frame, frame
@@ -32,8 +32,8 @@ def test_components_of_long_chains_and_hubs(spark):
     assert rows(connected_components(edges)) == sorted(expected)
 
 
-@pytest.mark.parametrize("large_crowd", [0, 3, 10, 1_000])
-def test_attacker_groups_agree_with_comparing_all_pairs(spark, large_crowd):
+@pytest.mark.parametrize("block_size", [1, 3, 40, 1_000])
+def test_attacker_groups_agree_with_comparing_all_pairs(spark, block_size):
     random = Random(2)
     addresses = [f"10.0.0.{n}" for n in range(150)]
     moments = defaultdict(set)
@@ -45,7 +45,7 @@ def test_attacker_groups_agree_with_comparing_all_pairs(spark, large_crowd):
     groups = components_of(moments, links)
     expected = [(ip, min(groups[ip]), len(groups[ip]), sum(ip in link for link in links)) for ip in moments]
     alerts = alerts_frame(spark, [alert(moment, ip) for ip in moments for moment in moments[ip]] * 2)
-    assert rows(attacker_groups(alerts, large_crowd)) == sorted(expected)
+    assert rows(attacker_groups(alerts, block_size)) == sorted(expected)
 
 
 def test_a_large_botnet_is_never_paired_up(spark):
@@ -55,10 +55,23 @@ def test_a_large_botnet_is_never_paired_up(spark):
         F.timestamp_seconds(F.floor(F.col("id") / bots) * 10_000).alias("attack_time"),
     )
     strikes = shared_strikes(alerts)
-    assert linked_sets(strikes, repeat_offenders(strikes)).count() < bots / 50
+    assert linked_kinds(strikes, numbered_kinds(repeat_offenders(strikes))).count() == 1
     assert rows(attacker_groups(alerts).drop("ip_address").distinct()) == [("bot-00000", bots, bots - 1)]
 
 
+def test_a_botnet_that_skips_moments_at_random_gives_a_few_rows_per_address(spark):
+    bots, moments = 5_000, 60
+    alerts = spark.range(bots * moments).where(F.pmod(F.xxhash64("id"), F.lit(4)) > 0)
+    alerts = alerts.select(
+        F.format_string("bot-%05d", F.col("id") % bots).alias("ip_address"),
+        F.timestamp_seconds(F.floor(F.col("id") / bots) * 10_000).alias("attack_time"),
+    )
+    strikes = shared_strikes(alerts)
+    found = linked_kinds(strikes, numbered_kinds(repeat_offenders(strikes)))
+    found_rows, links, partners = found.agg(F.count("*"), F.sum(F.size("others")), F.sum("partners")).first()
+    assert found_rows <= 4 * bots and links <= 6 * bots and partners == bots * bots
+
+
 @pytest.mark.parametrize("broadcast_nodes", [0, 1_000])
 def test_page_rank_agrees_with_the_textbook_iteration(spark, broadcast_nodes):
     random = Random(3)
