@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.times import TimeRange
 from logweir.operators.dashboard import dashboard, live_dashboard
+from logweir.operators.filters import RequestFilter
 from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.operators.maintenance import maintain
 from logweir.operators.publishing import publish_lines
@@ -62,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=handler)
         if has_result:
             sub.add_argument("--output", help="write the whole result to this new Parquet folder")
-            sub.add_argument("--rows", type=int, default=1000, help="how many rows to print without --output")
+            sub.add_argument("--rows", type=int, help="give at most this many rows; by default all")
         return sub
 
     publish = command("publish", _publish)
@@ -88,6 +89,10 @@ def _parser() -> argparse.ArgumentParser:
 
     panels = command("dashboard", _dashboard, has_result=True)
     panels.add_argument("--range", nargs=2, metavar=("START", "END"), help="ISO 8601 times; UTC without an offset")
+    panels.add_argument("--equals", action="append", default=[], metavar="FIELD=VALUE", help="a value or a JSON list")
+    panels.add_argument("--between", action="append", default=[], metavar="FIELD=[LEAST,GREATEST]", help="null is open")
+    panels.add_argument("--subnet", action="append", help="an address or an IPv4 range; may be repeated")
+    panels.add_argument("--word", action="append", help="a word of the user agent; may be repeated")
 
     check = command("check-loss", _check_loss, has_result=True)
     check.add_argument("path", help="the source CSV files")
@@ -98,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     command("jobs", _list_jobs)
     run = command("run", _run_job, has_result=True)
     run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("data_dir")
+    run.add_argument("data_dir", nargs="?", help="by default the processor's own tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter, as JSON or text")
     return parser
 
@@ -125,12 +130,12 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     """Expire the old dates of a sink's table and merge its small files."""
     table = Processor(spark).store(sinks.by_name()[options.sink])
     if not isinstance(table, VersionedTable):
-        raise ValueError(f"{options.sink} is append-only; first_deliveries is a request table that can be maintained")
+        raise ValueError(f"{options.sink} go to a search index, which its own cluster maintains")
     print(json.dumps(asdict(maintain(table, options.keep_days)) | {"removable": table.superseded()}))
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start over with an empty topic folder, empty tables and no progress. Stop the processor first."""
+    """Start over with no messages, empty tables and no progress. Stop the processor first."""
     Processor(spark).reset()
 
 
@@ -142,8 +147,13 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute all twelve panels, by default over the last 15 minutes of requests."""
     processor = Processor(spark)
-    stores = processor.requests.read(), processor.alerts.read()
-    panels = dashboard(*stores, TimeRange.of(*options.range)) if options.range else live_dashboard(*stores)
+    requests, alerts = processor.requests.read(), processor.alerts.read()
+    fields = (dict(map(_parameter, conditions)) for conditions in (options.equals, options.between))
+    wanted = RequestFilter(*fields, options.subnet, options.word)
+    if options.range:
+        panels = dashboard(wanted.apply(requests), alerts, TimeRange.of(*options.range))
+    else:
+        panels = live_dashboard(requests, alerts, wanted=wanted)
     _deliver(panels.orderBy("panel", "item"), options)
 
 
@@ -167,13 +177,13 @@ def _list_jobs(options: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a job over a folder of tables."""
+    """Run a job over what the processor has stored, or over a folder of tables."""
     job = jobs()[options.job]
     known = list(inspect.signature(job).parameters)[2:]
     parameters = dict(map(_parameter, options.set))
     if unknown := parameters.keys() - known:
         raise ValueError(f"{options.job} has no parameter {', '.join(sorted(unknown))}; it takes {known}")
-    _deliver(job(spark, options.data_dir, **parameters), options)
+    _deliver(job(spark, options.data_dir or Processor(spark).tables_folder, **parameters), options)
 
 
 def _parameter(assignment: str) -> tuple[str, object]:
@@ -186,11 +196,10 @@ def _parameter(assignment: str) -> tuple[str, object]:
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.rows is not None:
+        result = result.limit(options.rows)
     if options.output:
         result.write.parquet(options.output)
         return
-    shown = result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").take(options.rows + 1)
-    for (line,) in shown[: options.rows]:
+    for (line,) in result.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))").toLocalIterator():
         print(line)
-    if len(shown) > options.rows:
-        logging.getLogger(__name__).warning("only %d rows are shown; use --output for all", options.rows)

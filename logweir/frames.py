@@ -1,6 +1,7 @@
 """Small DataFrame helpers that know nothing about access logs."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.functions.times import TimeRange
+from logweir.session import unless_set
 
 
 def having(rows: DataFrame, *columns: str) -> DataFrame:
@@ -37,6 +39,29 @@ def time_span(rows: DataFrame, time_column: str) -> TimeRange | None:
     return None if first is None else TimeRange(first, last)
 
 
+def newest_time(rows: DataFrame, time_column: str) -> int | None:
+    """The latest time in microseconds, or None. Of a table split by `event_date`, only the last date is scanned."""
+    if "event_date" not in rows.columns:
+        return (span := time_span(rows, time_column)) and span.end
+    # This takes the dates from the folder names, so one may turn out to have no rows.
+    with unless_set(rows.sparkSession, {"spark.sql.optimizer.metadataOnly": "true"}):
+        dates = rows.select("event_date").distinct().collect()
+    for date in sorted((date for (date,) in dates if date), reverse=True):
+        if span := time_span(rows.where(F.col("event_date") == date), time_column):
+            return span.end
+    return None
+
+
+def join_spread(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], salt_by: str, ways: int = 16) -> DataFrame:
+    """An inner join in which the `rows` of one key go up to `ways` ways, by a hash of `salt_by`.
+
+    `lookup` is copied that many times, so it should be much the smaller side.
+    """
+    salted = rows.withColumn("salt", F.pmod(F.hash(salt_by), F.lit(ways)))
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    return salted.join(copies, [*keys, "salt"]).drop("salt")
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """A scan dealt out over all cores if its files would keep under half of them busy; else as it is.
 

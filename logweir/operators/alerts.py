@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.frames import having, time_span
+from logweir.frames import having, join_spread, time_span
 from logweir.functions.http import byte_count, error_count, is_error, request_count, sums
 from logweir.functions.times import DAY, MICROS, MINUTE, floor_to, instant, plus_seconds
 from logweir.operators.floods import STANDARD_RULE, FloodRule, window_counts
@@ -104,7 +104,7 @@ def requests_after_alert(
 
     Time is cut into slots as long as a block. In a slot, the blocks of an address cover a head, left by
     those from the slot before, and a tail. Each request therefore meets at most one row, however many
-    blocks overlap.
+    blocks overlap. The requests of a busy address's slot are spread over several tasks.
     """
     length = block_seconds * MICROS
     known = F.unix_micros(plus_seconds("attack_time", rule.window_seconds + rule.lateness_seconds))
@@ -121,9 +121,9 @@ def requests_after_alert(
         .agg(F.max("head_end").alias("head_end"), F.min("tail_start").alias("tail_start"))
     )
     at = F.unix_micros("request_time")
+    slotted = requests.withColumn("slot", floor_to(at, length))
     covered = (
-        requests.withColumn("slot", floor_to(at, length))
-        .join(materialized(slots), ["ip_address", "slot"])
+        join_spread(slotted, materialized(slots), ["ip_address", "slot"], "request_time")
         .where((at < F.col("head_end")) | (at >= F.col("tail_start")))
         .select("ip_address", "request_time", "status_code", "response_size_bytes")
     )

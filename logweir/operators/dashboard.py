@@ -7,10 +7,10 @@ stay numbers until the end, so that status codes tie by value and buckets can be
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.frames import single_row, time_span
+from logweir.frames import newest_time, single_row
 from logweir.functions.http import byte_count, error_count, request_count
 from logweir.functions.times import MICROS, MINUTE, TimeRange, floor_to, utc_text
-from logweir.operators.filters import in_time_range
+from logweir.operators.filters import RequestFilter, in_time_range
 from logweir.operators.histograms import auto_width, bucket_starts
 from logweir.operators.panels import TOP_METHODS, TOP_ROWS
 
@@ -39,12 +39,14 @@ def dashboard(requests: DataFrame, alerts: DataFrame, period: TimeRange) -> Data
     return _with_gaps_filled(shown, width).groupBy("panel", item.alias("item")).agg(F.sum("amount").alias("amount"))
 
 
-def live_dashboard(requests: DataFrame, alerts: DataFrame, seconds: int = LIVE_SECONDS) -> DataFrame:
-    """The dashboard over the last `seconds` up to the newest request. The clock is never read."""
-    span = time_span(requests, "request_time")
-    if span is None:
+def live_dashboard(
+    requests: DataFrame, alerts: DataFrame, seconds: int = LIVE_SECONDS, wanted: RequestFilter = RequestFilter()
+) -> DataFrame:
+    """The dashboard over the last `seconds` up to the newest request, `wanted` or not. The clock is never read."""
+    now = newest_time(requests, "request_time")
+    if now is None:
         return dashboard(requests.limit(0), alerts.limit(0), TimeRange(0, 0))
-    return dashboard(requests, alerts, TimeRange(span.end - seconds * MICROS, span.end))
+    return dashboard(wanted.apply(requests), alerts, TimeRange(now - seconds * MICROS, now))
 
 
 def _request_cells(requests: DataFrame, width: int) -> DataFrame:

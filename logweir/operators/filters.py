@@ -2,9 +2,10 @@
 
 import operator
 from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.frames import having
@@ -19,6 +20,23 @@ FieldValues = Mapping[str, Collection | str | int] | Iterable[tuple[str, Collect
 FieldRanges = Mapping[str, Sequence[float | None]] | Iterable[tuple[str, Sequence[float | None]]]
 
 
+@dataclass(frozen=True)
+class RequestFilter:
+    """Conditions that must all hold: those of `filter_fields`, any of the `subnets`, and any of the agent `words`."""
+
+    equals: FieldValues = ()
+    ranges: FieldRanges = ()
+    subnets: Sequence[str] | None = None
+    words: Sequence[str] | None = None
+
+    def apply(self, requests: DataFrame) -> DataFrame:
+        """The requests that pass."""
+        kept = filter_fields(requests, self.equals, self.ranges)
+        if self.subnets is not None:
+            kept = filter_addresses(kept, self.subnets)
+        return kept if self.words is None else kept.where(_has_any_word(F.col("user_agent"), self.words))
+
+
 def only_errors(requests: DataFrame, min_status: int = FIRST_ERROR_STATUS) -> DataFrame:
     """The requests whose status is `min_status` or more."""
     return requests.where(is_error(min_status))
@@ -56,11 +74,20 @@ def filter_addresses(rows: DataFrame, subnets: Iterable[str]) -> DataFrame:
 
 def search_words(rows: DataFrame, terms: Iterable[str], column: str = "user_agent") -> DataFrame:
     """The rows with any of `terms` as a whole word of `column`, in any case, with `terms_matched`."""
+    is_candidate, found = _word_search(F.col(column), terms)
+    return rows.where(is_candidate).withColumn("terms_matched", computed_once(found)).where(F.col("terms_matched") > 0)
+
+
+def _has_any_word(text: Column, terms: Iterable[str]) -> Column:
+    is_candidate, found = _word_search(text, terms)
+    return is_candidate & (found > 0)
+
+
+def _word_search(text: Column, terms: Iterable[str]) -> tuple[Column, Column]:
+    """A substring test, which is cheap and rules out most rows, and the number of `terms` that are whole words."""
     wanted = sorted({term.lower() for term in terms})
     if not wanted:
         raise ValueError("give at least one search term")
-    text = F.lower(column)
-    # A substring test is far cheaper than splitting into words, and rules out most rows.
-    candidates = rows.where(reduce(operator.or_, [text.contains(term) for term in wanted]))
-    found = F.size(F.array_intersect(F.lit(wanted), words(text)))
-    return candidates.withColumn("terms_matched", computed_once(found)).where(F.col("terms_matched") > 0)
+    text = F.lower(text)
+    is_candidate = reduce(operator.or_, [text.contains(term) for term in wanted])
+    return is_candidate, F.size(F.array_intersect(F.lit(wanted), words(text)))

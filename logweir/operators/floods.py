@@ -12,10 +12,13 @@ from logweir.frames import having
 from logweir.functions.addresses import is_ipv4, small_subnet
 from logweir.functions.evaluation import computed_once
 from logweir.functions.http import byte_count, request_count, server_error_count, sums
-from logweir.functions.times import MICROS, bucket_start, plus_seconds, utc_date
+from logweir.functions.times import DAY, MICROS, bucket_start, plus_seconds, utc_date
 from logweir.operators.ranking import share_within
 from logweir.sources.scratch import materialized
 
+# Spark's watermark starts at the epoch and drops what lies before it. This lifts even the year 0 past that.
+_LIFT_SECONDS = 2_000 * 365 * DAY
+
 
 @dataclass(frozen=True)
 class FloodRule:
@@ -37,15 +40,25 @@ class FloodRule:
         if self.slide_seconds is not None and not 0 < self.slide_seconds <= self.window_seconds:
             raise ValueError("the slide must be positive and no longer than the window")
 
+    @property
+    def step_seconds(self) -> int:
+        """How often a window starts."""
+        return self.slide_seconds or self.window_seconds
+
     def window(self) -> Column:
-        """Spark's window struct of `request_time`."""
-        slide = self.slide_seconds or self.window_seconds
-        return F.window("request_time", f"{self.window_seconds} seconds", f"{slide} seconds")
+        """Spark's window struct of the `event_time` that `with_lateness` adds."""
+        return F.window("event_time", f"{self.window_seconds} seconds", f"{self.step_seconds} seconds")
 
     def window_start(self, time: Column | str = "request_time") -> Column:
-        """The start of the non-overlapping window that holds `time`."""
+        """The start of the one window that holds `time`. A rule whose windows overlap is refused."""
+        if self.step_seconds != self.window_seconds:
+            raise ValueError("this report needs windows that do not overlap; leave slide_seconds unset")
         return bucket_start(time, self.window_seconds)
 
+    def last_window_end(self) -> Column:
+        """When the last window that holds `request_time` ends."""
+        return plus_seconds(bucket_start("request_time", self.step_seconds), self.window_seconds)
+
     def is_exceeded(self, count: str) -> Column:
         """Whether a count is a flood. Exactly `threshold` is not."""
         return F.col(count) > self.threshold
@@ -54,15 +67,30 @@ class FloodRule:
 STANDARD_RULE = FloodRule()
 
 
-def with_lateness(requests: DataFrame, seconds: int) -> DataFrame:
-    """The timed requests, under a watermark `seconds` behind the newest. A batch ignores the watermark."""
-    return having(requests, "request_time").withWatermark("request_time", f"{seconds} seconds")
+def with_lateness(requests: DataFrame, seconds: int, step_seconds: int = 1) -> DataFrame:
+    """The timed requests, under a watermark `seconds` behind the newest. A batch ignores the watermark.
+
+    The watermark is on `event_time`: the request's time moved forward by whole steps, so that a clock
+    that was reset to 1970, or earlier, still counts. `real_time` takes a window's bounds back.
+    """
+    lifted = plus_seconds("request_time", _lift(step_seconds))
+    timed = having(requests, "request_time").withColumn("event_time", lifted)
+    return timed.withWatermark("event_time", f"{seconds} seconds")
+
+
+def real_time(event_time: Column | str, step_seconds: int) -> Column:
+    """The time for which an `event_time` of `with_lateness` stands."""
+    return plus_seconds(event_time, -_lift(step_seconds))
+
+
+def _lift(step_seconds: int) -> int:
+    return _LIFT_SECONDS + -_LIFT_SECONDS % step_seconds
 
 
 def flooded_windows(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataFrame:
-    """`window, ip_address, request_count` wherever the rule is broken."""
+    """`window, ip_address, request_count` wherever the rule is broken. The window is in `event_time`."""
     counts = (
-        with_lateness(having(requests, "ip_address"), rule.lateness_seconds)
+        with_lateness(having(requests, "ip_address"), rule.lateness_seconds, rule.step_seconds)
         .groupBy(rule.window(), "ip_address")
         .agg(F.count("*").alias("request_count"))
     )
@@ -71,9 +99,9 @@ def flooded_windows(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> Dat
 
 def detect_floods(requests: DataFrame, rule: FloodRule = STANDARD_RULE) -> DataFrame:
     """Alert rows. A batch gives all of them; a stream gives each once, when its window closes."""
-    return flooded_windows(requests, rule).select(
-        F.col("window.start").alias("attack_time"), "ip_address", "request_count", F.lit(rule.label).alias("alert_type")
-    )
+    start, label = real_time("window.start", rule.step_seconds), F.lit(rule.label)
+    floods = flooded_windows(requests, rule)
+    return floods.select(start.alias("attack_time"), "ip_address", "request_count", label.alias("alert_type"))
 
 
 def window_counts(requests: DataFrame, rule: FloodRule = STANDARD_RULE, *others: Column) -> DataFrame:

@@ -14,11 +14,10 @@ from logweir.functions.times import utc_date
 from logweir.operators.alerts import ALERT_KEY
 from logweir.schemas import ALERT, REQUEST
 from logweir.session import unless_set
-from logweir.sources.versioned import NO_PARTITION, VersionedTable, partition_of
+from logweir.sources.versioned import NO_PARTITION, SMALL_FILE_BYTES, VersionedTable, partition_of
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 16 * 2**20
 # Requests shrink about fourfold from shuffle to Parquet, so this gives files of some 128 MB.
 _LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "512m"}
 

@@ -1,5 +1,6 @@
 """Summaries of requests that can be kept current without reading earlier requests again."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -22,7 +23,8 @@ class Rollup:
 
     `combine` must give the same result in any order and grouping of its input, so that late and
     reordered deliveries need no special handling. With `time_column` the table is split by date, and a
-    merge rewrites only the dates that it touches.
+    merge rewrites only the dates that it touches. Without it, any key may turn up in any delivery, so each
+    delivery's summary is appended, and they are combined on reading and, now and then, for good.
     """
 
     columns: StructType
@@ -37,11 +39,19 @@ class Rollup:
     def add(self, table: VersionedTable, requests: DataFrame, delivery: Delivery) -> None:
         """Merge a delivery of requests into the table, unless it is already in.
 
-        The data that this merge replaces stays until the next one, so that running reads can finish.
+        The data that a merge replaces stays until the next one, so that running reads can finish.
         """
-        table.vacuum()
         changes = self.combine(self.as_rows(requests))
-        table.merge(changes, lambda stored, new: self.combine(stored.unionByName(new)), delivery)
+        if self.time_column:
+            table.vacuum()
+            table.merge(changes, lambda stored, new: self.combine(stored.unionByName(new)), delivery)
+        else:
+            table.append(changes, delivery)
+            table.tidy(self.combine, small_file_bytes=math.inf)
+
+    def read(self, table: VersionedTable) -> DataFrame:
+        """The summary as it stands, with one row per key."""
+        return table.read() if self.time_column else self.combine(table.read())
 
 
 def _single_request() -> list[Column]:

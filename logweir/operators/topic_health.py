@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.frames import having, time_span
+from logweir.frames import having
 from logweir.functions.bits import bit_of, word_of
 from logweir.functions.http import request_count, sums
 from logweir.functions.text import decode_utf8
-from logweir.functions.times import DAY, HOUR, MICROS, MINUTE, TimeRange, bucket_start, floor_to, instant
+from logweir.functions.times import DAY, HOUR, MICROS, MINUTE, bucket_start, floor_to, instant
 from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.operators.running import with_earlier_max
 from logweir.sources.scratch import checkpointed
@@ -23,18 +23,23 @@ _STRETCH_BITS = 22
 def preview(messages: DataFrame, count: int = 10, width: int = 120) -> DataFrame:
     """The `count` earliest messages with a payload, each once, as text cut to `width` characters.
 
-    They arrived within the first `count` minutes that have any message, so only those are read again.
+    The first minutes that have any message are found from the arrival times alone, and only their payloads
+    are read. Where too many of those are null, ever more minutes are taken.
     """
-    present = having(messages, "payload")
-    minutes = present.select(bucket_start("broker_time", MINUTE).alias("minute")).distinct()
-    first_minutes = time_span(minutes.orderBy("minute").limit(count), "minute") or TimeRange(0, 0)
-    earliest = (
-        present.where(F.col("broker_time") < instant(first_minutes.end + MINUTE * MICROS))
-        .select(*_ARRIVAL_ORDER, F.substring(decode_utf8(F.col("payload")), 1, width).alias("preview"))
-        .distinct()
-        .orderBy(*_ARRIVAL_ORDER)
-        .limit(count)
-    )
+    minutes = checkpointed(messages.select(bucket_start("broker_time", MINUTE).alias("minute")).distinct())
+    wanted = max(count, 1)
+    while True:
+        taken, last = minutes.orderBy("minute").limit(wanted).agg(F.count("*"), F.unix_micros(F.max("minute"))).first()
+        earliest = checkpointed(
+            having(messages.where(F.col("broker_time") < instant((last or 0) + MINUTE * MICROS)), "payload")
+            .select(*_ARRIVAL_ORDER, F.substring(decode_utf8(F.col("payload")), 1, width).alias("preview"))
+            .distinct()
+            .orderBy(*_ARRIVAL_ORDER)
+            .limit(count)
+        )
+        if taken < wanted or earliest.count() == count:
+            break
+        wanted *= 16
     place = F.row_number().over(Window.orderBy(*_ARRIVAL_ORDER))
     return earliest.select(place.alias("place"), "partition_id", "msg_offset", "preview")
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from logweir.operators.floods import STANDARD_RULE, FloodRule
 from logweir.settings import Settings
 from logweir.sources.datasets import read_table, table_path
-from logweir.sources.scratch import work_folder
+from logweir.sources.scratch import temporary_folder, work_folder
 from logweir.streaming.processor import Processor
 from logweir.streaming.replay import Replay
 from logweir.streaming.sinks import Sink
@@ -23,20 +23,34 @@ def process_backlog(
     return processor
 
 
+def replayed_processor(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None,
+    outputs: Sequence[Sink],
+    cut: Callable[[DataFrame, str], Column],
+    **settings: str | int | None,
+) -> tuple[Replay, Processor]:
+    """The deliveries that `cut` makes by broker time, and a processor that reads them as they are released.
+
+    Without a `work_dir` in which to resume, the copy of the messages goes when the application ends.
+    """
+    messages = read_table(spark, data_dir, "topic_messages")
+    replay = Replay(messages, cut(messages, "broker_time"), f"{work_dir or temporary_folder(spark, 'topic')}/replay")
+    home = work_dir or work_folder(spark, "processor")
+    return replay, Processor(spark, Settings(home, replay.inbox, **settings), outputs=outputs)
+
+
 def process_deliveries(
     spark: SparkSession,
     data_dir: str,
     work_dir: str | None,
     outputs: Sequence[Sink],
     cut: Callable[[DataFrame, str], Column],
-    max_clock_lead_seconds: int | None = None,
+    **settings: str | int | None,
 ) -> Processor:
-    """Take in the deliveries that `cut` makes by broker time, with a stop and a restart after each."""
-    work_dir = work_dir or work_folder(spark, "processor")
-    messages = read_table(spark, data_dir, "topic_messages")
-    replay = Replay(messages, cut(messages, "broker_time"), f"{work_dir}/replay")
-    settings = Settings(work_dir, replay.inbox, max_clock_lead_seconds=max_clock_lead_seconds)
-    processor = Processor(spark, settings, outputs=outputs)
+    """Take in the deliveries of `replayed_processor`, with a stop and a restart after each."""
+    replay, processor = replayed_processor(spark, data_dir, work_dir, outputs, cut, **settings)
     for _ in replay:
         processor.run()
     return processor

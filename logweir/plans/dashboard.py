@@ -18,12 +18,12 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, *, start: str = "2024-02-15 06:30:00", end: str = "2024-03-15 18:00:00"
 ) -> DataFrame:
     """Compute all twelve panels for one UTC time range, both ends included."""
-    return dashboard(stored_requests(spark, data_dir), stored_alerts(spark, data_dir), TimeRange.of(start, end))
+    return dashboard(*_dated_stores(spark, data_dir), TimeRange.of(start, end))
 
 
 def dashboard_last_15_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute all twelve panels for the 15 minutes up to the newest stored request."""
-    return live_dashboard(stored_requests(spark, data_dir), stored_alerts(spark, data_dir))
+    return live_dashboard(*_dated_stores(spark, data_dir))
 
 
 def dashboard_drilldown(
@@ -35,12 +35,12 @@ def dashboard_drilldown(
     equals: filters.FieldValues = (("http_method", "GET"),),
     ranges: filters.FieldRanges = (("status_code", (400, None)),),
     subnets: Sequence[str] | None = ("10.0.0.0/8",),
+    words: Sequence[str] | None = None,
 ) -> DataFrame:
     """Compute all twelve panels for the requests that pass a filter. Alerts get the time range only."""
-    requests = filters.filter_fields(stored_requests(spark, data_dir), equals, ranges)
-    if subnets is not None:
-        requests = filters.filter_addresses(requests, subnets)
-    return dashboard(requests, stored_alerts(spark, data_dir), TimeRange.of(start, end))
+    requests, alerts = _dated_stores(spark, data_dir)
+    wanted = filters.RequestFilter(equals, ranges, subnets, words)
+    return dashboard(wanted.apply(requests), alerts, TimeRange.of(start, end))
 
 
 def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,4 +118,9 @@ def fixed_width_histogram(
 ) -> DataFrame:
     """Chart requests, errors and bytes in buckets of `width` seconds over a range, silence as zeros."""
     amounts = {"requests": F.lit(1), "errors": is_error(), "bytes": response_bytes()}
-    return time_histogram(stored_requests(spark, data_dir), "request_time", amounts, TimeRange.of(start, end), width)
+    requests = stored_requests(spark, data_dir, dated=True)
+    return time_histogram(requests, "request_time", amounts, TimeRange.of(start, end), width)
+
+
+def _dated_stores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return stored_requests(spark, data_dir, dated=True), stored_alerts(spark, data_dir, dated=True)

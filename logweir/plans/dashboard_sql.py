@@ -21,7 +21,8 @@ def _series(rows: str, name: str, amount: str = "count(*)", width: int | None =
     FROM buckets LEFT JOIN (SELECT b, {amount} AS amount FROM amounts GROUP BY b) USING (b)"""
 
 
-def _dashboard(start: str, end: str, width: int, request_filter: str = "true") -> str:
+def panel_rows(width: int) -> str:
+    """SQL for the rows of all panels over the requests `shown` and the alerts `raised`."""
     panels = {
         "total_requests": "SELECT 'all', count(*) FROM shown",
         "traffic_over_time": _series("shown", "n", width=width),
@@ -36,15 +37,18 @@ def _dashboard(start: str, end: str, width: int, request_filter: str = "true") -
         "errors_over_time": _series("(FROM shown WHERE status_code >= 400)", "n", width=width),
         "top_referrers": _top("shown", "referer"),
     }
-    rows = " UNION ALL ".join(
+    return " UNION ALL ".join(
         f"SELECT '{name}' AS panel, item::VARCHAR AS item, amount FROM ({sql}) AS panel_rows(item, amount)"
         for name, sql in panels.items()
     )
+
+
+def _dashboard(start: str, end: str, width: int, request_filter: str = "true") -> str:
     return f"""
     WITH {STORED}, {ALERTED},
     shown AS (FROM stored WHERE request_time BETWEEN {start} AND {end} AND {request_filter}),
     raised AS (FROM alerted WHERE attack_time BETWEEN {start} AND {end})
-    {rows}"""
+    {panel_rows(width)}"""
 
 
 def _with_share(top: str) -> str:

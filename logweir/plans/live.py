@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators.sessions import SESSION_GAP_SECONDS
 from logweir.plans.captures import process_backlog, process_deliveries
-from logweir.sources.datasets import stored_alerts, table_path
-from logweir.sources.scratch import materialized, work_folder
+from logweir.sources.datasets import stored_alerts
+from logweir.sources.scratch import temporary_folder, work_folder
 from logweir.sources.stores import ParquetTable
 from logweir.streaming import alerting, sinks
 from logweir.streaming.alerting import COOLDOWN_SECONDS
-from logweir.streaming.control import catch_up, fits_on_heap
+from logweir.streaming.control import catch_up
 from logweir.streaming.replay import Replay, in_halves
+from logweir.streaming.watching import WatchList
 
 
 def stream_live_metrics(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
@@ -39,14 +40,13 @@ def stream_alert_cooldown(
     spark: SparkSession, data_dir: str, *, cooldown_seconds: int = COOLDOWN_SECONDS, work_dir: str | None = None
 ) -> DataFrame:
     """Turn the stream of alerts into notifications, at most one per address in five minutes."""
-    work_dir = work_dir or work_folder(spark, "notifications")
     alerts = stored_alerts(spark, data_dir)
-    replay = Replay(alerts, in_halves(alerts, "attack_time"), f"{work_dir}/replay")
+    replay = Replay(alerts, in_halves(alerts, "attack_time"), f"{work_dir or temporary_folder(spark, 'alerts')}/replay")
+    work_dir = work_dir or work_folder(spark, "notifications")
     table = ParquetTable(spark, f"{work_dir}/notifications", alerting.NOTIFICATION)
     writer = table.stream_writer(alerting.notifications(replay.read_stream(), cooldown_seconds))
-    small_state = fits_on_heap(spark, table_path(data_dir, "stored_alerts"))
     for _ in replay:
-        catch_up(spark, f"{work_dir}/progress", small_state, notifications=writer)
+        catch_up(spark, f"{work_dir}/progress", notifications=writer)
     return table.read()
 
 
@@ -54,7 +54,7 @@ def stream_known_attackers(
     spark: SparkSession, data_dir: str, *, lookback_days: int = 30, work_dir: str | None = None
 ) -> DataFrame:
     """Flag live requests from addresses that raised an alert in the past 30 days."""
-    flagged = sinks.known_attackers(materialized(alerting.watch_list(stored_alerts(spark, data_dir), lookback_days)))
+    flagged = sinks.known_attackers(WatchList(stored_alerts(spark, data_dir, dated=True), lookback_days))
     return process_backlog(spark, data_dir, work_dir, [flagged]).rows(flagged)
 
 

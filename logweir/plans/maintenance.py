@@ -1,16 +1,17 @@
-"""Jobs that keep tables current: upserts, rollups and compaction. The input tables are never changed."""
+"""Jobs that keep tables current: upserts, rollups, compaction and repair. The input tables are never changed."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import byte_count, request_count
 from logweir.functions.times import hour_of_day, utc_date
-from logweir.operators import maintenance, rollups
+from logweir.operators import maintenance, repair, rollups
 from logweir.operators.alerts import latest_alerts
 from logweir.operators.filters import in_time_range
 from logweir.operators.floods import detect_floods
 from logweir.operators.parsing import clean_messages
 from logweir.schemas import STORED_REQUEST
+from logweir.sources.csv_exports import exports_of
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
 from logweir.sources.scratch import work_folder
 from logweir.sources.versioned import Delivery
@@ -60,6 +61,19 @@ def compact_request_table(
     return dates.agg(request_count(), byte_count(), first, last)
 
 
+def repair_request_store(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Mend a copy of the request table from the source CSV files: restore lost requests, remove surplus ones."""
+    work_dir = work_dir or work_folder(spark, "repair")
+    table = maintenance.dated_requests(spark, f"{work_dir}/requests", STORED_REQUEST)
+    table.append(stored_requests(spark, data_dir), Delivery("stored_requests"))
+    quarantine = repair.quarantine_table(spark, f"{work_dir}/quarantine")
+    repair.repair_requests(table, exports_of(spark, data_dir, csv_path), quarantine)
+    table.vacuum()
+    return table.read().withColumn("restored", F.col("record_id").isNull())
+
+
 def _deliveries(spark: SparkSession, data_dir: str) -> list[tuple[DataFrame, Delivery]]:
     messages = read_table(spark, data_dir, "topic_messages")
     requests = clean_messages(messages)
@@ -77,4 +91,4 @@ def _merge_all(
     for requests, delivery in deliveries:
         rollup.add(table, requests, delivery)
     table.vacuum()
-    return table.read()
+    return rollup.read(table)

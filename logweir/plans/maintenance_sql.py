@@ -1,7 +1,9 @@
 """What the maintenance jobs return, in DuckDB SQL."""
 
 from logweir.plans.common_sql import BYTES, CLEAN_TOPIC, ERRORS, LATEST_ALERTS, REQUEST_COLUMNS, STORED, WINDOW_COUNTS
+from logweir.plans.quality_sql import RECONCILE_REQUESTS
 
+_KEY = "ip_address, request_time, http_method, endpoint, status_code"
 _BOTH_INPUTS = f"""{STORED}, {CLEAN_TOPIC}, together AS (
     FROM (SELECT {REQUEST_COLUMNS} FROM stored UNION ALL SELECT {REQUEST_COLUMNS} FROM clean)
     WHERE request_time IS NOT NULL)"""
@@ -32,3 +34,11 @@ WITH {STORED}
 SELECT request_time::DATE AS event_date, count(*) AS requests, {BYTES} AS bytes, min(record_id) AS first_id,
     max(record_id) AS last_id
 FROM stored WHERE t IS NULL OR request_time::DATE >= (SELECT max(request_time)::DATE - 9 FROM stored) GROUP BY 1"""
+
+REPAIR_REQUEST_STORE = f"""
+WITH {STORED}, differences AS ({RECONCILE_REQUESTS})
+SELECT record_id, {REQUEST_COLUMNS}, false AS restored
+FROM stored LEFT JOIN differences USING ({_KEY}) WHERE {_KEY.replace(",", " IS NOT NULL AND")} IS NOT NULL
+QUALIFY coalesce(source_rows, 0) = 0 OR row_number() OVER (PARTITION BY {_KEY} ORDER BY record_id) <= source_rows
+UNION ALL BY NAME
+SELECT {_KEY}, true AS restored FROM (SELECT *, unnest(range(sink_rows, source_rows)) FROM differences)"""

@@ -1,19 +1,28 @@
 """Jobs that run the stream processor over the captured topic: whole, in daily deliveries, or reset halfway."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import response_bytes
-from logweir.functions.times import epoch_micros, instant
+from logweir.functions.times import TimeRange, epoch_micros, instant
+from logweir.operators.dashboard import dashboard
+from logweir.operators.filters import FieldValues, RequestFilter
 from logweir.operators.floods import STANDARD_RULE, FloodRule
-from logweir.plans.captures import process_backlog, process_deliveries
+from logweir.operators.incidents import incident_report
+from logweir.plans.captures import process_backlog, process_deliveries, replayed_processor
+from logweir.schemas import DATE, LONG, TEXT, schema
 from logweir.settings import Settings
-from logweir.sources.datasets import read_table
+from logweir.sources.datasets import read_table, stored_alerts, stored_requests
 from logweir.sources.scratch import work_folder
-from logweir.streaming import sinks
+from logweir.sources.versioned import Delivery, VersionedTable
+from logweir.streaming import lateness, sinks
 from logweir.streaming.processor import Processor
 from logweir.streaming.replay import by_date, in_halves
 
+_DELIVERED_PANEL = schema(delivery_date=DATE, panel=TEXT, item=TEXT, amount=LONG)
+
 
 def stream_clean_requests(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Turn the message stream into the typed request table. Repeats and late rows all stay."""
@@ -53,7 +62,8 @@ def stream_clock_guard_alerts(
     """Raise alerts day by day while quarantining future-dated rows, which would silence all later alerts."""
     alerts = sinks.alerts()
     outputs = [alerts, sinks.future_dated()]
-    return process_deliveries(spark, data_dir, work_dir, outputs, by_date, max_lead_seconds).rows(alerts)
+    guarded = process_deliveries(spark, data_dir, work_dir, outputs, by_date, max_clock_lead_seconds=max_lead_seconds)
+    return guarded.rows(alerts)
 
 
 def reset_and_replay(
@@ -91,6 +101,53 @@ def stream_dead_letters(spark: SparkSession, data_dir: str, *, work_dir: str | N
     return stored.groupBy("event_date", "reason").agg(F.count("*").alias("messages"), F.sum(size).alias("bytes"))
 
 
+def stream_progress_log(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
+    """Record, while the processor keeps running, what became of each daily delivery's messages."""
+    progress = sinks.progress_log()
+    outputs = [sinks.requests(), sinks.alerts(), progress]
+    replay, processor = replayed_processor(spark, data_dir, work_dir, outputs, by_date, trigger_seconds=0)
+    queries = processor.start(follow=True)
+    try:
+        for _ in replay:
+            for query in queries.values():
+                query.processAllAvailable()
+    finally:
+        processor.stop()
+    return lateness.daily_progress(processor.rows(progress)).drop("set_aside")
+
+
+def stream_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: str = "2024-03-18 18:00:00",
+    end: str = "2024-03-21 18:00:00",
+    equals: FieldValues = (("http_method", ("GET", "POST")),),
+    subnets: Sequence[str] | None = ("10.0.0.0/8",),
+    words: Sequence[str] | None = ("mobile", "bot"),
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Refresh a filtered dashboard from the processor's own tables after each daily delivery, and keep each view."""
+    period, wanted = TimeRange.of(start, end), RequestFilter(equals, subnets=subnets, words=words)
+    replay, processor = replayed_processor(spark, data_dir, work_dir, [sinks.requests(), sinks.alerts()], by_date)
+    views = VersionedTable(spark, f"{processor.tables_folder}/dashboards", _DELIVERED_PANEL)
+    for day in replay:
+        processor.run()
+        if day is not None:
+            panels = dashboard(wanted.apply(processor.requests.read()), processor.alerts.read(), period)
+            views.append(panels.withColumn("delivery_date", F.date_from_unix_date(F.lit(day))), Delivery(f"day-{day}"))
+    return views.read()
+
+
+def stream_to_incident_report(
+    spark: SparkSession, data_dir: str, *, tables_path: str | None = None, work_dir: str | None = None
+) -> DataFrame:
+    """Process the topic day by day, and report on each suspect address from the tables that the processor wrote."""
+    outputs = [sinks.requests(), sinks.alerts()]
+    tables = process_deliveries(spark, data_dir, work_dir, outputs, by_date, tables_path=tables_path).tables_folder
+    return incident_report(stored_requests(spark, tables), stored_alerts(spark, tables))
+
+
 def _sink_totals(processor: Processor) -> DataFrame:
     requests = processor.requests.read().select(F.lit("requests"), "event_date", response_bytes())
     alerts = processor.alerts.read().select(F.lit("alerts"), "event_date", "request_count")

@@ -8,8 +8,10 @@ from logweir.plans.common_sql import (
     WINDOW,
     bucket,
     closed_floods,
+    ipv4_number,
     stripped,
 )
+from logweir.plans.dashboard_sql import panel_rows
 
 
 def _sink_totals(condition: str) -> str:
@@ -77,3 +79,54 @@ WITH {CLEAN_TOPIC}, rejected AS (
     SELECT make_timestamp(epoch_us(broker_time)), ''::BLOB, 'no_payload' FROM topic_messages WHERE payload IS NULL)
 SELECT broker_time::DATE AS event_date, reason, count(*) AS messages, sum(octet_length(payload))::BIGINT AS bytes
 FROM rejected GROUP BY 1, 2"""
+
+STREAM_PROGRESS_LOG = f"""
+WITH {_daily_deliveries("true")}, raised AS ({closed_floods("counted")}),
+sent AS (SELECT make_timestamp(epoch_us(broker_time))::DATE AS delivery_date, count(*) AS messages
+    FROM topic_messages GROUP BY 1),
+days AS (
+    SELECT delivery_date, messages, messages - count(delivered.late) AS rejected,
+        count(delivered.late) - count(t) AS untimed, count(t) FILTER (delivered.late) AS late,
+        count(t) FILTER (NOT delivered.late) AS counted, max(request_time) AS newest
+    FROM sent LEFT JOIN delivered USING (delivery_date) GROUP BY 1, 2),
+running AS (
+    SELECT * EXCLUDE (newest), (sum(messages) OVER so_far)::BIGINT AS cumulative_messages,
+        (sum(late) OVER so_far)::BIGINT AS cumulative_late, max(newest) OVER so_far - INTERVAL 1 MINUTE AS closed_until
+    FROM days WINDOW so_far AS (ORDER BY delivery_date))
+SELECT *, (SELECT count(*) FROM raised WHERE attack_time + INTERVAL 10 SECONDS <= closed_until) AS cumulative_alerts
+FROM running"""
+
+STREAM_TO_INCIDENT_REPORT = f"""
+WITH {_daily_deliveries("true")}, raised AS ({closed_floods("counted")}),
+timed AS (
+    SELECT *, http_method = 'POST' AND endpoint = '/login' AS is_login, t - lag(t) OVER by_time AS gap,
+        count(*) FILTER (is_login AND status_code IN (401, 403))
+            OVER (by_time RANGE BETWEEN 300000000 PRECEDING AND 1 PRECEDING) AS failures
+    FROM clean WHERE t IS NOT NULL WINDOW by_time AS (PARTITION BY ip_address ORDER BY t)),
+traffic AS (
+    SELECT ip_address, count(*) AS requests, min(request_time) AS first_seen, max(request_time) AS last_seen,
+        1 + count(*) FILTER (gap > 1800000000) AS sessions,
+        count(*) FILTER (is_login AND status_code BETWEEN 200 AND 399 AND failures >= 5) AS guessed_logins
+    FROM timed GROUP BY 1),
+floods AS (
+    SELECT ip_address, make_timestamp({WINDOW}) AS attack_time, count(*) AS n FROM timed GROUP BY ALL HAVING n > 100),
+alerted AS (SELECT *, attack_time - lag(attack_time) OVER (PARTITION BY ip_address ORDER BY attack_time) AS pause
+    FROM raised)
+SELECT ip_address, requests, first_seen, last_seen, sessions, count(request_count) AS alerts,
+    alerts - count(*) FILTER (pause <= INTERVAL 1 MINUTE) AS episodes, count(n) - alerts AS missed,
+    count(*) FILTER (n <> request_count) AS miscounted, guessed_logins
+FROM traffic LEFT JOIN floods USING (ip_address) LEFT JOIN alerted USING (ip_address, attack_time)
+GROUP BY 1, 2, 3, 4, 5, guessed_logins HAVING count(n) + guessed_logins > 0"""
+
+
+def dashboard_after(delivery_date: str) -> str:
+    """SQL for the rows that `stream_to_dashboard` gives for one delivery."""
+    period, word = "BETWEEN '2024-03-18 18:00:00' AND '2024-03-21 18:00:00'", r"[\pL\pM\p{Nd}_]+"
+    return rf"""
+    WITH {_daily_deliveries(f"broker_time::DATE <= DATE '{delivery_date}'")},
+    shown AS (
+        FROM taken WHERE request_time {period} AND http_method IN ('GET', 'POST')
+            AND {ipv4_number("ip_address")} >> 24 = 10
+            AND regexp_extract_all(lower(user_agent), '{word}(\.{word})*') && ['mobile', 'bot']),
+    raised AS (SELECT *, epoch_us(attack_time) AS t FROM ({closed_floods("counted")}) WHERE attack_time {period})
+    SELECT DATE '{delivery_date}' AS delivery_date, * FROM ({panel_rows(3600)})"""

@@ -22,8 +22,8 @@ def error_requests_in_range(
     min_status: int = FIRST_ERROR_STATUS,
 ) -> DataFrame:
     """List the failed requests of a UTC time range, both ends included."""
-    failed = filters.only_errors(stored_requests(spark, data_dir), min_status)
-    return filters.in_time_range(failed, "request_time", TimeRange.of(start, end))
+    failed = filters.only_errors(stored_requests(spark, data_dir, dated=True), min_status)
+    return filters.in_time_range(failed, "request_time", TimeRange.of(start, end)).drop("event_date")
 
 
 def filter_by_fields(

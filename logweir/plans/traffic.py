@@ -5,7 +5,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.http import BROWSER_PREFIX
-from logweir.operators import networks, sessions, sketches, traffic
+from logweir.operators import funnels, networks, sessions, sketches, traffic
 from logweir.operators.sessions import SESSION_GAP_SECONDS
 from logweir.sources.datasets import read_table, stored_alerts, stored_requests
 from logweir.sources.scratch import work_folder
@@ -66,6 +66,11 @@ def client_sessions(spark: SparkSession, data_dir: str, *, gap_seconds: int = SE
     return sessions.client_sessions(stored_requests(spark, data_dir), gap_seconds)
 
 
+def checkout_funnel(spark: SparkSession, data_dir: str, *, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """Follow each day's visits from product page through cart and checkout to order, to show where they drop out."""
+    return funnels.funnel(stored_requests(spark, data_dir), funnels.checkout_steps(), gap_seconds)
+
+
 def approx_distinct_clients(spark: SparkSession, data_dir: str, *, work_dir: str | None = None) -> DataFrame:
     """Store one small sketch per date, and estimate daily and trailing-week clients from the sketches."""
     daily = sketches.daily_client_sketches(stored_requests(spark, data_dir))

@@ -113,14 +113,30 @@ SELECT event_date, CASE WHEN agent IS NULL OR agent IN ('', '-') THEN 'unknown'
     count(*) / sum(count(*)) OVER (PARTITION BY event_date) AS share
 FROM agents GROUP BY 1, 2"""
 
+_VISITS = f"""{TIMED}, gaps AS (SELECT *, t - lag(t) OVER (PARTITION BY ip_address ORDER BY t) AS gap FROM timed),
+visits AS (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY ip_address ORDER BY t) AS visit FROM gaps)"""
+
 CLIENT_SESSIONS = f"""
-WITH {TIMED}, gaps AS (SELECT *, t - lag(t) OVER (PARTITION BY ip_address ORDER BY t) AS gap FROM timed),
-visits AS (SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY ip_address ORDER BY t) AS visit FROM gaps)
+WITH {_VISITS}
 SELECT ip_address, min(request_time) AS session_start, max(request_time) AS session_end, count(*) AS requests,
     {ERRORS} AS errors, {BYTES} AS bytes, first(endpoint ORDER BY t, record_id) AS entry_endpoint,
     last(endpoint ORDER BY t, record_id) AS exit_endpoint
 FROM visits GROUP BY ip_address, visit"""
 
+CHECKOUT_FUNNEL = f"""
+WITH {_VISITS}, trails AS (
+    SELECT min(request_time)::DATE AS event_date, string_agg(CASE
+        WHEN status_code IS NULL OR status_code NOT BETWEEN 200 AND 399 THEN '' WHEN endpoint ^@ '/product/' THEN 'p'
+        WHEN endpoint = '/cart' THEN 'c' WHEN endpoint = '/checkout' THEN 'k' WHEN endpoint = '/order/done' THEN 'o'
+        ELSE '' END, '' ORDER BY t, record_id) AS trail
+    FROM visits GROUP BY ip_address, visit),
+steps(step, step_name, shape) AS (VALUES
+    (0, 'visit', '%'), (1, 'product', '%p%'), (2, 'cart', '%p%c%'), (3, 'checkout', '%p%c%k%'),
+    (4, 'order', '%p%c%k%o%'))
+SELECT event_date, step, step_name, count(*) FILTER (trail LIKE shape) AS sessions,
+    sessions / nullif(lag(sessions) OVER (PARTITION BY event_date ORDER BY step), 0) AS conversion
+FROM trails, steps GROUP BY 1, 2, 3"""
+
 EXACT_HEAVY_HITTERS = """
 SELECT field, item, count(*) AS requests, (sum(count(*)) OVER (PARTITION BY field))::BIGINT AS field_rows
 FROM (UNPIVOT (SELECT ip_address, endpoint, referer FROM stored_requests) ON * INTO NAME field VALUE item)

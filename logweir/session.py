@@ -36,11 +36,6 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def heap_bytes(spark: SparkSession) -> int:
-    """The heap limit of the application's own JVM."""
-    return spark.sparkContext._jvm.java.lang.Runtime.getRuntime().maxMemory()
-
-
 @contextmanager
 def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those SQL settings for which the session has no value of its own."""

@@ -27,7 +27,7 @@ class Settings:
     """By default everything lives in folders, and no broker or search cluster is needed.
 
     Attributes:
-        home: Holds the topic, the tables and the saved progress. Unset, it lies under `spark.checkpoint.dir`.
+        home: Holds the topic, the tables and the saved progress. Unset, it is the processor's `default_home`.
         topic_path: The source, if it is Parquet messages outside the home.
         tables_path: The target of the sinks, if it is not the home.
         progress_path: The folder for saved progress, if it is not the home.

@@ -1,8 +1,18 @@
-"""The named tables of a data folder, each `<name>.parquet`: a single file or a folder of files."""
+"""The named tables of a data folder, each `<name>.parquet`: a single file or a folder of files.
+
+A processor's home, or the folder of one of its generations, is a data folder too. It supplies
+`stored_requests`, `stored_alerts` and `topic_messages`.
+"""
+
+import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir import schemas
+from logweir.sources.storage import Storage
+from logweir.sources.topics import FolderTopic
+from logweir.sources.versioned import DatedTable
 
 SCHEMAS = {
     "access_lines": schemas.ARCHIVED_LINE,
@@ -14,6 +24,12 @@ SCHEMAS = {
     "address_reviews": schemas.ADDRESS_REVIEW,
     "network_blocks": schemas.NETWORK_BLOCK,
 }
+# The processor's table behind each store: its name, its columns and its time column.
+_PROCESSOR_TABLES = {
+    "stored_requests": ("requests", schemas.REQUEST, "request_time"),
+    "stored_alerts": ("alerts", schemas.ALERT, "attack_time"),
+}
+_GENERATION = re.compile(r"generation-(\d+)")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -21,17 +37,51 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table with its fixed schema. A missing table fails at once, naming the path."""
+def generation_folder(root: str, number: int) -> str:
+    """Where a processor keeps one generation under `root`."""
+    return f"{root.rstrip('/')}/generation-{number}"
+
+
+def latest_generation(storage: Storage, root: str) -> int:
+    """The number of the newest generation under `root`, or 0."""
+    return max((int(match[1]) for match in map(_GENERATION.fullmatch, storage.names(root)) if match), default=0)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, dated: bool = False) -> DataFrame:
+    """Scan a table with its fixed schema. A missing table fails at once, naming the path.
+
+    If `dated`, a table that is split by `event_date` keeps that column, so that time ranges can skip dates.
+    """
     schema = SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+    rows = None if Storage(spark).exists(table_path(data_dir, name)) else _from_processor(spark, str(data_dir), name)
+    if rows is None:
+        rows = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return rows.select(*schema.names, *(["event_date"] if dated and "event_date" in rows.columns else []))
 
 
-def stored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_requests(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
     """The log store that reports read."""
-    return read_table(spark, data_dir, "stored_requests")
+    return read_table(spark, data_dir, "stored_requests", dated)
 
 
-def stored_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_alerts(spark: SparkSession, data_dir: str, dated: bool = False) -> DataFrame:
     """The alert store that reports read."""
-    return read_table(spark, data_dir, "stored_alerts")
+    return read_table(spark, data_dir, "stored_alerts", dated)
+
+
+def _from_processor(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """What a processor keeps in `folder` in the place of the table `name`, if anything.
+
+    Its rows have no ids, so each gets a hash of its fields. That survives compaction and breaks ties the
+    same way in every run; rows that share it are alike in every field.
+    """
+    storage = Storage(spark)
+    if generation := latest_generation(storage, folder):
+        folder = generation_folder(folder, generation)
+    if not _GENERATION.fullmatch(folder.rstrip("/").rpartition("/")[2]):
+        return None
+    if name not in _PROCESSOR_TABLES:
+        return FolderTopic(f"{folder}/topic").read(spark) if name == "topic_messages" else None
+    table, columns, time_column = _PROCESSOR_TABLES[name]
+    rows = DatedTable(spark, f"{folder}/{table}", columns, time_column).read()
+    return rows.withColumn(SCHEMAS[name].names[0], F.xxhash64(*columns.names))

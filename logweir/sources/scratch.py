@@ -32,11 +32,16 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/logweir/{label}-{uuid.uuid4().hex}"
 
 
-def temporary_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder that is removed when the application ends."""
+def own_folder(spark: SparkSession, label: str) -> OwnFolder:
+    """A new folder in the shared folder. It goes when the application ends, unless it is removed sooner."""
     folder = OwnFolder(Storage(spark), work_folder(spark, label))
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """The path of a new `own_folder`."""
+    return own_folder(spark, label).path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -49,15 +54,15 @@ def checkpointed(rows: DataFrame) -> DataFrame:
         return rows.checkpoint()
 
 
-def materialized(rows: DataFrame) -> DataFrame:
-    """`rows` computed now and read from a temporary Parquet table from here on.
+def materialized(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
+    """`rows` computed now and read from a temporary Parquet table from here on, in `folder` if one is given.
 
     Unlike a checkpoint, the table can be pruned by column and has a measured size, so Spark
     broadcasts it in joins exactly when it is under the session's broadcast threshold. The shuffle files
     that led to it are released at once, as nothing reads them again.
     """
     with unless_set(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return save_table(rows, f"{temporary_folder(rows.sparkSession, 'step')}/rows")
+        return save_table(rows, f"{(folder or own_folder(rows.sparkSession, 'step')).path}/rows")
 
 
 @contextmanager

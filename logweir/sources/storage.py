@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system layer, so that every URI Spark reads works here."""
 
-from collections.abc import Collection
+import os
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -93,26 +94,65 @@ class Storage:
             stream.close()
 
 
+class OwnFile:
+    """A small text file that this run created. It appears whole, and of two writers of one name only one succeeds."""
+
+    def __init__(self, storage: Storage, path: str, text: str) -> None:
+        self._system, self._location = storage._locate(path)
+        draft = f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+        _, drafted = storage._locate(draft)
+        storage.write_text(draft, text)
+        try:
+            if not (storage.is_mounted(path) and _linked(drafted.toUri().getPath(), self._location.toUri().getPath())):
+                storage.rename(draft, path)
+        finally:
+            self._system.delete(drafted, False)
+
+    def remove(self) -> None:
+        """Delete the file."""
+        self._system.delete(self._location, False)
+
+
 class OwnFolder:
-    """A folder that this run created. Holding one is the only way to delete anything."""
+    """A folder that this run created. Holding one, or an `OwnFile`, is the only way to delete anything."""
 
     def __init__(self, storage: Storage, path: str) -> None:
         if storage.exists(path):
             raise FileExistsError(path)
         storage.make_folder(path)
-        self.path = path
-        self._system, self._location = storage._locate(path)
+        self.path, self._storage = path, storage
+
+    def move_into(self, parent: str) -> None:
+        """Make the folder, with all its content at once, an entry of `parent`."""
+        target = f"{parent}/{self.path.rpartition('/')[2]}"
+        self._storage.make_folder(parent)
+        self._storage.rename(self.path, target)
+        self.path = target
 
     def remove(self) -> None:
         """Delete the folder and its content."""
-        self._system.delete(self._location, True)
+        system, location = self._storage._locate(self.path)
+        system.delete(location, True)
 
-    def remove_parts(self, names: Collection[str]) -> None:
-        """Delete those entries of the folder that have one of the given names."""
-        for status in self._system.listStatus(self._location):
-            if status.getPath().getName() in names:
-                self._system.delete(status.getPath(), True)
+    def remove_part(self, name: str) -> None:
+        """Delete the entry of that name, and with the last entry the folder itself."""
+        names = self._storage.names(self.path)
+        if name in names:
+            system, location = self._storage._locate(self.path if names == [name] else f"{self.path}/{name}")
+            system.delete(location, True)
 
     def remove_at_exit(self) -> None:
         """Delete the folder when the Spark application ends."""
-        self._system.deleteOnExit(self._location)
+        system, location = self._storage._locate(self.path)
+        system.deleteOnExit(location)
+
+
+def _linked(source: str, target: str) -> bool:
+    """Give a local file a second name; False on a disk without links. Unlike a rename, this never replaces."""
+    try:
+        os.link(source, target)
+    except FileExistsError:
+        raise
+    except OSError:
+        return False
+    return True

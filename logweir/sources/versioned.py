@@ -1,13 +1,16 @@
 """A Parquet table whose changes take effect all at once, and only once.
 
 Overwriting Parquet in place loses rows if the job stops halfway. Here every change is written to a new
-folder, and becomes visible when a small JSON version file that lists the live folders is renamed into
-place. The same file records which deliveries are in, so a repeated one is recognised.
+folder, and becomes visible when a small JSON version file that lists the live folders appears. The same
+file records which deliveries are in, so a repeated one is recognised.
 """
 
 import json
+import time
 import uuid
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,11 +19,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from logweir.frames import conformed, empty_rows
+from logweir.functions.times import utc_date
+from logweir.schemas import TEXT, schema
 from logweir.session import job_settings
 from logweir.sources.scratch import cached
-from logweir.sources.storage import OwnFolder, Storage, Usage
+from logweir.sources.storage import OwnFile, OwnFolder, Storage, Usage
 
 NO_PARTITION = "none"
+SMALL_FILE_BYTES = 16 * 2**20
+# A write gives a partition at most this many files, unless its size calls for more.
+WRITERS_PER_PARTITION = 4
+MERGE_FAN_IN = 16
+KEPT_VERSIONS = 8
+# How long a stream keeps the files that it has merged, so that reads under way can finish.
+READ_GRACE_SECONDS = 3_600
+
+
+class WriteConflict(RuntimeError):
+    """Another writer got in the way. The table is sound, and the change may be tried again."""
 
 
 @dataclass(frozen=True)
@@ -33,12 +49,13 @@ class Delivery:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its live folders, the deliveries it holds and its writer's notes."""
+    """One state of a table: its live folders, the deliveries it holds, its writer's notes and its columns."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     deliveries: dict[str, int] = field(default_factory=dict)
     notes: dict[str, int | None] = field(default_factory=dict)
+    columns: str | None = None
 
     def holds(self, delivery: Delivery | None) -> bool:
         """Whether the delivery has been applied."""
@@ -57,8 +74,8 @@ def partition_of(folder: str) -> str:
 class VersionedTable:
     """A table at `path`, optionally partitioned by a date computed from its columns.
 
-    Merges into one table must come from one writer. Where a rename never replaces its target, as on
-    HDFS, appends may run beside a compaction, and of two rewrites of the same rows the later one fails.
+    Merges into one table must come from one writer. Appends may run beside a compaction, and of two
+    rewrites of the same rows the later one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType, partition: Column | None = None):
@@ -66,36 +83,52 @@ class VersionedTable:
         self._partitioned = partition is not None
         self._partition = F.coalesce(F.lit(partition).cast("string"), F.lit(NO_PARTITION)).alias("part")
         self._storage = Storage(spark)
-        self._written: dict[str, OwnFolder] = {}
-        self._number = max((int(name.partition(".")[0]) for name in self._storage.names(f"{path}/versions")), default=0)
+        self._own_versions: deque[OwnFile] = deque()
+        self._own_data: dict[str, OwnFolder] = {}
+        self._unused_since: dict[str, float] = {}
+        self._sizes: dict[str, Usage] = {}
+
+    def create(self) -> None:
+        """Record the table with its columns and no rows, unless it exists."""
+        if not self._latest_number():
+            self._commit([], (), None, {})
 
     def version(self) -> Version:
         """The current version; an empty one if nothing was ever committed."""
-        while self._storage.exists(self._version_file(self._number + 1)):
-            self._number += 1
-        if self._number == 0:
-            return Version()
-        return Version(**json.loads(self._storage.read_text(self._version_file(self._number))))
+        number = self._latest_number()
+        return Version(**json.loads(self._storage.read_text(self._version_file(number)))) if number else Version()
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The rows of the given folders, or of the current version. Later changes do not show."""
-        paths = [f"{self.path}/{folder}" for folder in (self.version().folders if folders is None else folders)]
-        if not paths:
-            return empty_rows(self.spark, self.columns)
-        return self.spark.read.schema(self.columns).parquet(*paths, recursiveFileLookup=True)
+        return self._scan(folders).select(*self.columns.names)
+
+    def read_stream(self) -> DataFrame:
+        """The rows as they are written, each write whole. Retries and compaction deliver rows again."""
+        self._storage.make_folder(f"{self.path}/data")
+        reader = self.spark.readStream.schema(self.columns).option("ignoreMissingFiles", True)
+        return reader.parquet(f"{self.path}/data", recursiveFileLookup=True)
 
     def usage(self, folder: str) -> Usage:
         """The number and size of the data files in a live folder."""
-        return self._storage.usage(f"{self.path}/{folder}")
+        return self._sizes.get(folder) or self._storage.usage(f"{self.path}/{folder}")
 
     def append(self, rows: DataFrame, delivery: Delivery | None = None, **notes: int | None) -> None:
         """Add rows and save `notes` with them, unless the delivery is already in."""
         if not self.version().holds(delivery):
-            self._commit(self._write(rows, rebalance=False), (), delivery, notes)
+            self._commit(self._write(rows), (), delivery, notes)
+
+    def take_batch(self, rows: DataFrame, delivery: Delivery, **notes: int | None) -> None:
+        """Append a batch of a stream once, and keep the table's folders few as the stream goes on."""
+        if self.version().holds(delivery):
+            # A retried batch must still be computed, or the stream's state would not be saved.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self._commit(self._write(rows), (), delivery, notes)
+            self.tidy()
 
     def replace(self, folders: Collection[str], rows: DataFrame | None, delivery: Delivery | None = None) -> None:
         """Put `rows`, or nothing, in the place of the given live folders."""
-        self._commit([] if rows is None else self._write(rows, self._partitioned), folders, delivery, {})
+        self._commit([] if rows is None else self._write(rows, writers=1), folders, delivery, {})
 
     def merge(
         self,
@@ -114,59 +147,106 @@ class VersionedTable:
             touched = version.folders_of({row.part for row in changes.select(self._partition).distinct().collect()})
             self.replace(touched, combine(self.read(touched), changes), delivery)
 
-    def vacuum(self) -> None:
-        """Delete the data that this object wrote and that is no longer live.
+    def tidy(
+        self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, small_file_bytes: float = SMALL_FILE_BYTES
+    ) -> None:
+        """Merge the folders of small files wherever a partition has `MERGE_FAN_IN` of about one size.
+
+        Merging like with like rewrites a row only a few times, however many appends follow it.
+        """
+        folders = self.version().folders
+        counts = Counter(map(partition_of, folders))
+        self._sizes = {folder: self.usage(folder) for folder in folders if counts[partition_of(folder)] >= MERGE_FAN_IN}
+        tiers = defaultdict(list)
+        for folder, size in self._sizes.items():
+            if size.bytes < small_file_bytes * size.files:
+                tiers[partition_of(folder), size.bytes.bit_length() // 4].append(folder)
+        if merged := [folder for tier in tiers.values() if len(tier) >= MERGE_FAN_IN for folder in tier]:
+            with suppress(WriteConflict):
+                self.replace(merged, combine(self.read(merged)))
+            self.vacuum(READ_GRACE_SECONDS)
+
+    def vacuum(self, grace_seconds: float = 0) -> None:
+        """Delete the data that this object wrote and that has not been live for `grace_seconds`.
 
         DataFrames read from earlier versions stop working. Data written by other runs is left alone;
         `superseded` lists it.
         """
-        live = set(self.version().folders)
-        for name, written in list(self._written.items()):
-            parts = self._storage.names(written.path)
-            unused = [part for part in parts if f"{name}/{part}" not in live]
-            if unused == parts:
-                self._written.pop(name).remove()
-            else:
-                written.remove_parts(unused)
+        now, live = time.monotonic(), set(self.version().folders)
+        for folder in self._own_data.keys() - live:
+            if now - self._unused_since.setdefault(folder, now) >= grace_seconds:
+                del self._unused_since[folder]
+                self._own_data.pop(folder).remove_part(folder.rpartition("/")[2])
 
     def superseded(self) -> list[str]:
-        """The data folders that the current version does not use, those being written now included."""
+        """The data folders that the current version does not use, those about to be committed included."""
         writes = (f"data/{name}" for name in self._storage.names(f"{self.path}/data"))
         stored = {f"{name}/{part}" for name in writes for part in self._storage.names(f"{self.path}/{name}")}
         return sorted(stored - set(self.version().folders))
 
+    def _scan(self, folders: Collection[str] | None) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in (self.version().folders if folders is None else folders)]
+        columns = schema(self.columns, write=TEXT, part=TEXT)
+        if not paths:
+            return empty_rows(self.spark, columns)
+        return self.spark.read.schema(columns).option("basePath", f"{self.path}/data").parquet(*paths)
+
+    def _latest_number(self) -> int:
+        return max((int(name.partition(".")[0]) for name in self._storage.names(f"{self.path}/versions")), default=0)
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> list[str]:
-        name = f"data/{uuid.uuid4().hex}"
-        folder = self._written[name] = OwnFolder(self._storage, f"{self.path}/{name}")
-        typed = conformed(rows, self.columns).select("*", self._partition)
-        sized = typed.hint("rebalance", "part") if rebalance else typed
-        with job_settings(self.spark):
-            sized.write.partitionBy("part").parquet(folder.path, mode="append")
-        return [f"{name}/{part}" for part in self._storage.names(folder.path)]
+    def _write(self, rows: DataFrame, writers: int = WRITERS_PER_PARTITION) -> list[str]:
+        """Write a new folder. Rebalancing splits what is large, so files follow the data and not the input's tasks."""
+        name = f"write={uuid.uuid4().hex}"
+        folder = OwnFolder(self._storage, f"{self.path}/staging/{name}")
+        salt = F.expr(f"spark_partition_id() % {writers}").alias("writer")
+        sized = conformed(rows, self.columns).select("*", self._partition, salt).hint("rebalance", "part", "writer")
+        with job_settings(rows.sparkSession):
+            sized.drop("writer").write.partitionBy("part").parquet(folder.path, mode="append")
+        written = [f"data/{name}/{part}" for part in self._storage.names(folder.path)]
+        if written:
+            folder.move_into(f"{self.path}/data")
+            self._own_data |= dict.fromkeys(written, folder)
+        else:
+            folder.remove()
+        return written
 
     def _commit(self, added: list[str], removed: Collection[str], delivery: Delivery | None, notes: dict) -> None:
         removed = set(removed)
-        while True:
-            current = self.version()
-            if current.holds(delivery):
-                return
+        while not (current := self.version()).holds(delivery):
             if not removed <= set(current.folders):
-                raise RuntimeError(f"another writer replaced the same rows of {self.path}")
+                raise WriteConflict(f"another writer replaced the same rows of {self.path}")
             following = Version(
                 current.number + 1,
                 [folder for folder in current.folders if folder not in removed] + added,
                 current.deliveries | ({delivery.source: delivery.number} if delivery else {}),
                 current.notes | notes,
+                self.columns.simpleString(),
             )
-            draft = f"{self.path}/versions/_{uuid.uuid4().hex}"
-            self._storage.write_text(draft, json.dumps(asdict(following)))
-            try:
-                return self._storage.rename(draft, self._version_file(following.number))
-            except FileExistsError:
-                continue
+            with suppress(FileExistsError):
+                return self._publish(following)
+
+    def _publish(self, version: Version) -> None:
+        file = OwnFile(self._storage, self._version_file(version.number), json.dumps(asdict(version)))
+        self._own_versions.append(file)
+        if self._latest_number() >= version.number + KEPT_VERSIONS:
+            # The number may have been free only because its file was pruned while this writer stalled.
+            raise WriteConflict(f"another writer overtook this commit to {self.path}")
+        if len(self._own_versions) > KEPT_VERSIONS:
+            self._own_versions.popleft().remove()
+
+
+class DatedTable(VersionedTable):
+    """A table that a stream fills, split by `event_date`, the UTC date of `time_column`."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: StructType, time_column: str):
+        super().__init__(spark, path, columns, utc_date(time_column))
+
+    def read(self, folders: Collection[str] | None = None) -> DataFrame:
+        """The rows with their `event_date`. A filter on it leaves the files of other dates unread."""
+        return self._scan(folders).select(*self.columns.names, F.col("part").try_cast("date").alias("event_date"))
 
 
 def each_delivery(stream: DataFrame, apply: Callable[[DataFrame, Delivery], None]) -> DataStreamWriter:

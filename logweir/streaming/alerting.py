@@ -1,14 +1,14 @@
-"""What follows from alerts in a stream: their evidence, notifications and watching known attackers."""
+"""What follows from alerts in a stream: their evidence, and notifications."""
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logweir.frames import having
-from logweir.functions.times import DAY, MICROS, MINUTE, floor_to
-from logweir.operators.floods import STANDARD_RULE, FloodRule, flooded_windows, with_lateness
+from logweir.functions.times import MICROS, MINUTE
+from logweir.operators.floods import STANDARD_RULE, FloodRule, flooded_windows, real_time, with_lateness
 from logweir.schemas import INT, LONG, MESSAGE_ID, TEXT, TIME, schema
 
 EVIDENCE = schema(
@@ -19,16 +19,9 @@ EVIDENCE = schema(
     status_code=INT,
 )
 NOTIFICATION = schema(ip_address=TEXT, notified_at=TIME, notice_no=LONG, suppressed_before=LONG)
-FLAGGED_REQUEST = schema(
-    MESSAGE_ID, ip_address=TEXT, request_time=TIME, endpoint=TEXT, recent_alerts=LONG, last_alert=TIME
-)
 
 COOLDOWN_SECONDS = 5 * MINUTE
 
-_DAY_MICROS = DAY * MICROS
-_BUSY_DAY_PERIODS = 64
-_BUSY_DAY_SLOT = 5 * MINUTE * MICROS
-
 
 def alert_evidence(requests: DataFrame, rule: FloodRule = STANDARD_RULE, shards: int = 64) -> DataFrame:
     """Every request behind each alert, as the alert fires.
@@ -37,20 +30,19 @@ def alert_evidence(requests: DataFrame, rule: FloodRule = STANDARD_RULE, shards:
     drops its held requests. A flood that fills many input tasks is held in up to `shards` state
     partitions, not in one. Keep that number the same across restarts.
     """
-    held = with_lateness(requests, rule.lateness_seconds).select(
+    held = with_lateness(requests, rule.lateness_seconds, rule.step_seconds).select(
         rule.window(),
         "ip_address",
         F.pmod(F.spark_partition_id(), F.lit(shards)).alias("shard"),
         *MESSAGE_ID.names,
-        # A join input may have only one event-time column, and that is the window.
-        F.unix_micros("request_time").alias("request_micros"),
+        "request_time",
         "endpoint",
         "status_code",
     )
     alerts = flooded_windows(requests, rule).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     return (
         held.join(alerts, ["window", "ip_address", "shard"])
-        .withColumns({"attack_time": F.col("window.start"), "request_time": F.timestamp_micros("request_micros")})
+        .withColumn("attack_time", real_time("window.start", rule.step_seconds))
         .select(*EVIDENCE.names)
     )
 
@@ -59,7 +51,7 @@ def notifications(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -
     """At most one notification per address and cooldown, from a stream of alerts in time order.
 
     Whether an alert notifies depends on which earlier ones did, which no window can express. The state is
-    four numbers per address. Copies are thinned out before the shuffle, and a task holds only an address's
+    four numbers per address, kept for good because notices are numbered. A task holds only an address's
     distinct times, one per flood window at most. An alert no newer than the address's last is a repeat.
     """
     if cooldown_seconds <= 0:
@@ -67,9 +59,7 @@ def notifications(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -
     cooldown = cooldown_seconds * MICROS
 
     def notify(key, chunks, state):
-        times = np.empty(0, dtype="int64")
-        for chunk in chunks:
-            times = np.union1d(times, chunk["at"].to_numpy())
+        times = np.sort(list({moment for chunk in chunks for moment in chunk["at"].unique()}))
         last_alert, due, notices, suppressed = state.get if state.exists else (times[0] - 1, times[0], 0, 0)
         times = times[times > last_alert]
         sent, handled = [], 0
@@ -85,7 +75,6 @@ def notifications(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -
     sent = (
         having(alerts, "ip_address", "attack_time")
         .select("ip_address", F.unix_micros("attack_time").alias("at"))
-        .mapInPandas(lambda chunks: (chunk.drop_duplicates() for chunk in chunks), schema(ip_address=TEXT, at=LONG))
         .groupBy("ip_address")
         .applyInPandasWithState(
             notify,
@@ -96,54 +85,3 @@ def notifications(alerts: DataFrame, cooldown_seconds: int = COOLDOWN_SECONDS) -
         )
     )
     return sent.withColumn("notified_at", F.timestamp_micros("at")).select(*NOTIFICATION.names)
-
-
-def watch_list(alerts: DataFrame, lookback_days: int = 30) -> DataFrame:
-    """For each address, the periods in which its alerts of the last `lookback_days` stay the same.
-
-    A request lies in at most one period, which carries the answer, so it is never paired with single
-    alerts. Periods end at midnight and are filed under slots: the whole day, or five minutes on a day
-    with many periods. Store the result, and pass it to `flag_known_attackers`.
-    """
-    # An alert counts from just after its time, up to and including the end of the lookback.
-    begins = F.unix_micros("attack_time") + 1
-    expires = begins + lookback_days * _DAY_MICROS
-    counted = alerts.select("ip_address", "attack_time").distinct()
-    midnight = floor_to(begins, _DAY_MICROS) + F.col("days_on") * _DAY_MICROS
-    rises = counted.withColumn("days_on", F.explode(F.sequence(F.lit(0), F.lit(lookback_days)))).select(
-        "ip_address", F.greatest(begins, midnight).alias("start"), F.lit(1).alias("change"), "attack_time"
-    )
-    falls = counted.select("ip_address", expires.alias("start"), F.lit(-1).alias("change"), "attack_time")
-    day = Window.partitionBy("ip_address", "day")
-    so_far = day.orderBy("start")
-    periods = (
-        rises.union(falls)
-        .groupBy("ip_address", "start")
-        .agg(F.sum("change").alias("change"), F.max("attack_time").alias("attack_time"))
-        .withColumn("day", floor_to(F.col("start"), _DAY_MICROS))
-        .select(
-            "ip_address",
-            "day",
-            "start",
-            F.coalesce(F.lead("start").over(so_far), F.col("day") + _DAY_MICROS).alias("end"),
-            F.sum("change").over(so_far).alias("recent_alerts"),
-            F.max("attack_time").over(so_far).alias("last_alert"),
-            F.when(F.count("*").over(day) > _BUSY_DAY_PERIODS, _BUSY_DAY_SLOT).otherwise(_DAY_MICROS).alias("width"),
-        )
-    )
-    slots = F.sequence(floor_to(F.col("start"), F.col("width")), F.col("end") - 1, "width")
-    return periods.where(F.col("recent_alerts") > 0).withColumn("slot", F.explode(slots))
-
-
-def flag_known_attackers(requests: DataFrame, watched: DataFrame) -> DataFrame:
-    """The requests that fall into a period of the `watch_list`. Keeps no state, so late rows are flagged too."""
-    at = F.unix_micros("request_time")
-    return (
-        having(requests, "request_time")
-        .withColumn("day", floor_to(at, _DAY_MICROS))
-        .join(watched.select("ip_address", "day", "width").distinct(), ["ip_address", "day"])
-        .withColumn("slot", floor_to(at, F.col("width")))
-        .join(watched.drop("day", "width"), ["ip_address", "slot"])
-        .where((at >= F.col("start")) & (at < F.col("end")))
-        .select(*FLAGGED_REQUEST.names)
-    )

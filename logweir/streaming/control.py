@@ -1,16 +1,14 @@
 """Starting streaming queries side by side and waiting for them as one."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.session import JOB_SETTINGS, heap_bytes, is_local, job_settings, unless_set
+from logweir.session import JOB_SETTINGS, is_local, job_settings, unless_set
 from logweir.sources.storage import Storage
 
 _POLL_SECONDS = 1
-# A message of 20 compressed bytes takes some 500 as state. This allows state a quarter of the heap.
-_HEAP_BYTES_PER_STORED_BYTE = 100
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Each task joins its own requests into sessions first. Otherwise all requests of an address meet in one task.
@@ -20,26 +18,26 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise every state partition reserves tens of megabytes of local disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 # On a mounted disk a plain rename is atomic, and the default manager starts several processes for each file.
 PLAIN_RENAMES = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
+# By default Spark judges lateness by the watermark of the batch before, so that what counts would depend on
+# whether an idle batch ran in between. Only a query with several stateful steps needs that.
+ONE_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
-def fits_on_heap(spark: SparkSession, backlog: str) -> bool:
-    """Whether the session is local and its heap could hold all messages at the path `backlog` as state."""
-    return is_local(spark) and Storage(spark).usage(backlog).bytes * _HEAP_BYTES_PER_STORED_BYTE < heap_bytes(spark)
-
-
-def stream_settings(spark: SparkSession, progress: str, small_state: bool = False) -> dict[str, str]:
+def stream_settings(spark: SparkSession, progress: str) -> dict[str, str]:
     """The settings with which a query starts, where the session does not have its own."""
     # Every state partition costs files in every batch, so one machine gets no more of them than cores.
     one_machine = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     return {
         **JOB_SETTINGS,
         **MERGE_SESSIONS_EARLY,
-        **({} if small_state else STATE_ON_DISK),
+        **STATE_ON_DISK,
         **(one_machine if is_local(spark) else {}),
         **(PLAIN_RENAMES if Storage(spark).is_mounted(progress) else {}),
     }
@@ -50,26 +48,27 @@ def start_all(
     progress: str,
     writers: Mapping[str, DataStreamWriter],
     every_seconds: int | None = None,
-    small_state: bool = False,
-) -> list[StreamingQuery]:
+    chained: Collection[str] = (),
+) -> dict[str, StreamingQuery]:
     """Start each writer with its own folder under `progress`, where a later start resumes.
 
     A query ends once it has caught up with its source, unless it is to look for more `every_seconds`.
-    Its state is kept on disk, or with `small_state` on the heap. The first start decides that for good.
+    `chained` names the writers that have several stateful steps.
     """
     trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
-    queries: list[StreamingQuery] = []
+    queries: dict[str, StreamingQuery] = {}
     try:
-        with unless_set(spark, stream_settings(spark, progress, small_state)):
+        with unless_set(spark, stream_settings(spark, progress)):
             for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).option("checkpointLocation", f"{progress}/{name}").start())
+                with unless_set(spark, {} if name in chained else ONE_WATERMARK):
+                    queries[name] = writer.trigger(**trigger).option("checkpointLocation", f"{progress}/{name}").start()
     except BaseException:
-        stop_all(queries)
+        stop_all(queries.values())
         raise
     return queries
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
+def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     running = list(queries)
     try:
@@ -86,16 +85,7 @@ def stop_all(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def catch_up(spark: SparkSession, progress: str, small_state: bool = False, **writers: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, progress: str, **writers: DataStreamWriter) -> None:
     """Run the writers over everything that has arrived since their last run, then stop."""
     with job_settings(spark):
-        await_all(start_all(spark, progress, writers, small_state=small_state))
-
-
-def describe_progress(query: StreamingQuery) -> str:
-    """The input, the rate and the late rows of the query's recent batches. Late rows are counted once summed."""
-    batches = query.recentProgress
-    rows = sum(batch.numInputRows for batch in batches)
-    seconds = sum(batch.batchDuration for batch in batches) / 1000
-    late = sum(state.numRowsDroppedByWatermark for batch in batches for state in batch.stateOperators)
-    return f"{rows} rows in {len(batches)} batches ({rows / max(seconds, 0.001):.0f} rows/s), {late} dropped as late"
+        await_all(start_all(spark, progress, writers).values())

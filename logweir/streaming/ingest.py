@@ -57,6 +57,6 @@ def first_delivery_writer(messages: DataFrame, table: VersionedTable) -> DataStr
         if folders and (span := time_span(batch, "broker_time")):
             of_same_dates = [folder for folder in folders if span.overlaps_date(partition_of(folder))]
             new = new.join(in_time_range(table.read(of_same_dates), "broker_time", span), MESSAGE_ID.names, "anti")
-        table.append(clean_messages(new), delivery)
+        table.take_batch(clean_messages(new), delivery)
 
     return each_delivery(messages, store_new)

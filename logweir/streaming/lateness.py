@@ -1,17 +1,35 @@
-"""Requests whose time is at odds with their arrival: too late to be counted, or dated in the future."""
+"""Requests whose time is at odds with their arrival, and the account of what became of every message.
+
+Spark drops late rows from flood counting without a trace. The functions here get each batch from the very
+query that counts, and apply its cutoff: the newest time of all earlier batches, less the allowed lateness.
+That time is committed together with each batch's rows, so it survives restarts and retries.
+"""
+
+import logging
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from logweir.frames import time_span
-from logweir.functions.times import instant, plus_seconds, utc_date
-from logweir.operators.floods import STANDARD_RULE, FloodRule
-from logweir.schemas import DATE, MESSAGE_ID, TEXT, TIME, schema
-from logweir.sources.scratch import cached
-from logweir.sources.versioned import Delivery, VersionedTable, each_delivery
+from logweir.frames import single_row, time_span
+from logweir.functions.http import sums
+from logweir.functions.times import MICROS, instant, plus_seconds, utc_date
+from logweir.operators.floods import FloodRule
+from logweir.operators.parsing import decode_messages, parse_lines, request_columns
+from logweir.schemas import DATE, LONG, MESSAGE_ID, TEXT, TIME, schema
+from logweir.sources.versioned import Delivery, VersionedTable
+
+log = logging.getLogger(__name__)
 
 LATE_REQUEST = schema(schema(delivery_date=DATE), MESSAGE_ID, ip_address=TEXT, request_time=TIME, cutoff=TIME)
+OUTCOMES = ("rejected", "untimed", "set_aside", "late", "counted")
+RUNNING = ("messages", "late", "alerts")
+BATCH_PROGRESS = schema(
+    batch_no=LONG,
+    delivery_date=DATE,
+    closed_until=TIME,
+    **dict.fromkeys(["messages", *OUTCOMES, "alerts", *[f"cumulative_{name}" for name in RUNNING]], LONG),
+)
 
 
 def is_future_dated(max_lead_seconds: int) -> Column:
@@ -22,30 +40,80 @@ def is_future_dated(max_lead_seconds: int) -> Column:
     return F.coalesce(F.col("request_time") > plus_seconds("broker_time", max_lead_seconds), F.lit(False))
 
 
+def arrivals(messages: DataFrame, max_lead_seconds: int | None) -> DataFrame:
+    """A narrow row for every message. `outcome` is 'timed' where only lateness can keep it from being counted."""
+    lines = decode_messages(messages.withColumn("payload", F.coalesce("payload", F.lit(b""))))
+    parsed = parse_lines(lines).select(*MESSAGE_ID.names, "broker_time", "matched", *request_columns())
+    outcome = (
+        F.when(~F.col("matched"), "rejected")
+        .when(F.col("request_time").isNull(), "untimed")
+        .when(F.lit(False) if max_lead_seconds is None else is_future_dated(max_lead_seconds), "set_aside")
+        .otherwise("timed")
+    )
+    return parsed.select(*MESSAGE_ID.names, "broker_time", "ip_address", "request_time", outcome.alias("outcome"))
+
+
 def late_request_table(spark: SparkSession, path: str) -> VersionedTable:
-    """The side table for `late_request_writer`."""
+    """The side table for `keep_late`."""
     return VersionedTable(spark, path, LATE_REQUEST, F.col("delivery_date"))
 
 
-def late_request_writer(
-    requests: DataFrame, table: VersionedTable, rule: FloodRule = STANDARD_RULE
-) -> DataStreamWriter:
-    """Keep the requests whose window had already closed when their batch began.
+def keep_late(table: VersionedTable, batch: DataFrame, delivery: Delivery, rule: FloodRule) -> None:
+    """Store those `arrivals` of a batch whose windows had all closed when it began."""
+    newest = table.version().notes.get("newest")
+    timed = batch.where(F.col("outcome") == "timed")
+    late = timed.where(_is_late(newest, rule))
+    late = late.withColumns({"delivery_date": utc_date("broker_time"), "cutoff": _cutoff(newest, rule)})
+    span = time_span(timed, "request_time")
+    table.take_batch(late, delivery, newest=_latest(newest, span and span.end))
+
+
+def progress_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table for `record_progress`."""
+    return VersionedTable(spark, path, BATCH_PROGRESS, F.col("delivery_date"))
 
-    Spark drops such rows from flood counting without a trace. The newest time seen so far is committed
-    together with each batch's rows, so the cutoff survives restarts and retries.
-    """
 
-    def keep_late(batch: DataFrame, delivery: Delivery) -> None:
-        newest = table.version().notes.get("newest")
-        cutoff = plus_seconds(instant(newest), -rule.lateness_seconds)
-        closed = plus_seconds(rule.window_start(), rule.window_seconds) <= cutoff
-        with cached(batch):
-            if span := time_span(batch, "request_time"):
-                newest = span.end if newest is None else max(newest, span.end)
-            table.append(batch.where(closed).withColumn("cutoff", cutoff), delivery, newest=newest)
-
-    arrivals = requests.select(
-        utc_date("broker_time").alias("delivery_date"), *MESSAGE_ID.names, "ip_address", "request_time"
+def record_progress(table: VersionedTable, batch: DataFrame, delivery: Delivery, rule: FloodRule, began: float) -> None:
+    """Add one row for a batch of `arrivals` and alerts, whose work `began` at that clock time, and log the rate."""
+    version = table.version()
+    if version.holds(delivery):
+        return
+    notes, outcome = dict(version.notes), F.col("outcome")
+    judged = F.when(outcome != "timed", outcome).when(_is_late(notes.get("newest"), rule), "late")
+    judged = judged.when(outcome == "timed", "counted")
+    counts = batch.agg(
+        F.count(outcome).alias("messages"),
+        F.count("attack_time").alias("alerts"),
+        *[F.count_if(judged == name).alias(name) for name in OUTCOMES],
+        F.unix_micros(F.max(F.when(outcome == "timed", F.col("request_time")))).alias("newest"),
+        F.unix_micros(F.max("broker_time")).alias("last_arrival"),
     )
-    return each_delivery(arrivals, keep_late)
+    counts = counts.first().asDict()
+    notes |= {name: _latest(notes.get(name), counts.pop(name)) for name in ("newest", "last_arrival")}
+    totals = {f"cumulative_{name}": notes.get(f"cumulative_{name}", 0) + counts[name] for name in RUNNING}
+    notes |= totals | {"busy_micros": notes.get("busy_micros", 1) + int((time.time() - began) * MICROS)}
+    date, cutoff = utc_date(instant(notes["last_arrival"])), _cutoff(notes["newest"], rule)
+    position = {"batch_no": delivery.number, "delivery_date": date, "closed_until": cutoff}
+    row = single_row(batch.sparkSession, **position, **counts, **totals)
+    table.take_batch(row, delivery, **notes)
+    rate = totals["cumulative_messages"] * MICROS / notes["busy_micros"]
+    log.info("%d messages, %d late, %d alerts so far (%.0f messages/s)", *totals.values(), rate)
+
+
+def daily_progress(batches: DataFrame) -> DataFrame:
+    """The rows of `record_progress` summed by the date on which the topic took a batch's last message."""
+    running = ("cumulative_messages", "cumulative_late", "closed_until", "cumulative_alerts")
+    latest = [F.max(name).alias(name) for name in running]
+    return batches.groupBy("delivery_date").agg(*sums("messages", *OUTCOMES), *latest)
+
+
+def _cutoff(newest: int | None, rule: FloodRule) -> Column:
+    return plus_seconds(instant(newest), -rule.lateness_seconds)
+
+
+def _is_late(newest: int | None, rule: FloodRule) -> Column:
+    return rule.last_window_end() <= _cutoff(newest, rule)
+
+
+def _latest(*times: int | None) -> int | None:
+    return max((moment for moment in times if moment is not None), default=None)

@@ -1,33 +1,37 @@
 """The stream processor: one topic in; the request table, the alert table and any further sinks out."""
 
+import json
 import logging
-import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logweir.operators.alerts import ALERT_KEY
 from logweir.operators.floods import STANDARD_RULE, FloodRule
+from logweir.schemas import MESSAGE_ID
+from logweir.session import is_local
 from logweir.settings import Settings
+from logweir.sources.datasets import generation_folder, latest_generation
 from logweir.sources.scratch import shared_root
 from logweir.sources.search_index import SearchIndex
 from logweir.sources.storage import OwnFolder, Storage
 from logweir.sources.stores import ParquetTable
 from logweir.sources.topics import FolderTopic, KafkaTopic, Topic
+from logweir.sources.versioned import VersionedTable
 from logweir.streaming import alerting, sinks
-from logweir.streaming.control import await_all, describe_progress, fits_on_heap, start_all, stop_all
+from logweir.streaming.control import await_all, start_all, stop_all
+from logweir.streaming.progress import logged_progress
 from logweir.streaming.sinks import Feed, Sink, Store
 
 log = logging.getLogger(__name__)
 
-_GENERATION = re.compile(r"generation-(\d+)")
-
 
 class Processor:
     """Runs sinks side by side over the topic: by default requests, alerts and the clock guard's quarantine.
 
-    Each sink is a query with its own saved progress, so one can recover without the others, and late
-    requests reach the request table even when the alert query has to drop them. Everything that the
+    Flood counting and each other sink is a query with its own saved progress, so one can recover without
+    the others, and late requests reach the request table even when they cannot be counted. All that the
     processor keeps lies in folders named after its current generation, which `reset` gives up as a whole.
     """
 
@@ -41,12 +45,12 @@ class Processor:
         self.spark, self.rule = spark, rule
         self.settings = settings or Settings.from_environment()
         self.outputs = list(outputs) or standard_sinks(self.settings)
-        self.home = self.settings.home or f"{shared_root(spark)}/logweir/processor"
+        self.home = self.settings.home or default_home(spark)
         self._storage = Storage(spark)
         self._queries: list[StreamingQuery] = []
         self._feed: Feed | None = None
         self._own_folders: list[OwnFolder] = []
-        self.generation = self._latest_generation()
+        self.generation = latest_generation(self._storage, self.home)
         if not self.generation:
             self._begin_generation(1)
 
@@ -62,11 +66,12 @@ class Processor:
 
     @property
     def topic(self) -> Topic:
-        """The source of messages."""
-        settings = self.settings
+        """The source of messages. Of a topic outside the home, those from before the last reset are left out."""
+        settings, saved = self.settings, self._topic_start_file
+        start = json.loads(self._storage.read_text(saved)) if self._storage.exists(saved) else None
         if settings.brokers:
-            return KafkaTopic(settings.brokers, settings.topic, settings.max_messages_per_batch)
-        return FolderTopic(settings.topic_path or f"{self._folder()}/topic")
+            return KafkaTopic(settings.brokers, settings.topic, settings.max_messages_per_batch, start)
+        return FolderTopic(settings.topic_path or f"{self._folder()}/topic", start=start)
 
     @property
     def requests(self) -> Store:
@@ -79,43 +84,51 @@ class Processor:
         return self.store(sinks.alerts())
 
     def store(self, sink: Sink) -> Store:
-        """The table of a sink; or its search index, for requests and alerts if a cluster is set."""
+        """The table of a sink; or its search index, for requests and alerts if a cluster is set.
+
+        After a reset, the name of an index ends in the number of the generation.
+        """
         settings = self.settings
         table = sink.table(self.spark, f"{self.tables_folder}/{sink.name}")
-        index = {"requests": settings.request_index, "alerts": settings.alert_index}.get(sink.name)
-        if settings.search_nodes and index:
-            return SearchIndex(self.spark, settings.search_nodes, settings.search_port, index, table.columns)
-        return table
+        indexes = {"requests": (settings.request_index, MESSAGE_ID.names), "alerts": (settings.alert_index, ALERT_KEY)}
+        if not (settings.search_nodes and sink.name in indexes):
+            return table
+        index, id_columns = indexes[sink.name]
+        name = index if self.generation == 1 else f"{index}-{self.generation}"
+        return SearchIndex(self.spark, settings.search_nodes, settings.search_port, name, table.columns, id_columns)
 
     def rows(self, sink: Sink) -> DataFrame:
         """All that a sink has stored so far."""
         store = self.store(sink)
         return store.read().select(*store.columns.names)
 
-    def start(self, follow: bool = False) -> list[StreamingQuery]:
-        """Start all sinks. They end once they have caught up, unless they are to `follow` the topic."""
+    def start(self, follow: bool = False) -> dict[str, StreamingQuery]:
+        """Start all sinks. Their queries end once they have caught up, unless they are to `follow` the topic."""
         if self._feed is None:
             self._feed = Feed(self.topic.read_stream(self.spark), self.rule, self.settings.max_clock_lead_seconds)
-        return self._start({sink.name: sink.writer(self._feed, self.store(sink)) for sink in self.outputs}, follow)
+        if self.settings.search_nodes:
+            self.requests.require_connector()
+        writers = {sink.name: sink.writer(self._feed, self.store(sink)) for sink in self.outputs if sink.writer}
+        if counting := {sink.name: self.store(sink) for sink in self.outputs if not sink.writer}:
+            writers = {"alerts": sinks.flood_counting(self._feed, **{"alerts": self.alerts} | counting)} | writers
+        return self._start(writers, follow)
 
     def run(self, follow: bool = False) -> None:
-        """Start and wait. If a sink fails, the others are stopped and its error is raised."""
+        """Start and wait, logging totals after each batch. If a sink fails, the others stop and its error is raised."""
         queries = self.start(follow)
-        await_all(queries)
-        if log.isEnabledFor(logging.INFO):
-            for sink, query in zip(self.outputs, queries):
-                log.info("%s: %s", sink.name, describe_progress(query))
+        with logged_progress(self.spark, queries):
+            await_all(queries.values())
 
     def notify(self, cooldown_seconds: int = alerting.COOLDOWN_SECONDS, follow: bool = False) -> DataFrame:
         """Turn the alert table into at most one notice per address and cooldown, and return all notices.
 
         This is no sink, because Spark allows custom state only ahead of an aggregation, not after it.
         """
-        if not isinstance(self.alerts, ParquetTable):
+        if not isinstance(self.alerts, VersionedTable):
             raise ValueError("notices are made from the alert table, and these alerts go to a search index")
         table = ParquetTable(self.spark, f"{self.tables_folder}/notifications", alerting.NOTIFICATION)
         notices = alerting.notifications(self.alerts.read_stream(), cooldown_seconds)
-        await_all(self._start({"notifications": table.stream_writer(notices)}, follow))
+        await_all(self._start({"notifications": table.stream_writer(notices)}, follow).values())
         return table.read()
 
     def stop(self) -> None:
@@ -123,45 +136,54 @@ class Processor:
         stop_all(self._queries)
 
     def reset(self) -> None:
-        """Stop, and start over with an empty topic folder, empty tables and no progress.
+        """Stop, and start over with no messages, empty tables and no progress.
 
         A generation that this object created is deleted. One left by an earlier run is only retired,
-        for its owner to remove. Kafka topics, search indexes and `topic_path` are never touched.
+        for its owner to remove. Kafka topics, search indexes and `topic_path` are never touched: the new
+        generation reads on from the topic's present end, and writes to indexes of its own.
         """
         self.stop()
-        following = self._latest_generation() + 1
+        topic_end = self.topic.end(self.spark) if self.settings.brokers or self.settings.topic_path else None
+        following = latest_generation(self._storage, self.home) + 1
         for folder in self._own_folders:
             folder.remove()
         if not self._own_folders:
             log.info("no longer used, and free to be removed: %s", ", ".join(self._all_folders()))
         self._begin_generation(following)
+        self._storage.write_text(self._topic_start_file, json.dumps(topic_end))
         for store in (self.requests, self.alerts):
-            if isinstance(store, ParquetTable):
+            if isinstance(store, VersionedTable):
                 store.create()
 
-    def _start(self, writers: Mapping[str, DataStreamWriter], follow: bool) -> list[StreamingQuery]:
+    @property
+    def _topic_start_file(self) -> str:
+        return f"{self._folder()}/topic-start.json"
+
+    def _start(self, writers: Mapping[str, DataStreamWriter], follow: bool) -> dict[str, StreamingQuery]:
         every_seconds = self.settings.trigger_seconds if follow else None
-        small_state = not follow and isinstance(self.topic, FolderTopic) and fits_on_heap(self.spark, self.topic.path)
-        started = start_all(self.spark, self.progress_folder, writers, every_seconds, small_state)
-        self._queries = [query for query in self._queries if query.isActive] + started
+        chained = [sink.name for sink in self.outputs if sink.chained]
+        started = start_all(self.spark, self.progress_folder, writers, every_seconds, chained)
+        self._queries = [query for query in self._queries if query.isActive] + list(started.values())
         return started
 
-    def _latest_generation(self) -> int:
-        matches = map(_GENERATION.fullmatch, self._storage.names(self.home))
-        return max((int(match[1]) for match in matches if match), default=0)
-
     def _begin_generation(self, number: int) -> None:
         self.generation, self._feed = number, None
         self._own_folders = [OwnFolder(self._storage, path) for path in self._all_folders()]
         self._storage.make_folder(f"{self._folder()}/topic")
 
     def _folder(self, root: str | None = None) -> str:
-        return f"{(root or self.home).rstrip('/')}/generation-{self.generation}"
+        return generation_folder(root or self.home, self.generation)
 
     def _all_folders(self) -> list[str]:
         return sorted({self._folder(root) for root in (None, self.settings.tables_path, self.settings.progress_path)})
 
 
+def default_home(spark: SparkSession) -> str:
+    """The home in the shared folder. A local session without one uses its warehouse, which later runs find again."""
+    is_unset = is_local(spark) and not spark.conf.get("spark.checkpoint.dir", None)
+    return f"{spark.conf.get('spark.sql.warehouse.dir') if is_unset else shared_root(spark)}/logweir/processor"
+
+
 def standard_sinks(settings: Settings) -> list[Sink]:
     """Requests and alerts, and the quarantine of future-dated requests if the clock guard is on."""
     guarded = settings.max_clock_lead_seconds is not None

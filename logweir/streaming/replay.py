@@ -15,7 +15,7 @@ class Replay:
 
     The table is scanned once, however many deliveries there are. A replay in a folder that already
     holds one goes on where that one stopped. With nothing left to release there is one empty
-    delivery, so that the consumer still catches up.
+    delivery, None, so that the consumer still catches up.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, folder: str) -> None:
@@ -32,13 +32,13 @@ class Replay:
         reader = self._rows.sparkSession.readStream.schema(self._rows.schema)
         return reader.parquet(self.inbox, recursiveFileLookup=True)
 
-    def __iter__(self) -> Iterator[int]:
+    def __iter__(self) -> Iterator[int | None]:
         numbers = sorted(int(name.partition("=")[2]) for name in self._storage.names(self._waiting))
         for number in numbers:
             self._storage.rename(f"{self._waiting}/delivery={number}", f"{self.inbox}/{number}")
             yield number
         if not numbers:
-            yield 0
+            yield None
 
 
 def release_files(archive: DataFrame, folder: str, releases: int = 2) -> Iterator[LogFiles]:

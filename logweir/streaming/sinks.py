@@ -1,5 +1,6 @@
-"""What the processor can make of its message stream. Each sink is one streaming query into one store."""
+"""What the processor can make of its message stream. Each sink fills one store."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -8,17 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from logweir.frames import having
 from logweir.operators import parsing, validation
 from logweir.operators.floods import FloodRule, detect_floods
 from logweir.operators.rollups import MINUTE_METRICS
 from logweir.operators.sessions import SESSION_GAP_SECONDS
-from logweir.schemas import ALERT, DELIVERED_REQUEST, MESSAGE, REQUEST, TEXT, schema
+from logweir.schemas import ALERT, DELIVERED_REQUEST, MESSAGE, MESSAGE_ID, REQUEST, TEXT, schema
+from logweir.sources.scratch import cached
 from logweir.sources.search_index import SearchIndex
-from logweir.sources.stores import ParquetTable
-from logweir.sources.versioned import VersionedTable, each_delivery
+from logweir.sources.versioned import DatedTable, Delivery, VersionedTable, each_delivery
 from logweir.streaming import alerting, ingest, lateness, traffic
+from logweir.streaming.watching import FLAGGED_REQUEST, WatchList
 
-Store = ParquetTable | VersionedTable | SearchIndex
+Store = VersionedTable | SearchIndex
 
 
 @dataclass(frozen=True)
@@ -51,17 +54,57 @@ class Feed:
 
 @dataclass(frozen=True)
 class Sink:
-    """`name` names the folders of the table and of the saved progress; `writer` fills the store from a feed."""
+    """`name` names the folders of the table and of the saved progress; `writer` fills the store from a feed.
+
+    The sinks without a writer are filled together, by `flood_counting`. A `chained` writer has several
+    stateful steps.
+    """
 
     name: str
-    table: Callable[[SparkSession, str], ParquetTable | VersionedTable]
-    writer: Callable[[Feed, Store], DataStreamWriter]
+    table: Callable[[SparkSession, str], VersionedTable]
+    writer: Callable[[Feed, Store], DataStreamWriter] | None = None
+    chained: bool = False
+
+
+def flood_counting(
+    feed: Feed, alerts: Store, late_requests: VersionedTable | None = None, progress_log: VersionedTable | None = None
+) -> DataStreamWriter:
+    """The query that raises alerts, and accounts for what it could not count.
+
+    The accounts see the same batches as the count, so a request is either counted or late, never both.
+    They cost a second read of each batch, and Spark lets a query take them up only at its first start.
+    """
+    raised = detect_floods(feed.trusted, feed.rule)
+    if not (late_requests or progress_log):
+        return each_delivery(raised, alerts.take_batch)
+
+    def store(batch: DataFrame, delivery: Delivery) -> None:
+        began = time.time()
+        with cached(batch):
+            alerts.take_batch(having(batch, "attack_time"), delivery)
+            if late_requests:
+                lateness.keep_late(late_requests, batch, delivery, feed.rule)
+            if progress_log:
+                lateness.record_progress(progress_log, batch, delivery, feed.rule, began)
 
+    arrivals = lateness.arrivals(feed.messages, feed.max_clock_lead_seconds)
+    return each_delivery(raised.unionByName(arrivals, allowMissingColumns=True), store)
 
-def appending(name: str, columns: StructType, time_column: str, rows: Callable[[Feed], DataFrame]) -> Sink:
+
+def dated(columns: StructType, time_column: str) -> Callable[[SparkSession, str], DatedTable]:
+    """Makes the table of a sink, split by the date of `time_column`."""
+    return partial(DatedTable, columns=columns, time_column=time_column)
+
+
+def appending(
+    name: str, columns: StructType, time_column: str, rows: Callable[[Feed], DataFrame], chained: bool = False
+) -> Sink:
     """A sink that appends `rows` to a table split by the date of `time_column`."""
-    table = partial(ParquetTable, columns=columns, time_column=time_column)
-    return Sink(name, table, lambda feed, store: store.stream_writer(rows(feed)))
+
+    def writer(feed: Feed, store: Store) -> DataStreamWriter:
+        return each_delivery(rows(feed), store.take_batch)
+
+    return Sink(name, dated(columns, time_column), writer, chained)
 
 
 def requests() -> Sink:
@@ -71,23 +114,29 @@ def requests() -> Sink:
 
 def alerts() -> Sink:
     """Each flood alert, once its window has closed."""
-    return appending("alerts", ALERT, "attack_time", lambda feed: detect_floods(feed.trusted, feed.rule))
+    return Sink("alerts", dated(ALERT, "attack_time"))
 
 
 def evidence() -> Sink:
     """The requests behind each alert."""
-    return appending(
-        "evidence", alerting.EVIDENCE, "attack_time", lambda feed: alerting.alert_evidence(feed.trusted, feed.rule)
-    )
 
+    def behind_alerts(feed: Feed) -> DataFrame:
+        return alerting.alert_evidence(feed.trusted, feed.rule)
+
+    return appending("evidence", alerting.EVIDENCE, "attack_time", behind_alerts, chained=True)
+
+
+def known_attackers(watched: WatchList) -> Sink:
+    """The requests of addresses on a watch list."""
 
-def known_attackers(watched: DataFrame) -> Sink:
-    """The requests of addresses on an `alerting.watch_list`."""
+    def writer(feed: Feed, table: Store) -> DataStreamWriter:
+        def store(batch: DataFrame, delivery: Delivery) -> None:
+            with cached(batch):
+                table.take_batch(watched.flag(batch), delivery)
 
-    def flagged(feed: Feed) -> DataFrame:
-        return alerting.flag_known_attackers(feed.requests, watched)
+        return each_delivery(feed.requests.select(*MESSAGE_ID.names, "ip_address", "request_time", "endpoint"), store)
 
-    return appending("known_attackers", alerting.FLAGGED_REQUEST, "request_time", flagged)
+    return Sink("known_attackers", dated(FLAGGED_REQUEST, "request_time"), writer)
 
 
 def future_dated() -> Sink:
@@ -96,12 +145,13 @@ def future_dated() -> Sink:
 
 
 def late_requests() -> Sink:
-    """The requests that came too late for flood counting."""
-    return Sink(
-        "late_requests",
-        lateness.late_request_table,
-        lambda feed, table: lateness.late_request_writer(feed.trusted, table, feed.rule),
-    )
+    """The requests that came too late for flood counting. Alerts are raised along with it."""
+    return Sink("late_requests", lateness.late_request_table)
+
+
+def progress_log() -> Sink:
+    """For each batch, what became of its messages, with running totals. Alerts are raised along with it."""
+    return Sink("progress_log", lateness.progress_table)
 
 
 def dead_letters() -> Sink:
@@ -149,5 +199,5 @@ def sessions(gap_seconds: int = SESSION_GAP_SECONDS) -> Sink:
 def by_name() -> dict[str, Sink]:
     """The sinks that need nothing but the stream, with their default parameters."""
     floods = [requests(), alerts(), evidence()]
-    losses = [future_dated(), late_requests(), dead_letters(), first_deliveries()]
+    losses = [future_dated(), late_requests(), progress_log(), dead_letters(), first_deliveries()]
     return {sink.name: sink for sink in [*floods, *losses, minute_metrics(), hourly_top_clients(), sessions()]}

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from logweir.functions.http import byte_count, error_count, request_count
-from logweir.functions.times import utc_date
-from logweir.operators.floods import STANDARD_RULE, with_lateness
+from logweir.functions.times import HOUR, utc_date
+from logweir.operators.floods import STANDARD_RULE, real_time, with_lateness
 from logweir.operators.ranking import top_per_group
 from logweir.operators.sessions import SESSION_GAP_SECONDS
 from logweir.schemas import INT, LONG, TEXT, TIME, schema
@@ -29,17 +29,14 @@ def hourly_ranking_writer(
     All counts of an hour leave the state in the same batch, so ranking that batch is exact.
     """
     counts = (
-        with_lateness(requests, lateness_seconds)
-        .groupBy(F.window("request_time", "1 hour"), "ip_address")
+        with_lateness(requests, lateness_seconds, HOUR)
+        .groupBy(F.window("event_time", "1 hour"), "ip_address")
         .agg(request_count())
-        .select(F.col("window.start").alias("hour_start"), "ip_address", "requests")
+        .select(real_time("window.start", HOUR).alias("hour_start"), "ip_address", "requests")
     )
 
     def append_ranking(closed_hours: DataFrame, delivery: Delivery) -> None:
-        if table.version().holds(delivery):
-            # A retried batch must still be computed, or its state would not be saved.
-            closed_hours.write.format("noop").mode("append").save()
-        table.append(top_per_group(closed_hours, "hour_start", "ip_address", k), delivery)
+        table.take_batch(top_per_group(closed_hours, "hour_start", "ip_address", k), delivery)
 
     return each_delivery(counts, append_ranking)
 
@@ -53,7 +50,7 @@ def finished_sessions(
     """
     return (
         with_lateness(requests, lateness_seconds)
-        .groupBy("ip_address", F.session_window("request_time", f"{gap_seconds} seconds"))
+        .groupBy("ip_address", F.session_window("event_time", f"{gap_seconds} seconds"))
         .agg(
             F.min("request_time").alias("session_start"),
             F.max("request_time").alias("session_end"),

@@ -5,8 +5,9 @@ from random import Random
 from logweir.operators.parsing import clean_messages
 from logweir.schemas import ALERT
 from logweir.sources.stores import ParquetTable
-from logweir.streaming.alerting import NOTIFICATION, flag_known_attackers, notifications, watch_list
+from logweir.streaming.alerting import NOTIFICATION, notifications
 from logweir.streaming.control import catch_up
+from logweir.streaming.watching import WatchList
 from tests.builders import add_file, alert, alerts_frame, at, forget_last_commit, log_line, message, messages_frame
 from tests.compare import rows
 
@@ -42,7 +43,19 @@ def test_the_watch_list_counts_the_alerts_of_the_lookback_on_quiet_and_busy_days
     raised = {0, DAY, *(DAY + 10 * random.randrange(500) for _ in range(80))}
     edges = {time + shift + nudge for time in raised for shift in (0, 2 * DAY) for nudge in (-1, 0, 1)}
     requests = clean_messages(messages_frame(spark, [message(log_line(time)) for time in edges]))
-    watched = watch_list(alerts_frame(spark, [alert(time) for time in raised] * 2), lookback_days=2)
+    watched = WatchList(alerts_frame(spark, [alert(time) for time in raised] * 2), lookback_days=2)
     recent = {time: [earlier for earlier in raised if time - 2 * DAY <= earlier < time] for time in sorted(edges)}
-    flagged = flag_known_attackers(requests, watched).select("request_time", "recent_alerts", "last_alert")
+    flagged = watched.flag(requests).select("request_time", "recent_alerts", "last_alert")
     assert rows(flagged) == [(at(time), len(alerts), at(max(alerts))) for time, alerts in recent.items() if alerts]
+
+
+def test_the_watch_list_works_out_a_day_once_and_reads_only_the_days_of_a_batch(spark):
+    def flagged(day):
+        return watched.flag(clean_messages(messages_frame(spark, [message(log_line(day * DAY + 5))])))
+
+    watched = WatchList(alerts_frame(spark, [alert(day * DAY) for day in range(-100, 3)]))
+    flagged(1), flagged(2)
+    again = flagged(1)
+    assert rows(again.select("recent_alerts")) == [(30,)]
+    assert len(watched.periods.version().folders) == 2
+    assert len({path.split("/")[-2] for path in again.inputFiles()}) == 1

@@ -34,6 +34,13 @@ def test_from_a_log_file_to_the_dashboard_and_back_to_nothing(logweir, tmp_path)
     assert {"panel": "top_attackers", "item": "192.0.2.1", "amount": 101} in panels
     assert logweir("check-loss", log, "--no-header")[0] == 0
 
+    _, panels = logweir("dashboard", "--subnet", "10.0.0.0/8", "--word", "Probe", "--between", "status_code=[200,null]")
+    assert {"panel": "total_requests", "item": "all", "amount": 1} in panels
+    assert len(logweir("run", "search_user_agent", "--set", 'terms=["probe"]')[1]) == 102
+    assert sorted(visit["requests"] for visit in logweir("run", "client_sessions", tmp_path / "home")[1]) == [1, 101]
+    assert [found["verdict"] for found in logweir("run", "alert_audit")[1]] == ["confirmed"]
+    assert [found["missing"] for found in logweir("run", "topic_offset_audit")[1]] == [0, 0, 0]
+
     logweir("reset")
     status, (result,) = logweir("check-loss", log, "--no-header")
     assert (status, result["loss"], result["verdict"]) == (1, 102, "loss")
@@ -44,11 +51,15 @@ def test_a_chosen_sink_is_filled_and_maintained(logweir, tmp_path):
     log.write_text(log_line())
     for _ in range(2):
         logweir("publish", log)
-        logweir("process", "--once", "--sink", "first_deliveries")
-    _, (report,) = logweir("maintain", "first_deliveries", "--keep-days", 0)
-    assert (report["files_before"], report["files_after"]) == (2, 1)
-    with pytest.raises(SystemExit):
-        logweir("maintain", "requests", "--keep-days", 0)
+        logweir("process", "--once", "--sink", "first_deliveries", "--sink", "requests")
+    for sink in ("first_deliveries", "requests"):
+        _, (report,) = logweir("maintain", sink, "--keep-days", 0)
+        assert (report["files_before"], report["files_after"]) == (2, 1)
+
+
+def test_all_rows_are_printed_unless_fewer_are_asked_for(logweir, spark, sample_dir):
+    assert len(logweir("run", "clean_log_lines", sample_dir)[1]) == jobs()["clean_log_lines"](spark, sample_dir).count()
+    assert len(logweir("run", "clean_log_lines", sample_dir, "--rows", 5)[1]) == 5
 
 
 def test_a_job_takes_parameters_and_can_write_its_result(logweir, spark, sample_dir, tmp_path):

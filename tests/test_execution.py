@@ -3,17 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweir.functions.times import TimeRange
 from logweir.operators.filters import in_time_range
 from logweir.operators.floods import detect_floods
+from logweir.operators.topic_health import preview
 from logweir.plans import dashboard, ingest, search, security, traffic
 from logweir.plans.catalog import jobs
 from logweir.session import unless_set
+from logweir.settings import Settings
 from logweir.sources.scratch import checkpointed, materialized, shared_root
 from logweir.sources.storage import OwnFolder, Storage
 from logweir.sources.stores import request_table
-from tests.builders import at, request, requests_frame
+from logweir.streaming.processor import Processor
+from tests.builders import at, message, messages_frame, request, requests_frame
+from tests.compare import rows
 
 REPORT_MODULES = [module.__name__ for module in (dashboard, search, security, traffic)]
 REPORTS = [name for name, job in jobs().items() if job.__module__ in REPORT_MODULES]
@@ -64,6 +69,28 @@ def test_a_time_range_never_opens_the_files_of_other_dates(spark, tmp_path):
     assert in_time_range(table.read(), "request_time", TimeRange.of(at(0), at(60))).count() == 1
 
 
+def test_range_reports_and_the_live_view_leave_the_processors_other_dates_unread(spark, tmp_path, plan_of):
+    sent = [request(-86_400), request(None), request(40_000, status_code=500)]
+    Processor(spark, Settings(str(tmp_path))).requests.append(requests_frame(spark, sent))
+    for other in {*tmp_path.rglob("*.parquet")} - {*tmp_path.rglob("part=2024-03-05/*.parquet")}:
+        other.write_text("made unreadable for the test")
+    failed = search.error_requests_in_range(spark, str(tmp_path))
+    assert failed.count() == 1 and re.search(r"PartitionFilters: \[.*2024-03-05", plan_of(failed))
+    assert ("total_requests", "all", 1) in rows(dashboard.dashboard_last_15_minutes(spark, str(tmp_path)))
+
+
+def test_the_preview_touches_only_the_payloads_of_the_first_minutes_however_many_are_null(spark):
+    sent = messages_frame(spark, [message(None if n < 20 else "text", n, arrival=60 * n) for n in range(200)])
+    guarded = F.when(F.col("msg_offset") < 40, F.col("payload")).otherwise(F.raise_error("a later payload was read"))
+    found = preview(materialized(sent).withColumn("payload", guarded), count=2)
+    assert rows(found) == [(1, 0, 20, "text"), (2, 0, 21, "text")]
+
+
+def test_sketches_are_merged_in_a_tree(spark, sample_dir, plan_of):
+    plan = plan_of(traffic.approx_heavy_hitters(spark, sample_dir))
+    assert plan.count("Arguments: hashpartitioning") == 3 and "SinglePartition" not in plan
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert all(root in path for path in materialized(spark.range(5)).inputFiles())

@@ -6,7 +6,7 @@ import pytest
 
 from logweir.operators.blocking import block_list
 from logweir.operators.flood_tuning import normal_rate_threshold
-from logweir.operators.floods import FloodRule, detect_floods, rolling_peaks
+from logweir.operators.floods import FloodRule, detect_floods, requests_per_window, rolling_peaks
 from tests.builders import alert, alerts_frame, at, request, requests_frame
 from tests.compare import records, rows
 
@@ -80,3 +80,8 @@ def test_the_block_list_joins_neighbours_and_shows_the_cost(spark):
         ("10.2.2.1", 1, 1, 0, 0),
         ("2001:db8::1", 1, 1, 0, 0),
     ]
+
+
+def test_a_report_on_fixed_windows_refuses_a_sliding_rule(spark):
+    with pytest.raises(ValueError, match="slide_seconds"):
+        requests_per_window(requests_frame(spark, [request()]), FloodRule(slide_seconds=5))

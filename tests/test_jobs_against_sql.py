@@ -3,6 +3,7 @@
 import pytest
 
 from logweir.plans.catalog import jobs
+from logweir.plans.processing_sql import dashboard_after
 from tests.compare import assert_same, duckdb_over, statements
 
 STATEMENTS = statements()
@@ -14,6 +15,7 @@ RESUMABLE = (
     "batch_flood_alerts",
     "hourly_rollup_merge",
     "compact_request_table",
+    "repair_request_store",
 )
 
 
@@ -23,6 +25,14 @@ def test_job_agrees_with_its_statement(spark, data_dir, name):
     assert_same(jobs()[name](spark, data_dir), expected)
 
 
+def test_each_deliverys_dashboard_agrees_with_its_statement(spark, data_dir):
+    connection = duckdb_over(data_dir)
+    dates = connection.sql("SELECT DISTINCT make_timestamp(epoch_us(broker_time))::DATE FROM topic_messages").fetchall()
+    views = [f"({dashboard_after(date)})" for (date,) in dates] or [f"{dashboard_after('2024-01-01')} LIMIT 0"]
+    expected = connection.sql(" UNION ALL ".join(views)).to_arrow_table()
+    assert_same(jobs()["stream_to_dashboard"](spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("name", RESUMABLE)
 def test_a_rerun_in_the_same_work_folder_changes_nothing(spark, hostile_dir, tmp_path, name):
     jobs()[name](spark, hostile_dir, work_dir=str(tmp_path))

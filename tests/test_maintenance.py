@@ -6,7 +6,9 @@ import pytest
 
 from logweir.operators.maintenance import dated_requests, maintain, monthly_alerts, upsert_alerts
 from logweir.operators.rollups import CLIENT_PROFILES, HOURLY_STATUSES
-from logweir.sources.storage import Storage
+from logweir.session import unless_set
+from logweir.sources import versioned
+from logweir.sources.storage import OwnFile, Storage
 from logweir.sources.versioned import Delivery
 from tests.builders import alert, alerts_frame, at, request, requests_frame
 from tests.compare import column, rows
@@ -27,7 +29,7 @@ def stop_at_commit(monkeypatch):
     def stop(*_):
         raise OSError("stopped")
 
-    monkeypatch.setattr(Storage, "rename", stop)
+    monkeypatch.setattr(OwnFile, "__init__", stop)
 
 
 def test_maintenance_expires_old_dates_and_merges_files_without_merging_rows(small_files):
@@ -90,7 +92,7 @@ def test_a_late_row_never_replaces_a_newer_agent(spark, tmp_path, order):
     for second in order:
         sent = requests_frame(spark, [request(second, user_agent=agents[second])])
         CLIENT_PROFILES.add(table, sent, Delivery(f"part-{second}"))
-    profile = table.read().select("first_seen", "last_seen", "requests", "agent.user_agent")
+    profile = CLIENT_PROFILES.read(table).select("first_seen", "last_seen", "requests", "agent.user_agent")
     assert rows(profile) == [(at(0), at(2), 3, "newer")]
 
 
@@ -101,3 +103,44 @@ def test_upserting_the_same_alerts_again_changes_nothing(spark, tmp_path):
         upsert_alerts(table, alerts_frame(spark, [alert(0, count=120), alert(10, count=130)]))
         stored = rows(table.read().select("attack_time", "request_count"))
         assert stored == [(at(-40 * DAY), 101), (at(0), 120), (at(10), 130)]
+
+
+def test_a_delivery_writes_only_its_own_profiles_until_enough_have_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MERGE_FAN_IN", 3)
+    table = CLIENT_PROFILES.table(spark, str(tmp_path))
+    everyone = requests_frame(spark, [request(n, f"10.0.{n // 250}.{n % 250}") for n in range(20_000)])
+    CLIENT_PROFILES.add(table, everyone.coalesce(1), Delivery("start"))
+    (start,) = table.version().folders
+    for number, unmerged in enumerate([1, 2, 1]):
+        CLIENT_PROFILES.add(table, requests_frame(spark, [request(ip="10.0.0.0")]), Delivery("topic", number))
+        assert table.read(set(table.version().folders) ^ {start}).count() == unmerged
+    assert rows(CLIENT_PROFILES.read(table).groupBy("requests").count()) == [(1, 19_999), (4, 1)]
+
+
+def test_files_follow_the_size_of_a_date_and_not_the_number_of_input_tasks(spark, tmp_path):
+    def files(name, **settings):
+        table = dated_requests(spark, str(tmp_path / name))
+        with unless_set(spark, settings):
+            table.append(requests_frame(spark, [request(second) for second in range(6_000)]).repartition(32))
+        return table.usage(*table.version().folders).files
+
+    assert files("small") <= versioned.WRITERS_PER_PARTITION
+    assert files("large", **{"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}) > versioned.WRITERS_PER_PARTITION
+
+
+def test_a_long_stream_keeps_few_folders_and_few_version_files(spark, tmp_path, monkeypatch):
+    for name, value in {"MERGE_FAN_IN": 4, "KEPT_VERSIONS": 3, "READ_GRACE_SECONDS": 0}.items():
+        monkeypatch.setattr(versioned, name, value)
+    table, stale = dated_requests(spark, str(tmp_path)), dated_requests(spark, str(tmp_path))
+    for number in range(10):
+        table.take_batch(requests_frame(spark, [request(number)]), Delivery("stream", number))
+    assert column(stale.read(), "request_time") == [at(number) for number in range(10)]
+    assert [len(list((tmp_path / name).iterdir())) for name in ("versions", "data", "staging")] == [3, 1, 0]
+
+
+def test_of_two_racing_writers_of_one_version_only_the_first_succeeds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Storage, "exists", lambda *_: False)
+    OwnFile(Storage(spark), str(tmp_path / "1.json"), "first")
+    with pytest.raises(FileExistsError):
+        OwnFile(Storage(spark), str(tmp_path / "1.json"), "second")
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["first"]

@@ -1,20 +1,26 @@
 """The stream processor across batches, restarts, crashes and resets."""
 
+import logging
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from logweir.operators.floods import FloodRule
-from logweir.schemas import ALERT, REQUEST
+from logweir.operators.maintenance import maintain
+from logweir.schemas import ALERT, MESSAGE, REQUEST
 from logweir.session import unless_set
 from logweir.settings import Settings
-from logweir.streaming import control, sinks
-from logweir.streaming.processor import Processor
-from tests.builders import add_file, at, forget_last_commit, log_line, message
+from logweir.sources.topics import FolderTopic
+from logweir.streaming import sinks
+from logweir.streaming.processor import Processor, default_home
+from logweir.streaming.progress import RunningTotals
+from tests.builders import START, add_file, at, forget_last_commit, log_line, message
 from tests.compare import column, rows
 
+DAY = 86_400
 EVERY_WINDOW = FloodRule(threshold=0)
 
 
@@ -53,15 +59,23 @@ class Deployment:
         return self.stored(sinks.alerts(), "attack_time", "request_count")
 
 
-@pytest.mark.parametrize("state_store", [{}, control.STATE_ON_DISK], ids=["heap", "disk"])
-def test_windows_close_once_and_late_rows_reach_only_the_request_table(spark, tmp_path, state_store):
+@pytest.fixture
+def batch_per_file(monkeypatch):
+    """Makes each file of the topic a batch, with no idle batch in between, as under steady traffic."""
+
+    def read_stream(topic, spark):
+        return spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(topic.path)
+
+    monkeypatch.setattr(FolderTopic, "read_stream", read_stream)
+
+
+def test_windows_close_once_and_late_rows_reach_only_the_request_table(spark, tmp_path):
     site = Deployment(spark, tmp_path, sinks.requests(), sinks.alerts(), sinks.late_requests())
-    with unless_set(spark, state_store):
-        site.run(0, 1, 69)
-        assert site.alerts() == []
-        site.run(2, 70)
-        assert site.alerts() == [(at(0), 3)]
-        site.run(3, 200)
+    site.run(0, 1, 69)
+    assert site.alerts() == []
+    site.run(2, 70)
+    assert site.alerts() == [(at(0), 3)]
+    site.run(3, 200)
     assert site.alerts() == [(at(0), 3), (at(60), 1), (at(70), 1)]
     assert site.stored(sinks.late_requests(), "request_time", "cutoff") == [(at(3), at(10))]
     assert site.processor().requests.read().count() == 7
@@ -139,14 +153,14 @@ def test_a_reset_stops_the_streams_and_forgets_rows_counts_and_the_cutoff(spark,
     processor = Deployment(spark, tmp_path).processor()
     old_folder = Path(processor.tables_folder)
     add_file(Path(processor.topic.path), [message(log_line(second)) for second in (0, 5_000)])
-    for query in processor.start(follow=True):
+    for query in processor.start(follow=True).values():
         query.processAllAvailable()
 
     processor.reset()
     assert spark.streams.active == [] and not old_folder.exists() and bystander.exists()
     for store, columns in ((processor.requests, REQUEST), (processor.alerts, ALERT)):
-        recreated = spark.read.parquet(store.path)
-        assert recreated.drop("event_date").schema == columns and recreated.isEmpty()
+        assert store.version().columns == columns.simpleString()
+        assert store.read().drop("event_date").schema == columns and store.read().isEmpty()
 
     add_file(Path(processor.topic.path), [message(log_line(second)) for second in (1, 100)])
     processor.run()
@@ -169,11 +183,18 @@ def test_source_target_and_progress_can_lie_apart_and_a_reset_spares_the_source(
     add_file(places["topic_path"], [message(log_line())])
     processor = Deployment(spark, tmp_path / "home", **{name: str(path) for name, path in places.items()}).processor()
     processor.run()
-    assert spark.read.parquet(str(places["tables_path"] / "generation-1/requests")).count() == 1
+    assert spark.read.parquet(str(places["tables_path"] / "generation-1/requests/data")).count() == 1
     assert (places["progress_path"] / "generation-1/progress/alerts").exists()
     processor.reset()
     assert list(tmp_path.glob("*/generation-1")) == []
-    assert processor.topic.read(spark).count() == 1
+    assert spark.read.parquet(str(places["topic_path"])).count() == 1
+
+    restarted = Processor(spark, processor.settings, outputs=[sinks.requests()])
+    restarted.run()
+    assert restarted.requests.read().isEmpty()
+    add_file(places["topic_path"], [message(log_line(1), offset=1), message(log_line(2), partition=1)])
+    restarted.run()
+    assert column(restarted.requests.read(), "request_time") == [at(1), at(2)]
 
 
 def test_settings_come_from_the_environment_with_defaults(spark, tmp_path):
@@ -183,22 +204,74 @@ def test_settings_come_from_the_environment_with_defaults(spark, tmp_path):
     assert (processor.requests.name, processor.requests.port) == ("weblogs", 9201)
     assert processor.alerts.name == "security_alerts"
     assert Settings.from_environment({}) == Settings()
+    processor.reset()
+    assert (processor.requests.name, processor.alerts.name) == ("weblogs-2", "security_alerts-2")
+    assert "startingTimestamp" in processor.topic.reader_options(8)
+    with pytest.raises(ValueError, match="--packages org.apache.spark:spark-sql-kafka"):
+        processor.start()
+
+
+def test_local_runs_without_a_shared_folder_find_the_same_home_again(spark, monkeypatch):
+    known = {"spark.sql.warehouse.dir": "file:/warehouse"}
+    monkeypatch.setattr(spark.conf, "get", known.get)
+    assert default_home(spark) == "file:/warehouse/logweir/processor"
 
 
-def test_only_a_small_backlog_on_one_machine_keeps_its_state_on_the_heap(spark, tmp_path, monkeypatch):
-    add_file(tmp_path, [message(log_line())])
-    assert control.fits_on_heap(spark, str(tmp_path))
-    with monkeypatch.context() as patch:
-        patch.setattr(spark.sparkContext, "master", "yarn")
-        assert not control.fits_on_heap(spark, str(tmp_path))
-    monkeypatch.setattr(control, "heap_bytes", lambda _: 10_000)
-    assert not control.fits_on_heap(spark, str(tmp_path))
-    assert control.STATE_ON_DISK.items() <= control.stream_settings(spark, str(tmp_path)).items()
+def test_in_back_to_back_batches_a_request_is_counted_or_late_but_not_both(spark, tmp_path, batch_per_file):
+    late, progress = sinks.late_requests(), sinks.progress_log()
+    site = Deployment(spark, tmp_path, sinks.alerts(), late, progress)
+    for seconds in ([0, 1, 200], [2], [900]):
+        site.send(*seconds)
+    site.run()
+    assert site.alerts() == [(at(0), 2), (at(200), 1)]
+    assert site.stored(late, "request_time") == [(at(2),)]
+    logged = site.stored(progress, "batch_no", "counted", "late", "cumulative_messages", "cumulative_alerts")
+    assert logged == [(0, 3, 0, 3, 0), (1, 0, 1, 4, 1), (2, 1, 0, 5, 1), (3, 0, 0, 5, 2)]
+    assert "RocksDBStateStoreProvider" in Path(site.processor().progress_folder, "alerts/offsets/0").read_text()
 
 
-def test_open_counts_survive_a_topic_that_outgrows_the_heap(spark, tmp_path, monkeypatch):
-    site = Deployment(spark, tmp_path, sinks.alerts())
+def test_a_flood_from_a_clock_reset_to_before_1970_is_seen_by_every_sink(spark, tmp_path):
+    outputs = evidence, hours, sessions = sinks.evidence(), sinks.hourly_top_clients(), sinks.sessions()
+    site = Deployment(spark, tmp_path, sinks.alerts(), *outputs, rule=FloodRule(slide_seconds=5))
+    site.deliver([message(log_line(time="01/Jan/1970:00:00:03 +0100"), offset) for offset in range(100, 201)])
     site.run(0, 1)
-    monkeypatch.setattr(control, "heap_bytes", lambda _: 0)
-    site.run(2, 100)
-    assert site.alerts() == [(at(0), 3)]
+    hour = START.replace(year=1969, month=12, day=31, hour=23)
+    assert site.alerts() == [(hour.replace(hour=22, minute=59, second=55), 101), (hour, 101)]
+    assert site.stored(evidence, "request_time") == [(hour.replace(second=3),)] * 202
+    assert site.stored(hours, "hour_start", "requests") == [(hour, 101)]
+    assert site.stored(sessions, "session_start", "requests") == [(hour.replace(second=3), 101)]
+
+
+def test_the_request_table_is_compacted_and_expired_between_restarts(spark, tmp_path):
+    site = Deployment(spark, tmp_path, sinks.requests())
+    site.run(0, 5 * DAY, 5 * DAY)
+    site.run(5 * DAY)
+    report = maintain(site.processor().requests, keep_days=2)
+    assert (report.files_before, report.files_after, report.expired_dates) == (3, 1, ["2024-03-05"])
+    site.crash_before_commit()
+    site.run(6 * DAY)
+    assert site.stored(sinks.requests(), "request_time") == [(at(5 * DAY),)] * 3 + [(at(6 * DAY),)]
+
+
+def test_totals_are_logged_after_each_batch_and_outlast_what_spark_remembers(spark, tmp_path, batch_per_file, caplog):
+    site = Deployment(spark, tmp_path, sinks.requests())
+    for second in range(5):
+        site.send(second, second)
+    short_memory = {"spark.sql.streaming.numRecentProgressUpdates": "3"}
+    with caplog.at_level(logging.INFO, "logweir"), unless_set(spark, short_memory):
+        site.run()
+    assert all(f"requests: {2 * batches} rows read in {batches} batches" in caplog.text for batches in range(1, 6))
+
+
+def test_totals_go_on_past_a_hundred_batches_and_count_none_twice():
+    def batch(number):
+        figures = {"numInputRows": 10, "batchDuration": 500, "durationMs": {"addBatch": 400}}
+        return SimpleNamespace(runId="run", batchId=number, stateOperators=[], **figures)
+
+    query = SimpleNamespace(runId="run", recentProgress=[])
+    listener = RunningTotals({"requests": query})
+    for number in range(250):
+        query.recentProgress = [*query.recentProgress[-99:], batch(number)]
+        listener.onQueryProgress(SimpleNamespace(progress=batch(number)))
+    listener.catch_up()
+    assert str(listener.totals["requests"]) == "2500 rows read in 250 batches (20 rows/s), 0 dropped as late"
