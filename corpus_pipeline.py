@@ -15,7 +15,7 @@ from logweir.llm.line_dedup import drop_repeated_lines
 from logweir.llm.mixing import cyclic_weights, mix_documents
 from logweir.llm.queries import SOURCE_WEIGHTS, corpus_table, is_held_out
 from logweir.llm.simhash import drop_near_duplicates
-from logweir.sources.scratch import materialized
+from logweir.sources.scratch import materialized, own_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take `documents` through all stages. Each result is written to the shared folder and read back."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialized(stage(spark, docs, sf_dir))
+    """Take `documents` through all stages.
+
+    Each result is written to the shared folder and read back. It is removed once the next is written, so at
+    most two copies of the corpus exist at a time.
+    """
+    docs, previous = corpus_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = own_folder(spark, name)
+        docs = materialized(stage(spark, docs, sf_dir), folder)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
