@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,9 +96,9 @@ def tags_with_shared_keys(strings: DataFrame, count: int, max_edits: int) -> Dat
         keys, tags, known = (packs[name].combine_chunks().flatten().to_numpy() for name in ("keys", "tags", "sharing"))
         return pa.table({"tag": sorted_distinct(np.append(known, _merge_keys(keys, tags)[2]))})
 
-    packs = strings.select("tag", "text").mapInArrow(
-        pack, "bucket long, keys array<long>, tags array<long>, sharing array<long>"
-    )
+    # In a fixed order, a task that is run again after a lost executor makes the very same packs.
+    ordered = strings.select("tag", "text").sortWithinPartitions("tag")
+    packs = ordered.mapInArrow(pack, "bucket long, keys array<long>, tags array<long>, sharing array<long>")
     return packs.groupBy("bucket").applyInArrow(probe, "tag long").distinct()
 
 
