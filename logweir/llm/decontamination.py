@@ -43,13 +43,15 @@ class Overlap:
 
     A window is `window_words` consecutive words of an item, or all of a shorter item. It occurs where a
     passage of its size holds the share `containment` of its shingles in their places; 1 asks for all words.
-    Tasks hold about `block_windows` windows at a time. A larger benchmark takes more passes over the corpus.
+    The windows are counted and sent to all tasks in blocks of about `block_windows` and `block_bytes` at most.
+    Each block takes two passes over the corpus, so raise both as far as the executors' memory allows.
     """
 
     window_words: int = 10
     shingle_words: int = 3
     containment: float = 1.0
     block_windows: int = 250_000
+    block_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
         if not (1 <= self.shingle_words <= self.window_words and 0 < self.containment <= 1):
@@ -102,7 +104,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
 def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, rule: Overlap) -> DataFrame:
     """Add the struct `name`: `n_words`, the `starts` and `ends` of all occurrences, and `item_ids`."""
     pairs = materialized(_item_windows(benchmark, rule))
-    blocks = max(1, math.ceil(pairs.count() / rule.block_windows))
+    count, size = pairs.agg(F.count("*"), F.sum(F.length("window"))).first()
+    blocks = max(1, math.ceil(count / rule.block_windows), math.ceil((size or 0) / rule.block_bytes))
     marked = docs
     for block in range(blocks):
         windows = _load_block(pairs.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(blocks)) == block), rule)
