@@ -43,7 +43,8 @@ def read_manifest(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame
 
     Files are cut before each line that opens a record, not by the stated lengths, so that a damaged header
     costs one record and not the rest of its file. A payload that itself holds such a line gives two rows.
-    An empty file or folder has no records.
+    An empty file or folder has no records, and a file ends where it can no longer be read or decompressed,
+    which an audit then reports as missing records.
     """
     pieces = materialized(reduce(DataFrame.union, [_pieces(spark, name, folder) for name, folder in replicas.items()]))
     file = ["replica", "archive"]
@@ -55,7 +56,7 @@ def read_manifest(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame
 
 
 def _pieces(spark: SparkSession, replica: str, folder: str) -> DataFrame:
-    pieces = spark.read.text(folder, lineSep=f"\n{MAGIC}", recursiveFileLookup=True)
+    pieces = spark.read.option("ignoreCorruptFiles", True).text(folder, lineSep=f"\n{MAGIC}", recursiveFileLookup=True)
     piece, nothing = F.col("value").cast("binary"), F.lit(b"")
     opening = F.when(F.col("value").startswith(MAGIC), nothing).otherwise(F.lit(MAGIC.encode()))
     closing = F.when(F.col("value").endswith("\r"), F.lit(b"\n")).otherwise(nothing)

@@ -86,6 +86,16 @@ def test_each_kind_of_damage_is_located_and_laid_to_its_replica(spark, tmp_path)
     assert [row[2] for row in found if row[1] != "a"] == ["intact"] * 12
 
 
+def test_a_file_that_no_longer_decompresses_loses_its_rest_and_stops_nothing(spark, tmp_path):
+    members = [gzip.compress(data) for data in RECORDS]
+    for replica, stored in {"a": members, "b": [*members[:150], members[150][:10] + bytes([255]) * 50]}.items():
+        (tmp_path / replica).mkdir()
+        (tmp_path / replica / "x.warc.gz").write_bytes(b"".join(stored))
+    trees = build_trees(read_manifest(spark, {replica: str(tmp_path / replica) for replica in "ab"}))
+    missing = {offset for _, _, verdict, offset, _ in verdicts(trees, ["a", "b"]) if verdict == "missing"}
+    assert set(OFFSETS[150:200]) <= missing <= set(OFFSETS[149:200])
+
+
 def test_only_the_branch_above_the_damage_differs_and_a_tie_goes_to_the_first_replica(spark, tmp_path):
     manifest = manifest_of(spark, tmp_path, a={"x": RECORDS}, b={"x": flipped(150)})
     trees = build_trees(manifest, range_bytes=512, fan_out=4)
