@@ -19,6 +19,8 @@ from logweir.sources.scratch import materialized
 from logweir.sources.storage import Storage
 
 LEDGER = "blob binary, rule_versions array<string>, findings array<struct<rule_version:string, start:long, end:long>>"
+# Up to this many unseen blobs, 3.2 MB of addresses, are picked out of the scan so that no known text is shuffled.
+BROADCAST_BLOBS = 100_000
 
 
 @dataclass(frozen=True)
@@ -93,10 +95,12 @@ def scan_history(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     places = materialized(addressed.select(F.col(name).alias("blob"), F.struct("*").alias("place"), row))
 
     pending = materialized(_unseen(places, _entries(spark, ledger_path), rules))
-    scanned_pairs = pending.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
-    if scanned_pairs:
-        blobs = versions.select(blob.alias("blob"), text.alias("text")).dropDuplicates(["blob"])
-        _scan(blobs.join(pending, "blob"), rules).write.parquet(ledger_path, mode="append")
+    pending_blobs, scanned_pairs = pending.agg(F.count("*"), F.sum(F.size("rule_versions"))).first()
+    if pending_blobs:
+        blobs = versions.select(blob.alias("blob"), text.alias("text"))
+        if pending_blobs <= BROADCAST_BLOBS:
+            blobs = blobs.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
+        _scan(blobs.dropDuplicates(["blob"]).join(pending, "blob"), rules).write.parquet(ledger_path, mode="append")
 
     found = _current_findings(_entries(spark, ledger_path), rules)
     joined = salted_join(places, found, "blob", ["row"], "left")
@@ -106,7 +110,7 @@ def scan_history(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
         F.lower(F.hex("blob")).alias("blob"),
         F.coalesce("findings", F.array()).alias("findings"),
     )
-    return Scan(report, scanned_pairs)
+    return Scan(report, scanned_pairs or 0)
 
 
 def _entries(spark: SparkSession, ledger_path: str) -> DataFrame:
