@@ -1,6 +1,7 @@
 """Folder operations through Hadoop's file system layer, so that every URI Spark reads works here."""
 
 import os
+import re
 import uuid
 from typing import NamedTuple
 
@@ -61,6 +62,12 @@ class Storage:
         found = (status.getPath().getName() for status in system.listStatus(location))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def last_name(self, folder: str) -> str | None:
+        """The greatest name in a folder that starts with a digit, if any. Only that one leaves the JVM."""
+        system, pattern = self._locate(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/[0-9]*")
+        found = system.globStatus(pattern)
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def usage(self, folder: str) -> Usage:
         """How many files and bytes a folder holds."""
         system, location = self._locate(folder)

@@ -179,10 +179,11 @@ class VersionedTable:
                 self._own_data.pop(folder).remove_part(folder.rpartition("/")[2])
 
     def superseded(self) -> list[str]:
-        """The data folders that the current version does not use, those about to be committed included."""
+        """The data folders that are not live, those about to be committed included, and the old version files."""
         writes = (f"data/{name}" for name in self._storage.names(f"{self.path}/data"))
         stored = {f"{name}/{part}" for name in writes for part in self._storage.names(f"{self.path}/{name}")}
-        return sorted(stored - set(self.version().folders))
+        outdated = [f"versions/{name}" for name in self._storage.names(f"{self.path}/versions")[:-KEPT_VERSIONS]]
+        return sorted(stored - set(self.version().folders)) + outdated
 
     def _scan(self, folders: Collection[str] | None) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in (self.version().folders if folders is None else folders)]
@@ -192,7 +193,7 @@ class VersionedTable:
         return self.spark.read.schema(columns).option("basePath", f"{self.path}/data").parquet(*paths)
 
     def _latest_number(self) -> int:
-        return max((int(name.partition(".")[0]) for name in self._storage.names(f"{self.path}/versions")), default=0)
+        return int((self._storage.last_name(f"{self.path}/versions") or "0").partition(".")[0])
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:012d}.json"

@@ -49,6 +49,7 @@ class Processor:
         self._storage = Storage(spark)
         self._queries: list[StreamingQuery] = []
         self._feed: Feed | None = None
+        self._tables: dict[str, VersionedTable] = {}
         self._own_folders: list[OwnFolder] = []
         self.generation = latest_generation(self._storage, self.home)
         if not self.generation:
@@ -89,7 +90,10 @@ class Processor:
         After a reset, the name of an index ends in the number of the generation.
         """
         settings = self.settings
-        table = sink.table(self.spark, f"{self.tables_folder}/{sink.name}")
+        # A table object prunes only what it wrote itself, so one serves all restarts.
+        if sink.name not in self._tables:
+            self._tables[sink.name] = sink.table(self.spark, f"{self.tables_folder}/{sink.name}")
+        table = self._tables[sink.name]
         indexes = {"requests": (settings.request_index, MESSAGE_ID.names), "alerts": (settings.alert_index, ALERT_KEY)}
         if not (settings.search_nodes and sink.name in indexes):
             return table
@@ -108,6 +112,9 @@ class Processor:
             self._feed = Feed(self.topic.read_stream(self.spark), self.rule, self.settings.max_clock_lead_seconds)
         if self.settings.search_nodes:
             self.requests.require_connector()
+        for store in map(self.store, self.outputs):
+            if isinstance(store, VersionedTable):
+                self._storage.make_folder(store.path)
         writers = {sink.name: sink.writer(self._feed, self.store(sink)) for sink in self.outputs if sink.writer}
         if counting := {sink.name: self.store(sink) for sink in self.outputs if not sink.writer}:
             writers = {"alerts": sinks.flood_counting(self._feed, **{"alerts": self.alerts} | counting)} | writers
@@ -167,7 +174,7 @@ class Processor:
         return started
 
     def _begin_generation(self, number: int) -> None:
-        self.generation, self._feed = number, None
+        self.generation, self._feed, self._tables = number, None, {}
         self._own_folders = [OwnFolder(self._storage, path) for path in self._all_folders()]
         self._storage.make_folder(f"{self._folder()}/topic")
 
