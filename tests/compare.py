@@ -8,7 +8,6 @@ import duckdb
 import pyarrow as pa
 
 from logweir.plans.catalog import jobs
-from logweir.sources.datasets import SCHEMAS, table_path
 
 
 def statements() -> dict[str, str]:
@@ -24,9 +23,8 @@ def statements() -> dict[str, str]:
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in `data_dir`."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(table_path(data_dir, name))
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
