@@ -5,13 +5,12 @@ import zlib
 from collections import Counter
 from random import Random
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from logweir.llm import queries, queries_sql
-from tests.compare import assert_same
+from tests.compare import assert_same, duckdb_over
 from tests.llm.corpus import documents, keeps_clashes, prose, with_clashes
 from tests.llm.test_secret_scan import base_findings
 from tests.llm.test_simhash import simhash
@@ -32,10 +31,8 @@ def beside_documents(spark, sample_dir):
 
 @pytest.mark.parametrize("job", [queries.top_inner_products, queries.benchmark_overlap])
 def test_job_agrees_with_its_statement(spark, sample_dir, job):
-    connection = duckdb.connect()
-    for name in ("documents", "benchmark", "embeddings"):
-        connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
-    assert_same(job(spark, sample_dir), connection.sql(getattr(queries_sql, job.__name__.upper())).to_arrow_table())
+    statement = getattr(queries_sql, job.__name__.upper())
+    assert_same(job(spark, sample_dir), duckdb_over(sample_dir).sql(statement).to_arrow_table())
 
 
 def test_held_out_languages_are_predicted(beside_documents):
