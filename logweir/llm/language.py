@@ -86,7 +86,7 @@ class Training:
     texts_per_language: int = 2000
     landmarks: int = 256
     max_order: int = 4
-    ridge: float = 0.01
+    ridge: float = 0.1
 
 
 def spectrum(text: bytes, max_order: int) -> np.ndarray:
