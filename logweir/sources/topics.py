@@ -5,15 +5,16 @@ returns can be saved as JSON and passed as `start`, to read only what came after
 """
 
 import time
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.schemas import MESSAGE
 from logweir.sources.connectors import require_connector
-from logweir.sources.scratch import cached
 from logweir.sources.storage import Storage
 
 # Producer settings: gzip batches of 64 KiB that wait 25 ms to fill, and fail after 10 s without delivery.
@@ -117,23 +118,28 @@ class FolderTopic:
         return self._from_start(reader.parquet(f"{parent}{slash}{{{name}}}", recursiveFileLookup=True))
 
     def publish(self, payloads: DataFrame) -> int:
-        """Deal each `payload` out to the partitions in turn, with no gaps in offsets, and return their number."""
+        """Deal each `payload` out to the partitions in turn, with no gaps in offsets, and return their number.
+
+        A first pass counts the rows of each task. Should the input have grown by the second, nothing is published.
+        """
         ends = self.end(payloads.sparkSession)
         published = max(((offset - 1) * self.partitions + partition + 1 for partition, offset in ends), default=0)
+        tasks = payloads.select("payload", F.spark_partition_id().alias("task"))
+        counts = Counter(dict(tasks.groupBy("task").count().collect()))
+        bounds = accumulate((counts[task] for task in range(max(counts, default=0) + 1)), initial=published)
+        bounds = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<long>")
         # The low 33 bits of this id number the rows of a task.
-        place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("place")
-        with cached(payloads.select("payload", F.spark_partition_id().alias("task"), place)) as held:
-            before = F.sum("count").over(Window.orderBy("task")) - F.col("count")
-            # One row per task, which is less than the application itself keeps about each.
-            firsts = F.broadcast(held.groupBy("task").count().select("task", (published + before).alias("first")))
-            numbered = held.join(firsts, "task").withColumn("number", F.col("first") + F.col("place"))
-            positions = {
-                "partition_id": F.col("number") % self.partitions,
-                "msg_offset": F.expr(f"number div {self.partitions}"),
-                "broker_time": F.current_timestamp(),
-            }
-            self.restore(numbered.withColumns(positions))
-            return held.count()
+        place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+        numbered = tasks.withColumn("number", F.get(bounds, "task") + place)
+        was_counted = F.col("number") < F.get(bounds, F.col("task") + 1)
+        partition = F.when(was_counted, F.col("number") % self.partitions)
+        positions = {
+            "partition_id": partition.otherwise(F.raise_error("the input changed while it was being published")),
+            "msg_offset": F.expr(f"number div {self.partitions}"),
+            "broker_time": F.current_timestamp(),
+        }
+        self.restore(numbered.withColumns(positions))
+        return counts.total()
 
     def restore(self, messages: DataFrame) -> None:
         """Append captured messages with their own partitions, offsets and times."""
