@@ -30,6 +30,8 @@ BATCHES_PER_PACK = 4
 # A task verifies two blocks of the strings under one key, each of about this many strings or characters.
 BLOCK_STRINGS = 1024
 BLOCK_CHARS = 4 << 20
+# Joining a string once more costs about as much as verifying it in this many blocks.
+LEVEL_COST = 3
 MAX_LEVELS = 5
 
 
@@ -106,21 +108,22 @@ def edit_links(strings: DataFrame, max_edits: int, block_strings: int = BLOCK_ST
     """Links (`node, other`) that connect exactly the strings (`id, text`) which pairs within `max_edits` connect.
 
     Strings under a crowded key, such as the lines of one template, lose what they all share and are joined
-    again on the rest. Where that does not thin a key out, its strings are compared block by block over many
-    tasks. No pair is lost either way, and tasks emit spanning links, not pairs.
+    again on the rest, for as long as that costs less than the alternative: comparing them block by block
+    over many tasks. No pair is lost either way, and tasks emit spanning links, not pairs.
     """
     is_crowded = F.col("size") > block_strings
     members = strings.select("id", "text", F.lit(0).alias("scope"), F.col("text").alias("rest"))
-    settled, plans = [], []
+    copies = F.ceil(F.col("size") / block_strings)
+    settled, settled_rows, cheapest, least_rows = [], 0, [], math.inf
     for _ in range(MAX_LEVELS):
         postings = _shared_postings(members, max_edits)
-        comparisons = postings.where(is_crowded).agg(F.sum(F.col("size").cast("double"))).first()[0] or 0
-        plans.append((comparisons, [*settled, postings]))
-        if not comparisons:
+        sparse, crowded, copied = postings.agg(F.count_if(~is_crowded), F.count_if(is_crowded), F.sum(copies)).first()
+        if (rows := settled_rows + (copied or 0)) < least_rows:
+            cheapest, least_rows = [*settled, postings], rows
+        if not 0 < crowded * LEVEL_COST <= least_rows:
             break
-        settled.append(postings.where(~is_crowded))
+        settled, settled_rows = [*settled, postings.where(~is_crowded)], settled_rows + sparse
         members = _without_common_ends(postings.where(is_crowded))
-    _, cheapest = min(plans, key=lambda plan: plan[0])
     return _verify(reduce(DataFrame.unionByName, cheapest), max_edits, block_strings)
 
 

@@ -87,6 +87,14 @@ def test_the_lines_of_one_template_are_not_compared_with_each_other(spark, monke
     assert verified == [0]
 
 
+def test_joining_a_template_again_keeps_the_links_that_were_planted_in_it(spark):
+    random = Random(5)
+    texts = [f"{random.randbytes(4).hex()} {FOOTER * 2} {random.randbytes(5).hex()}" for _ in range(400)]
+    texts += [edited(random, text, 2) for text in texts[:200]]
+    links = edit_links(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), 2, block_strings=4)
+    assert least_connected(range(600), links.collect()) == {i: i % 400 for i in range(600)}
+
+
 def test_odd_rows(spark):
     long = prose(Random(4), 60_000)
     docs = [
