@@ -11,6 +11,7 @@ import logging
 import os
 from collections.abc import Sequence
 from dataclasses import asdict
+from datetime import UTC, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -131,7 +132,8 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
     table = Processor(spark).store(sinks.by_name()[options.sink])
     if not isinstance(table, VersionedTable):
         raise ValueError(f"{options.sink} go to a search index, which its own cluster maintains")
-    print(json.dumps(asdict(maintain(table, options.keep_days)) | {"removable": table.superseded()}))
+    report = maintain(table, options.keep_days, today=datetime.now(UTC).date())
+    print(json.dumps(asdict(report) | {"removable": table.superseded()}))
 
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -41,16 +41,19 @@ def monthly_alerts(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, ALERT, F.trunc(utc_date("attack_time"), "month"))
 
 
-def maintain(table: VersionedTable, keep_days: int, small_file_bytes: int = SMALL_FILE_BYTES) -> MaintenanceReport:
+def maintain(
+    table: VersionedTable, keep_days: int, small_file_bytes: int = SMALL_FILE_BYTES, today: date = date.max
+) -> MaintenanceReport:
     """Expire the dates more than `keep_days` before the table's latest, and merge small files.
 
+    Dates after `today` do not count as the latest, so that one wrong clock cannot expire everything else.
     A date is rewritten where it has several files that average under `small_file_bytes`. Rows without a
     date stay. Both steps take effect in one commit, so a stop midway changes nothing.
     """
     version = table.version()
     sizes = {folder: table.usage(folder) for folder in version.folders}
     days = {name: date.fromisoformat(name).toordinal() for name in map(partition_of, sizes) if name != NO_PARTITION}
-    oldest_kept = max(days.values(), default=0) - keep_days
+    oldest_kept = max((day for day in days.values() if day <= today.toordinal()), default=0) - keep_days
     expired = {name for name, day in days.items() if day < oldest_kept}
 
     small = defaultdict(list)

@@ -41,6 +41,11 @@ def test_maintenance_expires_old_dates_and_merges_files_without_merging_rows(sma
     assert small_files.version() == version
 
 
+def test_a_row_dated_in_the_future_expires_nothing(spark, small_files):
+    small_files.append(requests_frame(spark, [request(5_000 * DAY)]))
+    assert maintain(small_files, keep_days=9, today=at(11 * DAY).date()).expired_dates == ["2024-03-05"]
+
+
 def test_a_stop_during_maintenance_loses_nothing(small_files, monkeypatch):
     before = rows(small_files.read())
     stop_at_commit(monkeypatch)

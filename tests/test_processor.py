@@ -230,6 +230,12 @@ def test_in_back_to_back_batches_a_request_is_counted_or_late_but_not_both(spark
     assert "RocksDBStateStoreProvider" in Path(site.processor().progress_folder, "alerts/offsets/0").read_text()
 
 
+def test_late_requests_cannot_be_added_to_a_count_that_began_without_them(spark, tmp_path):
+    Deployment(spark, tmp_path, sinks.alerts()).run(200)
+    with pytest.raises(StreamingQueryException, match="sources"):
+        Deployment(spark, tmp_path, sinks.alerts(), sinks.late_requests()).run(0)
+
+
 def test_a_flood_from_a_clock_reset_to_before_1970_is_seen_by_every_sink(spark, tmp_path):
     outputs = evidence, hours, sessions = sinks.evidence(), sinks.hourly_top_clients(), sinks.sessions()
     site = Deployment(spark, tmp_path, sinks.alerts(), *outputs, rule=FloodRule(slide_seconds=5))
