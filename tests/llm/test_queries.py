@@ -102,5 +102,25 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert keeps_clashes(mixed)
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("line_dedup", [None, 1, 2, 3, 3, 4]),
+        ("simhash_near_dedup", [None, 1, 3, 4]),
+        ("benchmark_decontamination", [None, 1, 2, 4]),
+        ("source_mixing", [None, 3, 3, 4]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_repeated_and_long_rows(spark, tmp_path, stage, kept):
+    random = Random(2)
+    repeated = (3, f"{prose(random, 20)} leaked", "aa")
+    rows = [(None, prose(random, 20)), (1, None), (2, ""), repeated, repeated, (4, prose(random, 50_000), "aa")]
+    items = spark.createDataFrame([(None, None), (1, "Leaked!")], "item_id long, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = dict(corpus_pipeline.STAGES)[stage](spark, with_clashes(documents(spark, rows)), str(tmp_path))
+    assert Counter(row.doc_id for row in result.collect()) == Counter(kept) and keeps_clashes(result)
+
+
 def test_the_pipeline_passes_empty_tables_through(spark, tmp_path):
     assert run_pipeline(spark, tmp_path, [], []).count() == 0
