@@ -55,30 +55,37 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFra
 
 
 def _with_removals(docs: DataFrame, name: str, rule: LineRule) -> DataFrame:
-    lines = docs.select(document_key().alias("key"), "text")
-    lines = lines.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    lines = lines.where(F.col("text").rlike(NOT_BLANK)).select(F.struct("key.*", "line_no").alias("place"), "text")
-    places = materialized(lines.select("place", _digest().alias("digest")))
-
-    # Most lines occur once. Counting finds the others far more cheaply than ordering all places would.
-    repeated = materialized(places.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
-    near = _near_keepers(lines, places.count(), rule)
-    tagged = repeated.union(near.select("digest")).select(F.xxhash64("digest").alias("tag"))
-    places = materialized(with_hash_in(places.withColumn("tag", F.xxhash64("digest")), tagged, "tag").drop("tag"))
-    keepers = places.select("digest", F.col("place").alias("keeper")).union(near)
-    keepers = keepers.groupBy("digest").agg(F.min("keeper").alias("keeper"))
-    losers = salted_join(places, keepers, "digest", ["place"]).where(F.col("place") != F.col("keeper"))
-
+    """Add the array `name` of each document's lines that go. This is the one shuffle of whole texts."""
     key = spare_name(docs, "key")
     removal = F.struct(
         "place.line_no", F.col("keeper.doc_id").alias("kept_doc_id"), F.col("keeper.line_no").alias("kept_line_no")
     )
-    by_document = losers.groupBy(F.col("place").dropFields("line_no").alias(key))
+    by_document = _repeats(_lines(docs), rule).groupBy(F.col("place").dropFields("line_no").alias(key))
     removals = by_document.agg(F.sort_array(F.collect_set(removal)).alias(name))
     marked = docs.withColumn(key, document_key()).join(removals, key, "left")
     return marked.withColumn(name, F.coalesce(name, F.array())).drop(key)
 
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """The `text` of each line that is not blank, with its `place`: the document's key and the line's number."""
+    keyed = docs.select(document_key().alias("key"), "text")
+    lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    return lines.where(F.col("text").rlike(NOT_BLANK)).select(F.struct("key.*", "line_no").alias("place"), "text")
+
+
+def _repeats(lines: DataFrame, rule: LineRule) -> DataFrame:
+    """The `place` of each line that is not the first of its class, with that first place as `keeper`."""
+    places = materialized(lines.select("place", _digest().alias("digest")))
+    # Most lines occur once. Counting finds the others far more cheaply than ordering all places would.
+    copied = materialized(places.groupBy("digest").count().where(F.col("count") > 1).select("digest"))
+    near = _near_keepers(lines, places.count(), rule)
+    tags = copied.union(near.select("digest")).select(F.xxhash64("digest").alias("tag"))
+    contested = materialized(with_hash_in(places.withColumn("tag", F.xxhash64("digest")), tags, "tag").drop("tag"))
+    keepers = contested.select("digest", F.col("place").alias("keeper")).union(near)
+    keepers = keepers.groupBy("digest").agg(F.min("keeper").alias("keeper"))
+    return salted_join(contested, keepers, "digest", ["place"]).where(F.col("place") != F.col("keeper"))
+
+
 def _near_keepers(lines: DataFrame, count: int, rule: LineRule) -> DataFrame:
     """`digest, keeper` for each line that links to a different one: the first place of its class."""
     tagged = lines.where(F.length("text") >= rule.min_near_chars).withColumn("tag", F.xxhash64("text"))
