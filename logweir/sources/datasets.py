@@ -83,6 +83,5 @@ def _from_processor(spark: SparkSession, folder: str, name: str) -> DataFrame |
     if name not in _PROCESSOR_TABLES:
         return FolderTopic(f"{folder}/topic").read(spark) if name == "topic_messages" else None
     table, columns, time_column = _PROCESSOR_TABLES[name]
-    storage.require(f"{folder}/{table}", f"the processor's table of {table}")
     rows = DatedTable(spark, f"{folder}/{table}", columns, time_column).read()
     return rows.withColumn(SCHEMAS[name].names[0], F.xxhash64(*columns.names))

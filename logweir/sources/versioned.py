@@ -246,7 +246,8 @@ class DatedTable(VersionedTable):
         super().__init__(spark, path, columns, utc_date(time_column))
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows with their `event_date`. A filter on it leaves the files of other dates unread."""
+        """The rows with their `event_date`, a filter on which skips other dates. A missing table is an error."""
+        self._storage.require(self.path, "table")
         return self._scan(folders).select(*self.columns.names, F.col("part").try_cast("date").alias("event_date"))
 
 

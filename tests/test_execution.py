@@ -71,7 +71,11 @@ def test_a_time_range_never_opens_the_files_of_other_dates(spark, tmp_path):
 
 def test_range_reports_and_the_live_view_leave_the_processors_other_dates_unread(spark, tmp_path, plan_of):
     sent = [request(-86_400), request(None), request(40_000, status_code=500)]
-    Processor(spark, Settings(str(tmp_path))).requests.append(requests_frame(spark, sent))
+    processor = Processor(spark, Settings(str(tmp_path)))
+    processor.requests.append(requests_frame(spark, sent))
+    with pytest.raises(FileNotFoundError, match="generation-1/alerts"):
+        dashboard.alert_count(spark, str(tmp_path))
+    processor.alerts.create()
     for other in {*tmp_path.rglob("*.parquet")} - {*tmp_path.rglob("part=2024-03-05/*.parquet")}:
         other.write_text("made unreadable for the test")
     failed = search.error_requests_in_range(spark, str(tmp_path))
