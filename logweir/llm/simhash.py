@@ -66,7 +66,8 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHash = SimHash()) -> DataFram
     key, repeat_no = spare_name(docs, "key"), spare_name(docs, "repeat_no")
     leaders = members.groupBy("component").agg(F.min("owner").alias(key)).select(key)
     kept = leaders.union(owners.join(members, "fingerprint", "left_anti").select("owner"))
-    rows = docs.withColumn(key, document_key()).join(kept, key, "left_semi")
+    # With keys of exactly one type, the numbering below reuses the shuffle of the join.
+    rows = docs.withColumn(key, document_key().cast(kept.schema[key].dataType)).join(kept, key, "left_semi")
     numbered = rows.withColumn(repeat_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(repeat_no) == 1).drop(key, repeat_no)
 
