@@ -4,76 +4,18 @@ Each window of a benchmark item is a set of word shingles with their positions.
 of a window's `n` shingles, it holds one of any `n - m + 1`, so only that many of the window's rarest
 shingles are indexed (Chaudhuri, Ganti and Kaushik, 2006). A shingle's position in the window fixes where
 the passage starts, passages that do not fit into their document are discarded, and the rest are compared
-word by word. The corpus is scanned where it lies and never shuffled.
+word by word. A benchmark of counted size is indexed in every task, and a larger one is joined by shuffles.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import (
-    expand_ranges,
-    grouped,
-    places_in,
-    portions,
-    sorted_distinct,
-    split_words,
-    stretches,
-)
 from logweir.llm.columns import spare_name
+from logweir.llm.window_index import with_indexed_matches
+from logweir.llm.window_join import with_joined_matches
+from logweir.llm.windows import Overlap, item_windows
 from logweir.sources.scratch import materialized
 
-# Words are separated by every ASCII character that is neither a letter nor a digit.
-SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-CANDIDATES_PER_STEP = 200_000
-
-
-@dataclass(frozen=True)
-class Overlap:
-    """What counts as a leak.
-
-    A window is `window_words` consecutive words of an item, or all of a shorter item. It occurs where a
-    passage of its size holds the share `containment` of its shingles in their places; 1 asks for all words.
-    The windows are counted and sent to all tasks in blocks of about `block_windows` and `block_bytes` at most.
-    Each block takes two passes over the corpus, so raise both as far as the executors' memory allows.
-    """
-
-    window_words: int = 10
-    shingle_words: int = 3
-    containment: float = 1.0
-    block_windows: int = 250_000
-    block_bytes: int = 32 << 20
-
-    def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.window_words and 0 < self.containment <= 1):
-            raise ValueError("shingles must fit into a window, and containment must be above 0 and at most 1")
-
-
-class Windows(NamedTuple):
-    """A block of windows. `words` has a row of places in `vocabulary`, counted from 1 and padded with 0."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    lengths: np.ndarray
-    items: pa.ListArray
-
-
-class Prefixes(NamedTuple):
-    """The indexed shingles by rising key, each with its window and its position there."""
-
-    keys: np.ndarray
-    windows: np.ndarray
-    positions: np.ndarray
-
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Overlap()) -> DataFrame:
     """`doc_id, n_words, spans, item_ids` for each row of `docs`, against the items (`item_id, text`).
@@ -103,153 +45,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Overlap = Ove
 
 def _with_matches(docs: DataFrame, name: str, benchmark: DataFrame, rule: Overlap) -> DataFrame:
     """Add the struct `name`: `n_words`, the `starts` and `ends` of all occurrences, and `item_ids`."""
-    pairs = materialized(_item_windows(benchmark, rule))
-    count, size = pairs.agg(F.count("*"), F.sum(F.length("window"))).first()
-    blocks = max(1, math.ceil(count / rule.block_windows), math.ceil((size or 0) / rule.block_bytes))
-    marked = docs
-    for block in range(blocks):
-        windows = _load_block(pairs.where(F.pmod(F.xxhash64("item_id", "window"), F.lit(blocks)) == block), rule)
-        found = _matcher(windows, _rarest_shingles(docs, windows, rule), rule)("text")
-        if block == 0:
-            marked = marked.withColumn(name, found)
-        else:
-            # Saving each pass keeps a task from holding several blocks at once.
-            marked = materialized(marked).withColumn(name, F.aggregate(F.array(found), F.col(name), _combined))
-    return marked
-
-
-def _combined(earlier: Column, later: Column) -> Column:
-    bounds = [F.concat(earlier[name], later[name]).alias(name) for name in ("starts", "ends")]
-    item_ids = F.array_union(earlier["item_ids"], later["item_ids"])
-    return F.struct(earlier["n_words"].alias("n_words"), *bounds, item_ids.alias("item_ids"))
-
-
-def _item_windows(benchmark: DataFrame, rule: Overlap) -> DataFrame:
-    """The distinct pairs of `item_id` and `window`, its words joined by spaces."""
-
-    @F.arrow_udf("array<binary>")
-    def windows_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in portions(batches):
-            values, bounds = split_words(texts, SEPARATORS)
-            words, sizes = values.to_pylist(), np.diff(bounds)
-            lengths = np.minimum(sizes, rule.window_words)
-            owners, starts = expand_ranges(bounds[:-1], sizes - lengths + (sizes > 0))
-            joined = [b" ".join(words[start:end]) for start, end in zip(starts, starts + lengths[owners])]
-            yield grouped(pa.array(joined, pa.binary()), owners, len(texts))
-
-    return benchmark.select(F.col("item_id").cast("string"), F.explode(windows_of("text")).alias("window")).distinct()
-
-
-def _load_block(pairs: DataFrame, rule: Overlap) -> Windows:
-    block = pairs.groupBy("window").agg(F.collect_list("item_id").alias("items")).toArrow()
-    values, bounds = split_words(block["window"].to_pylist())
-    vocabulary, lengths = pc.unique(values), np.diff(bounds)
-    words = np.zeros((len(lengths), rule.window_words), np.uint32)
-    words[expand_ranges(np.zeros_like(lengths), lengths)] = places_in(vocabulary, values) + 1
-    return Windows(vocabulary, words, lengths, block["items"].combine_chunks())
-
-
-def _rarest_shingles(docs: DataFrame, windows: Windows, rule: Overlap) -> Prefixes:
-    """Count the block's shingles over all documents, and take the necessary prefix of each window."""
-    keys = _shingle_keys(windows.words, rule.shingle_words)
-    sizes, needed = _set_sizes(windows.lengths, rule)
-    is_real = np.arange(keys.shape[1]) < sizes[:, None]
-    distinct = sorted_distinct(keys[is_real])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(distinct), np.int64)
-        for texts in portions(batch["text"] for batch in batches):
-            words, _ = _numbered_words(texts, windows)
-            np.add.at(counts, _probe(words, distinct, windows, rule)[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"shingle": seen, "count": counts[seen]})
-
-    totals = docs.select("text").mapInArrow(count, "shingle long, count long").groupBy("shingle").sum("count").toArrow()
-    frequency = np.zeros(len(distinct))
-    frequency[totals[0].to_numpy()] = totals[1].to_numpy()
-    rarity = np.full(keys.shape, np.inf)
-    rarity[is_real] = frequency[np.searchsorted(distinct, keys[is_real])]
-    window, rank = expand_ranges(np.zeros_like(sizes), sizes - needed + 1)
-    position = np.argsort(rarity, axis=1, kind="stable")[window, rank]
-    order = np.argsort(keys[window, position])
-    return Prefixes(keys[window, position][order], window[order], position[order])
-
-
-def _matcher(windows: Windows, prefixes: Prefixes, rule: Overlap):
-    @F.arrow_udf("n_words long, starts array<long>, ends array<long>, item_ids array<string>")
-    def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in portions(batches):
-            words, bounds = _numbered_words(texts, windows)
-            start, window = _occurrences(words, bounds, windows, prefixes, rule)
-            text = np.searchsorted(bounds, start, side="right") - 1
-            start = start - bounds[text]
-            item_ids = [set() for _ in texts]
-            for owner, found in set(zip(text.tolist(), window.tolist())):
-                item_ids[owner].update(windows.items[found].as_py())
-            columns = {
-                "n_words": np.diff(bounds),
-                "starts": grouped(start, text, len(texts)),
-                "ends": grouped(start + windows.lengths[window], text, len(texts)),
-                "item_ids": pa.array(map(list, item_ids), pa.list_(pa.string())),
-            }
-            yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    return match
-
-
-def _occurrences(
-    words: np.ndarray, bounds: np.ndarray, windows: Windows, prefixes: Prefixes, rule: Overlap
-) -> tuple[np.ndarray, np.ndarray]:
-    """First word and window of each verified occurrence, in the order of the words."""
-    places, first = _probe(words, prefixes.keys, windows, rule)
-    postings = np.searchsorted(prefixes.keys, prefixes.keys[first], side="right") - first
-    passages = sliding_window_view(words, rule.window_words)
-    found = [np.empty(0, np.int64)]
-    for step in stretches(postings, CANDIDATES_PER_STEP):
-        hit, entry = expand_ranges(first[step], postings[step])
-        place, window = places[step][hit], prefixes.windows[entry]
-        start, text = place - prefixes.positions[entry], np.searchsorted(bounds, place, side="right") - 1
-        fits = (start >= bounds[text]) & (start + windows.lengths[window] <= bounds[text + 1])
-        start, window = start[fits], window[fits]
-        expected = windows.words[window]
-        agrees = sliding_window_view((passages[start] == expected) | (expected == 0), rule.shingle_words, axis=1)
-        sizes, needed = _set_sizes(windows.lengths[window], rule)
-        shared = (agrees.all(axis=2) & (np.arange(agrees.shape[1]) < sizes[:, None])).sum(axis=1)
-        found.append((start << 32 | window)[shared >= needed])
-    return np.divmod(sorted_distinct(np.concatenate(found)), 1 << 32)
-
-
-def _numbered_words(texts: list[bytes], windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-    """The words of the texts, numbered like those of the windows, with a window of foreign words at the end."""
-    values, bounds = split_words(texts, SEPARATORS)
-    padding = np.full(windows.words.shape[1], len(windows.vocabulary))
-    return np.append(places_in(windows.vocabulary, values), padding).astype(np.uint32) + 1, bounds
-
-
-def _probe(words: np.ndarray, keys: np.ndarray, windows: Windows, rule: Overlap) -> tuple[np.ndarray, np.ndarray]:
-    """Where the sorted shingle `keys` occur in `words`, and the first entry of each."""
-    places, entries = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    foreign = np.cumsum(np.append(False, words > len(windows.vocabulary)))
-    for width in np.flatnonzero(np.bincount(np.minimum(windows.lengths, rule.shingle_words))):
-        known = np.flatnonzero(foreign[width:] == foreign[:-width])
-        probes = _shingle_keys(words, width)[known]
-        entry = np.searchsorted(keys, probes)
-        hits = keys.take(entry, mode="clip") == probes
-        places.append(known[hits])
-        entries.append(entry[hits])
-    return np.concatenate(places), np.concatenate(entries)
-
-
-def _shingle_keys(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash of each run of `width` words along the last axis. Padding at the end of a run does not change it."""
-    runs = sliding_window_view(words, width, axis=-1)
-    keys = np.zeros(runs.shape[:-1], np.uint64)
-    for offset in reversed(range(width)):
-        keys = keys * MULTIPLIER + runs[..., offset]
-    return keys
-
-
-def _set_sizes(lengths: np.ndarray, rule: Overlap) -> tuple[np.ndarray, np.ndarray]:
-    """How many shingles windows of these lengths have, and how many of them a passage must hold."""
-    sizes = np.maximum(lengths - rule.shingle_words + 1, 1)
-    return sizes, np.maximum(np.ceil(rule.containment * sizes - 1e-9), 1).astype(np.int64)
+    pairs = materialized(item_windows(benchmark, rule))
+    count, size = pairs.agg(F.count("*"), F.sum(F.octet_length(F.concat_ws(" ", "item_id", "window")))).first()
+    if count <= rule.broadcast_windows and (size or 0) <= rule.broadcast_bytes:
+        return with_indexed_matches(docs, name, pairs, rule)
+    return with_joined_matches(docs, name, pairs, rule)

@@ -19,7 +19,7 @@ def task_count(rows: DataFrame) -> int:
 
 
 def salted_join(rows: DataFrame, table: DataFrame, key: str, salt_by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to `table`, which has one row per `key`, with the rows of a hot key spread over all tasks.
+    """Join `rows` to `table` on `key`, with the `rows` of a hot key spread over all tasks.
 
     Rows are salted by a hash of `salt_by`. A row of `table` is copied only to the salts that its key uses.
     """

@@ -1,20 +1,30 @@
 import math
 import re
+from dataclasses import replace
 from random import Random
 
 import pytest
 
-from logweir.llm.decontamination import Overlap, drop_contaminated, find_contamination
+from logweir.llm import window_index
+from logweir.llm.decontamination import drop_contaminated, find_contamination
+from logweir.llm.window_join import PIECE_WORDS
+from logweir.llm.windows import Overlap
 from tests.llm.corpus import documents, in_order, keeps_clashes, with_clashes
 
 ITEM = "One two three four five six seven eight nine ten eleven"
+SHUFFLED = Overlap(broadcast_windows=0)
+
+
+@pytest.fixture(params=[Overlap(), SHUFFLED], ids=["broadcast", "shuffled"])
+def rule(request):
+    return request.param
 
 
 def benchmark(spark, items):
     return with_clashes(spark.createDataFrame(items, "item_id long, text string"))
 
 
-def found(spark, docs, items, rule=Overlap()):
+def found(spark, docs, items, rule):
     rows = find_contamination(with_clashes(documents(spark, docs)), benchmark(spark, items), rule).collect()
     return in_order((row.doc_id, row.n_words, list(map(tuple, row.spans)), row.item_ids) for row in rows)
 
@@ -38,12 +48,12 @@ def brute_force(text, items, rule):
 
 
 @pytest.mark.parametrize(
-    "rule",
-    [Overlap(5), Overlap(5, block_windows=25), Overlap(7, 2, containment=0.5), Overlap(6, 1, containment=0.75)],
-    ids=["exact", "several blocks", "half", "single words"],
+    "overlap",
+    [Overlap(5), Overlap(7, 2, containment=0.5), Overlap(6, 1, containment=0.75)],
+    ids=["exact", "half", "single words"],
 )
-def test_the_join_finds_what_comparing_every_window_everywhere_finds(spark, rule):
-    random = Random(1)
+def test_the_join_finds_what_comparing_every_window_everywhere_finds(spark, overlap, rule):
+    random, rule = Random(1), replace(overlap, broadcast_windows=rule.broadcast_windows)
 
     def text(words):
         return " ".join(random.choices(["a", "b", "c", "é", "7"], [8, 4, 3, 1, 1], k=words))
@@ -55,21 +65,21 @@ def test_the_join_finds_what_comparing_every_window_everywhere_finds(spark, rule
     assert 0 < sum(bool(spans) for _, _, spans, _ in expected) < len(docs)
 
 
-def test_case_and_punctuation_do_not_hide_a_leak_and_nine_words_are_none(spark):
+def test_case_and_punctuation_do_not_hide_a_leak_and_nine_words_are_none(spark, rule):
     docs = [(1, "so: ONE, two_three\nfour-five six seven eight nine TEN!"), (2, ITEM.replace("One two", "Two's"))]
-    assert found(spark, docs, [(7, ITEM)]) == [(1, 11, [(1, 11)], ["7"]), (2, 11, [], [])]
+    assert found(spark, docs, [(7, ITEM)], rule) == [(1, 11, [(1, 11)], ["7"]), (2, 11, [], [])]
 
 
-def test_a_window_never_spans_two_documents(spark):
+def test_a_window_never_spans_two_documents(spark, rule):
     docs = documents(spark, [(1, "one two three four five"), (2, "six seven eight nine ten")], 1).orderBy("doc_id")
-    assert drop_contaminated(docs, benchmark(spark, [(1, ITEM)])).count() == 2
+    assert drop_contaminated(docs, benchmark(spark, [(1, ITEM)]), rule).count() == 2
 
 
-def test_odd_documents_and_items(spark):
+def test_odd_documents_and_items(spark, rule):
     docs = [(None, "Über"), (1, None), (2, ""), (3, "x Über"), (3, "x Über"), (4, "über " * 300_000 + "lone")]
     items = [(10, "Über"), (9, "Über."), (9, "Über"), (None, "lone"), (5, None), (6, "?!")]
     leak = (3, 2, [(1, 2)], ["10", "9"])
-    assert found(spark, docs, items) == [
+    assert found(spark, docs, items, rule) == [
         (None, 1, [(0, 1)], ["10", "9"]),
         (1, 0, [], []),
         (2, 0, [], []),
@@ -79,12 +89,24 @@ def test_odd_documents_and_items(spark):
     ]
 
 
-def test_empty_tables(spark):
-    assert found(spark, [], [(1, ITEM)]) == []
-    assert found(spark, [(1, ITEM)], []) == [(1, 11, [], [])]
+def test_empty_tables(spark, rule):
+    assert found(spark, [], [(1, ITEM)], rule) == []
+    assert found(spark, [(1, ITEM)], [], rule) == [(1, 11, [], [])]
 
 
-def test_clean_rows_stay_with_their_columns(spark):
+def test_clean_rows_stay_with_their_columns(spark, rule):
     docs = with_clashes(documents(spark, [(1, ITEM), (2, "clean"), (None, None)]))
-    kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM)]))
+    kept = drop_contaminated(docs, benchmark(spark, [(1, ITEM)]), rule)
     assert kept.columns == docs.columns and kept.count() == 2 and keeps_clashes(kept)
+
+
+def test_a_leak_is_found_wherever_it_lies_across_the_cut_between_two_pieces(spark):
+    leads = range(PIECE_WORDS - 12, PIECE_WORDS + 2)
+    docs = [(lead, "x " * lead + ITEM) for lead in leads]
+    assert found(spark, docs, [(7, ITEM)], SHUFFLED) == [(n, n + 11, [(n, n + 11)], ["7"]) for n in leads]
+
+
+@pytest.mark.parametrize("bound", [{"broadcast_windows": 1}, {"broadcast_bytes": 60}], ids=["windows", "bytes"])
+def test_a_benchmark_over_either_bound_is_never_collected(spark, monkeypatch, bound):
+    monkeypatch.delattr(window_index, "_load")
+    assert found(spark, [(1, ITEM)], [(7, ITEM)], Overlap(**bound)) == [(1, 11, [(0, 11)], ["7"])]
