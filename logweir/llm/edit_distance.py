@@ -32,15 +32,17 @@ def within_edits(one: str, other: str, max_edits: int) -> bool:
     return True
 
 
-def spanning_pairs(texts: list[str], max_edits: int) -> list[tuple[int, int]]:
+def spanning_pairs(texts: list[str], max_edits: int, connected: int = 0) -> list[tuple[int, int]]:
     """Pairs of positions within `max_edits` that connect all the texts which such pairs can connect.
 
-    Texts that are connected already, or whose character counts differ too much, need no verification.
+    The first `connected` texts count as connected from the start. Texts that are connected already, or whose
+    character counts differ too much, need no verification.
     """
     codes = (np.frombuffer(text.encode("utf-32-le"), np.uint32) for text in texts)
     counts = np.array([np.bincount(chars % HISTOGRAM_BINS, minlength=HISTOGRAM_BINS) for chars in codes], np.int32)
     groups, pairs = np.arange(len(texts)), []
-    for one in range(1, len(texts)):
+    groups[:connected] = 0
+    for one in range(connected, len(texts)):
         candidates = np.flatnonzero(np.abs(counts[:one] - counts[one]).sum(axis=1) <= 2 * max_edits)
         while len(candidates):
             other, candidates = int(candidates[0]), candidates[1:]

@@ -8,16 +8,16 @@ that can be such a segment. Strings that meet under a key are verified by a band
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from logweir.llm.arrays import offsets_of, portions, run_starts, sorted_distinct
+from logweir.llm.edit_crowds import chains, link_schema, with_cores
 from logweir.llm.edit_distance import common_start, spanning_pairs
 from logweir.llm.shuffles import salted_join, task_count
 from logweir.sources.scratch import materialized
@@ -107,24 +107,36 @@ def tags_with_shared_keys(strings: DataFrame, count: int, max_edits: int) -> Dat
 def edit_links(strings: DataFrame, max_edits: int, block_strings: int = BLOCK_STRINGS) -> DataFrame:
     """Links (`node, other`) that connect exactly the strings (`id, text`) which pairs within `max_edits` connect.
 
-    Strings under a crowded key, such as the lines of one template, lose what they all share and are joined
+    Near copies that crowd a key are chained first, and need no further comparison with each other. Where a key
+    stays crowded, as with the lines of one template, its strings lose what they all share and are joined
     again on the rest, for as long as that costs less than the alternative: comparing them block by block
     over many tasks. No pair is lost either way, and tasks emit spanning links, not pairs.
     """
-    is_crowded = F.col("size") > block_strings
     members = strings.select("id", "text", F.lit(0).alias("scope"), F.col("text").alias("rest"))
-    copies = F.ceil(F.col("size") / block_strings)
+    postings = _shared_postings(members, max_edits)
+    crowds = postings.where(F.col("size") > LEVEL_COST * block_strings)
+    chained = None if crowds.isEmpty() else chains(crowds, max_edits)
+    links = _verify(_thinned(postings, chained, max_edits, block_strings), max_edits, block_strings)
+    return links if chained is None else links.union(chained)
+
+
+def _thinned(postings: DataFrame, chained: DataFrame | None, max_edits: int, block_strings: int) -> DataFrame:
+    """The postings with their cores, after as many joins of the crowded keys as leave the least to verify."""
+    is_crowded = F.col("size") - F.col("core_size") > block_strings
+    copies = _partner_blocks(block_strings)
     settled, settled_rows, cheapest, least_rows = [], 0, [], math.inf
-    for _ in range(MAX_LEVELS):
-        postings = _shared_postings(members, max_edits)
-        sparse, crowded, copied = postings.agg(F.count_if(~is_crowded), F.count_if(is_crowded), F.sum(copies)).first()
-        if (rows := settled_rows + (copied or 0)) < least_rows:
+    for level in range(MAX_LEVELS):
+        if level:
+            postings = _shared_postings(_without_common_ends(postings.where(is_crowded)), max_edits)
+        postings = with_cores(postings, chained)
+        totals = postings.agg(F.sum(F.when(~is_crowded, copies)), F.count_if(is_crowded), F.sum(copies))
+        sparse, crowded, copied = (total or 0 for total in totals.first())
+        if (rows := settled_rows + copied) < least_rows:
             cheapest, least_rows = [*settled, postings], rows
         if not 0 < crowded * LEVEL_COST <= least_rows:
             break
         settled, settled_rows = [*settled, postings.where(~is_crowded)], settled_rows + sparse
-        members = _without_common_ends(postings.where(is_crowded))
-    return _verify(reduce(DataFrame.unionByName, cheapest), max_edits, block_strings)
+    return reduce(DataFrame.unionByName, cheapest)
 
 
 def _tagged_keys(batch: pa.RecordBatch, max_edits: int) -> np.ndarray:
@@ -185,23 +197,39 @@ def _without_common_ends(postings: DataFrame) -> DataFrame:
     return trimmed.select("id", "text", F.col("key").alias("scope"), middle.alias("rest")).distinct()
 
 
+def _blocks(block_strings: int) -> tuple[Column, Column]:
+    """The number of blocks of a key's loose strings, and of its core."""
+
+    def needed(size: Column, chars: Column) -> Column:
+        return F.ceil(F.greatest(size / block_strings, F.least(chars / BLOCK_CHARS, size)))
+
+    core_size, core_chars = F.col("core_size"), F.col("core_chars")
+    return needed(F.col("size") - core_size, F.col("chars") - core_chars), needed(core_size, core_chars)
+
+
+def _partner_blocks(block_strings: int) -> Column:
+    """How many blocks a string meets. The loose blocks come first, and the core meets only those."""
+    loose, core = _blocks(block_strings)
+    return F.when(F.col("in_core"), loose).otherwise(loose + core)
+
+
 def _verify(postings: DataFrame, max_edits: int, block_strings: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch["strings"].flatten().flatten()
+            is_loose, ids, texts = batch["strings"].flatten().flatten()
             offsets = offsets_of(batch["strings"].value_lengths().to_numpy())
-            pairs = [
-                (start + one, start + other)
-                for start, end in zip(offsets, offsets[1:])
-                for one, other in spanning_pairs(texts[start:end].to_pylist(), max_edits)
-            ]
+            pairs = []
+            for start, end in pairwise(offsets):
+                found = spanning_pairs(texts[start:end].to_pylist(), max_edits, is_loose[start:end].false_count)
+                pairs += [(start + one, start + other) for one, other in found]
             ends = np.array(pairs, np.int64).reshape(-1, 2).T
             yield pa.record_batch([ids.take(end) for end in ends], names=["node", "other"])
 
-    blocks = F.ceil(F.greatest(F.col("size") / block_strings, F.least(F.col("chars") / BLOCK_CHARS, F.col("size"))))
-    own = F.pmod(F.xxhash64("id"), blocks)
-    copies = postings.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tiles = copies.groupBy("key", F.least(own, "partner"), F.greatest(own, "partner"))
-    strings = tiles.agg(F.collect_set(F.struct("id", "text")).alias("strings")).select("strings")
-    kind = postings.schema["id"].dataType
-    return strings.where(F.size("strings") > 1).mapInArrow(link, StructType().add("node", kind).add("other", kind))
+    (loose, core), draw = _blocks(block_strings), F.xxhash64("id")
+    own = F.when(F.col("in_core"), loose + F.pmod(draw, core)).otherwise(F.pmod(draw, loose))
+    partners = F.sequence(F.lit(0), _partner_blocks(block_strings) - 1)
+    copies = postings.withColumn("own", own).withColumn("partner", F.explode(partners))
+    tiles = copies.groupBy("key", F.least("own", "partner"), F.greatest("own", "partner"))
+    core_first = F.sort_array(F.collect_set(F.struct(~F.col("in_core"), "id", "text")))
+    strings = tiles.agg(core_first.alias("strings")).select("strings")
+    return strings.where(F.size("strings") > 1).mapInArrow(link, link_schema(postings))

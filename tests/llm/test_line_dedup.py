@@ -95,6 +95,21 @@ def test_joining_a_template_again_keeps_the_links_that_were_planted_in_it(spark)
     assert least_connected(range(600), links.collect()) == {i: i % 400 for i in range(600)}
 
 
+def test_near_copies_of_one_line_are_linked_in_linear_work_and_strangers_among_them_stay_apart(spark, monkeypatch):
+    copies = {f"{FOOTER[:place]}{chr(0x4E00 + n)}{FOOTER[place + 1 :]}" for place in range(30) for n in range(100)}
+    texts = [*sorted(copies), f"{FOOTER[:-4]}Mall", f"Trade{FOOTER[5:]}"]
+    verify, compared = edit_join._verify, []
+
+    def counting(postings, max_edits, block_strings):
+        compared.extend(row[0] for row in postings.select(edit_join._partner_blocks(block_strings)).collect())
+        return verify(postings, max_edits, block_strings)
+
+    monkeypatch.setattr(edit_join, "_verify", counting)
+    links = edit_links(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), 2, block_strings=32)
+    assert least_connected(range(3002), links.collect()) == dict.fromkeys(range(3000), 0) | {3000: 3000, 3001: 3001}
+    assert sum(compared) < 20 * len(texts)
+
+
 def test_odd_rows(spark):
     long = prose(Random(4), 60_000)
     docs = [
