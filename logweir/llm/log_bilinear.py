@@ -13,7 +13,11 @@ import numpy as np
 NOISE_GROUP = 32
 NOISE_SAMPLES = 8
 LEARNING_RATE = 0.15
-ROWS_PER_PRODUCT = 256
+ROWS_PER_PREDICTION = 2048
+# The logits of so many rows stay in the processor's cache.
+ROWS_PER_PRODUCT = 64
+# Sums of exponentials keep full single precision while their logarithm is within this of zero.
+SAFE_EXPONENT = 60
 
 
 class Weights(NamedTuple):
@@ -92,14 +96,31 @@ def log_probabilities(weights: Weights, prior: np.ndarray, contexts: np.ndarray,
     """The natural logarithm of each target's probability, normalised exactly over all symbols."""
     outputs = weights.outputs.copy()
     outputs[:, -1] += np.log(prior)
-    ones = np.ones(len(outputs), np.float32)
     result = np.empty(len(targets))
-    for start in range(0, len(targets), ROWS_PER_PRODUCT):
-        rows = slice(start, start + ROWS_PER_PRODUCT)
-        logits = outputs @ weights.predict(contexts[rows])[1].T
-        logits -= logits.max(axis=0)
-        chosen = logits[targets[rows], np.arange(logits.shape[1])]
-        result[rows] = chosen - np.log(ones @ np.exp(logits, out=logits))
+    for start in range(0, len(targets), ROWS_PER_PREDICTION):
+        rows = slice(start, start + ROWS_PER_PREDICTION)
+        predicted = weights.predict(contexts[rows])[1]
+        chosen = np.einsum("ij,ij->i", predicted, outputs.take(targets[rows], axis=0))
+        result[rows] = chosen - _log_normalisers(predicted, outputs)
+    return result
+
+
+def _log_normalisers(predicted: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    """For each predicted vector, the logarithm of the summed weights of all symbols.
+
+    Noise-contrastive training keeps these sums near 1, so they are taken directly. Only a row whose sum
+    overflows or vanishes is summed again, in logarithms.
+    """
+    columns, ones = np.ascontiguousarray(outputs.T), np.ones(len(outputs), np.float32)
+    sums = np.empty(len(predicted), np.float32)
+    with np.errstate(over="ignore", divide="ignore"):
+        for start in range(0, len(predicted), ROWS_PER_PRODUCT):
+            rows = slice(start, start + ROWS_PER_PRODUCT)
+            logits = predicted[rows] @ columns
+            sums[rows] = np.exp(logits, out=logits) @ ones
+        result = np.log(sums)
+    unsafe = np.abs(result) > SAFE_EXPONENT
+    result[unsafe] = np.logaddexp.reduce(predicted[unsafe] @ columns, axis=1, dtype=np.float64)
     return result
 
 

@@ -105,3 +105,16 @@ def test_repeated_rows_and_empty_tables(spark, model):
     assert scored(spark, model, []) == []
     (row,) = scored(spark, fit_text_model(documents(spark, [])), ["new words"])
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -math.inf < row.score < 0
+
+
+@pytest.mark.parametrize("bias", [0, 200, -200], ids=["ordinary", "overflowing", "vanishing"])
+def test_token_probabilities_equal_a_softmax_in_double_precision(bias):
+    random = np.random.default_rng(1)
+    weights = Weights.initial(20, 30, 3, 4)
+    weights = weights.filled(random.normal(size=len(weights.flat())))
+    weights.outputs[:, -1] += bias
+    prior = random.dirichlet(np.ones(30))
+    contexts, targets = random.integers(20, size=(5000, 3)), random.integers(30, size=5000)
+    odds = prior * np.exp(weights.predict(contexts)[1].astype(np.float64) @ weights.outputs.T)
+    expected = np.log(odds[np.arange(5000), targets] / odds.sum(axis=1))
+    assert log_probabilities(weights, prior, contexts, targets) == pytest.approx(expected, abs=1e-4)
