@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.columns import document_key, spare_name
-from logweir.llm.shuffles import salted_join
+from logweir.llm.shuffles import lined_up, salted_join
 from logweir.operators.running import with_running_sum
 from logweir.sources.scratch import materialized
 
@@ -36,7 +36,7 @@ class Mix:
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source, weight`: the values of `cycle`, repeating, for the sources in code point order, null last."""
-    sources = _lined_up(docs.select(_source_key().alias("origin"), F.lit(1).alias("one")).distinct(), "origin")
+    sources = lined_up(docs.select(_source_key().alias("origin"), F.lit(1).alias("one")).distinct(), "origin")
     ranked = with_running_sum(sources, "rank", "one", order="place", block=F.col("stretch"))
     weight = F.get(F.lit([float(value) for value in cycle]), ((F.col("rank") - 1) % len(cycle)).cast("int"))
     return ranked.select("origin.source", weight.alias("weight"))
@@ -72,11 +72,11 @@ def _draw(docs: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     sizes = docs.select(document_key().alias("key"), _source_key().alias("origin"), size.alias("size"))
     sizes = sizes.groupBy("key", "origin", "size").agg(F.count("*").alias("repeats"))
     words = F.col("size") * F.col("repeats")
-    lined_up = _lined_up(sizes, "origin", words, F.xxhash64(F.lit(mix.seed), "key"), "key")
-    targets = _targets(lined_up.groupBy("origin").agg(F.sum(words).alias("source_size")), weights, mix)
+    in_line = lined_up(sizes, "origin", words, F.xxhash64(F.lit(mix.seed), "key"), "key")
+    targets = _targets(in_line.groupBy("origin").agg(F.sum(words).alias("source_size")), weights, mix)
 
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0)
-    expecting = salted_join(lined_up, targets, "origin", ["place"]).withColumn("expected", rate.cast(COPIES))
+    expecting = salted_join(in_line, targets, "origin", ["place"]).withColumn("expected", rate.cast(COPIES))
     summed = with_running_sum(expecting, "reach", "expected", order="place", block=F.col("stretch"), keys=["origin"])
     offset = (F.pmod(F.xxhash64(F.lit(mix.seed), "origin"), F.lit(1 << 32)) / (1 << 32)).cast(COPIES)
     end = F.col("reach") + offset
@@ -100,13 +100,6 @@ def _targets(sources: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
         level = raised
 
 
-def _lined_up(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Save `rows` with a `place` that rises along `order`, cut into rising `stretch`es of about equal size."""
-    ordered = rows.orderBy(*order)
-    numbers = {"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    return materialized(ordered.withColumns(numbers))
-
-
 def _source_key() -> Column:
     """`source` as a value that is never null and sorts the null source last."""
     return F.struct(F.isnull("source").alias("unnamed"), "source")

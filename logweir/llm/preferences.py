@@ -12,14 +12,18 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import offsets_of
+from logweir.llm.arrays import offsets_of, stretches
+from logweir.llm.shuffles import lined_up, salted_join, split_by_hash
+from logweir.operators.running import with_running_sum
+from logweir.sources.scratch import materialized
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How byte-level BPE vocabularies cut text into pieces before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 UNKNOWN_ROLE = "unknown"
-PARTS = ("prompt", "chosen", "rejected")
-PAIRS_PER_STEP = 256
+SIDES = ("chosen", "rejected")
+PARTS = ("prompt", *SIDES)
+TURNS_PER_STEP = 2048
 
 
 @dataclass(frozen=True)
@@ -40,22 +44,35 @@ class ChatTemplate:
         return F.array_join(F.transform(turns, lambda t: F.concat(start, t["role"], F.lit("\n"), t["text"], end)), "")
 
 
+def format_turns(
+    turns: DataFrame, vocabulary_path: str | None = None, template: ChatTemplate = ChatTemplate(), row_turns: int = 1024
+) -> DataFrame:
+    """`format_preferences` for the turn rows of `collect_pairs`, however many of them one pair has.
+
+    A row covers the `row_turns` positions from its `first_turn`, counted from 0, so most pairs are one row. A
+    longer pair continues in further rows, which no task has to hold together. Their texts, ids and masks,
+    joined in order, are those of the whole pair, and each has the whole pair's `shared_turns` and `status`.
+    Nulls, ties and repeats are as in `collect_pairs`, and an empty table gives no rows.
+    """
+    if row_turns < 1:
+        raise ValueError("a row must hold at least one turn")
+    rows = _pair_turns(turns).withColumn("tag", F.xxhash64("pair_id"))
+    crowded = materialized(rows.groupBy("tag", "side").count().where(F.col("count") > row_turns))
+    if crowded.isEmpty():
+        return _rendered(_whole(collect_pairs(rows), template), vocabulary_path, template)
+    long, short = split_by_hash(rows, crowded, "tag")
+    segments = _whole(collect_pairs(short), template).unionByName(_segments(long, row_turns, template))
+    return _rendered(segments, vocabulary_path, template)
+
+
 def collect_pairs(turns: DataFrame) -> DataFrame:
     """`pair_id, chosen, rejected` from one row per turn: `pair_id, side, turn, role, text`.
 
     `side` is 'chosen' or 'rejected'; rows with another side or a null `pair_id` belong to no pair. Turns are
     ordered by `turn`, nulls last, then by role and text. Repeated rows count once. Other columns are ignored.
-    A pair is one training example, and so one row.
+    A pair becomes one row, so use `format_turns` where its length has no known bound.
     """
-    rows = turns.select("pair_id", "side", "turn", "role", "text")
-    rows = rows.where(F.col("pair_id").isNotNull() & F.col("side").isin("chosen", "rejected"))
-    turn = F.struct(F.isnull("turn"), "turn", "role", "text")
-
-    def conversation(side: str) -> Column:
-        ordered = F.sort_array(F.collect_set(F.when(F.col("side") == side, turn)))
-        return F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias(side)
-
-    return rows.groupBy("pair_id").agg(conversation("chosen"), conversation("rejected"))
+    return _gathered(_pair_turns(turns), "pair_id")
 
 
 def format_preferences(
@@ -75,27 +92,71 @@ def format_preferences(
     A null conversation has no turns, a null text is empty and a null role is 'unknown'. Other columns are
     ignored. `vocabulary_path` is a file of BPE ranks, by default the multilingual one in `TOKENIZER_DIR`.
     """
-    ranks = Path(vocabulary_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
-    chosen, rejected, shared = F.col("chosen"), F.col("rejected"), F.col("shared_turns")
-    agreement = F.array_append(F.zip_with(chosen, rejected, lambda a, b: a.eqNullSafe(b)), False)
+    return _rendered(_whole(pairs, template), vocabulary_path, template).drop("first_turn")
+
 
-    def completion(turns: Column) -> Column:
-        return F.slice(turns, shared + 1, F.size(turns) - shared)
+def _pair_turns(turns: DataFrame) -> DataFrame:
+    rows = turns.select("pair_id", "side", "turn", "role", "text")
+    return rows.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
 
-    def has_reply(turns: Column) -> Column:
-        return F.exists(turns, lambda turn: turn["role"].isin(*template.trained_roles))
 
-    split = (
-        pairs.select("pair_id", _without_nulls(chosen).alias("chosen"), _without_nulls(rejected).alias("rejected"))
-        .withColumn("shared_turns", (F.array_position(agreement, False) - 1).cast("int"))
-        .withColumn("prompt", F.slice(chosen, 1, shared))
-        .withColumns({"chosen": completion(chosen), "rejected": completion(rejected)})
-        .withColumn("tokens", _tokenizer(ranks, template.trained_roles)(F.struct(*PARTS)))
-    )
-    status = F.when(chosen == rejected, "identical").when(has_reply(chosen) & has_reply(rejected), "ok")
+def _turn_order() -> Column:
+    return F.struct(F.isnull("turn"), "turn", "role", "text")
+
+
+def _gathered(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """For each group, the distinct turns of each side in order."""
+
+    def conversation(side: str) -> Column:
+        ordered = F.sort_array(F.collect_set(F.when(F.col("side") == side, _turn_order())))
+        return F.transform(ordered, lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text"))).alias(side)
+
+    return rows.groupBy(*keys).agg(*map(conversation, SIDES))
+
+
+def _whole(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each pair as a single measured segment."""
+    return _measured(pairs.select("pair_id", F.lit(0).cast("long").alias("first_turn"), *SIDES), template)
+
+
+def _segments(rows: DataFrame, row_turns: int, template: ChatTemplate) -> DataFrame:
+    """Pairs cut every `row_turns` positions, each segment with the measures of its whole pair."""
+    in_line = lined_up(rows.distinct(), "pair_id", "side", _turn_order()).withColumn("one", F.lit(1))
+    counted = with_running_sum(in_line, "count", "one", order="place", block=F.col("stretch"), keys=["pair_id", "side"])
+    position = F.col("count") - 1
+    gathered = _gathered(counted, "pair_id", (position - position % row_turns).alias("first_turn"))
+    segments = materialized(_measured(gathered, template))
+    ends = [F.max(name).alias(name) for name in ("turns", "chosen_reply", "rejected_reply")]
+    pairs = segments.groupBy("pair_id").agg(F.min("fork").alias("fork"), *ends)
+    return salted_join(segments.select("pair_id", "first_turn", *SIDES), pairs, "pair_id", ["first_turn"])
+
+
+def _measured(segments: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Add the `turns` up to a segment's end, and the positions of its first difference and each side's last reply."""
+    first = F.col("first_turn")
+
+    def last_reply(side: str) -> Column:
+        replies = F.transform(side, lambda turn, at: F.when(turn["role"].isin(*template.trained_roles), at))
+        return (first + F.array_max(replies)).alias(f"{side}_reply")
+
+    agreement = F.zip_with(*SIDES, lambda one, other: one.eqNullSafe(other))
+    fork = first + F.nullifzero(F.array_position(agreement, False)) - 1
+    filled = segments.withColumns({side: _without_nulls(F.col(side)) for side in SIDES})
+    return filled.select("*", (first + F.size("chosen")).alias("turns"), fork.alias("fork"), *map(last_reply, SIDES))
+
+
+def _rendered(segments: DataFrame, vocabulary_path: str | None, template: ChatTemplate) -> DataFrame:
+    """Cut measured segments at their pair's fork, and give each part as text and as tokens."""
+    ranks = Path(vocabulary_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
+    fork, shared = F.col("fork"), F.coalesce("fork", "turns")
+    cut = F.greatest(F.least(shared - F.col("first_turn"), F.size("chosen")), F.lit(0)).cast("int")
+    parts = {"prompt": F.slice("chosen", 1, cut)} | {side: F.slice(side, cut + 1, F.size(side)) for side in SIDES}
+    split = segments.withColumns(parts).withColumn("ids", _tokenizer(ranks, template.trained_roles)(F.struct(*PARTS)))
+    both_reply = (F.col("chosen_reply") >= fork) & (F.col("rejected_reply") >= fork)
+    status = F.when(fork.isNull(), "identical").when(both_reply, "ok").otherwise("no_reply")
+    verdict = shared.alias("shared_turns"), status.alias("status")
     texts = [template.render(F.col(part)).alias(part) for part in PARTS]
-    formatted = split.select("pair_id", shared, status.otherwise("no_reply").alias("status"), *texts, "tokens.*")
-    return formatted.drop("prompt_mask")
+    return split.select("pair_id", "first_turn", *verdict, *texts, "ids.*").drop("prompt_mask")
 
 
 def _without_nulls(turns: Column) -> Column:
@@ -115,8 +176,9 @@ def _tokenizer(ranks: bytes, trained_roles: tuple[str, ...]):
         encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
         names = [f"{part}_{kind}" for part in PARTS for kind in ("ids", "mask")]
         for batch in batches:
-            for start in range(0, len(batch), PAIRS_PER_STEP):
-                parts = batch.slice(start, PAIRS_PER_STEP).flatten()
+            turns = sum(part.value_lengths().to_numpy() for part in batch.flatten())
+            for step in stretches(turns, TURNS_PER_STEP):
+                parts = batch[step].flatten()
                 columns = [column for part in parts for column in _encode(part, encoding, trained_roles)]
                 yield pa.StructArray.from_arrays(columns, names)
 

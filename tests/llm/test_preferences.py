@@ -1,13 +1,20 @@
 """All chat turns here are made up for the tests."""
 
 import base64
+from functools import reduce
+from itertools import groupby
+from operator import add, attrgetter
+from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from logweir.llm.preferences import collect_pairs, format_preferences
+from logweir.llm.preferences import collect_pairs, format_preferences, format_turns
+from logweir.session import unless_set
 from tests.llm.corpus import with_clashes
 
 TURNS = "array<struct<role:string, text:string>>"
+TURN_ROW = "pair_id long, side string, turn long, role string, text string"
 START, END = 256, 257
 SYSTEM, QUESTION = ("system", "Be brief."), ("user", "2+2?")
 
@@ -77,8 +84,56 @@ def test_turn_rows_are_ordered_and_counted_once(spark):
         (1, None, 0, "user", "of no side"),
         (None, "chosen", 0, "user", "of no pair"),
     ]
-    turns = spark.createDataFrame(rows, "pair_id long, side string, turn long, role string, text string")
+    turns = spark.createDataFrame(rows, TURN_ROW)
     pairs = collect_pairs(with_clashes(turns))
     (pair,) = pairs.collect()
     assert ([turn.text for turn in pair.chosen], pair.rejected) == ([None, "a", "b", "last"], [])
     assert format_preferences(pairs).first().chosen_ids.count(50_256) == 4
+
+
+def random_turn_rows(pairs: int) -> list[tuple]:
+    """Sides with a common start and tails of any length, numbered differently, with ties, nulls and repeats."""
+    random, rows = Random(1), []
+
+    def some_turns() -> list[tuple]:
+        roles, texts = ["user", "assistant", None], ["a", "b", "", None]
+        return [(random.choice(roles), random.choice(texts)) for _ in range(random.choice([0, 0, 1, 2, 3, 6, 7]))]
+
+    for pair_id in range(pairs):
+        common = some_turns()
+        for side, step in [("chosen", 1), ("rejected", 10)]:
+            rows += [(pair_id, side, at * step, *turn) for at, turn in enumerate(common)]
+            rows += [(pair_id, side, random.choice([100, 101, 102, None]), *turn) for turn in some_turns()]
+    return rows + rows[::7]
+
+
+def test_the_rows_of_a_long_pair_join_up_to_the_whole_pair(spark):
+    turns = with_clashes(spark.createDataFrame(random_turn_rows(120), TURN_ROW))
+    expected = {pair.pair_id: pair.asDict() for pair in format_preferences(collect_pairs(turns)).collect()}
+    assert {pair["status"] for pair in expected.values()} == {"identical", "no_reply", "ok"}
+    found = format_turns(turns, row_turns=3).orderBy("pair_id", "first_turn").collect()
+    assert len(found) > 2 * len(expected) and {row.pair_id for row in found} == set(expected)
+    for pair_id, rows in groupby(found, attrgetter("pair_id")):
+        rows = list(rows)
+        assert [row.first_turn for row in rows] == list(range(0, 3 * len(rows), 3))
+        for name, whole in expected[pair_id].items():
+            parts = [row[name] for row in rows]
+            if name in ("pair_id", "shared_turns", "status"):
+                assert set(parts) == {whole}
+            else:
+                assert reduce(add, parts) == whole
+    assert {row.pair_id: row.asDict() for row in format_turns(turns).drop("first_turn").collect()} == expected
+    assert format_turns(turns.limit(0)).collect() == []
+
+
+def test_a_pair_with_most_of_all_turns_is_formatted_in_many_tasks(spark):
+    side = F.explode(F.lit(["chosen", "rejected"])).alias("side")
+    turns = spark.range(20_000).select(F.greatest(F.col("id") - 19_989, F.lit(0)).alias("pair_id"), "id", side)
+    text = F.when(F.col("id") == 12_345, F.col("side")).otherwise("same")
+    turns = turns.withColumns({"turn": F.col("id"), "role": F.lit("assistant"), "text": text})
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with unless_set(spark, plain):
+        found = format_turns(turns, row_turns=100).withColumn("task", F.spark_partition_id())
+        rows = found.where("pair_id = 0").select("shared_turns", "status", "task").collect()
+    assert len(rows) == 200 and {row[:2] for row in rows} == {(12_345, "ok")}
+    assert len({row.task for row in rows}) > 2
