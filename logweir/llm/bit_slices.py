@@ -4,6 +4,9 @@ A block of the index holds, for each attribute, one bitmap per binary digit of i
 Scores are added and ranked on those bitmaps, 64 rows to a machine word, as in Rinfret, O'Neil and O'Neil,
 "Bit-Sliced Index Arithmetic" (2001). In the arrays here, axis 0 is the slice, least significant first,
 and the last axis runs over the words of a bitmap.
+
+The queries of a block share their additions: the sums of all subsets of a few attributes are sliced once, and
+each binary digit of a query's weights picks one of those sums.
 """
 
 import math
@@ -19,6 +22,7 @@ from logweir.llm.shuffles import task_count
 from logweir.sources.scratch import materialized
 
 LONG_RANGE = (-(1 << 63), (1 << 63) - 1)
+ATTRIBUTES_PER_TABLE = 8
 
 
 class SlicedIndex(NamedTuple):
@@ -99,10 +103,7 @@ def _best_rows(block: pa.Table, asked: pa.Table, k: int) -> tuple[np.ndarray, np
     weights = _matrix(asked["vector"])
     # No score exceeds the product of the norms, and sums may wrap around on their way there.
     depth = int(block["norm"][0].as_py() * _longest(weights) * (1 + 1e-9)).bit_length() + 1
-    scores = np.zeros((depth, *candidates.shape), np.uint64)
-    for attribute, column in zip(attributes.swapaxes(0, 1), weights.T):
-        factors, factor_of_query = np.unique(column, return_inverse=True)
-        _add(scores, (product[factor_of_query] for product in _multiples(attribute, factors, depth)))
+    scores = _weighted_sums(attributes[:, : weights.shape[1]], weights[:, : attributes.shape[1]], depth)
     query, row = _select_top(scores, candidates, k)
     return query_ids[query], ids[row], _values(scores, query, row)
 
@@ -118,17 +119,39 @@ def _add(total: np.ndarray, addend) -> None:
         carry |= both
 
 
-def _multiples(attribute: np.ndarray, factors: np.ndarray, depth: int) -> np.ndarray:
-    """An attribute times each factor, by shifting and adding. Negation uses -x = ~(x - 1)."""
-    extended = attribute[np.minimum(np.arange(depth), len(attribute) - 1), None, :]
-    negative, sizes = _all_or_none(factors < 0), np.abs(factors).view(np.uint64)
-    products = np.tile(negative, (depth, 1, attribute.shape[1]))
-    for bit in range(min(int(sizes.max()).bit_length(), depth)):
-        _add(products[bit:], extended[: depth - bit] & _all_or_none((sizes >> bit) & 1))
-    return products ^ negative
+def _subtract(total: np.ndarray, subtrahend) -> None:
+    """The reverse of `_add`, as a - b = ~(~a + b)."""
+    np.invert(total, out=total)
+    _add(total, subtrahend)
+    np.invert(total, out=total)
+
+
+def _weighted_sums(attributes: np.ndarray, weights: np.ndarray, depth: int) -> np.ndarray:
+    """The inner products of all rows with each row of `weights`, in `depth` slices, by shifting and adding."""
+    scores = np.zeros((depth, len(weights), attributes.shape[2]), np.uint64)
+    for first in range(0, weights.shape[1], ATTRIBUTES_PER_TABLE):
+        group = slice(first, first + ATTRIBUTES_PER_TABLE)
+        sums, factors = _subset_sums(attributes[:, group], depth), weights[:, group]
+        sign_bit = _signed_bits(factors) - 1
+        for bit in range(sign_bit + 1):
+            subsets = ((factors >> bit) & 1) @ (1 << np.arange(factors.shape[1]))
+            combine = _subtract if bit == sign_bit else _add
+            combine(scores[bit:], (digit.take(subsets, axis=0) for digit in sums))
+    return scores
+
+
+def _subset_sums(attributes: np.ndarray, depth: int) -> np.ndarray:
+    """Entry `n` of axis 1 is the sum of the attributes whose bits are set in `n`."""
+    extended = attributes[np.minimum(np.arange(depth), len(attributes) - 1)]
+    sums = np.zeros((depth, 1 << attributes.shape[1], attributes.shape[2]), np.uint64)
+    for number in range(attributes.shape[1]):
+        including = sums[:, 1 << number : 2 << number]
+        including[:] = extended[:, number, None]
+        _add(including, sums[:, : 1 << number].copy())
+    return sums
 
 
-def _select_top(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _select_top(scores: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
     """Query and row numbers of the best candidates, decided from the most significant slice down."""
     sure, tied = np.zeros_like(candidates), candidates
     for higher in [~scores[-1], *scores[-2::-1]]:
@@ -136,9 +159,11 @@ def _select_top(scores: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.
         fits = _all_or_none(np.bitwise_count(widened).sum(axis=1) <= k)
         sure, tied = sure | (widened & fits), tied & (higher ^ fits)
     # The rows still tied have one score. They fill the open places in the order of their ids.
-    open_places = k - np.bitwise_count(sure).sum(axis=1, dtype=np.int64, keepdims=True)
-    boundary = _flags(tied)
-    return np.nonzero(_flags(sure) | (boundary & (boundary.cumsum(axis=1, dtype=np.int32) <= open_places)))
+    open_places = k - np.bitwise_count(sure).sum(axis=1, dtype=np.int64)
+    boundary = _set_bits(tied)
+    query = boundary[0]
+    fills = np.arange(len(query)) - np.searchsorted(query, query) < open_places[query]
+    return np.hstack([_set_bits(sure), boundary[:, fills]])
 
 
 def _values(scores: np.ndarray, query: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -171,8 +196,11 @@ def _bitmaps(flags: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(padded, axis=1, bitorder="little")).view(np.uint64)
 
 
-def _flags(bitmaps: np.ndarray) -> np.ndarray:
-    return np.unpackbits(bitmaps.view(np.uint8), axis=1, bitorder="little").view(bool)
+def _set_bits(bitmaps: np.ndarray) -> np.ndarray:
+    """Two rows: the bitmap and the position of each set bit, in rising order. Empty words are not unpacked."""
+    bitmap, word = np.nonzero(bitmaps)
+    entry, bit = np.divmod(np.flatnonzero(np.unpackbits(bitmaps[bitmap, word].view(np.uint8), bitorder="little")), 64)
+    return np.stack([bitmap[entry], 64 * word[entry] + bit])
 
 
 def _all_or_none(flags: np.ndarray) -> np.ndarray:

@@ -29,6 +29,13 @@ def test_blocks_together_give_the_exact_best_rows(spark, scale):
     assert searched(spark, rows, 5) == brute_force(rows, 5)
 
 
+def test_attributes_of_unlike_signs_sizes_and_number_are_summed_across_tables(spark):
+    random = Random(2)
+    ranges = [(0, 3)] * 8 + [(-40, 0)] * 8 + [(0, 0)] * 8 + [(-1, 1)] * 3
+    rows = [(i, [random.uniform(*bounds) for bounds in ranges[: random.choice([5, 16, 27])]]) for i in range(90)]
+    assert searched(spark, rows, 5, block_rows=8, block_queries=3) == brute_force(rows, 5)
+
+
 def test_copies_of_one_vector_tie_to_the_smaller_ids_and_never_match_themselves(spark):
     rows = [(i, [0.5, -0.25]) for i in range(150)]
     found = searched(spark, rows, 2)
