@@ -7,7 +7,7 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import portions
@@ -61,15 +61,18 @@ def near_duplicate_groups(docs: DataFrame, rule: SimHash = SimHash()) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
-    """One row of each group of `near_duplicate_groups`, with all its columns: one with the least id."""
-    _, owners, members = _components(docs, rule)
-    key, repeat_no = spare_name(docs, "key"), spare_name(docs, "repeat_no")
+    """One row of each group of `near_duplicate_groups`, with all its columns: one with the least id.
+
+    Rows equal in id and text share a key. If there are any, each task drops its repeats before the shuffle.
+    """
+    prints, owners, members = _components(docs, rule)
+    key = spare_name(docs, "key")
     leaders = members.groupBy("component").agg(F.min("owner").alias(key)).select(key)
     kept = leaders.union(owners.join(members, "fingerprint", "left_anti").select("owner"))
-    # With keys of exactly one type, the numbering below reuses the shuffle of the join.
-    rows = docs.withColumn(key, document_key().cast(kept.schema[key].dataType)).join(kept, key, "left_semi")
-    numbered = rows.withColumn(repeat_no, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(repeat_no) == 1).drop(key, repeat_no)
+    rows = docs.withColumn(key, document_key())
+    if not prints.groupBy("key").count().where(F.col("count") > 1).isEmpty():
+        rows = rows.dropDuplicates([key])
+    return rows.join(kept, key, "left_semi").drop(key)
 
 
 def _components(docs: DataFrame, rule: SimHash) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -79,3 +79,11 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+
+
+def test_a_row_that_fills_a_third_of_the_table_stays_once(spark):
+    number = "if(id % 3 = 0, null, id)"
+    columns = [f"{number} AS doc_id", f"coalesce(md5(string({number})), 'one text') AS text", "map(1, 2) AS key"]
+    kept = drop_near_duplicates(spark.range(3_000).selectExpr(*columns))
+    assert kept.columns == ["doc_id", "text", "key"]
+    assert tuple(kept.selectExpr("count(*)", "count(doc_id)").first()) == (2_001, 2_000)
