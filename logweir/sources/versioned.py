@@ -112,10 +112,10 @@ class VersionedTable:
         """The number and size of the data files in a live folder."""
         return self._sizes.get(folder) or self._storage.usage(f"{self.path}/{folder}")
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None, **notes: int | None) -> None:
-        """Add rows and save `notes` with them, unless the delivery is already in."""
+    def append(self, rows: DataFrame | None, delivery: Delivery | None = None, **notes: int | None) -> None:
+        """Add `rows`, or nothing, and save `notes` with them, unless the delivery is already in."""
         if not self.version().holds(delivery):
-            self._commit(self._write(rows), (), delivery, notes)
+            self._commit([] if rows is None else self._write(rows), (), delivery, notes)
 
     def take_batch(self, rows: DataFrame, delivery: Delivery, **notes: int | None) -> None:
         """Append a batch of a stream once, and keep the table's folders few as the stream goes on."""

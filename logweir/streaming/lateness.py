@@ -11,7 +11,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.frames import single_row, time_span
+from logweir.frames import single_row
 from logweir.functions.http import sums
 from logweir.functions.times import MICROS, instant, plus_seconds, utc_date
 from logweir.operators.floods import FloodRule
@@ -61,11 +61,13 @@ def late_request_table(spark: SparkSession, path: str) -> VersionedTable:
 def keep_late(table: VersionedTable, batch: DataFrame, delivery: Delivery, rule: FloodRule) -> None:
     """Store those `arrivals` of a batch whose windows had all closed when it began."""
     newest = table.version().notes.get("newest")
-    timed = batch.where(F.col("outcome") == "timed")
-    late = timed.where(_is_late(newest, rule))
-    late = late.withColumns({"delivery_date": utc_date("broker_time"), "cutoff": _cutoff(newest, rule)})
-    span = time_span(timed, "request_time")
-    table.take_batch(late, delivery, newest=_latest(newest, span and span.end))
+    timed, is_late = batch.where(F.col("outcome") == "timed"), _is_late(newest, rule)
+    late_rows, latest = timed.agg(F.count_if(is_late), F.unix_micros(F.max("request_time"))).first()
+    late = timed.where(is_late).withColumns({"delivery_date": utc_date("broker_time"), "cutoff": _cutoff(newest, rule)})
+    if late_rows:
+        table.take_batch(late, delivery, newest=_latest(newest, latest))
+    else:
+        table.append(None, delivery, newest=_latest(newest, latest))
 
 
 def progress_table(spark: SparkSession, path: str) -> VersionedTable:
