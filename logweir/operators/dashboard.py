@@ -50,14 +50,15 @@ def live_dashboard(
 
 
 def _request_cells(requests: DataFrame, width: int) -> DataFrame:
-    keys = ["bucket", "status_code", "endpoint", "ip_address", "http_method", "referer"]
+    """The keys with few values share a grouping set, so a request is counted four times for nine panels."""
+    few, many = ["bucket", "status_code", "http_method"], ["endpoint", "ip_address", "referer"]
     totals = (
         requests.withColumn("bucket", floor_to(F.unix_seconds("request_time"), width))
-        .groupingSets([[key] for key in keys], *keys)
+        .groupingSets([few, *[[key] for key in many]], *few, *many)
         .agg(request_count(), error_count(), byte_count())
     )
     bucket = F.col("bucket")
-    return _cells(
+    cells = _cells(
         totals,
         _cell("total_requests", "requests", text=F.when(bucket.isNotNull(), "all")),
         _cell("traffic_over_time", "requests", number=bucket),
@@ -69,6 +70,7 @@ def _request_cells(requests: DataFrame, width: int) -> DataFrame:
         _cell("method_distribution", "requests", text=F.col("http_method")),
         _cell("top_referrers", "requests", text=F.col("referer")),
     )
+    return cells.groupBy("panel", "number", "text").agg(F.sum("amount").alias("amount"))
 
 
 def _alert_cells(alerts: DataFrame, width: int) -> DataFrame:

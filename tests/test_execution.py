@@ -56,6 +56,16 @@ def test_the_dashboard_scans_and_filters_each_table_once(spark, sample_dir, plan
     assert plan_of(dashboard.dashboard_drilldown(spark, sample_dir)).count("ReadSchema:") == 2
 
 
+def test_the_dashboard_counts_a_request_in_four_grouping_sets(spark, sample_dir, plan_of):
+    plan = plan_of(dashboard.dashboard_refresh(spark, sample_dir))
+    expansions = re.findall(r"\) Expand\nInput .*\nArguments: \[(.*)\]\], ", plan)
+    assert sorted(projections.count("[") for projections in expansions) == [2, 4]
+
+
+def test_reading_the_result_of_an_export_serialises_nothing_again(spark, sample_dir, plan_of):
+    assert "stored_requests" not in plan_of(ingest.export_contract_json(spark, sample_dir))
+
+
 def test_filters_reach_the_scan(spark, sample_dir, plan_of):
     pushed = re.search("PushedFilters: .*", plan_of(search.error_requests_in_range(spark, sample_dir)))[0]
     assert "GreaterThanOrEqual(status_code,400)" in pushed and "LessThanOrEqual(request_time" in pushed
