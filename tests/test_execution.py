@@ -5,7 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from logweir import frames
 from logweir.functions.times import TimeRange
+from logweir.operators.alerts import requests_after_alert
 from logweir.operators.filters import in_time_range
 from logweir.operators.floods import detect_floods
 from logweir.operators.topic_health import preview
@@ -17,7 +19,7 @@ from logweir.sources.scratch import checkpointed, materialized, shared_root
 from logweir.sources.storage import OwnFolder, Storage
 from logweir.sources.stores import request_table
 from logweir.streaming.processor import Processor
-from tests.builders import at, message, messages_frame, request, requests_frame
+from tests.builders import alert, alerts_frame, at, message, messages_frame, request, requests_frame
 from tests.compare import rows
 
 REPORT_MODULES = [module.__name__ for module in (dashboard, search, security, traffic)]
@@ -105,6 +107,26 @@ def test_sketches_are_merged_in_a_tree(spark, sample_dir, plan_of):
     assert plan.count("Arguments: hashpartitioning") == 3 and "SinglePartition" not in plan
 
 
+def test_the_blocks_of_alerts_are_broadcast_without_being_copied(spark, plan_of):
+    sent = requests_frame(spark, [request(69), request(70), request(86_400)])
+    found = requests_after_alert(alerts_frame(spark, [alert(0)]), sent)
+    plan = plan_of(found)
+    assert "BroadcastHashJoin" in plan and "Generate" not in plan
+    assert rows(found) == [("192.0.2.1", 2, 2, 200)]
+
+
+def test_a_long_lookup_is_never_broadcast_however_small_its_files_and_a_hot_key_is_spread(spark, plan_of, monkeypatch):
+    sent = materialized(spark.range(400).select("id", F.when(F.col("id") < 390, 1).alias("key")))
+    lookup = materialized(spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "key int, name string"))
+    expected = [(1, number, name) for number in range(390) for name in "ab"]
+    assert rows(frames.join_spread(sent, lookup, ["key"], "id")) == expected
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 3)
+    with unless_set(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = frames.join_spread(sent, lookup, ["key"], "id")
+        assert rows(joined) == expected and "Broadcast" not in plan_of(joined)
+        assert len(set(rows(joined.select(F.spark_partition_id())))) > 4
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert all(root in path for path in materialized(spark.range(5)).inputFiles())
