@@ -12,6 +12,7 @@ from logweir.sources.storage import OwnFile, Storage
 from logweir.sources.versioned import Delivery
 from tests.builders import alert, alerts_frame, at, request, requests_frame
 from tests.compare import column, rows
+from tests.metrics import tasks_run
 
 DAY = 86_400
 
@@ -41,6 +42,25 @@ def test_maintenance_expires_old_dates_and_merges_files_without_merging_rows(sma
     assert small_files.version() == version
 
 
+def test_an_append_streams_its_rows_into_the_files_of_their_dates(spark, tmp_path):
+    table = dated_requests(spark, str(tmp_path))
+    with tasks_run(spark) as tasks:
+        table.append(requests_frame(spark, [request(n % 5 * DAY + n) for n in range(500)]))
+    assert sum(task.rows_written for task in tasks) == 500
+    assert not any(task.memory_bytes for task in tasks if task.rows_written)
+
+
+def test_maintenance_gathers_no_rows_for_a_sort_even_with_many_dates(spark, tmp_path):
+    table = dated_requests(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(requests_frame(spark, [request(day * DAY) for day in range(30)]))
+    with tasks_run(spark) as tasks:
+        report = maintain(table, keep_days=30)
+    assert (report.files_before, report.files_after) == (60, 30)
+    assert sum(task.rows_written for task in tasks) == 60
+    assert not any(task.memory_bytes for task in tasks if task.rows_written)
+
+
 def test_a_row_dated_in_the_future_expires_nothing(spark, small_files):
     small_files.append(requests_frame(spark, [request(5_000 * DAY)]))
     assert maintain(small_files, keep_days=9, today=at(11 * DAY).date()).expired_dates == ["2024-03-05"]
