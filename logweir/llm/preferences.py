@@ -12,8 +12,9 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import split_by_hash
 from logweir.llm.arrays import offsets_of, stretches
-from logweir.llm.shuffles import lined_up, salted_join, split_by_hash
+from logweir.llm.shuffles import lined_up, salted_join
 from logweir.operators.running import with_running_sum
 from logweir.sources.scratch import materialized
 

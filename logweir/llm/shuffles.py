@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.frames import split_by_hash
 from logweir.sources.scratch import materialized
 
-# The bitmap of `with_hash_in` has at most this many 64-bit words: 8 MB with their numbers.
-BITMAP_WORDS = 1 << 19
 FAN_IN = 16
 
 
@@ -38,15 +37,6 @@ def with_hash_in(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return split_by_hash(rows, wanted, column)[0]
 
 
-def split_by_hash(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that `with_hash_in` lets pass, and all others."""
-    word = F.pmod(F.shiftright(column, 6), F.lit(BITMAP_WORDS))
-    bit = F.expr(f"shiftleft(1L, int({column} & 63))")
-    bitmap = wanted.groupBy(word.alias("bitmap_word")).agg(F.bit_or(bit).alias("bitmap_bits"))
-    is_set = (word == F.col("bitmap_word")) & (bit.bitwiseAND(F.col("bitmap_bits")) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
-
-
 def lined_up(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Save `rows` with a `place` that rises along `order`, cut into rising `stretch`es of about equal size."""
     numbers = {"stretch": F.spark_partition_id(), "place": F.monotonically_increasing_id()}

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.frames import having, join_spread
+from logweir.frames import having, join_spread, split_by_hash
 from logweir.functions.times import utc_date
 from logweir.operators.reconciliation import REQUEST_KEY, reconcile_requests
 from logweir.operators.running import with_running_sum
@@ -17,6 +17,8 @@ from logweir.sources.versioned import NO_PARTITION, Delivery, VersionedTable
 log = logging.getLogger(__name__)
 
 _COPIES_PER_ARRAY = 10_000
+# A request that is stored more often than this is spread over several tasks in a join.
+_FLOOD_COPIES = 10_000
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,8 @@ def repair_requests(table: VersionedTable, records: DataFrame, quarantine: Versi
     A restored row has only the five fields of the source, and no id. Of too many copies, those with the
     least ids stay. Requests that the source lacks altogether stay too, as its line may be damaged. Rows
     that miss one of the five fields go. Only the dates concerned are rewritten, in one commit and after the
-    quarantine has its rows, so a stop loses nothing and a second repair changes nothing.
+    quarantine has its rows, so a stop loses nothing and a second repair changes nothing. Only rows that
+    may have to go are shuffled whole; the others are copied as they lie.
     """
     version = table.version()
     stored = table.read(version.folders)
@@ -57,16 +60,27 @@ def repair_requests(table: VersionedTable, records: DataFrame, quarantine: Versi
     if dates:
         quarantine.append(removed, Delivery(table.path, version.number))
         touched = version.folders_of({str(row.date or NO_PARTITION) for row in dates})
-        kept = table.read(touched).join(removed.select("record_id"), "record_id", "left_anti")
-        table.replace(touched, kept.unionByName(restored, allowMissingColumns=True))
+        suspects, clear = _split_by_keys(table.read(touched), removed, "record_id")
+        kept = suspects.join(removed.select("record_id"), "record_id", "left_anti")
+        table.replace(touched, kept.unionByName(restored, allowMissingColumns=True), carried=clear)
     log.info("%s: %s", table.path, report)
     return report
 
 
+def _split_by_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `keys` may occur in `wanted`, and those whose keys surely do not. Neither part is shuffled."""
+    tag = F.xxhash64(*[F.col(key).cast(wanted.schema[key].dataType) for key in keys]).alias("tag")
+    suspects, clear = split_by_hash(rows.select("*", tag), wanted.select(tag), "tag")
+    return suspects.drop("tag"), clear.drop("tag")
+
+
 def _surplus(stored: DataFrame, differences: DataFrame) -> DataFrame:
     """The copies beyond the source's number. They are ranked in ranges of ids, as a flood is one huge request."""
     too_often = differences.where((F.col("source_rows") > 0) & (F.col("source_rows") < F.col("sink_rows")))
-    copies = materialized(join_spread(having(stored, "record_id"), too_often, REQUEST_KEY, "record_id"))
+    suspects, _ = _split_by_keys(having(stored, "record_id"), too_often, *REQUEST_KEY)
+    is_flood = F.col("sink_rows") > _FLOOD_COPIES
+    floods = join_spread(suspects, too_often.where(is_flood), REQUEST_KEY, "record_id")
+    copies = materialized(suspects.join(too_often.where(~is_flood), list(REQUEST_KEY)).unionByName(floods))
     id_range = F.shiftright("record_id", 20)
     counted = copies.withColumn("one", F.lit(1))
     ranked = with_running_sum(counted, "copy", "one", order="record_id", block=id_range, keys=REQUEST_KEY, total="ids")
