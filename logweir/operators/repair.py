@@ -3,10 +3,10 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.frames import having, join_spread, split_by_hash
+from logweir.frames import having, join_spread, mark_by_hash, single_row, split_by_hash
 from logweir.functions.times import utc_date
 from logweir.operators.reconciliation import REQUEST_KEY, reconcile_requests
 from logweir.operators.running import with_running_sum
@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 _COPIES_PER_ARRAY = 10_000
 # A request that is stored more often than this is spread over several tasks in a join.
 _FLOOD_COPIES = 10_000
+# Stands for the hash of every key with a null in it.
+_INCOMPLETE_TAG = 0
 
 
 @dataclass(frozen=True)
@@ -43,41 +45,62 @@ def repair_requests(table: VersionedTable, records: DataFrame, quarantine: Versi
     least ids stay. Requests that the source lacks altogether stay too, as its line may be damaged. Rows
     that miss one of the five fields go. Only the dates concerned are rewritten, in one commit and after the
     quarantine has its rows, so a stop loses nothing and a second repair changes nothing. Only rows that
-    may have to go are shuffled whole; the others are copied as they lie.
+    may have to go are shuffled whole; the others are copied as they lie. The table is scanned three times:
+    to compare it, to pick those rows and to rewrite it.
     """
     version = table.version()
     stored = table.read(version.folders)
     differences, unusable = reconcile_requests(records, stored)
-    is_incomplete = F.greatest(*map(F.isnull, REQUEST_KEY))
-    incomplete = stored.where(is_incomplete).withColumn("reason", F.lit("incomplete"))
-    removed = materialized(_surplus(stored, differences).withColumn("reason", F.lit("surplus")).unionByName(incomplete))
+    too_often = differences.where((F.col("source_rows") > 0) & (F.col("source_rows") < F.col("sink_rows")))
+    suspects, stored_rows = _suspects(stored, too_often)
+    incomplete = suspects.where(_lacks_any(*REQUEST_KEY)).withColumn("reason", F.lit("incomplete"))
+    removed = materialized(_surplus(suspects, too_often).withColumn("reason", F.lit("surplus")).unionByName(incomplete))
     restored = _lost(differences)
 
     changes = removed.select("request_time", F.lit(False)).union(restored.select("request_time", F.lit(True)))
     dates = changes.toDF("time", "is_new").groupBy(utc_date("time").alias("date"), "is_new").count().collect()
     lost, gone = (sum(row["count"] for row in dates if row.is_new == wanted) for wanted in (True, False))
-    report = RepairReport(stored.count() - gone, lost, gone, unusable)
+    report = RepairReport(stored_rows - gone, lost, gone, unusable)
     if dates:
         quarantine.append(removed, Delivery(table.path, version.number))
         touched = version.folders_of({str(row.date or NO_PARTITION) for row in dates})
-        suspects, clear = _split_by_keys(table.read(touched), removed, "record_id")
-        kept = suspects.join(removed.select("record_id"), "record_id", "left_anti")
-        table.replace(touched, kept.unionByName(restored, allowMissingColumns=True), carried=clear)
+        _rewrite(table, touched, removed.select("record_id"), restored)
     log.info("%s: %s", table.path, report)
     return report
 
 
+def _suspects(stored: DataFrame, too_often: DataFrame) -> tuple[DataFrame, int]:
+    """The rows that may have to go, and the number of all rows, from one scan."""
+    scanned = Observation()
+    suspects, _ = _split_by_keys(stored.observe(scanned, F.count("*").alias("rows")), too_often, *REQUEST_KEY)
+    return materialized(suspects), scanned.get["rows"]
+
+
+def _rewrite(table: VersionedTable, folders: list[str], removed_ids: DataFrame, restored: DataFrame) -> None:
+    """Write `folders` anew, from one scan, without the rows of `removed_ids` and with the `restored` ones."""
+    tag = F.xxhash64("record_id").alias("tag")
+    marked = mark_by_hash(table.read(folders).select("*", tag), removed_ids.select(tag), "tag", "may_go")
+    copied, suspects = table.copy_except(marked, F.col("may_go"))
+    kept = suspects.join(removed_ids, "record_id", "left_anti")
+    table.replace(folders, kept.unionByName(restored, allowMissingColumns=True), carried=copied)
+
+
+def _lacks_any(*keys: str) -> Column:
+    return F.greatest(*map(F.isnull, keys))
+
+
 def _split_by_keys(rows: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose `keys` may occur in `wanted`, and those whose keys surely do not. Neither part is shuffled."""
-    tag = F.xxhash64(*[F.col(key).cast(wanted.schema[key].dataType) for key in keys]).alias("tag")
-    suspects, clear = split_by_hash(rows.select("*", tag), wanted.select(tag), "tag")
+    """The rows whose `keys` are incomplete or may occur in `wanted`, and all others. Neither part is shuffled."""
+    hashed = F.xxhash64(*[F.col(key).cast(wanted.schema[key].dataType) for key in keys])
+    tag = F.when(_lacks_any(*keys), _INCOMPLETE_TAG).otherwise(hashed).alias("tag")
+    tags = wanted.select(tag).union(single_row(rows.sparkSession, tag=_INCOMPLETE_TAG))
+    suspects, clear = split_by_hash(rows.select("*", tag), tags, "tag")
     return suspects.drop("tag"), clear.drop("tag")
 
 
-def _surplus(stored: DataFrame, differences: DataFrame) -> DataFrame:
+def _surplus(suspects: DataFrame, too_often: DataFrame) -> DataFrame:
     """The copies beyond the source's number. They are ranked in ranges of ids, as a flood is one huge request."""
-    too_often = differences.where((F.col("source_rows") > 0) & (F.col("source_rows") < F.col("sink_rows")))
-    suspects, _ = _split_by_keys(having(stored, "record_id"), too_often, *REQUEST_KEY)
+    suspects = having(suspects, "record_id")
     is_flood = F.col("sink_rows") > _FLOOD_COPIES
     floods = join_spread(suspects, too_often.where(is_flood), REQUEST_KEY, "record_id")
     copies = materialized(suspects.join(too_often.where(~is_flood), list(REQUEST_KEY)).unionByName(floods))
@@ -86,7 +109,7 @@ def _surplus(stored: DataFrame, differences: DataFrame) -> DataFrame:
     ranked = with_running_sum(counted, "copy", "one", order="record_id", block=id_range, keys=REQUEST_KEY, total="ids")
     # Rows restored earlier have no id. They stay, and so take up some of the source's number.
     allowed = F.col("source_rows") - (F.col("sink_rows") - F.col("ids"))
-    return ranked.where(F.col("copy") > allowed).select(*stored.columns)
+    return ranked.where(F.col("copy") > allowed).select(*suspects.columns)
 
 
 def _lost(differences: DataFrame) -> DataFrame:

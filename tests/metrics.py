@@ -14,6 +14,7 @@ class Task(NamedTuple):
     rows_written: int
     rows_shuffled: int
     memory_bytes: int
+    rows_read: int
 
 
 @contextmanager
@@ -35,5 +36,10 @@ def tasks_run(spark) -> Iterator[list[Task]]:
             log.stop()
         for event in map(json.loads, Path(folder, "work").read_bytes().splitlines()):
             if used := event.get("Task Metrics"):
-                shuffled = used["Shuffle Write Metrics"]["Shuffle Records Written"]
-                found.append(Task(used["Output Metrics"]["Records Written"], shuffled, used["Peak Execution Memory"]))
+                task = Task(
+                    rows_written=used["Output Metrics"]["Records Written"],
+                    rows_shuffled=used["Shuffle Write Metrics"]["Shuffle Records Written"],
+                    memory_bytes=used["Peak Execution Memory"],
+                    rows_read=used["Input Metrics"]["Records Read"],
+                )
+                found.append(task)

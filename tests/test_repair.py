@@ -55,3 +55,43 @@ def test_a_full_bitmap_and_a_flood_remove_just_the_surplus_and_only_once(store,
     version = table.version()
     assert repair.repair_requests(table, records, quarantine) == repair.RepairReport(203, 0, 0, 0)
     assert table.version() == version
+
+
+def test_the_table_is_scanned_three_times_even_with_a_flood_and_incomplete_rows(spark, store, monkeypatch):
+    monkeypatch.setattr(repair, "_FLOOD_COPIES", 5)
+    sound, flood = [request(number, endpoint="/sound") for number in range(3_000)], [request(1)]
+    stored = [*sound, *flood * 9, request(2), request(2), request(3, ip=None)]
+    exported = [*sound, *flood * 3, request(2), request(4)]
+    table, records, quarantine = store(stored, exported)
+    with tasks_run(spark) as tasks:
+        report = repair.repair_requests(table, records, quarantine)
+    assert report == repair.RepairReport(kept=3_004, restored=1, removed=8, unusable_records=0)
+    assert sum(task.rows_read for task in tasks) < 3 * len(stored) + 2 * len(exported) + 300
+    table.vacuum()
+    assert table.superseded() == [] and table.read().count() == 3_005
+
+
+def test_rows_go_by_their_id_and_only_on_the_dates_concerned(store):
+    stored = [
+        *[request(0, record_id=1)] * 2,
+        request(1, ip=None, record_id=2),
+        request(2, record_id=2),
+        request(DAY, record_id=2),
+        request(3, ip="", endpoint="", record_id=3),
+        request(4, endpoint=None, record_id=None),
+        request(5, record_id=None),
+        request(5, record_id=4),
+    ]
+    table, records, quarantine = store(stored, [request(0), request(5), request(6, ip="")])
+    assert repair.repair_requests(table, records, quarantine) == repair.RepairReport(4, 0, 5, 1)
+    kept = [(at(3), 3), (at(4), None), (at(5), None), (at(DAY), 2)]
+    assert rows(table.read().select("request_time", "record_id")) == kept
+    reasons = [(at(0), "surplus")] * 2 + [(at(1), "incomplete"), (at(4), "incomplete"), (at(5), "surplus")]
+    assert rows(quarantine.read().select("request_time", "reason")) == reasons
+
+
+@pytest.mark.parametrize("stored", [[], [request(None, ip=None)]])
+def test_a_table_without_a_complete_row_gets_all_the_source_has(store, stored):
+    table, records, quarantine = store(stored, [request(0)] * 2)
+    assert repair.repair_requests(table, records, quarantine) == repair.RepairReport(0, 2, len(stored), 0)
+    assert rows(table.read().select("record_id", "request_time")) == [(None, at(0))] * 2
