Read and parse each log line once in backfill_request_table

Symptom: A backfill read and parsed every log file twice, once for the request table and once for the quarantine.
Evidence: Two streams each scanned all 800,000 lines; the second spent 6 of the job's 20 CPU seconds to find 16,626 rejected ones.
Fix: One stream writes both kinds of line to staged files, without sorting them. The request files are renamed into the table one by one, and only the rejected lines are read again. A table that a stream began earlier keeps its two scans, as its readers would not see moved files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 399 -> 387 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.67 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1715 -> 1273 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 18.27 -> 10.04 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 433 -> 414 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.04 -> 1.67 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -10,6 +10,11 @@ from logweir.frames import conformed
 from logweir.functions.times import utc_date
 from logweir.schemas import DATE, REQUEST, schema
 from logweir.session import job_settings
+from logweir.sources.storage import Storage
+
+# Spark's names for the log of a streamed table, and for the folder of the rows without a date.
+_STREAM_LOG = "_spark_metadata"
+_NO_DATE = "event_date=__HIVE_DEFAULT_PARTITION__"
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
@@ -24,8 +29,8 @@ class ParquetTable:
     """A folder of Parquet files with a fixed schema.
 
     With `time_column`, it is split by `event_date`, the UTC date of that column. Fill a table either
-    by `append` or by one stream: readers of a streamed table see only the files in the stream's log,
-    which is what makes each row appear exactly once.
+    by `append` and `hand_over` or by one stream: readers of a streamed table see only the files in the
+    stream's log, which is what makes each row appear exactly once.
     """
 
     spark: SparkSession
@@ -37,6 +42,14 @@ class ParquetTable:
         """All rows, with `event_date` if the table is split by date."""
         return self.spark.read.schema(self._stored_columns).parquet(self.path)
 
+    def read_stream(self) -> DataFrame:
+        """The rows of each file, once, as files appear."""
+        return self.spark.readStream.schema(self._stored_columns).parquet(self.path)
+
+    def is_streamed(self) -> bool:
+        """Whether a stream has written to the table."""
+        return Storage(self.spark).exists(f"{self.path}/{_STREAM_LOG}")
+
     def append(self, rows: DataFrame) -> None:
         """Add a batch. Rebalancing gives a small date one file and spreads a large one over tasks."""
         stored = self._stored(rows)
@@ -49,6 +62,21 @@ class ParquetTable:
         writer = self._stored(rows).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(self._partition_columns).outputMode("append")
 
+    def hand_over(self, dated: "ParquetTable", undated: "ParquetTable") -> None:
+        """Move the files that a stream has committed here to `dated`, and those without a date to `undated`.
+
+        No row is read. Each file moves by one rename, so after a stop the next call moves just the rest.
+        """
+        storage = Storage(self.spark)
+        committed = {file.rpartition("/")[2] for file in self.read().inputFiles()}
+        for table in (dated, undated):
+            storage.make_folder(table.path)
+        for date in storage.names(self.path):
+            target = undated.path if date == _NO_DATE else f"{dated.path}/{date}"
+            storage.make_folder(target)
+            for name in committed.intersection(storage.names(f"{self.path}/{date}")):
+                storage.rename(f"{self.path}/{date}/{name}", f"{target}/{name}")
+
     @property
     def _stored_columns(self) -> StructType:
         return schema(self.columns, event_date=DATE) if self.time_column else self.columns

@@ -1,6 +1,6 @@
 """Loading requests exactly once: from folders of log files, and from a topic that repeats itself."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,12 +10,17 @@ from logweir.operators.filters import in_time_range
 from logweir.operators.parsing import clean_lines, clean_messages
 from logweir.operators.validation import classify_lines
 from logweir.schemas import DELIVERED_REQUEST, MESSAGE_ID, REQUEST, TEXT, schema
+from logweir.session import unless_set
 from logweir.sources.stores import ParquetTable
 from logweir.sources.versioned import Delivery, VersionedTable, each_delivery, partition_of
 from logweir.streaming.control import catch_up
 
 FILED_REQUEST = schema(REQUEST, file_name=TEXT)
 REJECTED_LINE = schema(file_name=TEXT, line=TEXT, reason=TEXT)
+# All files of one write have the same columns, so a rejected line is staged in these columns of a request.
+_STAGED_IN = {"file_name": "referer", "line": "user_agent", "reason": "endpoint"}
+# A task streams requests and rejected lines into their files. By default it would hold them all to sort them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 def load_new_files(lines: DataFrame, table: ParquetTable, progress: str) -> None:
@@ -28,16 +33,32 @@ def backfill(lines: DataFrame, table: ParquetTable, quarantine: ParquetTable, pr
 
     Progress is kept by file, not by date. A rerun therefore adds nothing, and a file that turns up
     later adds its rows to dates that are already loaded without replacing them.
+
+    Each line is read and parsed once, into files under `progress`, which must be on the file system of
+    `table`. The files of requests then move into `table`, and only the rejected lines are read again.
     """
-    classified = classify_lines(lines)
-    outcome = F.col("outcome")
-    rejected = classified.where(~outcome.isin("valid", "blank")).withColumnRenamed("outcome", "reason")
-    catch_up(
-        lines.sparkSession,
-        progress,
-        requests=table.stream_writer(classified.where(outcome == "valid")),
-        quarantine=quarantine.stream_writer(rejected),
-    )
+    spark = lines.sparkSession
+    classified = classify_lines(lines).where(F.col("outcome") != "blank").withColumnRenamed("outcome", "reason")
+    is_valid = F.col("reason") == "valid"
+    if table.is_streamed():
+        # Its readers would not see files that are moved in, so it needs a stream and a scan of its own.
+        valid, rejected = classified.where(is_valid), classified.where(~is_valid)
+        catch_up(spark, progress, requests=table.stream_writer(valid), quarantine=quarantine.stream_writer(rejected))
+        return
+
+    staged = ParquetTable(spark, f"{progress}/staged", table.columns, table.time_column)
+    undated = ParquetTable(spark, f"{progress}/rejected", table.columns)
+    with unless_set(spark, _OPEN_FILES):
+        catch_up(spark, progress, requests=staged.stream_writer(_as_staged(classified, is_valid)))
+    staged.hand_over(table, undated)
+    rejected = undated.read_stream().select(*[F.col(column).alias(name) for name, column in _STAGED_IN.items()])
+    catch_up(spark, progress, quarantine=quarantine.stream_writer(rejected))
+
+
+def _as_staged(classified: DataFrame, is_valid: Column) -> DataFrame:
+    """Valid requests as they are, and rejected lines as requests without a time, which no valid one is."""
+    texts = {column: F.when(is_valid, F.col(column)).otherwise(F.col(name)) for name, column in _STAGED_IN.items()}
+    return classified.withColumns(texts | {"request_time": F.when(is_valid, F.col("request_time"))})
 
 
 def delivered_request_table(spark: SparkSession, path: str) -> VersionedTable:
