@@ -1,4 +1,4 @@
-"""Decoding, stripping and word splitting."""
+"""Decoding, stripping, word splitting and tab-separated fields."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ LINE_PADDING = "".join(char for char in map(chr, range(0x3001)) if char.isspace(
 # Possessive quantifiers keep the matcher from recursing on words of thousands of dotted parts.
 _WORD = r"[\p{L}\p{M}\p{Nd}_]++(?:\.[\p{L}\p{M}\p{Nd}_]++)*+"
 
+# Applied in this order, and undone in the opposite one.
+_FIELD_ESCAPES = (("\\", r"\x5c"), ("\t", r"\x09"))
+
 
 def decode_utf8(payload: Column) -> Column:
     """Bytes as text, with U+FFFD in place of invalid sequences."""
@@ -25,3 +28,21 @@ def strip_line(line: Column) -> Column:
 def words(text: Column) -> Column:
     """The runs of letters, marks, digits and underscores in `text`; single dots join runs."""
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def tab_joined(*texts: Column) -> Column:
+    """`texts` as one text, from which `tab_field` gives each back unchanged. Null if any of them is."""
+    pieces = []
+    for text in texts:
+        for plain, escaped in _FIELD_ESCAPES:
+            text = F.replace(text, F.lit(plain), F.lit(escaped))
+        pieces += [F.lit("\t"), text]
+    return F.concat(*pieces[1:])
+
+
+def tab_field(joined: Column, number: int) -> Column:
+    """The text at that place in `tab_joined`, counted from 1."""
+    text = F.substring_index(F.substring_index(joined, "\t", number), "\t", -1)
+    for plain, escaped in reversed(_FIELD_ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text

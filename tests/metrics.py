@@ -15,6 +15,7 @@ class Task(NamedTuple):
     rows_shuffled: int
     memory_bytes: int
     rows_read: int
+    bytes_shuffled: int
 
 
 @contextmanager
@@ -41,5 +42,6 @@ def tasks_run(spark) -> Iterator[list[Task]]:
                     rows_shuffled=used["Shuffle Write Metrics"]["Shuffle Records Written"],
                     memory_bytes=used["Peak Execution Memory"],
                     rows_read=used["Input Metrics"]["Records Read"],
+                    bytes_shuffled=used["Shuffle Write Metrics"]["Shuffle Bytes Written"],
                 )
                 found.append(task)
